@@ -1,0 +1,83 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from deedmill.functions.sql import exprs
+from deedmill.workspace import stage
+
+ROWS_PER_TASK = 200_000
+
+# Only this many keys are split, which bounds the list that is broadcast. Any further key holds
+# less than a ten-thousandth of the rows, and is joined unsplit.
+MAX_HOT_KEYS = 10_000
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a DataFrame's size; for files, their real size."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Join a table with one row per key onto ``rows``, as an inner, left, semi or anti join.
+
+    The table is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``. Since
+    the planner overestimates derived tables, one that seems too large is written out and
+    measured. If it really is, the join shuffles, with the hot keys of ``rows`` split.
+    """
+    if not _fits_broadcast(table):
+        table = stage(table)
+        if not _fits_broadcast(table):
+            rows, table = split_hot_keys(rows, table, keys, rows_per_task)
+            return rows.join(table.drop("is_hot"), [*keys, "salt"], how).drop("salt")
+    return rows.join(F.broadcast(table), list(keys), how)
+
+
+def split_hot_keys(
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+    spread_by: str = "spark_partition_id()",
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``salt`` to both sides, to be joined or grouped on together with ``keys``.
+
+    A key with more than ``rows_per_task`` rows has them dealt over several salts, and its partners
+    copied to each, marked ``is_hot``. By default a row's salt follows from the partition that it
+    is in, which spreads even exact copies and does not change when a lost task runs again.
+    """
+    hot = F.broadcast(
+        rows.groupBy(*keys)
+        .agg(*exprs(f"ceil(count(*) / {rows_per_task}) AS salts"))
+        .where("salts > 1")
+        .orderBy(F.desc("salts"), *keys)
+        .limit(MAX_HOT_KEYS)
+    )
+    dealt = rows.join(hot, list(keys), "left").selectExpr(
+        "* EXCEPT (salts)", f"pmod({spread_by}, coalesce(salts, 1)) AS salt"
+    )
+    copied = partners.join(hot, list(keys), "left").selectExpr(
+        "* EXCEPT (salts)",
+        "salts IS NOT NULL AS is_hot",
+        "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt",
+    )
+    return dealt, copied
+
+
+def with_city(rows: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+    """Add each row's ``city``; ``unknown`` for a neighborhood that is not, or no longer, listed."""
+    located = lookup(rows, neighborhoods.select("neighborhood", "city"), ["neighborhood"], "left")
+    return located.selectExpr("* EXCEPT (city)", "coalesce(city, 'unknown') AS city")
