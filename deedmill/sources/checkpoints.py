@@ -28,6 +28,8 @@ from deedmill.workspace import materialize, stage
 IS_READABLE = "format IS NOT NULL"
 RECORD_KEYS = f"transform(data, record -> {record_key('record')})"
 
+_FILE_NAME = f"{unescape_slashes('path')} AS file_name"
+
 # Every member but the record list is read as text, which accepts any JSON value: an odd count or
 # key list must not make the records unreadable.
 _RECORD = listed(f"`{header}` string" for header in FIELD_HEADERS.values())
@@ -64,7 +66,7 @@ def read_checkpoint_files(spark: SparkSession, data_dir: str) -> DataFrame:
     if has_table(spark, data_dir, "checkpoint_files"):
         return read_table(spark, data_dir, "checkpoint_files").select("file_name", "content")
     files = read_files(list_files(spark, data_dir), data_dir)
-    return files.selectExpr(f"{unescape_slashes('path')} AS file_name", "content")
+    return files.selectExpr(_FILE_NAME, "content")
 
 
 def well_named(files: DataFrame) -> DataFrame:
@@ -145,12 +147,11 @@ def restore(
     if listing is None or listing.isEmpty():
         return materialize(parse(latest_files(archived)))
 
-    file_name = f"{unescape_slashes('path')} AS file_name"
-    listing = listing.selectExpr("*", file_name)
+    listing = listing.selectExpr("*", _FILE_NAME)
     archived = lookup(archived, listing.select("file_name"), ["file_name"], "left_anti")
     latest = latest_files(archived.unionByName(listing, allowMissingColumns=True))
     blocks = read_files(latest.where("path IS NOT NULL"), checkpoint_dir, splitting)
-    files = blocks.selectExpr(file_name, "block", "content").unionByName(
+    files = blocks.selectExpr(_FILE_NAME, "block", "content").unionByName(
         latest.where("path IS NULL").select(*archived.columns)
     )
     return _without_partial_files(materialize(parse(well_named(files))))
@@ -227,5 +228,13 @@ def write_checkpoints(
     return write_files(lines, location, ["section", "place", "key_hash"])
 
 
+def read_back(names: DataFrame, location: str, splitting: Splitting = SPLITTING) -> DataFrame:
+    """The files of ``names`` as they lie in ``location``, parsed, with one row per block."""
+    paths = names.selectExpr(f"{escape_slashes('file_name')} AS path")
+    listing = list_files(names.sparkSession, location).join(paths, "path", "left_semi")
+    blocks = read_files(listing, location, splitting)
+    return parse(well_named(blocks.selectExpr(_FILE_NAME, "block", "content")))
+
+
 def _json_string(text: str) -> str:
     return f"btrim(to_json(array({text})), '[]')"
