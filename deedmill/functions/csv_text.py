@@ -18,22 +18,13 @@ RECORD_PATTERN = rf"(?=[^\r\n]){FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
 
 _QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"?+(.*)'
 _UNCLOSED_RECORD = rf'^(?:{FIELD_PATTERN},)*+"{_INSIDE_QUOTES}\z'
-_NEEDS_QUOTES = r'[",\r\n]'
-
-
-def _without_mark(content: str) -> str:
-    start = f"if(startswith({content}, {literal(BYTE_ORDER_MARK)}), 2, 1)"
-    return f"coalesce(substring({content}, {start}), '')"
+_NEED_QUOTES = ',"\r\n'
 
 
 def split_records(content: str) -> str:
     """The texts of a file's records, header first, without byte-order mark and empty lines."""
-    return f"regexp_extract_all({_without_mark(content)}, {literal(RECORD_PATTERN)}, 0)"
-
-
-def first_record(content: str) -> str:
-    """The text of a file's header, without splitting the rest; null if it has none."""
-    return f"regexp_substr({_without_mark(content)}, {literal(RECORD_PATTERN)})"
+    pattern = f"(?!^{BYTE_ORDER_MARK}){RECORD_PATTERN}"
+    return f"regexp_extract_all(coalesce({content}, ''), {literal(pattern)}, 0)"
 
 
 def split_fields(record: str) -> str:
@@ -52,7 +43,8 @@ def has_unclosed_quote(record: str) -> str:
 def quote(value: str) -> str:
     """A value as a field: quoted only where needed, with quotes doubled; empty for null."""
     quoted = f"""concat('"', replace({value}, '"', '""'), '"')"""
-    return f"if({value} RLIKE {literal(_NEEDS_QUOTES)}, {quoted}, coalesce({value}, ''))"
+    is_needed = " OR ".join(f"contains({value}, {literal(sign)})" for sign in _NEED_QUOTES)
+    return f"if({is_needed}, {quoted}, coalesce({value}, ''))"
 
 
 def line_of(values: Iterable[str]) -> str:

@@ -6,7 +6,10 @@ nesting and is answered in the JVM, from the same patterns.
 """
 
 import re
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,6 +24,7 @@ CELL_CLASS = "mainTable__cell"
 ARROW_CLASS = "collapseArrow"
 DETAILS_CLASS = "innerTablesContainer"
 DETAIL_CELL_CLASS = "innerTable__cell"
+_TABLE_CLASSES = {TABLE_CLASS, ROW_CLASS, CELL_CLASS, ARROW_CLASS, DETAILS_CLASS, DETAIL_CELL_CLASS}
 
 # The HTML elements that have no end tag.
 VOID_ELEMENTS = frozenset(
@@ -46,14 +50,21 @@ _NO_CONTENT = "|".join(
     ]
 )
 
-# A piece of markup and the text after it. The markup is captured only if it is a complete tag.
+# Nearly all of a page is runs of cells that hold plain text, which are matched in one go.
+_CELL_RUN = (
+    rf"""(?P<start><(?P<name>td|div) class=(?P<q>["'])(?:{CELL_CLASS}|{DETAIL_CELL_CLASS})(?P=q)>)"""
+    r"(?P<run>[^<]*+(?:</(?P=name)>(?P=start)[^<]*+)*)(?P<end></(?P=name)>)"
+)
+
+# A piece of markup and the text after it. A tag that the end of the page cuts off is no tag.
 _PIECE = re.compile(
-    rf"(?:{_NO_CONTENT}|(</?{_NAME}{_TAG_REST}>)|</?{_NAME}{_TAG_REST})"
-    r"([^<]*+(?:<(?![a-zA-Z/!?])[^<]*+)*+)",
+    rf"(?:{_CELL_RUN}|{_NO_CONTENT}|(?P<tag></?{_NAME}{_TAG_REST}>)|</?{_NAME}{_TAG_REST})"
+    r"(?P<text>[^<]*+(?:<(?![a-zA-Z/!?])[^<]*+)*+)",
     re.ASCII,
 )
 _TAG = re.compile(rf"<(/?)({_NAME})(?:{_UP_TO_CLASSES}({_VALUE}))?", re.ASCII)
 _SPACES = re.compile(r"[ \t\n\f\r]+")
+_NEEDS_CLEANING = re.compile(r"[&\t\n\f\r]|  ")
 
 
 def has_deal_table(html: str) -> str:
@@ -72,88 +83,106 @@ def page_rows(html: Column | str) -> Column:
     row = pa.struct([("cells", texts), ("has_arrow", pa.bool_()), ("detail_cells", texts)])
 
     @F.arrow_udf(ROWS_TYPE)
-    def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([read_page(page.as_py()) for page in pages], pa.list_(row))
+    def table_rows(pages: pa.Array) -> pa.Array:
+        return pa.array(read_pages(page.as_py() for page in pages), pa.list_(row))
 
-    return read_pages(html)
+    return table_rows(html)
 
 
-def read_page(html: str | None) -> list[dict] | None:
-    """The cells, has_arrow and detail_cells of each row; ``None`` without a table.
+def read_pages(pages: Iterable[str | None]) -> list[list[dict] | None]:
+    """For each page, the cells, has_arrow and detail_cells of its rows; ``None`` without a table.
 
     Any text is accepted. An unclosed element ends with its parent or with the page, and an end tag
     that closes nothing is ignored.
     """
+    describe = cache(_describe)
+    return [_read_page(html, describe) for html in pages]
+
+
+def _read_page(html: str | None, describe: Callable[[str], tuple]) -> list[dict] | None:
     rows = scope = None
-    names, outer_scopes, known_tags = [], [], {}
-    for tag, text in _PIECE.findall(html or ""):
+    names, outer_scopes = [], []
+    for start, _, _, run, end, tag, text in _PIECE.findall(html or ""):
         if tag:
-            if tag not in known_tags:
-                known_tags[tag] = _describe(tag)
-            name, starts, ends, classes = known_tags[tag]
+            name, starts, ends, classes = describe(tag)
             if starts:
                 names.append(name)
                 outer_scopes.append(scope)
-                if scope:
-                    scope = _enter(scope, name, classes, rows)
+                if scope and (classes or name == "br"):
+                    scope = scope.enter(name, classes, rows)
                 elif TABLE_CLASS in classes:
-                    rows, scope = [], ((), (), ())
-            if ends and (name in names[-1:] or name in names):
+                    rows, scope = [], _Scope((), (), ())
+            if ends and name in names:
                 while names.pop() != name:
                     outer_scopes.pop()
                 scope = outer_scopes.pop()
                 if rows is not None and not scope:
                     break
-        if text and scope:
-            for lines in scope[-1]:
-                lines[-1] += unescape(text)
+        elif start and scope:
+            scope.add_plain_cells(describe(start)[-1], run.split(end + start))
+        if text and scope and scope.cells:
+            scope.add_text(text)
     return rows and [_with_texts(row) for row in rows]
 
 
 def _describe(tag: str) -> tuple[str, bool, bool, set[str]]:
-    """A tag's name, whether it starts an element, whether it ends one, and its classes."""
+    """A tag's name, whether it starts and whether it ends an element, and its table classes."""
     slash, name, value = _TAG.match(tag).groups("")
     name = name.lower()
     classes = _SPACES.split(value[1:-1] if value.startswith(('"', "'")) else value)
     ends = bool(slash) or name in VOID_ELEMENTS or tag.endswith("/>")
-    return name, not slash, ends, set(classes)
-
-
-def _enter(scope: tuple, name: str, classes: set[str], rows: list[dict]) -> tuple:
-    """Note a new element of the table, and return what is open inside it.
-
-    A scope holds the open rows, the open detail lists and the open cells. A cell is a list of its
-    lines, which ``br`` separates.
-    """
-    open_rows, open_details, open_cells = scope
-    if CELL_CLASS in classes or DETAIL_CELL_CLASS in classes:
-        lines = [""]
-        open_cells += (lines,)
-        if CELL_CLASS in classes:
-            for row in open_rows:
-                row["cells"].append(lines)
-        if DETAIL_CELL_CLASS in classes:
-            for details in open_details:
-                details.append(lines)
-    if name == "br":
-        for lines in open_cells:
-            lines.append("")
-    if ARROW_CLASS in classes:
-        for row in open_rows:
-            row["has_arrow"] = True
-    if ROW_CLASS in classes:
-        rows.append({"cells": [], "has_arrow": False, "detail_cells": None})
-        open_rows += (rows[-1],)
-    elif DETAILS_CLASS in classes and rows and rows[-1]["detail_cells"] is None:
-        rows[-1]["detail_cells"] = []
-        open_details += (rows[-1]["detail_cells"],)
-    return open_rows, open_details, open_cells
+    return name, not slash, ends, _TABLE_CLASSES.intersection(classes)
+
+
+class _Scope(NamedTuple):
+    """What is open at some point in the table. An open cell is the list of its lines so far."""
+
+    rows: tuple[dict, ...]
+    details: tuple[list, ...]
+    cells: tuple[list[str], ...]
+
+    def enter(self, name: str, classes: set[str], table: list[dict]) -> "_Scope":
+        """Note a new element in the table's rows, and return the scope inside it."""
+        rows, details, cells = self
+        if CELL_CLASS in classes or DETAIL_CELL_CLASS in classes:
+            cells += ([""],)
+            self._add_cells(classes, cells[-1:])
+        if name == "br":
+            for lines in cells:
+                lines.append("")
+        if ARROW_CLASS in classes:
+            for row in rows:
+                row["has_arrow"] = True
+        if ROW_CLASS in classes:
+            table.append({"cells": [], "has_arrow": False, "detail_cells": None})
+            rows += (table[-1],)
+        elif DETAILS_CLASS in classes and table and table[-1]["detail_cells"] is None:
+            details += ([],)
+            table[-1]["detail_cells"] = details[-1]
+        return _Scope(rows, details, cells)
+
+    def add_text(self, text: str) -> None:
+        for lines in self.cells:
+            lines[-1] += unescape(text)
+
+    def add_plain_cells(self, classes: set[str], texts: list[str]) -> None:
+        if self.cells or _NEEDS_CLEANING.search("".join(texts)):
+            for text in texts:
+                self.enter("", classes, []).add_text(text)
+        else:
+            self._add_cells(classes, list(map(str.strip, texts)))
+
+    def _add_cells(self, classes: set[str], cells: Sequence) -> None:
+        for row in self.rows if CELL_CLASS in classes else ():
+            row["cells"] += cells
+        for details in self.details if DETAIL_CELL_CLASS in classes else ():
+            details += cells
 
 
 def _with_texts(row: dict) -> dict:
-    """The row with each cell as the text that a browser would show."""
-    for part in ("cells", "detail_cells"):
-        row[part] = row[part] and [
-            "\n".join([_SPACES.sub(" ", line) for line in lines]).strip() for lines in row[part]
-        ]
+    """The row with each list of lines as the text that a browser would show."""
+    for cells in (row["cells"], row["detail_cells"] or ()):
+        for place, cell in enumerate(cells):
+            if isinstance(cell, list):
+                cells[place] = "\n".join(_SPACES.sub(" ", line) for line in cell).strip()
     return row

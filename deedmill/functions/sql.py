@@ -31,6 +31,11 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
-def evaluated_once(expression: str) -> str:
-    """Shield a costly expression from being copied into the filters that test its result."""
-    return f"explode(array({expression}))"
+def evaluated_once(**columns: str) -> str:
+    """New columns whose costly expressions are not copied into the filters that test them.
+
+    The optimizer pushes a filter through a projection by repeating the expression, but it stops at
+    a generator, even one that yields a single row.
+    """
+    members = (f"{expression} AS {name}" for name, expression in columns.items())
+    return f"inline(array({struct(*members)}))"

@@ -1,24 +1,24 @@
 """Dates, numbers and names read from the site's text. What is malformed becomes null."""
 
 from deedmill.functions.sql import literal
-from deedmill.functions.text import DIRECTION_MARKS, WHITE_SPACE, empty_as_null, visible
+from deedmill.functions.text import DIRECTION_MARKS, WHITE_SPACE_RANGES, empty_as_null, visible
 
 GROUND_FLOOR = "קרקע"
 
-_NUMBER_DECORATION = f"[,₪{WHITE_SPACE}{DIRECTION_MARKS}]"
+_NUMBER_DECORATION = f"(?![0-9])[,₪{WHITE_SPACE_RANGES}{DIRECTION_MARKS}]"
 _WHOLE_NUMBER = r"^([0-9]{1,12})(?:\.0)?\z"
 _DECIMAL_NUMBER = r"^([0-9]{1,12}(?:\.[0-9]+)?)\z"
-_DATE = r"^([0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2})\z"
+_DATE_OR_ANYTHING = r"(?s)^(?:([0-9]{2})/([0-9]{2})/((?:19|20)[0-9]{2})\z|.*)"
 _FLOOR = rf"^(-?[0-9]{{1,3}}|{GROUND_FLOOR})\z"
-_PARCEL = r"^(?!0+-)([0-9]{1,9})-([0-9]{1,9})-([0-9]{1,9})\z"
+_PARCEL = r"^(?!0+-)([0-9]{1,9}-[0-9]{1,9}-[0-9]{1,9})\z"
 _BEFORE_ADDRESS_NOTE = r"^([^,\n(]*)"
 _HOUSE_NUMBER = r" [0-9]+[א-ת]?\z"
 
 PARCEL_PARTS = ("block", "lot", "unit")
 
 
-def _matched(text: str, pattern: str, group: int = 1) -> str:
-    return empty_as_null(f"regexp_extract({text}, {literal(pattern)}, {group})")
+def _matched(text: str, pattern: str) -> str:
+    return empty_as_null(f"regexp_extract({text}, {literal(pattern)}, 1)")
 
 
 def _positive(text: str, pattern: str, sql_type: str) -> str:
@@ -43,8 +43,8 @@ def decimal_number(text: str) -> str:
 
 def calendar_date(text: str) -> str:
     """A real day of 1900 to 2099, written exactly as dd/MM/yyyy."""
-    iso = f"regexp_replace({_matched(visible(text), _DATE)}, '(..)/(..)/(....)', '$3-$2-$1')"
-    return f"try_cast({iso} AS date)"
+    iso = f"regexp_replace({visible(text)}, {literal(_DATE_OR_ANYTHING)}, '$3-$2-$1')"
+    return f"try_cast(nullif({iso}, '--') AS date)"
 
 
 def floor_number(text: str) -> str:
@@ -54,11 +54,12 @@ def floor_number(text: str) -> str:
 
 def parcel_part(text: str, part: str) -> str:
     """The block, lot or unit of ``block-lot-unit``. Block 0 is the site's placeholder."""
-    return f"CAST({_matched(visible(text), _PARCEL, PARCEL_PARTS.index(part) + 1)} AS bigint)"
+    parcel = _matched(visible(text), _PARCEL)
+    return f"CAST(split_part({parcel}, '-', {PARCEL_PARTS.index(part) + 1}) AS bigint)"
 
 
 def street_name(address: str) -> str:
     """The address without its notes and its final house number."""
     head = _matched(address, _BEFORE_ADDRESS_NOTE)
-    spaced = f"trim(regexp_replace({head}, {literal(f'[{WHITE_SPACE}]+')}, ' '))"
+    spaced = f"trim(regexp_replace({head}, {literal(f'[{WHITE_SPACE_RANGES}]+')}, ' '))"
     return empty_as_null(f"regexp_replace({spaced}, {literal(_HOUSE_NUMBER)}, '')")

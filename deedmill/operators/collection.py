@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 
 from deedmill.functions.file_names import checkpoint_name, stamp_after
 from deedmill.functions.requests import search_text
-from deedmill.functions.sql import exprs
+from deedmill.functions.sql import exprs, listed
 from deedmill.operators.dedup import unique_by_fields
 from deedmill.operators.joins import lookup
 from deedmill.operators.pages import walk_visits, with_rows
 from deedmill.operators.rows import HistoryEnd
 from deedmill.schema import COLLECTION_ORDER, DEAL, FIELDS, PAGE
 from deedmill.sources.checkpoints import seen_keys, stored_records, write_checkpoints
+from deedmill.sources.file_sink import Written
 
 
 @dataclass(frozen=True)
@@ -51,14 +52,17 @@ def pages_to_read(
 
 
 def held_records(checkpoints: DataFrame, added: DataFrame) -> DataFrame:
-    """The restored records followed by the added ones, with their ``origin`` and ``place``."""
+    """The restored records followed by the added ones, with their ``origin`` and ``place``.
+
+    Only the added ones have a ``key_hash``: a checkpoint's keys do not follow from its records.
+    """
     restored = stored_records(checkpoints, "block").selectExpr(
         "neighborhood", *FIELDS, "'checkpoint' AS origin", "array(0, block, record_num) AS place"
     )
     appended = added.selectExpr(
-        "neighborhood", *FIELDS, "'page' AS origin", f"array(1, {', '.join(COLLECTION_ORDER)}) AS place"
+        *DEAL, *FIELDS, "'page' AS origin", f"array(1, {listed(COLLECTION_ORDER)}) AS place"
     )
-    return restored.unionByName(appended)
+    return restored.unionByName(appended, allowMissingColumns=True)
 
 
 def final_records(checkpoints: DataFrame, added: DataFrame, reached: DataFrame) -> DataFrame:
@@ -70,21 +74,24 @@ def final_records(checkpoints: DataFrame, added: DataFrame, reached: DataFrame)
     return unique_by_fields(held_records(restored, added), ["place"])
 
 
-def extend_checkpoints(checkpoints: DataFrame, added: DataFrame, checkpoint_dir: str) -> DataFrame:
+def extend_checkpoints(checkpoints: DataFrame, added: DataFrame, checkpoint_dir: str) -> Written:
     """Save a full checkpoint, with the next counter, for each neighborhood that gained records.
 
-    Earlier files stay as they are. Returns the files that could not be written.
+    Earlier files stay as they are.
     """
     name = checkpoint_name("neighborhood", stamp_after("stamp"), "coalesce(counter, 0) + 1")
-    previous = checkpoints.select("neighborhood", "stamp", "counter").distinct()
     names = (
-        added.select("neighborhood")
-        .distinct()
-        .join(previous, "neighborhood", "left")
+        added.selectExpr("neighborhood", "true AS gained")
+        .unionByName(checkpoints.select("neighborhood", "stamp", "counter"), allowMissingColumns=True)
+        .groupBy("neighborhood")
+        .agg(*exprs("bool_or(gained) AS gained", "max(stamp) AS stamp", "max(counter) AS counter"))
+        .where("gained")
         .selectExpr("neighborhood", f"{name} AS file_name")
     )
-    keys = seen_keys(checkpoints).select(*DEAL).unionByName(added.select(*DEAL))
-    return write_checkpoints(names, held_records(checkpoints, added), keys, checkpoint_dir)
+    entries = held_records(checkpoints, added).unionByName(
+        seen_keys(checkpoints).select(*DEAL), allowMissingColumns=True
+    )
+    return write_checkpoints(lookup(entries, names, ["neighborhood"]), checkpoint_dir)
 
 
 def count_by_neighborhood(sources: Mapping[str, DataFrame]) -> DataFrame:

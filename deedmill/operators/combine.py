@@ -8,13 +8,13 @@ from deedmill.functions.sql import exprs, listed, literal
 from deedmill.functions.text import missing_as_null
 from deedmill.operators.joins import lookup
 from deedmill.schema import FIELD_HEADERS, FIELDS, NEIGHBORHOOD_HEADER
-from deedmill.sources.exports import write_csv_lines
+from deedmill.sources.file_sink import Written, write_files
 
-FIELD_HEADER_ARRAY = f"array({listed(map(literal, FIELD_HEADERS.values()))})"
-NEIGHBORHOOD_HEADER_ARRAY = f"array({literal(NEIGHBORHOOD_HEADER)})"
+_FIELD_HEADERS = f"array({listed(map(literal, FIELD_HEADERS.values()))})"
+_NEIGHBORHOOD_HEADER = f"array({literal(NEIGHBORHOOD_HEADER)})"
 
 # A repeated name becomes NAME.1, NAME.2 and so on, so that its columns are not lost.
-_UNIQUE_HEADER = """if(
+_COLUMN_NAMES = """if(
     size(array_distinct(header)) = size(header),
     header,
     transform(header, (name, place) -> concat_ws(
@@ -23,49 +23,73 @@ _UNIQUE_HEADER = """if(
 )"""
 
 
-def with_column_names(files: DataFrame) -> DataFrame:
-    """Add ``names``: the file's ``header`` without repeats."""
-    return files.selectExpr("*", f"{_UNIQUE_HEADER} AS names")
-
-
-def as_csv_records(deals: DataFrame) -> DataFrame:
-    """Give deals the ``names`` and ``values`` that they would have if read from their own file."""
+def as_parsed_files(deals: DataFrame) -> DataFrame:
+    """Give each deal the ``header`` and ``records`` of a parsed block that holds just that deal."""
     return deals.selectExpr(
-        "*", f"{FIELD_HEADER_ARRAY} AS names", f"array({listed(FIELDS)}) AS values"
+        "*", f"{_FIELD_HEADERS} AS header", f"array(array({listed(FIELDS)})) AS records"
     )
 
 
-def city_columns(files: DataFrame) -> DataFrame:
-    """Each city's ``columns``: the known ones that its files have, then the others by name.
-
-    A neighborhood column is left out, as it is stale: the file's name says where a deal belongs.
-    """
-    known = f"array_intersect({FIELD_HEADER_ARRAY}, names)"
-    others = f"array_except(names, concat({FIELD_HEADER_ARRAY}, {NEIGHBORHOOD_HEADER_ARRAY}))"
+def _names_per_city(files: DataFrame, names: str) -> DataFrame:
+    """Each city's distinct column ``names``, sorted. They are no more than one line of its file."""
     return (
-        files.selectExpr("city", "explode_outer(names) AS name")
+        files.selectExpr("city", f"explode_outer({names}) AS name")
         .groupBy("city")
         .agg(*exprs("sort_array(collect_set(name)) AS names"))
-        .selectExpr("city", f"concat({known}, {others}) AS columns")
     )
 
 
-def write_combined(files: DataFrame, records: DataFrame, output_dir: str) -> DataFrame:
-    """Write ``CITY_combined.csv`` for each city of ``files``. Returns the files that failed.
+def write_combined(files: DataFrame, output_dir: str) -> Written:
+    """Write parsed files to ``CITY_combined.csv``, by ``file_path`` and then ``place``.
 
-    ``files`` has city and ``names``; ``records`` also has neighborhood, ``values``, ``file_path`` and
-    ``place``, its order in the file. Missing values are written as empty fields.
+    The columns are the known ones that any of the city's files has, the others by name, and last the
+    neighborhood. A file's own neighborhood column is stale and left out. Missing values are written
+    as empty fields.
     """
-    path = f"concat({escape_slashes('city')}, '_combined.csv') AS path"
-    cities = city_columns(files).selectExpr("*", path)
-    header = csv_text.header_line(f"concat(columns, {NEIGHBORHOOD_HEADER_ARRAY})")
-    by_name = "transform(columns, name -> get(values, int(array_position(names, name)) - 1))"
-    aligned = f"if(names = columns AND size(values) = size(names), values, {by_name})"
-    cleaned = f"transform({aligned}, text -> {missing_as_null('text')})"
-    line = csv_text.line_of_array(f"array_append({cleaned}, neighborhood)")
-    return write_csv_lines(
-        cities.selectExpr("path", f"{header} AS text"),
-        lookup(records, cities, ["city"]).selectExpr("path", "file_path", "place", f"{line} AS text"),
+    known = f"array_intersect({_FIELD_HEADERS}, names)"
+    others = f"array_except(names, concat({_FIELD_HEADERS}, {_NEIGHBORHOOD_HEADER}))"
+    cities = _names_per_city(files, _COLUMN_NAMES).selectExpr(
+        "city",
+        f"concat({escape_slashes('city')}, '_combined.csv') AS path",
+        f"concat({known}, {others}) AS columns",
+    )
+    header = csv_text.header_line(f"concat(columns, {_NEIGHBORHOOD_HEADER})")
+    named = files.selectExpr("*", f"{_COLUMN_NAMES} AS names")
+    blocks = lookup(named, cities, ["city"]).selectExpr(
+        "path",
+        "file_path",
+        "place",
+        "records",
+        "transform(columns, name -> int(array_position(names, name)) - 1) AS sources",
+        f"concat({csv_text.quote('neighborhood')}, {literal(csv_text.LINE_END)}) AS line_end",
+    )
+    values = f"transform(sources, source -> {missing_as_null('get(record, source)')})"
+    line = f"concat_ws(',', transform({values}, value -> {csv_text.quote('value')}), line_end)"
+    # A header has no file_path, and nulls sort first.
+    return write_files(
+        blocks.unionByName(cities.selectExpr("path", f"{header} AS header"), allowMissingColumns=True),
         output_dir,
-        ["file_path", "place"],
+        order=["file_path", "place"],
+        text=f"coalesce(header, array_join(transform(records, record -> {line}), ''))",
+    )
+
+
+def report_files(files: DataFrame) -> DataFrame:
+    """The files, records, rejected records and headers of parsed files, per file and per city."""
+    per_file = files.groupBy("city", "neighborhood", "header").agg(
+        *exprs("sum(size(records)) AS records", "sum(size(rejects)) AS rejected")
+    )
+    levels = "stack(2, 'file', concat(neighborhood, '.csv'), 'city', NULL) AS (level, file_name)"
+    city_headers = f"sort_array(array_union(flatten(collect_set(header)), {_NEIGHBORHOOD_HEADER}))"
+    return (
+        per_file.selectExpr("*", levels)
+        .groupBy("level", "city", "file_name")
+        .agg(
+            *exprs(
+                "count(*) AS files",
+                "sum(records) AS records",
+                "sum(rejected) AS rejected",
+                f"if(level = 'file', first(header), {city_headers}) AS headers",
+            )
+        )
     )

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from deedmill.functions.file_names import is_checkpoint_name
 from deedmill.operators.rows import IS_SKIPPED
 from deedmill.sources.checkpoints import IS_READABLE
-from deedmill.sources.exports import IS_TAKEN
 
 QUARANTINE_COLUMNS = ("source", "neighborhood", "location", "reason", "raw")
 
@@ -50,14 +49,14 @@ def misnamed_checkpoints(files: DataFrame) -> DataFrame:
     )
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """CSV records that do not fit their file's header or were cut off."""
+def rejected_records(files: DataFrame) -> DataFrame:
+    """The records of parsed CSV files that do not fit their header or were cut off."""
     return _entries(
-        records.where(f"NOT {IS_TAKEN}"),
+        files.selectExpr("*", "inline_outer(rejects)").where("reason IS NOT NULL"),
         source="'csv_record'",
         neighborhood="neighborhood",
         location="file_path",
-        reason="rejection",
+        reason="reason",
         raw="line",
     )
 

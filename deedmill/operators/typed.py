@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from deedmill.functions import values
+from deedmill.functions.sql import evaluated_once
 
 # How each field is read. A parcel is usable if its block is.
 FIELD_PARSERS = {
@@ -29,11 +30,16 @@ UNIT_PRICE = "price / area_sqm"
 
 def with_types(deals: DataFrame, *required: str) -> DataFrame:
     """Neighborhood, ``key_hash`` and the typed columns of the deals that have those ``required``."""
-    columns = ["neighborhood", "key_hash"]
+    typed = {}
     for field, parser in FIELD_PARSERS.items():
         if field == "parcel":
-            columns += [f"{values.parcel_part(field, part)} AS {part}" for part in PROPERTY]
+            typed |= {part: values.parcel_part(field, part) for part in PROPERTY}
         else:
-            columns.append(f"{parser(field)} AS {field}")
-    typed = deals.selectExpr(*columns)
-    return typed.dropna(subset=required) if required else typed
+            typed[field] = parser(field)
+    if required:
+        checked = {f"checked_{name}": typed[name] for name in required}
+        deals = deals.selectExpr("*", evaluated_once(**checked)).dropna(subset=list(checked))
+        typed |= dict(zip(required, checked))
+    return deals.selectExpr(
+        "neighborhood", "key_hash", *(f"{value} AS {name}" for name, value in typed.items())
+    )

@@ -25,10 +25,9 @@ from deedmill.sources.checkpoints import (
     well_named,
     write_checkpoints,
 )
-from deedmill.sources.file_sink import require_written
 from deedmill.sources.storage import open_folder
 from deedmill.sources.table import Table
-from deedmill.workspace import materialize, scratch_path
+from deedmill.workspace import materialize, scratch_path, stage
 
 
 def latest_checkpoints(
@@ -120,19 +119,19 @@ def repair_checkpoints(
     if open_folder(spark, output_dir) == open_folder(spark, data_dir):
         raise ValueError("repaired checkpoints would replace their sources; name another folder")
     files = well_named(read_checkpoint_files(spark, data_dir))
-    checked = materialize(
+    checked = stage(
         parse(files).selectExpr("neighborhood", "file_name", "format", "size(data) AS stored")
     )
     sources = checked.groupBy("neighborhood").agg(
         *exprs(f"max(struct(file_name, format, stored)) FILTER (WHERE {IS_READABLE}) AS source")
     )
-    names = sources.where("source IS NOT NULL").select("neighborhood", "source.file_name")
-    chosen = lookup(files, names.select("file_name"), ["file_name"], "left_semi")
-    records = with_key(stored_records(parse(chosen))).withColumnRenamed("record_num", "place")
-    kept = materialize(first_per_key(records, DEAL, ["place"]))
-    require_written(write_checkpoints(names, kept, kept, output_dir))
+    names = sources.where("source IS NOT NULL").select("source.file_name")
+    chosen = parse(lookup(files, names, ["file_name"], "left_semi"))
+    records = with_key(stored_records(chosen, "file_name")).withColumnRenamed("record_num", "place")
+    entries = first_per_key(records, DEAL, ["place"]).unionByName(names, allowMissingColumns=True)
+    repaired = write_checkpoints(entries, output_dir).all_or_raise()
 
-    written = read_back(names, output_dir).groupBy("neighborhood")
+    written = read_back(repaired, output_dir).groupBy("neighborhood")
     skipped = "count_if(source IS NULL OR file_name > source.file_name) AS skipped_files"
     return (
         lookup(checked, sources, ["neighborhood"])

@@ -1,10 +1,10 @@
 """The collection jobs: checkpoints and captured pages in, one CSV file per neighborhood out."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedmill.functions.file_names import escape_slashes
 from deedmill.functions.sql import exprs
 from deedmill.operators import quarantine
 from deedmill.operators.collection import (
@@ -22,12 +22,13 @@ from deedmill.operators.pages import explode_rows
 from deedmill.operators.rows import HistoryEnd, unnest_deals, with_outcome
 from deedmill.schema import FIELDS, MAX_PAGES, POSITION
 from deedmill.sources.checkpoints import restore, seen_keys, stored_records
-from deedmill.sources.exports import write_deal_files
+from deedmill.sources.exports import NEIGHBORHOOD_FILE, write_deal_files
+from deedmill.sources.file_sink import Written
 from deedmill.sources.inputs import read_table
 from deedmill.sources.table import Table
-from deedmill.workspace import materialize, run_together, scratch_path
+from deedmill.workspace import materialize, run_together, scratch_path, stage
 
-NEIGHBORHOOD_FILE = f"concat({escape_slashes('neighborhood')}, '.csv')"
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -116,10 +117,12 @@ def resume_collection(
     met = unnest_deals(rows, HistoryEnd.EMPTY_DATE).select(*POSITION, *FIELDS)
     added = materialize(unseen_deals(met, seen_keys(checkpoints)))
     report = Table(spark, f"{checkpoint_dir}/_reports/quarantine")
-    failures = extend_checkpoints(checkpoints, added, checkpoint_dir)
-    report.replace(
-        quarantine.unreadable_checkpoints(checkpoints).union(quarantine.unwritten_files(failures))
+    saved, _ = run_together(
+        spark,
+        lambda: extend_checkpoints(checkpoints, added, checkpoint_dir),
+        lambda: report.replace(quarantine.unreadable_checkpoints(checkpoints)),
     )
+    _report_failures(report, saved)
     return added.select(*POSITION, *FIELDS, "key_hash")
 
 
@@ -136,17 +139,21 @@ def read_collection(
     )
     rows = with_outcome(explode_rows(pages), max_pages)
     met = unnest_deals(rows, route.history_end).select(*POSITION, *FIELDS)
-    added = materialize(unseen_deals(met, seen_keys(checkpoints)))
-    reached = pages.select("neighborhood").distinct()
+    added, reached = run_together(
+        spark,
+        lambda: materialize(unseen_deals(met, seen_keys(checkpoints))),
+        lambda: stage(pages.select("neighborhood").distinct()),
+    )
     records = materialize(final_records(checkpoints, added, reached))
     return Collection(neighborhoods, checkpoints, pages, rows, met, added, records)
 
 
-def summarize(collection: Collection) -> DataFrame:
+def summarize(collection: Collection, unwritten: DataFrame | None = None) -> DataFrame:
     """Each neighborhood's status and record counts, and their sums under the status ``total``.
 
     ``records`` is ``existing`` plus ``added`` less what the last duplicate check ``removed``;
-    ``duplicates`` were read but known. A neighborhood without an accepted page has ``failed``.
+    ``duplicates`` were read but known. A neighborhood without an accepted page has ``failed``, and
+    one of those in ``unwritten``, whose file the file system refused, is ``unwritable``.
     """
     counts = count_by_neighborhood(
         {
@@ -156,11 +163,18 @@ def summarize(collection: Collection) -> DataFrame:
             "met": collection.met,
             "added": collection.added,
             "kept": collection.records,
+            "unwritten": collection.records.limit(0) if unwritten is None else unwritten,
         }
     )
+    status = """CASE
+        WHEN pages = 0 THEN 'failed'
+        WHEN kept = 0 THEN 'empty'
+        WHEN unwritten > 0 THEN 'unwritable'
+        ELSE 'written'
+    END"""
     report = counts.where("listed > 0").selectExpr(
         "neighborhood",
-        "CASE WHEN pages = 0 THEN 'failed' WHEN kept = 0 THEN 'empty' ELSE 'written' END AS status",
+        f"{status} AS status",
         "existing",
         "added",
         "met - added AS duplicates",
@@ -182,17 +196,31 @@ def save_collection(
     spark = collection.records.sparkSession
     paths = collection.neighborhoods.selectExpr("neighborhood", f"{path} AS path")
     deals = lookup(collection.records, paths, ["neighborhood"])
-    failed_files, failed_checkpoints, _ = run_together(
+    report = Table(spark, f"{output_dir}/_reports/quarantine")
+    set_aside = quarantine.skipped_rows(collection.rows).union(
+        quarantine.unreadable_checkpoints(collection.checkpoints)
+    )
+
+    def write_files_and_summary() -> Written:
+        written = write_deal_files(deals, output_dir, ["place"])
+        unwritten = paths.join(written.failures(), "path") if written.failed else None
+        Table(spark, f"{output_dir}/_reports/summary").replace(summarize(collection, unwritten))
+        return written
+
+    exported, saved, _ = run_together(
         spark,
-        lambda: write_deal_files(deals, output_dir, ["place"]),
+        write_files_and_summary,
         lambda: extend_checkpoints(collection.checkpoints, collection.added, checkpoint_dir),
-        lambda: Table(spark, f"{output_dir}/_reports/summary").replace(summarize(collection)),
-    )
-    Table(spark, f"{output_dir}/_reports/quarantine").replace(
-        quarantine.skipped_rows(collection.rows)
-        .union(quarantine.unreadable_checkpoints(collection.checkpoints))
-        .union(quarantine.unwritten_files(failed_files.union(failed_checkpoints)))
+        lambda: report.replace(set_aside),
     )
+    _report_failures(report, exported, saved)
+
+
+def _report_failures(report: Table, *outputs: Written) -> None:
+    for written in outputs:
+        if written.failed:
+            logger.warning("%d file(s) could not be written; see the quarantine", written.failed)
+            report.append(quarantine.unwritten_files(written.failures()))
 
 
 def _collect(

@@ -7,33 +7,25 @@ afterwards. Except for ``refresh_city_datasets``, ``data_dir`` may be the export
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.functions.file_names import escape_slashes
-from deedmill.functions.sql import each, evaluated_once, exprs
+from deedmill.functions.sql import each, exprs
 from deedmill.functions.text import missing_as_null
 from deedmill.operators import quarantine
 from deedmill.operators.collection import BY_ID
-from deedmill.operators.combine import (
-    NEIGHBORHOOD_HEADER_ARRAY,
-    as_csv_records,
-    with_column_names,
-    write_combined,
-)
+from deedmill.operators.combine import as_parsed_files, report_files, write_combined
 from deedmill.operators.dedup import first_with_totals
 from deedmill.operators.joins import lookup
 from deedmill.plans.collect import read_collection, save_collection
 from deedmill.schema import FIELDS, KEY_FIELDS, MAX_PAGES
 from deedmill.sources import exports
-from deedmill.sources.file_sink import require_written
 from deedmill.sources.inputs import has_table
 from deedmill.sources.table import Table
 from deedmill.workspace import materialize, run_together, scratch_path, stage
 
 _COMBINED_COLUMNS = ("city", *FIELDS, "neighborhood")
-_CITY_FILE = f"concat({escape_slashes('city')}, '/', {escape_slashes('neighborhood')}, '.csv')"
-_PLACE = "array(block, line_num) AS place"
 
 
 def _read_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.split_lines(exports.read_exports(spark, data_dir))
+    return exports.parse(exports.read_exports(spark, data_dir))
 
 
 def combine_city_csvs(
@@ -46,47 +38,20 @@ def combine_city_csvs(
     ``_reports/combine`` and ``_reports/rejected`` are written beside the files.
     """
     output_dir = output_dir or scratch_path(spark, "combined")
-    files = with_column_names(_read_files(spark, data_dir))
-    records = exports.explode_records(files)
-    deals = exports.taken_deals(records).selectExpr("*", _PLACE)
-    rejected = quarantine.rejected_records(records)
+    files = materialize(_read_files(spark, data_dir).selectExpr("*", "block AS place"))
+    rejected = quarantine.rejected_records(files)
     run_together(
         spark,
-        lambda: require_written(write_combined(files, deals, output_dir)),
+        lambda: write_combined(files, output_dir).all_or_raise(),
         lambda: Table(spark, f"{output_dir}/_reports/rejected").replace(rejected),
-        lambda: Table(spark, f"{output_dir}/_reports/combine").replace(_report(files)),
+        lambda: Table(spark, f"{output_dir}/_reports/combine").replace(report_files(files)),
     )
-    return deals.select(*_COMBINED_COLUMNS)
+    return exports.deals_of(files, "city", "neighborhood").select(*_COMBINED_COLUMNS)
 
 
 def combine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What combining takes in: files, records, rejected records and headers, per file and city."""
-    return _report(_read_files(spark, data_dir))
-
-
-def _report(files: DataFrame) -> DataFrame:
-    rejected = f"size(filter({exports.parsed_lines()}, record -> record.rejection IS NOT NULL))"
-    per_file = (
-        files.selectExpr(
-            "city",
-            "concat(neighborhood, '.csv') AS file_name",
-            "header AS headers",
-            "size(lines) AS lines",
-            f"{rejected} AS rejected",
-        )
-        .groupBy("city", "file_name", "headers")
-        .agg(*exprs("sum(lines - rejected) AS records", "sum(rejected) AS rejected"))
-    )
-    names = f"concat(flatten(collect_set(headers)), {NEIGHBORHOOD_HEADER_ARRAY})"
-    return per_file.groupingSets([["city", "file_name"], ["city"]], "city", "file_name").agg(
-        *exprs(
-            "if(grouping(file_name) = 0, 'file', 'city') AS level",
-            "count(*) AS files",
-            "sum(records) AS records",
-            "sum(rejected) AS rejected",
-            f"if(grouping(file_name) = 0, first(headers), sort_array(array_distinct({names}))) AS headers",
-        )
-    ).select("level", "city", "file_name", "files", "records", "rejected", "headers")
+    return report_files(_read_files(spark, data_dir))
 
 
 def refresh_city_datasets(
@@ -106,43 +71,44 @@ def refresh_city_datasets(
     """
     export_dir = export_dir or scratch_path(spark, "exports")
     checkpoint_dir = checkpoint_dir or scratch_path(spark, "checkpoints")
-    collection = read_collection(spark, data_dir, BY_ID, checkpoint_dir, max_pages)
-    paths = collection.neighborhoods.selectExpr("neighborhood", "city", f"{_CITY_FILE} AS file_path")
-    fresh = as_csv_records(lookup(collection.records, paths, ["neighborhood"]))
-    fresh_files = stage(fresh.select("city", "file_path", "names").distinct())
-
-    files = _other_exports(spark, data_dir, export_dir, fresh_files.select("file_path"))
-    files = with_column_names(exports.split_lines(files))
-    records = exports.explode_records(files)
-    columns = ("city", "neighborhood", "file_path", "names", "values")
-    deals = (
-        exports.taken_deals(records)
-        .selectExpr(*columns, *FIELDS, _PLACE, "false AS refreshed")
-        .union(fresh.selectExpr(*columns, *each(missing_as_null, FIELDS), "place", "true"))
+    collection, existing = run_together(
+        spark,
+        lambda: read_collection(spark, data_dir, BY_ID, checkpoint_dir, max_pages),
+        lambda: materialize(exports.parse(_existing_exports(spark, data_dir, export_dir))),
     )
-    all_files = files.select(*fresh_files.columns).union(fresh_files)
-    rejected = quarantine.rejected_records(records)
+    path = exports.CITY_AND_NEIGHBORHOOD_FILE
+    collected = collection.records.select("neighborhood").distinct()
+    renewed = stage(collection.neighborhoods.join(collected, "neighborhood").drop("site_id"))
+    fresh = lookup(collection.records, renewed, ["neighborhood"])
+    kept = lookup(existing, renewed, ["city", "neighborhood"], "left_anti")
+    columns = ("city", "neighborhood", "header", "records")
+    files = (
+        as_parsed_files(fresh)
+        .selectExpr(*columns, f"{path} AS file_path", "place")
+        .union(kept.selectExpr(*columns, "file_path", "array(block)"))
+    )
+    rejected = quarantine.rejected_records(kept)
     run_together(
         spark,
-        lambda: save_collection(collection, export_dir, checkpoint_dir, _CITY_FILE),
-        lambda: require_written(write_combined(all_files, deals, export_dir)),
+        lambda: save_collection(collection, export_dir, checkpoint_dir, path),
+        lambda: write_combined(files, export_dir).all_or_raise(),
         lambda: Table(spark, f"{export_dir}/_reports/rejected").replace(rejected),
     )
-    return deals.select(*_COMBINED_COLUMNS, "refreshed")
+    return fresh.selectExpr(
+        "city", *each(missing_as_null, FIELDS), "neighborhood", "true AS refreshed"
+    ).union(exports.deals_of(kept, "city", "neighborhood").selectExpr(*_COMBINED_COLUMNS, "false"))
 
 
-def _other_exports(
-    spark: SparkSession, data_dir: str, export_dir: str, renewed: DataFrame
-) -> DataFrame:
-    """The exports that are not ``renewed``: the folder's, and the table's that the folder lacks."""
-    listing = exports.list_exports(spark, export_dir).selectExpr("*", "path AS file_path")
-    kept = lookup(listing, renewed, ["file_path"], "left_anti")
-    files = exports.read_listed_exports(kept, export_dir)
+def _existing_exports(spark: SparkSession, data_dir: str, export_dir: str) -> DataFrame:
+    """The exports in the folder, and those of the table, if there is one, that the folder lacks."""
+    listing = exports.list_exports(spark, export_dir)
     if not has_table(spark, data_dir, "csv_files"):
-        return files
-    hidden = renewed.union(kept.select("file_path"))
-    archived = lookup(exports.read_exports(spark, data_dir), hidden, ["file_path"], "left_anti")
-    return files.unionByName(archived)
+        return exports.read_listed_exports(listing, export_dir)
+    archived = exports.read_exports(spark, data_dir)
+    if listing.isEmpty():
+        return archived
+    archived = lookup(archived, listing.selectExpr("path AS file_path"), ["file_path"], "left_anti")
+    return exports.read_listed_exports(listing, export_dir).unionByName(archived)
 
 
 def merge_split_exports(
@@ -155,19 +121,20 @@ def merge_split_exports(
     piece. Returns the merged records with the ``file_path`` that each came from and the number of
     ``copies`` that the pieces held.
     """
-    deals = exports.taken_deals(exports.explode_records(_read_files(spark, data_dir))).selectExpr(
-        *_COMBINED_COLUMNS, "file_path", "TIMESTAMP_NTZ '1970-01-01' - modified_at AS age", _PLACE
+    pieces = _read_files(spark, data_dir).selectExpr(
+        "*", "TIMESTAMP_NTZ '1970-01-01' - modified_at AS age"
     )
-    order = ("age", "file_path", "place")
-    merged = materialize(first_with_totals(deals, (*KEY_FIELDS, "city"), order, "count(*) AS copies"))
-    require_written(
-        exports.write_deal_files(
-            merged.selectExpr("*", f"concat({escape_slashes('city')}, '_merged.csv') AS path"),
-            output_dir or scratch_path(spark, "merged"),
-            ["file_path", "place"],
-            (*FIELDS, "neighborhood"),
-        )
+    deals = exports.deals_of(pieces, "city", "neighborhood", "age", "file_path", "block")
+    in_file_order = ("file_path", "block", "record_num")
+    merged = materialize(
+        first_with_totals(deals, (*KEY_FIELDS, "city"), ("age", *in_file_order), "count(*) AS copies")
     )
+    exports.write_deal_files(
+        merged.selectExpr("*", f"concat({escape_slashes('city')}, '_merged.csv') AS path"),
+        output_dir or scratch_path(spark, "merged"),
+        in_file_order,
+        (*FIELDS, "neighborhood"),
+    ).all_or_raise()
     return merged.select(*_COMBINED_COLUMNS, "file_path", "copies")
 
 
@@ -186,21 +153,20 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     One missing value widens an integer column to float, which is how ``3`` becomes ``3.0`` in
     datasets combined by such readers; one stray word makes it text.
     """
-    taken = f"filter({exports.parsed_lines()}, record -> record.rejection IS NULL).values"
-    texts = f"array_compact(transform(records, values -> {missing_as_null('get(values, pos)')}))"
+    text = missing_as_null("get(record, pos)")
     files = materialize(
         _read_files(spark, data_dir)
-        .selectExpr("city", "file_path", "header AS names", f"{evaluated_once(taken)} AS records")
-        .selectExpr("*", "posexplode(names) AS (pos, header)")
-        .where("array_position(names, header) = pos + 1")
-        .selectExpr("*", f"{texts} AS texts")
+        .selectExpr("city", "file_path", "records", "header AS names", "posexplode_outer(header)")
+        .where("array_position(names, col) = pos + 1")
+        .selectExpr("city", "file_path", "pos", "col AS header", "explode_outer(records) AS record")
+        .selectExpr("*", f"{text} AS text")
         .groupBy("city", "file_path", "header", "pos")
         .agg(
             *exprs(
-                "sum(size(records)) AS records",
-                "sum(size(texts)) AS filled",
-                r"sum(size(filter(texts, t -> t RLIKE r'^[+-]?[0-9]{1,18}\z'))) AS integers",
-                r"sum(size(filter(texts, t -> t RLIKE r'^[+-]?[0-9]+(\.[0-9]+)?\z'))) AS numbers",
+                "count(record) AS records",
+                "count(text) AS filled",
+                r"count_if(text RLIKE r'^[+-]?[0-9]{1,18}\z') AS integers",
+                r"count_if(text RLIKE r'^[+-]?[0-9]+(\.[0-9]+)?\z') AS numbers",
             )
         )
     )

@@ -6,19 +6,10 @@ from deedmill.functions.file_names import STAMP_FORMAT, checkpoint_name, unescap
 from deedmill.functions.keys import record_key
 from deedmill.functions.sql import exprs, literal, struct
 from deedmill.operators.dedup import unique_deals
-from deedmill.plans.collect import NEIGHBORHOOD_FILE
 from deedmill.schema import COLLECTION_ORDER, FIELDS
-from deedmill.sources.checkpoints import read_back, write_checkpoints
-from deedmill.sources.exports import read_deal_files, write_deal_files
-from deedmill.sources.file_sink import require_written
-from deedmill.sources.file_source import list_files
+from deedmill.sources import checkpoints, exports
 from deedmill.sources.inputs import read_table
-from deedmill.workspace import materialize, scratch_path
-
-
-def _deals_in_order(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    deals = unique_deals(read_table(spark, data_dir, "deal_records"))
-    return materialize(deals.selectExpr(*columns, *FIELDS, f"{struct(*COLLECTION_ORDER)} AS place"))
+from deedmill.workspace import scratch_path
 
 
 def export_neighborhood_csvs(
@@ -30,10 +21,10 @@ def export_neighborhood_csvs(
     neighborhoods stay. Returns the files' records as read back; only empty text has become null.
     """
     output_dir = output_dir or scratch_path(spark, "exports")
-    deals = _deals_in_order(spark, data_dir, f"{NEIGHBORHOOD_FILE} AS path")
-    require_written(write_deal_files(deals, output_dir, ["place"]))
-    written = list_files(spark, output_dir).join(deals.select("path").distinct(), "path")
-    return read_deal_files(written, output_dir).selectExpr(
+    deals = unique_deals(read_table(spark, data_dir, "deal_records"))
+    deals = deals.selectExpr("*", f"{exports.NEIGHBORHOOD_FILE} AS path")
+    files = exports.write_deal_files(deals, output_dir, COLLECTION_ORDER).all_or_raise()
+    return exports.read_back(files, output_dir).selectExpr(
         f"{unescape_slashes('path')} AS file_name", "record_num", *FIELDS
     )
 
@@ -47,14 +38,16 @@ def export_checkpoints(
     first and last record.
     """
     checkpoint_dir = checkpoint_dir or scratch_path(spark, "checkpoints")
-    deals = _deals_in_order(spark, data_dir, "neighborhood", "key_hash")
     stamp = spark.sql(f"SELECT date_format(localtimestamp(), '{STAMP_FORMAT}')").first()[0]
-    name = checkpoint_name("neighborhood", literal(stamp), "1")
-    names = deals.select("neighborhood").distinct().selectExpr("*", f"{name} AS file_name")
-    require_written(write_checkpoints(names, deals, deals, checkpoint_dir))
+    entries = unique_deals(read_table(spark, data_dir, "deal_records")).selectExpr(
+        "*",
+        f"{checkpoint_name('neighborhood', literal(stamp), '1')} AS file_name",
+        f"{struct(*COLLECTION_ORDER)} AS place",
+    )
+    files = checkpoints.write_checkpoints(entries, checkpoint_dir).all_or_raise()
 
     fields = " + ".join(f"int(record.{field} IS NOT NULL)" for field in FIELDS)
-    blocks = read_back(names, checkpoint_dir).selectExpr(
+    blocks = checkpoints.read_back(files, checkpoint_dir).selectExpr(
         "*",
         f"aggregate(data, 0L, (total, record) -> total + {fields}) AS fields",
         "CASE WHEN size(data) > 0 THEN block END AS data_block",

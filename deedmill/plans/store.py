@@ -1,5 +1,7 @@
 """Jobs that keep a lasting deal store, and check the places where deals are kept against each other."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.functions.sql import each, exprs, listed
@@ -11,7 +13,7 @@ from deedmill.schema import COLLECTION_ORDER, DEAL, FIELD_TYPES, FIELDS
 from deedmill.sources import checkpoints, exports
 from deedmill.sources.inputs import read_table
 from deedmill.sources.table import Table
-from deedmill.workspace import run_together, scratch_path
+from deedmill.workspace import materialize, run_together, scratch_path
 
 STORE_SCHEMA = f"neighborhood string, key_hash string, {FIELD_TYPES}"
 
@@ -56,7 +58,7 @@ def reconcile_csvs_with_checkpoints(spark: SparkSession, data_dir: str) -> DataF
     """
     files = checkpoints.latest_files(checkpoints.read_checkpoint_files(spark, data_dir))
     saved = checkpoints.stored_records(checkpoints.parse(files))
-    exported = exports.taken_deals(_read_csv_records(spark, data_dir))
+    exported = exports.deals_of(exports.parse(exports.read_exports(spark, data_dir)), "neighborhood")
     status = """CASE
         WHEN in_both + csv_only = 0 THEN 'no_csv'
         WHEN in_both + checkpoint_only = 0 THEN 'no_checkpoint'
@@ -92,35 +94,33 @@ def consolidate_deal_sources(
     in collection order. Replaces the tables ``deals`` and ``quarantine`` in ``output_dir``.
     """
     output_dir = output_dir or scratch_path(spark, "consolidated")
-    restored = checkpoints.restore(spark, data_dir)
-    csv_records = _read_csv_records(spark, data_dir)
+    restored, files = run_together(
+        spark,
+        lambda: checkpoints.restore(spark, data_dir),
+        lambda: materialize(exports.parse(exports.read_exports(spark, data_dir))),
+    )
+    exported = exports.deals_of(files, "neighborhood", "file_path", "block")
     sources = {
         "in_checkpoint": (checkpoints.stored_records(restored, "block"), "''", "block, record_num"),
-        "in_csv": (exports.taken_deals(csv_records), "file_path", "block, line_num"),
+        "in_csv": (exported, "file_path", "block, record_num"),
         "in_records": (read_table(spark, data_dir, "deal_records"), "''", listed(COLLECTION_ORDER)),
     }
-    saved, exported, collected = (
+    ranked = (
         with_key(records).selectExpr(
             *DEAL, *FIELDS, f"{rank} AS source", f"{file} AS file", f"array({place}) AS place"
         )
         for rank, (records, file, place) in enumerate(sources.values())
     )
     deals = first_with_totals(
-        saved.union(exported).union(collected),
+        reduce(DataFrame.union, ranked),
         DEAL,
         ("source", "file", "place"),
         *(f"bool_or(source = {rank}) AS {flag}" for rank, flag in enumerate(sources)),
     ).selectExpr("neighborhood", "key_hash", *each(empty_as_null, FIELDS), *sources)
-    set_aside = quarantine.unreadable_checkpoints(restored).union(
-        quarantine.rejected_records(csv_records)
-    )
+    set_aside = quarantine.unreadable_checkpoints(restored).union(quarantine.rejected_records(files))
     written, _ = run_together(
         spark,
         lambda: Table(spark, f"{output_dir}/deals").replace(deals),
         lambda: Table(spark, f"{output_dir}/quarantine").replace(set_aside),
     )
     return written
-
-
-def _read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.explode_records(exports.split_lines(exports.read_exports(spark, data_dir)))

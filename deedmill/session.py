@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Pages and checkpoints compress about twentyfold, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
+    # One collection job generates more classes than the default cache of a hundred holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,6 +6,7 @@ folder or from the ``checkpoint_files`` table, which holds such a folder with on
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,14 +17,14 @@ from deedmill.functions.file_names import (
     unescape_slashes,
 )
 from deedmill.functions.keys import record_key
-from deedmill.functions.sql import evaluated_once, exprs, listed, literal
+from deedmill.functions.sql import exprs, listed, literal
 from deedmill.operators.joins import lookup
 from deedmill.schema import FIELD_HEADERS, FIELD_TYPES
-from deedmill.sources.file_sink import write_files
+from deedmill.sources.file_sink import Layout, Written, write_files
 from deedmill.sources.file_source import Splitting, list_files, read_files
 from deedmill.sources.inputs import has_table, read_table
 from deedmill.sources.table import empty
-from deedmill.workspace import materialize, stage
+from deedmill.workspace import materialize
 
 IS_READABLE = "format IS NOT NULL"
 RECORD_KEYS = f"transform(data, record -> {record_key('record')})"
@@ -32,20 +33,23 @@ _FILE_NAME = f"{unescape_slashes('path')} AS file_name"
 
 # Every member but the record list is read as text, which accepts any JSON value: an odd count or
 # key list must not make the records unreadable.
-_RECORD = listed(f"`{header}` string" for header in FIELD_HEADERS.values())
-_DOCUMENT = f"struct<data array<struct<{_RECORD}>>, seen_hashes string, record_count string>"
-_ENVELOPE = f"documents array<{_DOCUMENT}>, ended boolean, malformed string"
+_RECORDS = f"array<struct<{listed(f'`{header}` string' for header in FIELD_HEADERS.values())}>>"
+_OBJECT = f"struct<data {_RECORDS}, seen_hashes string, record_count string>"
+_ENVELOPE = f"current array<{_OBJECT}>, legacy array<{_RECORDS}>, ended boolean, malformed string"
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'malformed'
 )"""
 
-# Files are written with one record or key per line, each led by its comma, so that a large one
-# can be read in blocks.
-_OPEN_DATA = '{"data": [\n'
-_OPEN_KEYS = '], "seen_hashes": [\n'
-_CLOSE = '], "timestamp": "%s", "record_count": %d}\n'
+_OPENING = '{"data": [\n '
+
+
+def _frame(path: str, counts: Sequence[int]) -> str:
+    if len(counts) < 2:
+        return '\n], "seen_hashes": [\n ' if counts else _OPENING
+    stamp = "_".join(path.split("_")[-3:-1])
+    return f'\n], "timestamp": "{stamp}", "record_count": {counts[0]}}}\n'
 
 
 def _complete_block(_opening: bytes, block: bytes, is_first: bool, is_last: bool) -> bytes:
@@ -54,8 +58,11 @@ def _complete_block(_opening: bytes, block: bytes, is_first: bool, is_last: bool
     return block if is_last else block.removesuffix(b",") + b"]}"
 
 
+# Files are written with one record or key per line, each led by its comma, so that a large one
+# can be read in blocks.
+_LAYOUT = Layout(_frame, sections=2, separator="\n,")
 SPLITTING = Splitting(
-    opening=re.compile(re.escape(_OPEN_DATA.encode()) + rb" \{"),
+    opening=re.compile(re.escape(_OPENING.encode()) + rb"[{\n]"),
     boundary=re.compile(rb'\n,(?=[{"])'),
     complete=_complete_block,
 )
@@ -98,31 +105,31 @@ def parse(files: DataFrame) -> DataFrame:
     that holds a list of objects. ``data`` and ``seen_hashes`` are never null, and empty for such a
     file.
     """
-    is_legacy = r"content RLIKE r'^[ \t\r\n]*\['"
-    document = f"""if({is_legacy}, concat('{{"data":', content, '}}'), content)"""
+    kind = r"if(content RLIKE r'^[ \t\r\n]*\[', 'legacy', 'current')"
     # from_json ignores whatever follows the first value. Inside an envelope that is an error.
-    envelope = f"""concat('{{"documents":[', {document}, '],"ended":true}}')"""
+    envelope = f"""concat('{{"', {kind}, '":[', content, '],"ended":true}}')"""
     parsed = f"from_json({envelope}, {literal(_ENVELOPE)}, {_STRICT_JSON})"
-    first = "get(parsed.documents, 0)"
-    holds_records = f"""if(
-        {first}.data IS NULL,
-        NOT array_contains(json_object_keys(content), 'data'),
-        forall({first}.data, record -> record IS NOT NULL)
-    )"""
-    is_valid = "parsed.malformed IS NULL AND parsed.ended AND size(parsed.documents) = 1"
-    file_format = f"""CASE WHEN {is_valid} AND {holds_records}
-        THEN if({is_legacy}, 'legacy', 'current')
+    file_format = """CASE
+        WHEN malformed IS NOT NULL OR ended IS NULL OR exists(data, r -> r IS NULL) THEN NULL
+        WHEN size(legacy) = 1 THEN 'legacy'
+        WHEN size(current) = 1
+            AND (data IS NOT NULL OR NOT array_contains(json_object_keys(content), 'data'))
+            THEN 'current'
     END"""
-    records = f"CAST(document.data AS array<struct<{FIELD_TYPES}>>)"
-    keys = "array_compact(from_json(document.seen_hashes, 'array<string>'))"
+    records = f"CAST(data AS array<struct<{FIELD_TYPES}>>)"
+    keys = "array_compact(from_json(object.seen_hashes, 'array<string>'))"
+    kept = [column for column in files.columns if column != "content"]
     return (
-        files.selectExpr("*", f"{evaluated_once(parsed)} AS parsed")
-        .selectExpr("* EXCEPT (content, parsed)", f"{file_format} AS format", f"{first} AS document")
+        files.selectExpr("*", f"inline(array({parsed}))")
+        .selectExpr("*", "get(current, 0) AS object")
+        .selectExpr("*", "coalesce(object.data, get(legacy, 0)) AS data")
+        .selectExpr(*kept, "object", "data", f"{file_format} AS format")
         .selectExpr(
-            "* EXCEPT (document)",
+            *kept,
+            "format",
             f"coalesce(CASE WHEN {IS_READABLE} THEN {records} END, array()) AS data",
             f"coalesce(CASE WHEN {IS_READABLE} THEN {keys} END, array()) AS seen_hashes",
-            "try_cast(document.record_count AS bigint) AS record_count",
+            "try_cast(object.record_count AS bigint) AS record_count",
         )
     )
 
@@ -150,7 +157,8 @@ def restore(
     listing = listing.selectExpr("*", _FILE_NAME)
     archived = lookup(archived, listing.select("file_name"), ["file_name"], "left_anti")
     latest = latest_files(archived.unionByName(listing, allowMissingColumns=True))
-    blocks = read_files(latest.where("path IS NOT NULL"), checkpoint_dir, splitting)
+    in_folder = latest.where("path IS NOT NULL").select("path", "size")
+    blocks = read_files(in_folder, checkpoint_dir, splitting)
     files = blocks.selectExpr(_FILE_NAME, "block", "content").unionByName(
         latest.where("path IS NULL").select(*archived.columns)
     )
@@ -183,58 +191,36 @@ def seen_keys(checkpoints: DataFrame) -> DataFrame:
     return checkpoints.selectExpr("neighborhood", f"explode({keys}) AS key_hash", source)
 
 
-def write_checkpoints(
-    names: DataFrame, records: DataFrame, keys: DataFrame, location: str
-) -> DataFrame:
-    """Write a checkpoint for each (neighborhood, file_name) in ``names``, and for no other.
+def write_checkpoints(entries: DataFrame, location: str) -> Written:
+    """Write checkpoints in the current format, without gathering one in a single row.
 
-    ``records`` has the neighborhood, the fields and ``place``, which is unique in its neighborhood
-    and gives the order. ``keys`` has distinct (neighborhood, key_hash) rows. No neighborhood is
-    ever gathered into one row. Returns the files that could not be written.
+    Each entry names its ``file_name``. If it has a ``place``, it adds the record of its eleven
+    fields at that place in the order. If it has a ``key_hash``, it adds that seen key. With neither
+    it only makes the file exist.
     """
     members = listed(f"{literal(header)}, {field}" for field, header in FIELD_HEADERS.items())
-    record_json = f"to_json(named_struct({members}), map('ignoreNullFields', 'true'))"
-    entries = records.selectExpr("neighborhood", "place", f"{record_json} AS record").unionByName(
-        keys.select("neighborhood", "key_hash"), allowMissingColumns=True
-    )
-    files = (
-        entries.unionByName(names.select("neighborhood", "file_name"), allowMissingColumns=True)
-        .groupBy("neighborhood")
-        .agg(
-            *exprs(
-                f"{escape_slashes('max(file_name)')} AS path",
-                "count(place) AS record_count",
-                "min(place) AS first_place",
-                "min(key_hash) AS first_key",
-            )
-        )
-        .where("path IS NOT NULL")
+    items = entries.selectExpr(
+        f"{escape_slashes('file_name')} AS path",
+        f"""stack(
+            3,
+            0, place IS NOT NULL, place, named_struct({members}), NULL,
+            1, key_hash IS NOT NULL, NULL, NULL, key_hash,
+            -1, place IS NULL AND key_hash IS NULL, NULL, NULL, NULL
+        ) AS (list, is_present, place, record, key_hash)""",
     )
-    files = stage(files)
-    comma = "if(place = first_place OR key_hash = first_key, ' ', ',')"
-    lists = lookup(entries, files, ["neighborhood"]).selectExpr(
-        "path",
-        "if(key_hash IS NULL, 1, 3) AS section",
-        "place",
-        "key_hash",
-        f"""concat({comma}, coalesce(record, {_json_string("key_hash")}), '\\n') AS text""",
+    record = "to_json(record, map('ignoreNullFields', 'true'))"
+    key = "btrim(to_json(array(key_hash)), '[]')"
+    return write_files(
+        items.where("is_present"),
+        location,
+        order=["place", "key_hash"],
+        text=f"if(list = 0, {record}, {key})",
+        layout=_LAYOUT,
+        section="list",
     )
-    close = f"format_string({literal(_CLOSE)}, {checkpoint_name_part('path', 'stamp')}, record_count)"
-    frames = files.selectExpr(
-        "path",
-        f"stack(3, 0, {literal(_OPEN_DATA)}, 2, {literal(_OPEN_KEYS)}, 4, {close}) AS (section, text)",
-    )
-    lines = lists.unionByName(frames, allowMissingColumns=True)
-    return write_files(lines, location, ["section", "place", "key_hash"])
 
 
-def read_back(names: DataFrame, location: str, splitting: Splitting = SPLITTING) -> DataFrame:
-    """The files of ``names`` as they lie in ``location``, parsed, with one row per block."""
-    paths = names.selectExpr(f"{escape_slashes('file_name')} AS path")
-    listing = list_files(names.sparkSession, location).join(paths, "path", "left_semi")
-    blocks = read_files(listing, location, splitting)
+def read_back(files: DataFrame, location: str, splitting: Splitting = SPLITTING) -> DataFrame:
+    """Written files as they lie in ``location``, parsed, with one row per block."""
+    blocks = read_files(files.select("path", "size"), location, splitting)
     return parse(well_named(blocks.selectExpr(_FILE_NAME, "block", "content")))
-
-
-def _json_string(text: str) -> str:
-    return f"btrim(to_json(array({text})), '[]')"

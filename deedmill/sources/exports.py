@@ -4,21 +4,30 @@ Files come from an export folder or from the ``csv_files`` table, which holds su
 one row per file.
 """
 
+import csv
+import io
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.functions import csv_text
-from deedmill.functions.file_names import export_path_part, is_export_path, unescape_slashes
-from deedmill.functions.sql import each, listed, literal
+from deedmill.functions.file_names import (
+    escape_slashes,
+    export_path_part,
+    is_export_path,
+    unescape_slashes,
+)
+from deedmill.functions.sql import each, evaluated_once, literal
 from deedmill.functions.text import empty_as_null, missing_as_null
+from deedmill.operators.joins import lookup
 from deedmill.schema import FIELD_HEADERS, FIELDS, NEIGHBORHOOD_HEADER
-from deedmill.sources.file_sink import write_files
+from deedmill.sources.file_sink import Layout, Written, write_files
 from deedmill.sources.file_source import Splitting, list_files, read_files
 from deedmill.sources.inputs import has_table, read_table
 
-IS_TAKEN = "rejection IS NULL"
+NEIGHBORHOOD_FILE = f"concat({escape_slashes('neighborhood')}, '.csv')"
+CITY_AND_NEIGHBORHOOD_FILE = f"concat({escape_slashes('city')}, '/', {NEIGHBORHOOD_FILE})"
 
 _HEADERS = FIELD_HEADERS | {"neighborhood": NEIGHBORHOOD_HEADER}
 
@@ -78,90 +87,85 @@ def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_listed_exports(list_exports(spark, data_dir), data_dir)
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``header``, the column names, and ``lines``, the records' texts."""
-    header = csv_text.split_fields(csv_text.first_record("content"))
-    return files.selectExpr(
-        "* EXCEPT (content)",
-        f"coalesce({header}, array()) AS header",
-        f"filter({csv_text.split_records('content')}, (line, place) -> place > 0) AS lines",
-    )
-
-
-def parsed_lines() -> str:
-    """A file's ``lines`` as (line, values, rejection); the last is null for a good record."""
-    rejection = f"""CASE
-        WHEN place + 1 = size(lines) AND {csv_text.has_unclosed_quote("split.line")}
-            THEN 'unclosed_quote'
-        WHEN size(split.values) > size(header) THEN 'too_many_fields'
-    END"""
-    split = f"transform(lines, line -> named_struct('line', line, 'values', {csv_text.split_fields('line')}))"
-    record = f"named_struct('line', split.line, 'values', split.values, 'rejection', {rejection})"
-    return f"transform({split}, (split, place) -> {record})"
-
-
-def explode_records(files: DataFrame) -> DataFrame:
-    """One row per record of files from ``split_lines``, rejected ones included.
+def parse(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``header``, ``records`` and ``rejects``.
 
-    Adds ``line_num`` (from 1 in the block), ``line``, ``values``, ``rejection`` and the eleven
-    fields as the file has them: from the first column with their header, null if it has none.
+    A record is the array of its values, and may be shorter than the header. One that is longer, or
+    that ends inside quotes, is among the rejects instead, as (line, reason).
     """
-    places = listed(f"array_position(header, {literal(name)})" for name in FIELD_HEADERS.values())
+    kept = [column for column in files.columns if column != "content"]
+    reason = """CASE
+        WHEN place = 0 THEN 'header'
+        WHEN is_cut_off AND place + 1 = size(lines) THEN 'unclosed_quote'
+        WHEN size(rows[place]) > size(rows[0]) THEN 'too_many_fields'
+    END"""
+    judged = f"transform(lines, (line, place) -> named_struct('line', line, 'reason', {reason}))"
     return (
-        files.selectExpr("*", f"CAST(array({places}) AS array<int>) AS places")
-        .selectExpr("* EXCEPT (lines)", f"posexplode({parsed_lines()})")
+        files.selectExpr(*kept, f"{csv_text.split_records('content')} AS lines")
+        .selectExpr(
+            "*",
+            evaluated_once(
+                rows=f"transform(lines, line -> {csv_text.split_fields('line')})",
+                is_cut_off=csv_text.has_unclosed_quote("try_element_at(lines, -1)"),
+            ),
+        )
         .selectExpr(
-            "* EXCEPT (places, pos, col)",
-            "pos + 1L AS line_num",
-            "col.*",
-            *(f"get(col.values, places[{n}] - 1) AS {field}" for n, field in enumerate(FIELDS)),
+            *kept,
+            "coalesce(get(rows, 0), array()) AS header",
+            f"filter(rows, (row, place) -> {reason} IS NULL) AS records",
+            f"filter({judged}, line -> line.reason != 'header') AS rejects",
         )
     )
 
 
-def taken_deals(records: DataFrame) -> DataFrame:
-    """The records that were not rejected, with empty values and missing-value tokens as null.
+def deals_of(
+    files: DataFrame, *carried: str, clean: Callable[[str], str] = missing_as_null
+) -> DataFrame:
+    """The records of parsed files: ``carried`` columns, ``record_num`` from 1 in its block, fields.
 
-    Other text stays as it is. No type is inferred, so ``3`` never turns into ``3.0``.
+    A field comes from the first column with its header. Empty values and missing-value tokens become
+    null. No type is inferred, so other text stays as it is and ``3`` never turns into ``3.0``.
     """
-    others = f"* EXCEPT ({listed(FIELDS)})"
-    return records.where(IS_TAKEN).selectExpr(others, *each(missing_as_null, FIELDS))
+    places = (
+        f"int(array_position(header, {literal(header)})) - 1 AS {field}_at"
+        for field, header in FIELD_HEADERS.items()
+    )
+    return (
+        files.selectExpr(*carried, *places, "records")
+        .selectExpr("* EXCEPT (records)", "posexplode_outer(records)")
+        .where("pos IS NOT NULL")
+        .selectExpr("*", *(f"get(col, {field}_at) AS {field}" for field in FIELDS))
+        .selectExpr(*carried, "pos + 1L AS record_num", *each(clean, FIELDS))
+    )
 
 
 def write_deal_files(
     deals: DataFrame, location: str, order: Sequence[str], columns: Sequence[str] = FIELDS
-) -> DataFrame:
-    """Write deals to the CSV file that each names in ``path``. Returns the files that failed."""
-    header = csv_text.header_line(f"array({listed(literal(_HEADERS[name]) for name in columns)})")
-    headers = deals.select("path").distinct().selectExpr("path", f"{header} AS text")
-    records = deals.selectExpr("path", *order, f"{csv_text.line_of(columns)} AS text")
-    return write_csv_lines(headers, records, location, order)
+) -> Written:
+    """Write deals, in ``order``, to the CSV file that each names in ``path``."""
+    header = io.StringIO()
+    csv.writer(header, lineterminator=csv_text.LINE_END).writerow(map(_HEADERS.get, columns))
+    opening = csv_text.BYTE_ORDER_MARK + header.getvalue()
+    layout = Layout(lambda path, counts: "" if counts else opening)
+    return write_files(deals, location, order, csv_text.line_of(columns), layout)
 
 
-def write_csv_lines(
-    headers: DataFrame, records: DataFrame, location: str, order: Sequence[str]
-) -> DataFrame:
-    """Write each path's header line, then its record lines in ``order``."""
-    lines = headers.selectExpr("*", "0 AS section").unionByName(
-        records.selectExpr("*", "1 AS section"), allowMissingColumns=True
-    )
-    return write_files(lines, location, ["section", *order])
-
-
-def read_deal_files(
-    listing: DataFrame, location: str, splitting: Splitting = SPLITTING
-) -> DataFrame:
-    """Listed CSV files as (path, record_num, the fields), with only empty values as null.
+def read_back(files: DataFrame, location: str, splitting: Splitting = SPLITTING) -> DataFrame:
+    """Written files as (path, record_num, the fields), with only empty values as null.
 
     Records are numbered from the record counts of the blocks before theirs, so a large file is not
     brought together to be numbered.
     """
-    large = listing.where(f"size > {splitting.block_bytes}")
+    files = files.select("path", "size")
+    blocks = parse(read_files(files, location, splitting))
+    large = files.where(f"size > {splitting.block_bytes}")
     earlier = "PARTITION BY path ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    offsets = split_lines(read_files(large, location, splitting)).selectExpr(
-        "path", "block", f"sum(size(lines)) OVER ({earlier}) AS records_before"
+    offsets = (
+        read_files(large, location, splitting)
+        .selectExpr("path", "block", f"size({csv_text.split_records('content')}) - 1 AS n")
+        .selectExpr("path", "block", f"sum(n) OVER ({earlier}) AS offset")
     )
-    blocks = split_lines(read_files(listing, location, splitting))
-    return explode_records(blocks.join(offsets, ["path", "block"], "left")).selectExpr(
-        "path", "coalesce(records_before, 0) + line_num AS record_num", *each(empty_as_null, FIELDS)
+    numbered = lookup(blocks, offsets, ["path", "block"], "left")
+    return deals_of(numbered, "path", "offset", clean=empty_as_null).selectExpr(
+        "path", "coalesce(offset, 0) + record_num AS record_num", *FIELDS
     )

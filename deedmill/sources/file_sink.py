@@ -1,28 +1,32 @@
 """Writing text files under exact names, which Spark's own writers cannot do.
 
-The lines of all files are range-partitioned together, so a large file is sorted and written by
-many tasks and a small one shares a task with others. A file that came out in one part is then
-renamed into place; the parts of a larger one are first joined by a plain byte copy.
+The rows of all files are range-partitioned together, so a large file is sorted, formatted and
+written by many tasks, and a small one shares a task with others. A file that came out in one part
+is then renamed into place; the parts of a larger one are first joined by a plain byte copy.
 """
 
 import errno
-import shutil
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from deedmill.functions.sql import exprs
 from deedmill.sources.storage import Folder, open_folder
-from deedmill.workspace import materialize
+from deedmill.workspace import materialize, task_count
 
 _COPY_BYTES = 8 * 1024 * 1024
+_PART = pa.struct({"number": pa.int32(), "name": pa.string(), "spans": pa.list_(pa.list_(pa.int64()))})
+_PARTS = pa.schema({"path": pa.string(), "part": _PART})
+_RESULTS = pa.schema({"path": pa.string(), "size": pa.int64(), "error": pa.string()})
 
 # Failures that concern one path and that no retry would cure. Any other fails the task.
 _PATH_ERRORS = {
@@ -35,95 +39,162 @@ _PATH_ERRORS = {
 }
 
 
-def write_files(lines: DataFrame, location: str, order: Sequence[str]) -> DataFrame:
-    """Write each ``path`` below ``location`` as its ``text`` values in ``order``, in UTF-8.
+@dataclass(frozen=True)
+class Layout:
+    """What a file has besides the texts of its rows, which fall into consecutive sections.
 
-    A file appears whole or not at all, and takes the place of any file of that path. Files that
-    ``lines`` does not name stay as they are. A path that cannot be written stops no other; those
-    are returned, as (path, error).
+    ``frame`` gives what comes before each section and after the last, from the file's path and the
+    row counts of the sections so far. ``separator`` goes between the texts of a section.
     """
-    spark = lines.sparkSession
+
+    frame: Callable[[str, Sequence[int]], str] = lambda path, counts: ""
+    sections: int = 1
+    separator: str = ""
+
+
+class Written(NamedTuple):
+    """The (path, size, error) of each file that was to be written, and how many have an error."""
+
+    files: DataFrame
+    failed: int
+
+    def failures(self) -> DataFrame:
+        """The files that could not be written."""
+        return self.files.where("error IS NOT NULL")
+
+    def all_or_raise(self) -> DataFrame:
+        """The files, for a job whose result would be incomplete without any one of them."""
+        if self.failed:
+            path, _, error = self.failures().first()
+            raise OSError(f"{self.failed} file(s) could not be written, such as {path}: {error}")
+        return self.files
+
+
+def write_files(
+    rows: DataFrame,
+    location: str,
+    order: Sequence[str],
+    text: str,
+    layout: Layout = Layout(),
+    section: str = "0",
+) -> Written:
+    """Write the ``text`` of each row, in ``order``, to its ``path`` below ``location``, as UTF-8.
+
+    A file appears whole or not at all, and takes the place of any file of that path. Other files
+    stay as they are, and a path that cannot be written stops no other. A row whose ``section`` is
+    negative writes no text; it only makes its file exist.
+    """
+    spark = rows.sparkSession
     target = open_folder(spark, location)
     staging = Folder(target.system, f"{target.path}/_staging-{uuid.uuid4().hex}")
-    parts = (
-        lines.repartitionByRange("path", *order)
-        .sortWithinPartitions("path", *order)
-        .select("path", "text")
-        .mapInArrow(partial(_write_parts, staging), "path string, number int, part string")
-    )
-    failures = (
-        parts.repartition(spark.sparkContext.defaultParallelism, "path")
+    writer = FileWriter(staging, target, layout)
+    outcome = Observation()
+    results = (
+        rows.selectExpr("*", f"{section} AS section")
+        .repartitionByRange("path", "section", *order)
+        .sortWithinPartitions("path", "section", *order)
+        .selectExpr("path", "section", f"{text} AS text")
+        .mapInArrow(writer.write_parts, from_arrow_schema(_PARTS))
+        .repartition(task_count(spark), "path")
         .groupBy("path")
-        .agg(*exprs("sort_array(collect_list(struct(number, part))).part AS parts"))
-        .mapInArrow(partial(_publish_all, staging, target), "path string, error string")
+        .agg(*exprs("sort_array(collect_list(part)) AS parts"))
+        .mapInArrow(writer.publish_files, from_arrow_schema(_RESULTS))
+        .observe(outcome, *exprs("count(error) AS failed"))
     )
     staging.system.create_dir(staging.path)
     try:
-        return materialize(failures)
+        return Written(materialize(results), outcome.get.get("failed", 0))
     finally:
         staging.system.delete_dir(staging.path)
 
 
-def require_written(failures: DataFrame) -> None:
-    """Raise if ``write_files`` had to leave a file out."""
-    count, example = failures.selectExpr("count(*)", "min(concat(path, ': ', error))").first()
-    if count:
-        raise OSError(f"{count} file(s) could not be written, such as {example}")
-
-
-def _texts_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    for batch in batches:
-        paths, texts = batch.columns
-        runs = pc.run_end_encode(paths)
-        grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts)
-        joined = pc.binary_join(grouped, pa.scalar("", texts.type))
-        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in joined))
-
-
-def _write_parts(staging: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every attempt writes under new names, so only the parts of the one that counts are used."""
-    paths, parts = [], []
-    for path, texts in groupby(_texts_by_path(batches), key=itemgetter(0)):
-        paths.append(path)
-        parts.append(uuid.uuid4().hex)
-        with staging.system.open_output_stream(f"{staging.path}/{parts[-1]}") as stream:
-            stream.writelines(text for _, text in texts)
-    if paths:
-        numbers = pa.array([TaskContext.get().partitionId()] * len(paths), pa.int32())
-        yield pa.record_batch({"path": paths, "number": numbers, "part": parts})
-
-
-def _publish_all(
-    staging: Folder, target: Folder, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch.to_pylist():
-            if error := publish(staging, file["parts"], target, file["path"]):
-                yield pa.record_batch({"path": [file["path"]], "error": [error]})
-
-
-def publish(staging: Folder, parts: Sequence[str], target: Folder, path: str) -> str | None:
-    """Put the staged parts in place as one file. Safe to repeat; returns why it cannot be done."""
-    if "\0" in path or {"", ".", ".."} & set(path.split("/")):
-        return "not a path inside the folder"
-    whole = parts[0] if len(parts) == 1 else _concatenate(staging, parts)
-    destination = f"{target.path}/{path}"
-    try:
-        target.system.create_dir(destination.rpartition("/")[0])
-        target.system.move(f"{staging.path}/{whole}", destination)
-    except OSError as error:
-        if error.errno in _PATH_ERRORS:
-            return errno.errorcode[error.errno]
-        moved_by_earlier_attempt = not staging.holds(whole) and target.holds(path)
-        if not moved_by_earlier_attempt:
-            raise
-    return None
-
-
-def _concatenate(staging: Folder, parts: Sequence[str]) -> str:
-    whole = uuid.uuid4().hex
-    with staging.system.open_output_stream(f"{staging.path}/{whole}") as output:
-        for part in parts:
-            with staging.system.open_input_stream(f"{staging.path}/{part}") as stream:
-                shutil.copyfileobj(stream, output, _COPY_BYTES)
-    return whole
+class _Piece(NamedTuple):
+    """Consecutive rows of one section, already joined by the separator."""
+
+    path: str
+    section: int
+    rows: int
+    chunks: Iterable[bytes]
+
+
+@dataclass(frozen=True)
+class FileWriter:
+    """The tasks' side of ``write_files``.
+
+    Every attempt writes parts under new names, and publishing may be repeated, so a task can be
+    lost or run twice at any point.
+    """
+
+    staging: Folder
+    target: Folder
+    layout: Layout
+
+    def write_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Write what this task has of each file as a part, which is a valid file in itself."""
+        number = TaskContext.get().partitionId()
+        parts = [
+            {"path": path, "part": {"number": number, **self._write_part(path, pieces)}}
+            for path, pieces in groupby(self._pieces_of_rows(batches), attrgetter("path"))
+        ]
+        yield pa.RecordBatch.from_pylist(parts, _PARTS)
+
+    def publish_files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Publish each (path, parts) and report its size or its error."""
+        for batch in batches:
+            results = [file | self.publish(**file) for file in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(results, _RESULTS)
+
+    def publish(self, path: str, parts: Sequence[dict]) -> dict:
+        """Put the parts in place as one file."""
+        if "\0" in path or {"", ".", ".."} & set(path.split("/")):
+            return {"error": "not a path inside the folder"}
+        whole = self._write_part(path, self._pieces_of_parts(path, parts)) if parts[1:] else parts[0]
+        system, destination = self.target.system, f"{self.target.path}/{path}"
+        try:
+            system.create_dir(destination.rpartition("/")[0])
+            system.move(f"{self.staging.path}/{whole['name']}", destination)
+        except OSError as error:
+            if error.errno in _PATH_ERRORS:
+                return {"error": errno.errorcode[error.errno]}
+            was_moved_before = not self.staging.holds(whole["name"]) and self.target.holds(path)
+            if not was_moved_before:
+                raise
+        return {"size": system.get_file_info(destination).size}
+
+    def _write_part(self, path: str, pieces: Iterable[_Piece]) -> dict:
+        """Write a staged file. Returns its name and the (start, end, rows) of each section."""
+        name, spans = uuid.uuid4().hex, []
+        pieces = (piece for piece in pieces if piece.section >= 0 and piece.rows)
+        piece = next(pieces, None)
+        with self.staging.system.open_output_stream(f"{self.staging.path}/{name}") as stream:
+            for section in range(self.layout.sections):
+                stream.write(self.layout.frame(path, [span[2] for span in spans]).encode())
+                start, rows = stream.tell(), 0
+                while piece and piece.section == section:
+                    stream.write(self.layout.separator.encode() if rows else b"")
+                    stream.writelines(piece.chunks)
+                    rows, piece = rows + piece.rows, next(pieces, None)
+                spans.append([start, stream.tell(), rows])
+            stream.write(self.layout.frame(path, [span[2] for span in spans]).encode())
+        return {"name": name, "spans": spans}
+
+    def _pieces_of_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
+        for paths, sections, texts in (batch.columns for batch in batches):
+            runs = (pc.run_end_encode(column).run_ends.to_pylist() for column in (paths, sections))
+            cuts = sorted({0}.union(*runs))
+            separator = pa.scalar(self.layout.separator, texts.type)
+            joined = pc.binary_join(pa.ListArray.from_arrays(cuts, texts), separator)
+            for start, end, text in zip(cuts, cuts[1:], joined):
+                path, section = paths[start].as_py(), sections[start].as_py()
+                yield _Piece(path, section, end - start, [text.as_buffer()])
+
+    def _pieces_of_parts(self, path: str, parts: Sequence[dict]) -> Iterator[_Piece]:
+        for section in range(self.layout.sections):
+            for part in parts:
+                start, end, rows = part["spans"][section]
+                yield _Piece(path, section, rows, self._read_span(part["name"], start, end))
+
+    def _read_span(self, name: str, start: int, end: int) -> Iterator[bytes]:
+        with self.staging.system.open_input_file(f"{self.staging.path}/{name}") as file:
+            for offset in range(start, end, _COPY_BYTES):
+                yield file.read_at(min(_COPY_BYTES, end - offset), offset)

@@ -11,12 +11,13 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from deedmill.sources.storage import Folder, open_folder
 from deedmill.sources.table import empty
+from deedmill.workspace import task_count
 
 _LISTING = "path string, size bigint, modified_at timestamp_ntz"
-_BLOCKS = "path string, modified_at timestamp_ntz, block int, content string"
 _SEARCH_BYTES = 1024 * 1024
 
 
@@ -46,16 +47,16 @@ def list_files(spark: SparkSession, location: str, recursive: bool = False) -> D
 
 
 def read_files(files: DataFrame, location: str, splitting: Splitting | None = None) -> DataFrame:
-    """The listed files as (path, modified_at, block, content); without ``splitting``, whole.
+    """Add ``block`` and ``content`` to files with a path and size; without ``splitting``, whole.
 
     Block numbers start at 0 and rise through the file. Bytes that are not UTF-8 become U+FFFD.
     """
     spark = files.sparkSession
-    last = f"CAST(greatest(size - 1, 0) DIV {splitting.block_bytes} AS int)" if splitting else "0"
-    return (
-        files.selectExpr("path", "modified_at", f"explode(sequence(0, {last})) AS block", "size")
-        .repartition(spark.sparkContext.defaultParallelism, "path", "block")
-        .mapInArrow(partial(_read_blocks, open_folder(spark, location), splitting), _BLOCKS)
+    last = f"int(greatest(size - 1, 0) DIV {splitting.block_bytes})" if splitting else "0"
+    blocks = files.selectExpr("*", f"explode(sequence(0, {last})) AS block")
+    return blocks.repartition(task_count(spark), "path", "block").mapInArrow(
+        partial(_read_blocks, open_folder(spark, location), splitting),
+        StructType([*blocks.schema, StructField("content", StringType())]),
     )
 
 
@@ -67,8 +68,8 @@ def _read_blocks(
             with folder.system.open_input_file(f"{folder.path}/{wanted['path']}") as file:
                 content = read_block(file, wanted["block"], splitting)
             if content is not None:
-                row = batch.slice(place, 1).select(["path", "modified_at", "block"])
-                yield row.append_column("content", pa.array([content.decode(errors="replace")]))
+                text = pa.array([content.decode(errors="replace")])
+                yield batch.slice(place, 1).append_column("content", text)
 
 
 def read_block(file: pa.NativeFile, block: int, splitting: Splitting | None) -> bytes | None:

@@ -41,13 +41,17 @@ class Table:
         replacements = [place for place, commit in enumerate(commits) if commit.mode == "replace"]
         return commits[max(replacements, default=0) :]
 
+    def folders(self) -> list[str]:
+        """The Parquet folders of the current writes, for other tools to read."""
+        return [self._folder_of(commit) for commit in self.current()]
+
     def has(self, tag: str) -> bool:
         """Whether a write with this tag was completed."""
         return any(commit.tag == tag for commit in self.history())
 
     def read(self) -> DataFrame:
         """The table as it is now. One that was never written is empty if it has a schema."""
-        folders = [self._folder_of(commit) for commit in self.current()]
+        folders = self.folders()
         if self._schema is None:
             if not folders:
                 raise FileNotFoundError(f"no table at {self._location}")
@@ -56,18 +60,18 @@ class Table:
             return empty(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def replace(self, rows: DataFrame, tag: str = "batch") -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str = "batch", **options: object) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._write(rows, "replace", tag)
+        return self._write(rows, "replace", tag, options)
 
-    def append(self, rows: DataFrame, tag: str = "batch") -> DataFrame:
+    def append(self, rows: DataFrame, tag: str = "batch", **options: object) -> DataFrame:
         """Add ``rows`` to the table, and return them as written."""
-        return self._write(rows, "append", tag)
+        return self._write(rows, "append", tag, options)
 
-    def _write(self, rows: DataFrame, mode: str, tag: str) -> DataFrame:
+    def _write(self, rows: DataFrame, mode: str, tag: str, options: dict) -> DataFrame:
         number = max((int(commit.number) for commit in self.history()), default=0) + 1
         commit = Commit(f"{number:010d}", mode, uuid.uuid4().hex[:8], tag)
-        rows.write.parquet(self._folder_of(commit))
+        rows.write.options(**options).parquet(self._folder_of(commit))
         system, markers = self._markers
         system.create_dir(markers)
         system.open_output_stream(f"{markers}/{'_'.join(commit)}", compression=None).close()

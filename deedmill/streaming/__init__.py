@@ -2,7 +2,8 @@
 
 Each ``follow_*`` function takes a stream, the tables to keep and a progress folder. It works
 through whatever has landed and returns; called again, it goes on where it stopped. Each
-``stream_*`` job backfills one of them from an input table and returns the final state.
+``stream_*`` job feeds one of them from its ``data_dir``, which is a data folder whose table is to
+be backfilled, or a landing folder.
 
 Deals are listed months late and a restart repeats them much later still, so there are no
 watermarks: nothing is too late and no key is forgotten.

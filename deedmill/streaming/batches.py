@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from deedmill.functions.sql import exprs, listed, struct
+from deedmill.functions.sql import exprs
 from deedmill.sources.table import Table
 
 # Seen keys are kept for ever, so they belong on the executors' disks and not in their heaps.
@@ -21,15 +21,27 @@ MAX_APPENDS = 32
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. Its ``tag`` stays the same if it runs again, and is new with new progress."""
+    """A micro-batch. The ``stream_id`` is kept with the progress, and is new with new progress."""
 
     rows: DataFrame
     number: int
-    tag: str
+    stream_id: str
+
+    @property
+    def tag(self) -> str:
+        """What marks this batch's writes, and stays the same if the batch runs again."""
+        return f"{self.stream_id}-{self.number}"
 
     def append_to(self, table: Table, rows: DataFrame) -> None:
-        """Append ``rows``, unless this batch did so before the stream was stopped."""
-        if table.has(self.tag):
+        """Append ``rows``, unless this batch did so before the stream was stopped.
+
+        Only the stream's state knows what the table holds, so one that a stream with other progress
+        has written is refused.
+        """
+        tags = [commit.tag for commit in table.history()]
+        if not all(tag.startswith(self.stream_id) for tag in tags):
+            raise ValueError("the table was written with other progress, and would get repeats")
+        if self.tag in tags:
             # The stream's state still needs the batch to be computed.
             rows.write.format("noop").mode("append").save()
         else:
@@ -44,7 +56,7 @@ class Batch:
         """
         self.append_to(table, resolve(rows))
         if len(table.current()) > MAX_APPENDS:
-            table.replace(resolve(table.read()), "compaction")
+            table.replace(resolve(table.read()), self.tag)
 
 
 def run_batches(stream: DataFrame, progress_dir: str, handle: Callable[[Batch], None]) -> None:
@@ -53,7 +65,7 @@ def run_batches(stream: DataFrame, progress_dir: str, handle: Callable[[Batch],
 
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, number, f"{stream_id}-{number}"))
+        handle(Batch(rows, number, stream_id))
 
     writer = (
         stream.writeStream.outputMode("update")
@@ -86,24 +98,13 @@ def with_running_counts(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.unionByName(counts, allowMissingColumns=True)
 
 
-def keys_of_batch(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: str
-) -> DataFrame:
-    """Per key in a batch of ``with_running_counts``: its first row, ``received`` and ``is_new``.
+def keys_of_batch(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Each key in a batch of ``with_running_counts``, with ``received``, ``is_new`` and aggregates.
 
-    A key is new if all the rows that it ever had are in this batch.
+    A key is new if all the rows that it ever had are in this batch. The aggregates also see the
+    key's count row, in which all other columns are null.
     """
-    others = [column for column in rows.columns if column not in (*keys, "running_count")]
-    return (
-        rows.groupBy(*keys)
-        .agg(
-            *exprs(
-                f"min_by({struct(*others)}, if(running_count IS NULL, struct({listed(order)}), NULL))"
-                " AS first",
-                "count_if(running_count IS NULL) AS received",
-                "count_if(running_count IS NULL) = max(running_count) AS is_new",
-                *aggregates,
-            )
-        )
-        .selectExpr("first.*", "* EXCEPT (first)")
+    received = "count_if(running_count IS NULL)"
+    return rows.groupBy(*keys).agg(
+        *exprs(f"{received} AS received", f"{received} = max(running_count) AS is_new", *aggregates)
     )

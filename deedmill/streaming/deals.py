@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedmill.functions.sql import exprs
+from deedmill.functions.sql import exprs, struct
 from deedmill.operators.dedup import unique_deals, with_key
 from deedmill.operators.rows import HistoryEnd, unnest_deals, with_outcome
-from deedmill.schema import COLLECTION_ORDER, DEAL, FIELDS, POSITION, RECORD_TYPES
+from deedmill.schema import DEAL, FIELDS, POSITION, RECORD_TYPES
 from deedmill.sources.checkpoints import restore, seen_keys
 from deedmill.sources.inputs import read_table
 from deedmill.sources.table import Table
 from deedmill.streaming.batches import Batch, keys_of_batch, run_batches, with_running_counts
-from deedmill.streaming.landing import backfill, read_landing
+from deedmill.streaming.landing import locations, open_stream, read_landing
 from deedmill.workspace import scratch_path
 
 _DEAL_SCHEMA = f"{RECORD_TYPES}, key_hash string"
@@ -33,20 +33,21 @@ def follow_new_deals(records: DataFrame, feed_dir: str, progress_dir: str) -> Da
     feed = Table(records.sparkSession, feed_dir, f"{_DEAL_SCHEMA}, batch_id bigint")
 
     def publish(batch: Batch) -> None:
-        new = keys_of_batch(batch.rows, DEAL, COLLECTION_ORDER).where("is_new")
-        columns = (*POSITION, *FIELDS, "key_hash", f"{batch.number}L AS batch_id")
-        batch.append_to(feed, new.selectExpr(*columns))
+        new = keys_of_batch(batch.rows, DEAL, "min(record) AS first").where("is_new")
+        batch.append_to(feed, new.selectExpr("first.*", "key_hash", f"{batch.number}L AS batch_id"))
 
-    keyed = with_key(records.select(*POSITION, *FIELDS))
+    keyed = with_key(records).selectExpr(*DEAL, f"{struct(*POSITION, *FIELDS)} AS record")
     run_batches(with_running_counts(keyed, DEAL), progress_dir, publish)
     return feed.read()
 
 
-def stream_new_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all deal records through ``follow_new_deals``."""
-    work = scratch_path(spark, "deal-stream")
-    records = backfill(spark, data_dir, "deal_records")
-    return follow_new_deals(records, f"{work}/feed", f"{work}/progress")
+def stream_new_deals(
+    spark: SparkSession, data_dir: str, feed_dir: str | None = None, progress_dir: str | None = None
+) -> DataFrame:
+    """Publish a feed in which each deal of the landing records appears once, when first seen."""
+    feed_dir, progress_dir = locations(spark, "feed", feed_dir, progress_dir)
+    records = open_stream(spark, data_dir, "deal_records", progress_dir)
+    return follow_new_deals(records, feed_dir, progress_dir)
 
 
 def follow_run_metrics(records: DataFrame, log_dir: str, progress_dir: str) -> DataFrame:
@@ -54,9 +55,7 @@ def follow_run_metrics(records: DataFrame, log_dir: str, progress_dir: str) -> D
     log = Table(records.sparkSession, log_dir, _METRICS_SCHEMA)
 
     def write_log(batch: Batch) -> None:
-        deals = keys_of_batch(
-            batch.rows, DEAL, ["first_captured_at"], "max(first_captured_at) AS last_captured_at"
-        )
+        deals = keys_of_batch(batch.rows, DEAL, *_TIME_SPAN)
         counts = deals.groupBy("neighborhood").agg(
             *exprs(
                 "sum(received) AS received",
@@ -67,17 +66,21 @@ def follow_run_metrics(records: DataFrame, log_dir: str, progress_dir: str) -> D
         )
         batch.append_to(log, counts.selectExpr(f"{batch.number}L AS batch_id", "*"))
 
-    keyed = with_key(records).selectExpr(*DEAL, "captured_at AS first_captured_at")
+    keyed = with_key(records).selectExpr(
+        *DEAL, "captured_at AS first_captured_at", "captured_at AS last_captured_at"
+    )
     run_batches(with_running_counts(keyed, DEAL), progress_dir, write_log)
     sums = (f"sum({name}) AS {name}" for name in ("received", "added", "duplicates"))
     return log.read().groupBy("neighborhood").agg(*exprs(*sums, *_TIME_SPAN))
 
 
-def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all deal records through ``follow_run_metrics``."""
-    work = scratch_path(spark, "metrics-stream")
-    records = backfill(spark, data_dir, "deal_records")
-    return follow_run_metrics(records, f"{work}/log", f"{work}/progress")
+def stream_run_metrics(
+    spark: SparkSession, data_dir: str, log_dir: str | None = None, progress_dir: str | None = None
+) -> DataFrame:
+    """Count the received, new and duplicate records of each neighborhood as they land."""
+    log_dir, progress_dir = locations(spark, "metrics", log_dir, progress_dir)
+    records = open_stream(spark, data_dir, "deal_records", progress_dir)
+    return follow_run_metrics(records, log_dir, progress_dir)
 
 
 class ResumableStore:
@@ -120,7 +123,7 @@ class ResumableStore:
 
     def _append_unseen(self, batch: Batch) -> None:
         unseen = unique_deals(batch.rows).join(self._known_keys(), list(DEAL), "left_anti")
-        batch.append_to(self.deals, unseen)
+        self.deals.append(unseen, batch.tag)
 
 
 def stream_resume_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.operators import quarantine
-from deedmill.schema import FIELD_TYPES, FIELDS
-from deedmill.sources.exports import archived_exports, explode_records, split_lines, taken_deals
+from deedmill.schema import FIELD_TYPES
+from deedmill.sources import exports
 from deedmill.sources.table import Table
 from deedmill.streaming.batches import Batch, run_batches
-from deedmill.streaming.landing import backfill
-from deedmill.workspace import scratch_path
+from deedmill.streaming.landing import locations, open_stream
 
 _COMBINED_SCHEMA = (
     f"file_path string, record_num bigint, city string, {FIELD_TYPES}, neighborhood string"
@@ -19,30 +18,31 @@ def follow_exports(files: DataFrame, output_dir: str, progress_dir: str) -> Data
     """Append the records of each landing CSV file to the table ``combined``, and return it.
 
     Every file is read by its own header, and a path that lands again is not taken twice. Rejected
-    records go to the table ``quarantine``. Records are numbered within their file, which arrived as
-    a single value and so fits a task.
+    records go to the table ``quarantine``.
     """
-    spark = files.sparkSession
-    combined = Table(spark, f"{output_dir}/combined", _COMBINED_SCHEMA)
-    rejected = Table(spark, f"{output_dir}/quarantine")
-    record_num = "bigint(row_number() OVER (PARTITION BY file_path ORDER BY line_num)) AS record_num"
+    combined = Table(files.sparkSession, f"{output_dir}/combined", _COMBINED_SCHEMA)
+    rejected = Table(files.sparkSession, f"{output_dir}/quarantine")
 
     def append_records(batch: Batch) -> None:
-        records = explode_records(split_lines(batch.rows)).drop("header", "values").persist()
+        parsed = batch.rows.persist()
         try:
-            deals = taken_deals(records)
-            batch.append_to(
-                combined, deals.selectExpr("file_path", record_num, "city", *FIELDS, "neighborhood")
-            )
-            batch.append_to(rejected, quarantine.rejected_records(records))
+            batch.append_to(combined, exports.deals_of(parsed, "file_path", "city", "neighborhood"))
+            batch.append_to(rejected, quarantine.rejected_records(parsed))
         finally:
-            records.unpersist()
+            parsed.unpersist()
 
-    run_batches(archived_exports(files).dropDuplicates(["file_path"]), progress_dir, append_records)
+    new_files = exports.archived_exports(files).dropDuplicates(["file_path"])
+    run_batches(exports.parse(new_files), progress_dir, append_records)
     return combined.read()
 
 
-def stream_combine_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all exported files through ``follow_exports``."""
-    work = scratch_path(spark, "export-stream")
-    return follow_exports(backfill(spark, data_dir, "csv_files"), work, f"{work}/progress")
+def stream_combine_csvs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    progress_dir: str | None = None,
+) -> DataFrame:
+    """Keep the combined dataset current as CSV files land, without reading earlier ones again."""
+    output_dir, progress_dir = locations(spark, "combined", output_dir, progress_dir)
+    files = open_stream(spark, data_dir, "csv_files", progress_dir)
+    return follow_exports(files, output_dir, progress_dir)

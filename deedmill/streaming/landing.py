@@ -5,12 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.schema import TABLE_SCHEMAS
-from deedmill.sources.inputs import read_table, table_path
+from deedmill.sources.inputs import has_table, read_table, table_path
 from deedmill.sources.storage import open_folder
+from deedmill.sources.table import Table
 from deedmill.workspace import scratch_path
 
 BACKFILL_BATCHES = 3
-FILES_PER_COPIED_BATCH = 4
+_FILES_PER_COPIED_BATCH = 4
 
 # Keeps the micro-batches of a large backfill to about a terabyte of ordinary Parquet files.
 MAX_FILES_PER_BATCH = 10_000
@@ -29,30 +30,35 @@ def read_landing(
     )
 
 
-def land(rows: DataFrame, landing_dir: str, files: int) -> None:
-    """Add ``rows`` to a landing folder in at least that many files, without a shuffle."""
-    rows_per_file = max(math.ceil(rows.count() / files), 1)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing_dir, mode="append")
+def open_stream(spark: SparkSession, data_dir: str, table: str, progress_dir: str) -> DataFrame:
+    """A table of a data folder as a stream; if ``data_dir`` has none, the files that land in it.
 
-
-def read_in_batches(spark: SparkSession, landing_dir: str, table: str, batches: int) -> DataFrame:
-    """A landing folder as a stream that takes about that many batches for the files there now."""
+    A table is backfilled in several batches. Batches are made of whole files, so a table that is a
+    single file is first cut into more. That copy is made once and kept with the progress.
+    """
+    if not has_table(spark, data_dir, table):
+        return read_landing(spark, data_dir, table)
+    landing_dir = table_path(data_dir, table)
+    if not open_folder(spark, landing_dir).exists():
+        landing_dir = _cut_into_files(read_table(spark, data_dir, table), f"{progress_dir}/landing")
     files = open_folder(spark, landing_dir).files(recursive=True)
     count = sum(not file.base_name.startswith(("_", ".")) for file in files)
-    files_per_batch = min(max(math.ceil(count / batches), 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(max(math.ceil(count / BACKFILL_BATCHES), 1), MAX_FILES_PER_BATCH)
     return read_landing(spark, landing_dir, table, files_per_batch)
 
 
-def backfill(
-    spark: SparkSession, data_dir: str, table: str, batches: int = BACKFILL_BATCHES
-) -> DataFrame:
-    """A whole input table as a stream of several batches.
+def _cut_into_files(rows: DataFrame, location: str) -> str:
+    """Copy the rows into several files per batch, in their order and without a shuffle."""
+    copy = Table(rows.sparkSession, location)
+    if not copy.history():
+        rows_per_file = math.ceil(rows.count() / (BACKFILL_BATCHES * _FILES_PER_COPIED_BATCH))
+        copy.replace(rows, maxRecordsPerFile=rows_per_file)
+    return copy.folders()[0]
 
-    A batch is made of whole files, so a table with too few is first copied into more.
-    """
-    rows = read_table(spark, data_dir, table)
-    landing_dir = table_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
-        landing_dir = scratch_path(spark, "landing")
-        land(rows, landing_dir, batches * FILES_PER_COPIED_BATCH)
-    return read_in_batches(spark, landing_dir, table, batches)
+
+def locations(
+    spark: SparkSession, label: str, output_dir: str | None, progress_dir: str | None
+) -> tuple[str, str]:
+    """A stream's output and progress folders. By default the progress is kept with the output."""
+    output_dir = output_dir or scratch_path(spark, label)
+    return output_dir, progress_dir or f"{output_dir}/progress"

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from deedmill.functions.markup import ROWS_TYPE, read_page
+from deedmill.functions.markup import ROWS_TYPE, read_pages
 from deedmill.functions.sql import exprs
 from deedmill.operators.dedup import first_per_key, with_key
 from deedmill.operators.joins import with_city
@@ -28,8 +28,7 @@ from deedmill.schema import (
 from deedmill.sources.inputs import read_table
 from deedmill.sources.table import Table
 from deedmill.streaming.batches import Batch, keys_of_batch, run_batches, with_running_counts
-from deedmill.streaming.landing import backfill
-from deedmill.workspace import scratch_path
+from deedmill.streaming.landing import locations, open_stream
 
 _HEALTH_COUNTS = {
     "pages": "true",
@@ -78,7 +77,7 @@ def _read_distinct_pages(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
     """Replace markup by its rows as JSON, and drop a chunk's copies before they are shuffled."""
     for chunk in chunks:
         pages = chunk.drop_duplicates(list(PAGE))
-        rows = [json.dumps(read_page(html), ensure_ascii=False) for html in pages["html"]]
+        rows = [json.dumps(table, ensure_ascii=False) for table in read_pages(pages["html"])]
         yield pages.drop(columns="html").assign(rows=rows)
 
 
@@ -105,11 +104,17 @@ def _release_pages(
         yield pd.DataFrame(released, columns=[*PAGE, "rows"])
 
 
-def stream_collect_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all captured pages through ``follow_pages``, into an empty store."""
-    work = scratch_path(spark, "page-stream")
-    captures = backfill(spark, data_dir, "page_captures")
-    return follow_pages(captures, f"{work}/store", f"{work}/progress")
+def stream_collect_pages(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    progress_dir: str | None = None,
+    max_pages: int = MAX_PAGES,
+) -> DataFrame:
+    """Collect pages into a store of unique deals as they land: late, twice or out of order."""
+    store_dir, progress_dir = locations(spark, "store", store_dir, progress_dir)
+    captures = open_stream(spark, data_dir, "page_captures", progress_dir)
+    return follow_pages(captures, store_dir, progress_dir, max_pages)
 
 
 def follow_capture_health(
@@ -129,11 +134,11 @@ def follow_capture_health(
     )
 
     def count_new_captures(batch: Batch) -> None:
-        new = keys_of_batch(batch.rows, PAGE, ["hour_start"]).where("is_new")
+        new = keys_of_batch(batch.rows, events.columns).where("is_new")
         counts = (f"bigint({test}) AS {name}" for name, test in _HEALTH_COUNTS.items())
         batch.merge_into(table, with_city(new, neighborhoods).selectExpr(*_HOUR, *counts), _sum_hours)
 
-    run_batches(with_running_counts(events, PAGE), progress_dir, count_new_captures)
+    run_batches(with_running_counts(events, events.columns), progress_dir, count_new_captures)
     return _sum_hours(table.read()).selectExpr("*", "failed / pages AS failure_rate")
 
 
@@ -141,9 +146,18 @@ def _sum_hours(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*_HOUR).agg(*exprs(*(f"sum({name}) AS {name}" for name in _HEALTH_COUNTS)))
 
 
-def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all captured pages through ``follow_capture_health``."""
-    work = scratch_path(spark, "health-stream")
-    captures = backfill(spark, data_dir, "page_captures")
+def stream_capture_health(
+    spark: SparkSession,
+    data_dir: str,
+    table_dir: str | None = None,
+    progress_dir: str | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Watch collection as it runs: pages, visits and load failures per city and hour.
+
+    The cities come from ``data_dir``, and so do the captures unless they land in ``landing_dir``.
+    """
+    table_dir, progress_dir = locations(spark, "health", table_dir, progress_dir)
+    captures = open_stream(spark, landing_dir or data_dir, "page_captures", progress_dir)
     neighborhoods = read_table(spark, data_dir, "neighborhoods")
-    return follow_capture_health(captures, neighborhoods, f"{work}/hours", f"{work}/progress")
+    return follow_capture_health(captures, neighborhoods, table_dir, progress_dir)

@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deedmill.schema import TABLE_SCHEMAS
@@ -51,3 +52,20 @@ def _snapped(got, wanted):
         and math.isclose(value, wanted[name], rel_tol=1e-9, abs_tol=1e-9)
     }
     return got | close
+
+
+def evaluate(spark, expression, texts):
+    """An expression over the column ``text``, for each of the texts in turn."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return [row[0] for row in rows.coalesce(1).selectExpr(expression).collect()]
+
+
+def frame(spark, rows):
+    """Dictionaries as a DataFrame."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
+
+
+def final_plan(result):
+    """The physical plan with which a result was computed."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

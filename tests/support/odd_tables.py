@@ -85,6 +85,10 @@ def write_odd_tables(folder, seed=1):
         for row_idx in range(1, 8)
         for tx_idx in range(draw.randint(1, 2))
     ]
+    colliding = [("a-b", "c"), ("a", "b-c"), ("a", "b-c"), (None, "-"), ("-", ""), ("", "-")]
+    deal_records += builders.records(
+        (builders.deal(address=address, deal_date=date) for address, date in colliding), run_id=5
+    )
     stored = [
         {name: text or None for name, text in _deal(draw).items()} | {"neighborhood": name}
         for name in draw.choices(_VISITED, k=150)
