@@ -40,7 +40,3 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(result_dir)
     else:
         result.show()
-
-
-if __name__ == "__main__":
-    main()

@@ -33,7 +33,7 @@ def test_a_job_takes_empty_tables_and_leaves_the_session_as_it_was(spark, empty_
         ("deals_with_history", 1, "Generate", "Python"),
         ("history_rule_gap", 1, "partial_min_by", "Join"),
         ("match_capture_requests", 2, "BroadcastHashJoin", "html"),
-        ("checkpoint_audit", 0, "from_json", "Python"),
+        ("checkpoint_audit", 0, "from_json(StructField(current", "Python"),
         ("latest_checkpoints", 1, "partial_max", "content"),
     ],
 )
