@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from deedmill.jobs import JOBS
@@ -27,7 +28,7 @@ def build_parser() -> argparse.ArgumentParser:
                 type=int if option.annotation is int else str,
                 default=option.default,
             )
-        command.add_argument("--result", help="a new Parquet folder for the rows; else some are shown")
+        command.add_argument("--result", help="write the rows to this new Parquet folder")
     return parser
 
 
@@ -35,6 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     options = vars(build_parser().parse_args(arguments))
     job, result_dir = JOBS[options.pop("job")], options.pop("result")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("deedmill").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if result_dir:
         result.write.parquet(result_dir)

@@ -52,7 +52,8 @@ _NO_CONTENT = "|".join(
 
 # Nearly all of a page is runs of cells that hold plain text, which are matched in one go.
 _CELL_RUN = (
-    rf"""(?P<start><(?P<name>td|div) class=(?P<q>["'])(?:{CELL_CLASS}|{DETAIL_CELL_CLASS})(?P=q)>)"""
+    r"(?P<start><(?P<name>td|div) "
+    rf"""class=(?P<quote>["'])(?:{CELL_CLASS}|{DETAIL_CELL_CLASS})(?P=quote)>)"""
     r"(?P<run>[^<]*+(?:</(?P=name)>(?P=start)[^<]*+)*)(?P<end></(?P=name)>)"
 )
 

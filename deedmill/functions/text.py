@@ -5,9 +5,6 @@ from deedmill.functions.sql import listed, literal
 # Everything that str.strip() removes. Spark's own trim knows only the plain space.
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
-# The same characters for use inside [...] of a pattern, where ranges match faster than a list.
-WHITE_SPACE_RANGES = r"\t-\r\x1c-\x20\x85\p{Z}"
-
 # Invisible left-to-right and right-to-left marks. They are not white space.
 DIRECTION_MARKS = "\N{LEFT-TO-RIGHT MARK}\N{RIGHT-TO-LEFT MARK}"
 

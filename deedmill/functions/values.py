@@ -1,11 +1,11 @@
 """Dates, numbers and names read from the site's text. What is malformed becomes null."""
 
 from deedmill.functions.sql import literal
-from deedmill.functions.text import DIRECTION_MARKS, WHITE_SPACE_RANGES, empty_as_null, visible
+from deedmill.functions.text import DIRECTION_MARKS, WHITE_SPACE, empty_as_null, visible
 
 GROUND_FLOOR = "קרקע"
 
-_NUMBER_DECORATION = f"(?![0-9])[,₪{WHITE_SPACE_RANGES}{DIRECTION_MARKS}]"
+_NUMBER_DECORATION = f",₪{WHITE_SPACE}{DIRECTION_MARKS}"
 _WHOLE_NUMBER = r"^([0-9]{1,12})(?:\.0)?\z"
 _DECIMAL_NUMBER = r"^([0-9]{1,12}(?:\.[0-9]+)?)\z"
 _DATE_OR_ANYTHING = r"(?s)^(?:([0-9]{2})/([0-9]{2})/((?:19|20)[0-9]{2})\z|.*)"
@@ -18,11 +18,12 @@ PARCEL_PARTS = ("block", "lot", "unit")
 
 
 def _matched(text: str, pattern: str) -> str:
-    return empty_as_null(f"regexp_extract({text}, {literal(pattern)}, 1)")
+    """The pattern's first group; null, and not empty text, if there is no match."""
+    return f"get(regexp_extract_all({text}, {literal(pattern)}, 1), 0)"
 
 
 def _positive(text: str, pattern: str, sql_type: str) -> str:
-    digits = f"regexp_replace({text}, {literal(_NUMBER_DECORATION)}, '')"
+    digits = f"translate({text}, {literal(_NUMBER_DECORATION)}, '')"
     return f"nullif(CAST({_matched(digits, pattern)} AS {sql_type}), 0)"
 
 
@@ -61,5 +62,5 @@ def parcel_part(text: str, part: str) -> str:
 def street_name(address: str) -> str:
     """The address without its notes and its final house number."""
     head = _matched(address, _BEFORE_ADDRESS_NOTE)
-    spaced = f"trim(regexp_replace({head}, {literal(f'[{WHITE_SPACE_RANGES}]+')}, ' '))"
+    spaced = f"trim(regexp_replace({head}, {literal(f'[{WHITE_SPACE}]+')}, ' '))"
     return empty_as_null(f"regexp_replace({spaced}, {literal(_HOUSE_NUMBER)}, '')")

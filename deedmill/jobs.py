@@ -54,6 +54,8 @@ JOBS = {
         runs.run_metrics,
         runs.run_to_run_changes,
         runs.deal_revisions,
+        runs.delisted_deals,
+        runs.revisit_page_yield,
         store.merge_new_deals,
         store.upsert_corrected_deals,
         store.reconcile_csvs_with_checkpoints,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.functions.sql import exprs
+from deedmill.functions.sql import exprs, struct
 from deedmill.workspace import stage
 
 ROWS_PER_TASK = 200_000
@@ -63,21 +63,18 @@ def split_hot_keys(
         rows.groupBy(*keys)
         .agg(*exprs(f"ceil(count(*) / {rows_per_task}) AS salts"))
         .where("salts > 1")
-        .orderBy(F.desc("salts"), *keys)
+        .selectExpr(f"{struct(*keys)} AS hot_key", "salts")
+        .orderBy(F.desc("salts"), "hot_key")
         .limit(MAX_HOT_KEYS)
     )
-    dealt = rows.join(hot, list(keys), "left").selectExpr(
-        "* EXCEPT (salts)", f"pmod({spread_by}, coalesce(salts, 1)) AS salt"
+    # Compared as structs, in which null equals null: a missing key can be hot too.
+    is_match = F.expr(f"{struct(*keys)} = hot_key")
+    dealt = rows.join(hot, is_match, "left").selectExpr(
+        *rows.columns, f"pmod({spread_by}, coalesce(salts, 1)) AS salt"
     )
-    copied = partners.join(hot, list(keys), "left").selectExpr(
-        "* EXCEPT (salts)",
+    copied = partners.join(hot, is_match, "left").selectExpr(
+        *partners.columns,
         "salts IS NOT NULL AS is_hot",
         "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt",
     )
     return dealt, copied
-
-
-def with_city(rows: DataFrame, neighborhoods: DataFrame) -> DataFrame:
-    """Add each row's ``city``; ``unknown`` for a neighborhood that is not, or no longer, listed."""
-    located = lookup(rows, neighborhoods.select("neighborhood", "city"), ["neighborhood"], "left")
-    return located.selectExpr("* EXCEPT (city)", "coalesce(city, 'unknown') AS city")

@@ -1,4 +1,4 @@
-"""Extending what each neighborhood's checkpoint holds by newly read deal records."""
+"""A collection session: extending what each neighborhood's checkpoint holds by newly read deals."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from deedmill.functions.file_names import checkpoint_name, stamp_after
 from deedmill.functions.requests import search_text
 from deedmill.functions.sql import exprs, listed
-from deedmill.operators.dedup import unique_by_fields
-from deedmill.operators.joins import lookup
-from deedmill.operators.pages import walk_visits, with_rows
-from deedmill.operators.rows import HistoryEnd
+from deedmill.joins import lookup
+from deedmill.operators.dedup import unique_by_fields, unseen_deals
+from deedmill.operators.pages import explode_rows, walk_visits, with_rows
+from deedmill.operators.rows import HistoryEnd, unnest_deals, with_outcome
 from deedmill.schema import COLLECTION_ORDER, DEAL, FIELDS, PAGE
 from deedmill.sources.checkpoints import seen_keys, stored_records, write_checkpoints
 from deedmill.sources.file_sink import Written
+from deedmill.workspace import materialize, run_together, stage
 
 
 @dataclass(frozen=True)
@@ -31,12 +32,35 @@ class Route:
     history_end: HistoryEnd
 
 
-BY_ID = Route("site_id IS NOT NULL", "search_text IS NULL", HistoryEnd.EMPTY_DATE)
+BY_ID = Route(
+    covers="site_id IS NOT NULL",
+    asked_for="search_text IS NULL",
+    history_end=HistoryEnd.EMPTY_DATE,
+)
 BY_SEARCH = Route(
-    "true", f"search_text = {search_text('city', 'neighborhood')}", HistoryEnd.EMPTY_PAIR
+    covers="true",
+    asked_for=f"search_text = {search_text('city', 'neighborhood')}",
+    history_end=HistoryEnd.EMPTY_PAIR,
 )
 
 
+@dataclass(frozen=True)
+class Collection:
+    """The stages of one session, from which all its outputs are drawn.
+
+    The ``rows`` of the ``pages`` give the records that were ``met``. Those that the ``checkpoints``
+    have not seen are ``added``, and ``records`` is what the neighborhoods' files are to hold.
+    """
+
+    neighborhoods: DataFrame
+    checkpoints: DataFrame
+    pages: DataFrame
+    rows: DataFrame
+    met: DataFrame
+    added: DataFrame
+    records: DataFrame
+
+
 def pages_to_read(
     captures: DataFrame, neighborhoods: DataFrame, route: Route, max_pages: int
 ) -> DataFrame:
@@ -45,13 +69,33 @@ def pages_to_read(
     All of a visit's pages decide how far it got, but only the wanted ones are parsed, and that
     before the shuffle: the rows are a fraction of the markup's size.
     """
-    listed = lookup(captures, neighborhoods.select("neighborhood", "city"), ["neighborhood"])
+    covered = lookup(captures, neighborhoods.select("neighborhood", "city"), ["neighborhood"])
     wanted = f"{route.asked_for} AND loaded AND page_num BETWEEN 1 AND {max_pages}"
-    pages = walk_visits(with_rows(listed, wanted), "rows", max_pages=max_pages)
+    pages = walk_visits(with_rows(covered, wanted), "rows", max_pages=max_pages)
     return pages.where("status = 'accepted' AND rows IS NOT NULL").select(*PAGE, "rows")
 
 
-def held_records(checkpoints: DataFrame, added: DataFrame) -> DataFrame:
+def collect(
+    neighborhoods: DataFrame, checkpoints: DataFrame, pages: DataFrame, route: Route, max_pages: int
+) -> Collection:
+    """Work out a session from restored checkpoints and ``pages_to_read``, both materialized.
+
+    Only neighborhoods with a page get ``records``. These pass one last exact duplicate check, which
+    finds something only where a checkpoint had repeats, or keys missing.
+    """
+    rows = with_outcome(explode_rows(pages), max_pages)
+    met = unnest_deals(rows, route.history_end)
+    added, reached = run_together(
+        pages.sparkSession,
+        lambda: materialize(unseen_deals(met, seen_keys(checkpoints))),
+        lambda: stage(pages.select("neighborhood").distinct()),
+    )
+    held = _held_records(lookup(checkpoints, reached, ["neighborhood"], "left_semi"), added)
+    records = materialize(unique_by_fields(held.drop("key_hash"), ["place"]))
+    return Collection(neighborhoods, checkpoints, pages, rows, met, added, records)
+
+
+def _held_records(checkpoints: DataFrame, added: DataFrame) -> DataFrame:
     """The restored records followed by the added ones, with their ``origin`` and ``place``.
 
     Only the added ones have a ``key_hash``: a checkpoint's keys do not follow from its records.
@@ -65,37 +109,69 @@ def held_records(checkpoints: DataFrame, added: DataFrame) -> DataFrame:
     return restored.unionByName(appended, allowMissingColumns=True)
 
 
-def final_records(checkpoints: DataFrame, added: DataFrame, reached: DataFrame) -> DataFrame:
-    """The held records of the ``reached`` neighborhoods after one last exact duplicate check.
-
-    The check finds something only where a checkpoint had repeats, or keys missing.
-    """
-    restored = lookup(checkpoints, reached, ["neighborhood"], "left_semi")
-    return unique_by_fields(held_records(restored, added), ["place"])
-
-
 def extend_checkpoints(checkpoints: DataFrame, added: DataFrame, checkpoint_dir: str) -> Written:
     """Save a full checkpoint, with the next counter, for each neighborhood that gained records.
 
     Earlier files stay as they are.
     """
     name = checkpoint_name("neighborhood", stamp_after("stamp"), "coalesce(counter, 0) + 1")
+    previous = checkpoints.select("neighborhood", "stamp", "counter")
     names = (
         added.selectExpr("neighborhood", "true AS gained")
-        .unionByName(checkpoints.select("neighborhood", "stamp", "counter"), allowMissingColumns=True)
+        .unionByName(previous, allowMissingColumns=True)
         .groupBy("neighborhood")
         .agg(*exprs("bool_or(gained) AS gained", "max(stamp) AS stamp", "max(counter) AS counter"))
         .where("gained")
         .selectExpr("neighborhood", f"{name} AS file_name")
     )
-    entries = held_records(checkpoints, added).unionByName(
+    entries = _held_records(checkpoints, added).unionByName(
         seen_keys(checkpoints).select(*DEAL), allowMissingColumns=True
     )
     return write_checkpoints(lookup(entries, names, ["neighborhood"]), checkpoint_dir)
 
 
-def count_by_neighborhood(sources: Mapping[str, DataFrame]) -> DataFrame:
+def summarize(collection: Collection, unwritten: DataFrame | None = None) -> DataFrame:
+    """Each neighborhood's status and record counts, and their sums under the status ``total``.
+
+    ``records`` is ``existing`` plus ``added`` less what the last duplicate check ``removed``;
+    ``duplicates`` were read but known. A neighborhood without an accepted page has ``failed``, and
+    one of those in ``unwritten``, whose file the file system refused, is ``unwritable``.
+    """
+    counts = _count_by_neighborhood(
+        {
+            "listed": collection.neighborhoods,
+            "pages": collection.pages,
+            "existing": stored_records(collection.checkpoints),
+            "met": collection.met,
+            "added": collection.added,
+            "kept": collection.records,
+            "unwritten": collection.records.limit(0) if unwritten is None else unwritten,
+        }
+    )
+    status = """CASE
+        WHEN pages = 0 THEN 'failed'
+        WHEN kept = 0 THEN 'empty'
+        WHEN unwritten > 0 THEN 'unwritable'
+        ELSE 'written'
+    END"""
+    report = counts.where("listed > 0").selectExpr(
+        "neighborhood",
+        f"{status} AS status",
+        "existing",
+        "added",
+        "met - added AS duplicates",
+        "if(pages = 0, 0, existing + added - kept) AS removed",
+        "if(pages = 0, existing, kept) AS records",
+    )
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in report.columns[2:])
+    total = report.selectExpr("'total' AS status", *sums)
+    return report.unionByName(total, allowMissingColumns=True)
+
+
+def _count_by_neighborhood(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Each neighborhood's number of rows in every source, as a column named after the source."""
-    tagged = (rows.selectExpr("neighborhood", f"'{name}' AS source") for name, rows in sources.items())
+    tagged = (
+        rows.selectExpr("neighborhood", f"'{name}' AS source") for name, rows in sources.items()
+    )
     counts = exprs(*(f"count_if(source = '{name}') AS {name}" for name in sources))
-    return reduce(DataFrame.unionByName, tagged).groupBy("neighborhood").agg(*counts)
+    return reduce(DataFrame.union, tagged).groupBy("neighborhood").agg(*counts)

@@ -6,7 +6,7 @@ from deedmill.functions import csv_text
 from deedmill.functions.file_names import escape_slashes
 from deedmill.functions.sql import exprs, listed, literal
 from deedmill.functions.text import missing_as_null
-from deedmill.operators.joins import lookup
+from deedmill.joins import lookup
 from deedmill.schema import FIELD_HEADERS, FIELDS, NEIGHBORHOOD_HEADER
 from deedmill.sources.file_sink import Written, write_files
 
@@ -30,28 +30,21 @@ def as_parsed_files(deals: DataFrame) -> DataFrame:
     )
 
 
-def _names_per_city(files: DataFrame, names: str) -> DataFrame:
-    """Each city's distinct column ``names``, sorted. They are no more than one line of its file."""
-    return (
-        files.selectExpr("city", f"explode_outer({names}) AS name")
-        .groupBy("city")
-        .agg(*exprs("sort_array(collect_set(name)) AS names"))
-    )
-
-
 def write_combined(files: DataFrame, output_dir: str) -> Written:
     """Write parsed files to ``CITY_combined.csv``, by ``file_path`` and then ``place``.
 
-    The columns are the known ones that any of the city's files has, the others by name, and last the
+    The columns are the known ones that any of the city's files has, the others by name, and the
     neighborhood. A file's own neighborhood column is stale and left out. Missing values are written
     as empty fields.
     """
     known = f"array_intersect({_FIELD_HEADERS}, names)"
     others = f"array_except(names, concat({_FIELD_HEADERS}, {_NEIGHBORHOOD_HEADER}))"
-    cities = _names_per_city(files, _COLUMN_NAMES).selectExpr(
-        "city",
-        f"concat({escape_slashes('city')}, '_combined.csv') AS path",
-        f"concat({known}, {others}) AS columns",
+    path = f"concat({escape_slashes('city')}, '_combined.csv')"
+    cities = (
+        files.selectExpr("city", f"explode_outer({_COLUMN_NAMES}) AS name")
+        .groupBy("city")
+        .agg(*exprs("sort_array(collect_set(name)) AS names"))
+        .selectExpr("city", f"{path} AS path", f"concat({known}, {others}) AS columns")
     )
     header = csv_text.header_line(f"concat(columns, {_NEIGHBORHOOD_HEADER})")
     named = files.selectExpr("*", f"{_COLUMN_NAMES} AS names")
@@ -66,8 +59,9 @@ def write_combined(files: DataFrame, output_dir: str) -> Written:
     values = f"transform(sources, source -> {missing_as_null('get(record, source)')})"
     line = f"concat_ws(',', transform({values}, value -> {csv_text.quote('value')}), line_end)"
     # A header has no file_path, and nulls sort first.
+    headers = cities.selectExpr("path", f"{header} AS header")
     return write_files(
-        blocks.unionByName(cities.selectExpr("path", f"{header} AS header"), allowMissingColumns=True),
+        blocks.unionByName(headers, allowMissingColumns=True),
         output_dir,
         order=["file_path", "place"],
         text=f"coalesce(header, array_join(transform(records, record -> {line}), ''))",
@@ -79,17 +73,28 @@ def report_files(files: DataFrame) -> DataFrame:
     per_file = files.groupBy("city", "neighborhood", "header").agg(
         *exprs("sum(size(records)) AS records", "sum(size(rejects)) AS rejected")
     )
-    levels = "stack(2, 'file', concat(neighborhood, '.csv'), 'city', NULL) AS (level, file_name)"
-    city_headers = f"sort_array(array_union(flatten(collect_set(header)), {_NEIGHBORHOOD_HEADER}))"
+    levels = """stack(
+        2,
+        'file', concat(neighborhood, '.csv'), pos,
+        'city', NULL, 0
+    ) AS (level, file_name, rank)"""
+    names = "array_compact(sort_array(collect_set(struct(rank, col))).col)"
+    once_per_file = "FILTER (WHERE coalesce(pos, 0) = 0)"
     return (
-        per_file.selectExpr("*", levels)
+        per_file.selectExpr("*", "posexplode_outer(header)")
+        .selectExpr("*", levels)
         .groupBy("level", "city", "file_name")
         .agg(
             *exprs(
-                "count(*) AS files",
-                "sum(records) AS records",
-                "sum(rejected) AS rejected",
-                f"if(level = 'file', first(header), {city_headers}) AS headers",
+                f"count(*) {once_per_file} AS files",
+                f"sum(records) {once_per_file} AS records",
+                f"sum(rejected) {once_per_file} AS rejected",
+                f"{names} AS names",
             )
         )
+        .selectExpr(
+            "* EXCEPT (names)",
+            f"if(level = 'file', names, sort_array(array_union(names, {_NEIGHBORHOOD_HEADER})))"
+            " AS headers",
+        )
     )

@@ -9,9 +9,9 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from deedmill.functions.sql import struct
+from deedmill.functions.sql import listed
+from deedmill.joins import ROWS_PER_TASK, split_hot_keys
 from deedmill.operators.dedup import top_per_key
-from deedmill.operators.joins import ROWS_PER_TASK, split_hot_keys
 
 COMPARABLES = 5
 LOOKBACK_DAYS = 730
@@ -68,9 +68,10 @@ def value_by_comparables(deals: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
         rows_per_task,
         spread_by="xxhash64(key_hash)",
     )
+    cell = f"concat_ws('|', {listed(_CELL)}, salt, length(neighborhood))"
     return (
         valued.unionByName(evidence.drop("is_hot"))
-        .selectExpr(f"to_json({struct(*_CELL, 'salt')}) AS cell", *Sale._fields[1:])
+        .selectExpr(f"{cell} AS cell", *Sale._fields[1:])
         .repartition("cell")
         .sortWithinPartitions(
             "cell", "day", "is_evidence", "key_hash", ascending=[True, True, True, False]

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deedmill.functions.sql import exprs
-from deedmill.operators.joins import lookup
+from deedmill.joins import lookup
 from deedmill.workspace import stage
 
 
@@ -54,7 +54,7 @@ def _find(parents: dict[tuple, tuple], node: tuple) -> tuple:
 def _is_settled(edges: DataFrame, scope: Sequence[str]) -> bool:
     """Whether the edges form stars: a node that has a root is in no other edge."""
     ends = edges.selectExpr(*scope, "stack(2, node, true, root, false) AS (node, has_root)")
-    uses = ends.groupBy(*scope, "node").agg(*exprs("count(*) AS n", "bool_or(has_root) AS has_root"))
+    uses = ends.groupBy(*scope, "node").agg(*exprs("count(*) AS n", "max(has_root) AS has_root"))
     return uses.where("has_root AND n > 1").isEmpty()
 
 

@@ -13,16 +13,11 @@ from deedmill.functions.sql import listed
 # The site has about eight types; any beyond the hundred most frequent are stray text.
 MAX_TYPES = 100
 
-_TYPE_FEATURES = (
-    "area_sqm",
-    "rooms",
-    "area_sqm / rooms",
-    "floor",
-    "building_floors",
-    "building_floors - floor",
-    "signum(unit)",
-    "price / area_sqm",
-)
+# What a typed deal's other fields say about its type.
+TYPE_CLUES = """array(
+    area_sqm, rooms, area_sqm / rooms, price / area_sqm,
+    floor, building_floors, building_floors - floor, signum(unit)
+)"""
 
 # Below every real feature value, so that a tree can split off the missing ones.
 _MISSING = -10_000
@@ -33,7 +28,7 @@ _SEGMENT_SEEDS = range(20)
 def predict_types(training: DataFrame, deals: DataFrame) -> DataFrame:
     """Add ``predicted_type`` from a decision tree, and ``baseline_type``, the most frequent one.
 
-    Both are types of ``training``, or null if it is empty.
+    The tree reads ``clues``. Both are types of ``training``, or null if it is empty.
     """
     counts = training.groupBy("property_type").count()
     frequent = counts.orderBy(F.desc("count"), "property_type").limit(MAX_TYPES)
@@ -43,8 +38,8 @@ def predict_types(training: DataFrame, deals: DataFrame) -> DataFrame:
     if len(names) < 2:
         return deals.withColumn("predicted_type", F.col("baseline_type"))
 
-    values = listed(f"coalesce(double({value}), {_MISSING})" for value in _TYPE_FEATURES)
-    features = array_to_vector(F.expr(f"array({values})")).alias("features")
+    filled = F.expr(f"transform(clues, clue -> coalesce(clue, {_MISSING}))")
+    features = array_to_vector(filled).alias("features")
     label = (F.array_position(types, F.col("property_type")) - 1).alias("label")
     examples = training.select(features, label).where("label >= 0")
     tree = DecisionTreeClassifier(
@@ -61,7 +56,7 @@ def with_segments(rows: DataFrame, measures: Sequence[str], segments: int) -> Da
     """
     summary = rows.selectExpr(
         f"count(DISTINCT {listed(measures)})",
-        *(f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in measures),
+        *(f"struct(avg({m}), stddev_pop({m}), min({m}) < max({m}))" for m in measures),
     )
     distinct, *moments = summary.first()
     k = min(segments, distinct)

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from deedmill.functions.sql import exprs, listed, struct
-from deedmill.operators.joins import lookup
+from deedmill.joins import lookup
 from deedmill.workspace import stage
 
 MAX_GROUP_VALUES = 100_000

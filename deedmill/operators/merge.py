@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from deedmill.functions.sql import each, exprs, struct
 from deedmill.functions.text import empty_as_null
+from deedmill.joins import ROWS_PER_TASK, split_hot_keys
 from deedmill.operators.dedup import unseen_deals, with_key
-from deedmill.operators.joins import ROWS_PER_TASK, split_hot_keys
 from deedmill.schema import COLLECTION_ORDER, DEAL, FIELDS, KEY_FIELDS, OTHER_FIELDS
 
 

@@ -5,18 +5,22 @@ it leave unexplained, so sales of a share and typing errors do not pull on it. T
 of (factor, level, effect), and can have an effect for every building in the country.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedmill.functions.sql import exprs, listed
-from deedmill.operators.joins import lookup
+from deedmill.joins import lookup
 from deedmill.operators.medians import group_with_medians
 from deedmill.operators.typed import UNIT_PRICE
 from deedmill.workspace import stage
 
-MODEL_SCHEMA = "factor string, level string, effect double"
+# What the model may know of a deal. The site's price per square metre would give the answer away.
+FEATURES = tuple(
+    "city neighborhood block lot property_type area_sqm rooms floor year_built deal_date".split()
+)
 
 # The factors, each with the values that make up its level.
 _FACTORS = {
@@ -26,12 +30,11 @@ _FACTORS = {
     "kind": "property_type, rooms IS NULL",
     "neighborhood": "neighborhood",
     "size": "property_type, rooms IS NULL, round(3 * ln(area_sqm))",
-    "floor": "least(floor, 30) DIV 2, floor IS NULL",
+    "floor": "floor DIV 2",
     "age": "floor((year(deal_date) - year_built) / 10)",
     "city_trend": "city, year(deal_date) DIV 3",
     "building": "neighborhood, block, lot",
 }
-_MEDIANS = ("overall_median", "neighborhood_median")
 
 # Factors that say little about each other are fitted in the same pass over the deals.
 _PASSES = (("year", "kind"), ("neighborhood", "size", "floor", "age"), ("city_trend", "building"))
@@ -39,26 +42,22 @@ _PASSES = (("year", "kind"), ("neighborhood", "size", "floor", "age"), ("city_tr
 # A level is shrunk as if it had this many more deals without an effect.
 _PRIOR_DEALS = 2
 
-_BASE = "coalesce(neighborhood_median_effect, overall_median_effect)"
-
 
 def fit(training: DataFrame) -> DataFrame:
-    """The model of typed deals with city, date, price and area. They are read several times."""
+    """The model of deals with ``FEATURES``, a date, an area and a price, read several times."""
     medians = group_with_medians(
-        training.selectExpr(_levels(_MEDIANS), "price", "area_sqm"),
+        training.selectExpr(_levels(["overall_median", "neighborhood_median"]), "*"),
         ["factor", "level"],
         {"unit_price": UNIT_PRICE},
     )
     fitted = [stage(medians.selectExpr("factor", "level", "ln(unit_price) AS effect"))]
-    deals = _with_effects(training, fitted[-1], _MEDIANS)
-    explained = []
+    deals = _with_baseline(training, fitted[0])
+    effect = f"percentile_approx(residual, 0.5, 200) * count(*) / (count(*) + {_PRIOR_DEALS})"
     for factors in _PASSES:
-        residual = f"ln({UNIT_PRICE}) - {_log_unit_price(explained)} AS residual"
-        effect = f"percentile_approx(residual, 0.5, 200) * count(*) / (count(*) + {_PRIOR_DEALS})"
-        levels = deals.selectExpr(_levels(factors), residual).groupBy("factor", "level")
-        fitted.append(stage(levels.agg(*exprs(f"{effect} AS effect"))))
-        deals = _with_effects(deals, fitted[-1], factors)
-        explained += factors
+        residuals = deals.selectExpr(_levels(factors), f"ln({UNIT_PRICE}) - explained AS residual")
+        effects = residuals.groupBy("factor", "level").agg(*exprs(f"{effect} AS effect"))
+        fitted.append(stage(effects))
+        deals = _add_effects(deals, fitted[-1], factors)
     return reduce(DataFrame.union, fitted)
 
 
@@ -68,33 +67,41 @@ def predict(deals: DataFrame, model: DataFrame) -> DataFrame:
     A level that training did not meet has no effect. An empty model gives no rows.
     """
     factors = [factor for factors in _PASSES for factor in factors]
-    return (
-        _with_effects(deals, model, _FACTORS)
-        .where("overall_median_effect IS NOT NULL")
-        .selectExpr(
-            *deals.columns,
-            f"area_sqm * exp({_log_unit_price(factors)}) AS predicted_price",
-            f"area_sqm * exp({_BASE}) AS baseline_price",
-        )
+    return _add_effects(_with_baseline(deals, model), model, factors).selectExpr(
+        *deals.columns,
+        "area_sqm * exp(explained) AS predicted_price",
+        "area_sqm * exp(baseline) AS baseline_price",
     )
 
 
-def _level(factor: str) -> str:
-    return f"concat_ws('|', {_FACTORS[factor]})"
+def _with_baseline(deals: DataFrame, model: DataFrame) -> DataFrame:
+    """Start from the neighborhood's median or, for a new one, from that of all deals."""
+    overall = model.where("factor = 'overall_median'").agg(F.max("effect")).first()[0]
+    baseline = F.coalesce("effect", F.lit(overall))
+    started = _with_effect(deals, model, "neighborhood_median").withColumns(
+        {"baseline": baseline, "explained": baseline}
+    )
+    return started.drop("effect").where("baseline IS NOT NULL")
 
 
-def _levels(factors: tuple[str, ...]) -> str:
-    pairs = listed(f"'{factor}', {_level(factor)}" for factor in factors)
-    return f"stack({len(factors)}, {pairs}) AS (factor, level)"
+def _add_effects(deals: DataFrame, model: DataFrame, factors: Iterable[str]) -> DataFrame:
+    for factor in factors:
+        deals = _with_effect(deals, model, factor).selectExpr(
+            "* EXCEPT (effect, explained)", "explained + coalesce(effect, 0) AS explained"
+        )
+    return deals
 
 
-def _log_unit_price(factors: Iterable[str]) -> str:
-    return "(" + " + ".join([_BASE, *(f"coalesce({name}_effect, 0)" for name in factors)]) + ")"
+def _with_effect(deals: DataFrame, model: DataFrame, factor: str) -> DataFrame:
+    effects = model.where(f"factor = '{factor}'").drop("factor")
+    leveled = deals.selectExpr("*", f"{_level(factor)} AS level")
+    return lookup(leveled, effects, ["level"], "left").drop("level")
 
 
-def _with_effects(deals: DataFrame, model: DataFrame, factors: Iterable[str]) -> DataFrame:
-    for factor in factors:
-        effects = model.where(f"factor = '{factor}'").selectExpr("level", f"effect AS {factor}_effect")
-        leveled = deals.selectExpr("*", f"{_level(factor)} AS level")
-        deals = lookup(leveled, effects, ["level"], "left").drop("level")
-    return deals
+def _level(factor: str) -> str:
+    return f"concat_ws('|', {_FACTORS[factor]})"
+
+
+def _levels(factors: Sequence[str]) -> str:
+    pairs = listed(f"'{factor}', {_level(factor)}" for factor in factors)
+    return f"stack({len(factors)}, {pairs}) AS (factor, level)"

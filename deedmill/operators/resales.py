@@ -47,7 +47,8 @@ def price_index(pairs: DataFrame) -> DataFrame:
     The fit needs only the count and the summed log ratio for each two years. Those are aggregated
     first, so a city's task gets at most 19,900 rows however many sales it has.
     """
-    plausible = f"greatest(sold_for, bought_for) <= {MAX_PRICE_FACTOR} * least(sold_for, bought_for)"
+    prices = "sold_for, bought_for"
+    plausible = f"greatest({prices}) <= {MAX_PRICE_FACTOR} * least({prices})"
     return (
         pairs.where(plausible)
         .selectExpr("city", "year(bought_on) AS bought", "year(sold_on) AS sold", "price_ratio")

@@ -4,8 +4,9 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 
+from deedmill.functions.sql import each
 from deedmill.functions.text import cell, empty_as_null
-from deedmill.schema import FIELDS, MAX_PAGES, ROW
+from deedmill.schema import FIELDS, MAX_PAGES, POSITION
 
 # Where the site shows each field: in the row itself, or in the details that its arrow opens.
 MAIN_CELLS = {
@@ -67,29 +68,28 @@ def history_length(end: HistoryEnd) -> str:
     return f"CAST(array_position(transform({pair_starts}, i -> {is_end}), true) - 1 AS int)"
 
 
-def unnest_deals(rows: DataFrame, end: HistoryEnd, *carried: str) -> DataFrame:
+def _history_cell(half: int) -> str:
+    """The date (0) or the price (1) of the earlier deal ``tx_idx``; null if it is empty."""
+    return empty_as_null(cell("detail_cells", f"{FIRST_HISTORY_CELL} + 2 * (tx_idx - 1) + {half}"))
+
+
+IS_DATE_BORROWED = f"tx_idx > 0 AND {_history_cell(0)} IS NULL"
+
+
+def unnest_deals(rows: DataFrame, end: HistoryEnd, *extra: str) -> DataFrame:
     """The deal records of the usable rows among ``rows``, which have their ``outcome``.
 
     A row gives its own deal as ``tx_idx`` 0, then a copy per earlier deal with that deal's date
-    and price. Where one of the two is empty, the row's own value stays; ``date_borrowed`` tells
-    when that happened to the date.
+    and price. Where one of the two is empty, the row's own value stays. A record has its position,
+    the eleven fields and any ``extra`` expressions over its row and ``tx_idx``.
     """
-    own_deals = rows.where(IS_USABLE).selectExpr(
-        *ROW,
-        *(f"{field_of_row(field)} AS {field}" for field in FIELDS),
-        *carried,
-        "detail_cells",
-        f"{history_length(end)} AS earlier_deals",
-    )
-    date, price = (
-        empty_as_null(cell("detail_cells", f"{FIRST_HISTORY_CELL} + 2 * (tx_idx - 1) + {half}"))
-        for half in (0, 1)
-    )
     values = {field: field for field in FIELDS} | {
-        "deal_date": f"if(tx_idx = 0, deal_date, coalesce({date}, deal_date))",
-        "price": f"if(tx_idx = 0, price, coalesce({price}, price))",
-        "date_borrowed": f"tx_idx > 0 AND {date} IS NULL",
+        "deal_date": f"if(tx_idx = 0, deal_date, coalesce({_history_cell(0)}, deal_date))",
+        "price": f"if(tx_idx = 0, price, coalesce({_history_cell(1)}, price))",
     }
-    return own_deals.selectExpr("*", "explode(sequence(0, earlier_deals)) AS tx_idx").selectExpr(
-        *ROW, "tx_idx", *(f"{value} AS {name}" for name, value in values.items()), *carried
+    return (
+        rows.where(IS_USABLE)
+        .selectExpr("*", *each(field_of_row, FIELDS), f"{history_length(end)} AS earlier_deals")
+        .selectExpr("*", "explode(sequence(0, earlier_deals)) AS tx_idx")
+        .selectExpr(*POSITION, *each(values.get, FIELDS), *extra)
     )

@@ -20,15 +20,16 @@ FILTER_SCHEMA = listed(f"{name} bigint" for name in ("block", *_WORDS, "blocks")
 def _with_masks(keys: DataFrame, blocks: int) -> DataFrame:
     """Add the ``block`` that a key falls in and the bits that it takes in each word."""
     bits = [f"shiftleft(1L, CAST(shiftright(bit_hash, {6 * n}) & 63 AS int))" for n in range(8)]
+    masks = (f"{bits[n]} | {bits[n + 4]} AS {word}_mask" for n, word in enumerate(_WORDS))
     return keys.selectExpr(
         *DEAL,
         f"pmod(xxhash64({listed(DEAL)}), {blocks}L) AS block",
         f"xxhash64({listed(reversed(DEAL))}) AS bit_hash",
-    ).selectExpr("*", *(f"{bits[n]} | {bits[n + 4]} AS {word}_mask" for n, word in enumerate(_WORDS)))
+    ).selectExpr("*", *masks)
 
 
 def build_filter(keys: DataFrame) -> DataFrame:
-    """The filter of the (neighborhood, key_hash) pairs in ``keys``, sized by their distinct count."""
+    """The filter of the (neighborhood, key_hash) pairs in ``keys``, sized for the distinct ones."""
     known = keys.selectExpr(f"approx_count_distinct(xxhash64({listed(DEAL)}), 0.03)").first()[0]
     blocks = known // KEYS_PER_BLOCK + 1
     words = exprs(*(f"bit_or({word}_mask) AS {word}" for word in _WORDS))

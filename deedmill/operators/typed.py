@@ -29,7 +29,7 @@ UNIT_PRICE = "price / area_sqm"
 
 
 def with_types(deals: DataFrame, *required: str) -> DataFrame:
-    """Neighborhood, ``key_hash`` and the typed columns of the deals that have those ``required``."""
+    """Neighborhood, key and typed columns of the deals with a value in each ``required`` one."""
     typed = {}
     for field, parser in FIELD_PARSERS.items():
         if field == "parcel":

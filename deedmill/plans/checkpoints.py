@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.functions.file_names import is_checkpoint_name
 from deedmill.functions.sql import exprs
+from deedmill.joins import lookup
 from deedmill.operators import quarantine
 from deedmill.operators.dedup import first_per_key, with_key
-from deedmill.operators.joins import lookup
 from deedmill.schema import DEAL, FIELDS
 from deedmill.sources.checkpoints import (
     IS_READABLE,
@@ -58,7 +58,7 @@ def restore_checkpoint_records(
 
 
 def restore_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that each neighborhood restarts with, ``stored`` or ``rebuilt`` from a legacy file."""
+    """The keys that each neighborhood restarts with: stored, or rebuilt from a legacy file."""
     return seen_keys(parse(latest_files(read_checkpoint_files(spark, data_dir))))
 
 
@@ -80,8 +80,8 @@ def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             f"CASE WHEN {IS_READABLE} THEN bigint(size(data)) END AS records",
             f"CASE WHEN {IS_READABLE} THEN bigint(size(data) - size(keys)) END AS repeated_records",
             "CASE WHEN has_keys THEN record_count END AS stated_count",
-            "CASE WHEN has_keys THEN bigint(size(array_except(keys, seen_hashes))) END AS missing_keys",
-            "CASE WHEN has_keys THEN bigint(size(array_except(seen_hashes, keys))) END AS orphan_keys",
+            "if(has_keys, bigint(size(array_except(keys, seen_hashes))), NULL) AS missing_keys",
+            "if(has_keys, bigint(size(array_except(seen_hashes, keys))), NULL) AS orphan_keys",
         )
     )
     status = f"""CASE

@@ -1,49 +1,34 @@
 """The collection jobs: checkpoints and captured pages in, one CSV file per neighborhood out."""
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedmill.functions.sql import exprs
+from deedmill.joins import lookup
 from deedmill.operators import quarantine
 from deedmill.operators.collection import (
     BY_ID,
     BY_SEARCH,
+    Collection,
     Route,
-    count_by_neighborhood,
+    collect,
     extend_checkpoints,
-    final_records,
     pages_to_read,
+    summarize,
 )
 from deedmill.operators.dedup import unseen_deals
-from deedmill.operators.joins import lookup
-from deedmill.operators.pages import explode_rows
 from deedmill.operators.rows import HistoryEnd, unnest_deals, with_outcome
 from deedmill.schema import FIELDS, MAX_PAGES, POSITION
-from deedmill.sources.checkpoints import restore, seen_keys, stored_records
+from deedmill.sources.checkpoints import restore, seen_keys
 from deedmill.sources.exports import NEIGHBORHOOD_FILE, write_deal_files
 from deedmill.sources.file_sink import Written
 from deedmill.sources.inputs import read_table
 from deedmill.sources.table import Table
-from deedmill.workspace import materialize, run_together, scratch_path, stage
+from deedmill.workspace import materialize, run_together, scratch_path
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Collection:
-    """The stages of one collection session, from which all its outputs are drawn."""
-
-    neighborhoods: DataFrame
-    checkpoints: DataFrame
-    pages: DataFrame
-    rows: DataFrame
-    met: DataFrame
-    added: DataFrame
-    records: DataFrame
-
-
 def collect_by_id(
     spark: SparkSession,
     data_dir: str,
@@ -114,7 +99,7 @@ def resume_collection(
     checkpoint_dir = checkpoint_dir or scratch_path(spark, "checkpoints")
     checkpoints = restore(spark, data_dir, checkpoint_dir)
     rows = with_outcome(read_table(spark, data_dir, "listing_rows"), max_pages)
-    met = unnest_deals(rows, HistoryEnd.EMPTY_DATE).select(*POSITION, *FIELDS)
+    met = unnest_deals(rows, HistoryEnd.EMPTY_DATE)
     added = materialize(unseen_deals(met, seen_keys(checkpoints)))
     report = Table(spark, f"{checkpoint_dir}/_reports/quarantine")
     saved, _ = run_together(
@@ -137,52 +122,7 @@ def read_collection(
         lambda: restore(spark, data_dir, checkpoint_dir),
         lambda: materialize(pages_to_read(captures, neighborhoods, route, max_pages)),
     )
-    rows = with_outcome(explode_rows(pages), max_pages)
-    met = unnest_deals(rows, route.history_end).select(*POSITION, *FIELDS)
-    added, reached = run_together(
-        spark,
-        lambda: materialize(unseen_deals(met, seen_keys(checkpoints))),
-        lambda: stage(pages.select("neighborhood").distinct()),
-    )
-    records = materialize(final_records(checkpoints, added, reached))
-    return Collection(neighborhoods, checkpoints, pages, rows, met, added, records)
-
-
-def summarize(collection: Collection, unwritten: DataFrame | None = None) -> DataFrame:
-    """Each neighborhood's status and record counts, and their sums under the status ``total``.
-
-    ``records`` is ``existing`` plus ``added`` less what the last duplicate check ``removed``;
-    ``duplicates`` were read but known. A neighborhood without an accepted page has ``failed``, and
-    one of those in ``unwritten``, whose file the file system refused, is ``unwritable``.
-    """
-    counts = count_by_neighborhood(
-        {
-            "listed": collection.neighborhoods,
-            "pages": collection.pages,
-            "existing": stored_records(collection.checkpoints),
-            "met": collection.met,
-            "added": collection.added,
-            "kept": collection.records,
-            "unwritten": collection.records.limit(0) if unwritten is None else unwritten,
-        }
-    )
-    status = """CASE
-        WHEN pages = 0 THEN 'failed'
-        WHEN kept = 0 THEN 'empty'
-        WHEN unwritten > 0 THEN 'unwritable'
-        ELSE 'written'
-    END"""
-    report = counts.where("listed > 0").selectExpr(
-        "neighborhood",
-        f"{status} AS status",
-        "existing",
-        "added",
-        "met - added AS duplicates",
-        "if(pages = 0, 0, existing + added - kept) AS removed",
-        "if(pages = 0, existing, kept) AS records",
-    )
-    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in report.columns[2:])
-    return report.union(report.agg(*exprs("CAST(NULL AS string)", "'total'", *sums)))
+    return collect(neighborhoods, checkpoints, pages, route, max_pages)
 
 
 def save_collection(
@@ -196,6 +136,7 @@ def save_collection(
     spark = collection.records.sparkSession
     paths = collection.neighborhoods.selectExpr("neighborhood", f"{path} AS path")
     deals = lookup(collection.records, paths, ["neighborhood"])
+    summary = Table(spark, f"{output_dir}/_reports/summary")
     report = Table(spark, f"{output_dir}/_reports/quarantine")
     set_aside = quarantine.skipped_rows(collection.rows).union(
         quarantine.unreadable_checkpoints(collection.checkpoints)
@@ -204,7 +145,8 @@ def save_collection(
     def write_files_and_summary() -> Written:
         written = write_deal_files(deals, output_dir, ["place"])
         unwritten = paths.join(written.failures(), "path") if written.failed else None
-        Table(spark, f"{output_dir}/_reports/summary").replace(summarize(collection, unwritten))
+        counts = summary.replace(summarize(collection, unwritten))
+        logger.info("collected: %s", counts.where("status = 'total'").first())
         return written
 
     exported, saved, _ = run_together(

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from deedmill.functions.file_names import escape_slashes
 from deedmill.functions.sql import each, exprs
 from deedmill.functions.text import missing_as_null
+from deedmill.joins import lookup
 from deedmill.operators import quarantine
 from deedmill.operators.collection import BY_ID
 from deedmill.operators.combine import as_parsed_files, report_files, write_combined
 from deedmill.operators.dedup import first_with_totals
-from deedmill.operators.joins import lookup
 from deedmill.plans.collect import read_collection, save_collection
 from deedmill.schema import FIELDS, KEY_FIELDS, MAX_PAGES
 from deedmill.sources import exports
@@ -127,7 +127,9 @@ def merge_split_exports(
     deals = exports.deals_of(pieces, "city", "neighborhood", "age", "file_path", "block")
     in_file_order = ("file_path", "block", "record_num")
     merged = materialize(
-        first_with_totals(deals, (*KEY_FIELDS, "city"), ("age", *in_file_order), "count(*) AS copies")
+        first_with_totals(
+            deals, (*KEY_FIELDS, "city"), ("age", *in_file_order), "count(*) AS copies"
+        )
     )
     exports.write_deal_files(
         merged.selectExpr("*", f"concat({escape_slashes('city')}, '_merged.csv') AS path"),

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.functions.sql import each, exprs, listed, struct
 from deedmill.functions.text import null_as_empty
+from deedmill.joins import lookup, split_hot_keys
+from deedmill.operators.cities import with_city
 from deedmill.operators.components import connected_components
 from deedmill.operators.dedup import first_with_totals, unique_by_fields, with_key
-from deedmill.operators.joins import lookup, split_hot_keys, with_city
-from deedmill.plans.quality import read_typed_deals
+from deedmill.operators.typed import PROPERTY
+from deedmill.plans.deals import read_typed_deals
 from deedmill.schema import COLLECTION_ORDER, DEAL, FIELDS, KEY_FIELDS, POSITION
 from deedmill.sources.inputs import read_table
 from deedmill.workspace import materialize
@@ -22,12 +24,21 @@ _DEALS_PER_BAND_TASK = 1_000
 def dedup_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each neighborhood's first record per key, and at how many other positions the key came.
 
-    The first record wins even if a later one is fuller. A row delivered twice is one position.
+    The first record wins even if a later one is fuller. A row delivered twice is one position; such
+    copies are counted from keys and positions alone, so whole records are shuffled only once.
     """
     records = with_key(read_table(spark, data_dir, "deal_records").select(*POSITION, *FIELDS))
-    others = f"count(DISTINCT {listed(COLLECTION_ORDER)}) - 1 AS duplicates"
-    deals = first_with_totals(records, DEAL, COLLECTION_ORDER, others)
-    return deals.select(*POSITION, *FIELDS, "key_hash", "duplicates")
+    copies = (
+        records.groupBy(*DEAL, *COLLECTION_ORDER)
+        .count()
+        .where("count > 1")
+        .groupBy(*DEAL)
+        .agg(*exprs("sum(count - 1) AS copies"))
+    )
+    deals = first_with_totals(records, DEAL, COLLECTION_ORDER, "count(*) AS received")
+    return deals.join(copies, list(DEAL), "left").selectExpr(
+        *POSITION, *FIELDS, "key_hash", "received - coalesce(copies, 0) - 1 AS duplicates"
+    )
 
 
 def dedup_exact_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,30 +50,26 @@ def dedup_exact_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different records that share a key because their values hold dashes, and which is ``kept``.
 
-    A key has only as many variants as its text has ways of being cut at three dashes, so the window
-    is small however often the key was seen.
+    Collisions are rare, so they are found among the distinct variants first, and only their records
+    are looked at. A key has no more variants than there are ways to cut its text at three dashes.
     """
-    order = listed(COLLECTION_ORDER)
-    variants = (
-        read_table(spark, data_dir, "deal_records")
-        .selectExpr(*POSITION, *each(null_as_empty, KEY_FIELDS))
-        .distinct()
-        .groupBy(*KEY_FIELDS, "neighborhood")
-        .agg(*exprs("count(*) AS sightings", f"min({struct(order)}) AS first_seen"))
-    )
+    variant = (*KEY_FIELDS, "neighborhood")
     same_key = f"PARTITION BY {listed(DEAL)}"
-    return (
-        with_key(variants)
-        .selectExpr(
-            "neighborhood",
-            "key_hash",
-            *KEY_FIELDS,
-            "sightings",
-            f"first_seen = min(first_seen) OVER ({same_key}) AS kept",
-            f"count(*) OVER ({same_key}) AS variants",
-        )
+    records = read_table(spark, data_dir, "deal_records").selectExpr(
+        *POSITION, *each(null_as_empty, KEY_FIELDS)
+    )
+    colliding = (
+        with_key(records.select(*variant).distinct())
+        .selectExpr("*", f"count(*) OVER ({same_key}) AS variants")
         .where("variants > 1")
-        .drop("variants")
+    )
+    return (
+        lookup(records, colliding, variant)
+        .selectExpr("key_hash", *variant, f"{struct(*COLLECTION_ORDER)} AS place")
+        .distinct()
+        .groupBy("neighborhood", "key_hash", *KEY_FIELDS)
+        .agg(*exprs("count(*) AS sightings", "min(place) AS first"))
+        .selectExpr("* EXCEPT (first)", f"first = min(first) OVER ({same_key}) AS kept")
     )
 
 
@@ -84,9 +91,9 @@ def near_duplicate_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     These are one sale, spelled in two ways or slightly corrected, that the exact key keeps twice.
     Deals meet only within a narrow band of price, so the work grows with the pairs that are found.
     """
-    sale = ("block", "lot", "unit", "deal_date", "neighborhood")
+    sale = (*PROPERTY, "deal_date", "neighborhood")
     deals = materialize(
-        read_typed_deals(spark, data_dir, "block", "deal_date", "price").selectExpr(
+        read_typed_deals(spark, data_dir, *PROPERTY, "deal_date", "price").selectExpr(
             *sale,
             f"floor(ln(price) / {_PRICE_BAND}D) AS band",
             "struct(price, key_hash, address) AS deal",
@@ -138,7 +145,12 @@ def overlapping_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     roots = connected_components(links.selectExpr("neighborhood AS a", "anchor AS b"))
     members = (
         links.groupBy("neighborhood")
-        .agg(*exprs("sum(deals) AS shared_deals", "sum(if(anchor != neighborhood, deals, 0)) AS surplus"))
+        .agg(
+            *exprs(
+                "sum(deals) AS shared_deals",
+                "sum(if(anchor != neighborhood, deals, 0)) AS surplus",
+            )
+        )
         .join(roots.withColumnRenamed("node", "neighborhood"), "neighborhood", "left")
         .selectExpr("*", "coalesce(root, neighborhood) AS group_name")
     )

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.functions.sql import exprs, listed
 from deedmill.functions.text import empty_as_null
+from deedmill.operators.cities import LEVELS, with_city
 from deedmill.operators.dedup import with_key
-from deedmill.operators.joins import with_city
 from deedmill.operators.seen_filter import FILTER_SCHEMA, build_filter, screen
-from deedmill.plans.prices import LEVELS
-from deedmill.plans.quality import read_city_deals
+from deedmill.plans.deals import read_city_deals
 from deedmill.sources.inputs import read_table
 from deedmill.sources.table import Table
 from deedmill.workspace import scratch_path
@@ -71,7 +70,9 @@ def approx_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
         .selectExpr(
-            *group, "deals", *(f"bands[{n}] AS p{percent}" for n, percent in enumerate(_PERCENTILES))
+            *group,
+            "deals",
+            *(f"bands[{n}] AS p{percent}" for n, percent in enumerate(_PERCENTILES)),
         )
     )
 

@@ -5,11 +5,12 @@ Deals are held out by their key, so a deal that two neighborhoods list is never
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedmill.functions.sql import struct
 from deedmill.operators import price_effects
-from deedmill.operators.learning import predict_types, with_segments
+from deedmill.operators.learning import TYPE_CLUES, predict_types, with_segments
 from deedmill.operators.medians import group_with_medians
 from deedmill.operators.typed import UNIT_PRICE
-from deedmill.plans.quality import read_city_deals, read_typed_deals
+from deedmill.plans.deals import read_city_deals, read_typed_deals
 from deedmill.sources.table import Table
 from deedmill.workspace import materialize, scratch_path
 
@@ -33,8 +34,7 @@ def price_model(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     output_dir = output_dir or scratch_path(spark, "price-model")
     deals = read_city_deals(spark, data_dir, "deal_date", "price", "area_sqm")
-    # The site's price per square metre would give the answer away.
-    deals = materialize(deals.drop("price_per_sqm", "address", "unit", "building_floors"))
+    deals = materialize(deals.select(*price_effects.FEATURES, "key_hash", "price"))
     model = Table(spark, f"{output_dir}/model").replace(
         price_effects.fit(deals.where(f"NOT {IS_HELD_OUT}"))
     )
@@ -65,8 +65,11 @@ def fill_property_types(
     test deals that the model, and always guessing the most frequent type, get right.
     """
     role = f"CASE WHEN property_type IS NULL THEN 'filled' WHEN {IS_HELD_OUT} THEN 'test' END"
-    deals = read_typed_deals(spark, data_dir).drop("address", "deal_date", "block", "lot")
-    deals = materialize(deals.selectExpr("* EXCEPT (year_built, price_per_sqm)", f"{role} AS role"))
+    deals = materialize(
+        read_typed_deals(spark, data_dir).selectExpr(
+            "neighborhood", "key_hash", f"{role} AS role", "property_type", f"{TYPE_CLUES} AS clues"
+        )
+    )
     predicted = predict_types(deals.where("role IS NULL"), deals.where("role IS NOT NULL"))
     accuracy = predicted.where("role = 'test'").selectExpr(
         "count(*) AS deals",
@@ -79,13 +82,10 @@ def fill_property_types(
 
 def neighborhood_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group neighborhoods into four market segments by median price, size, age and height."""
-    medians = group_with_medians(
-        materialize(
-            read_typed_deals(spark, data_dir).selectExpr(
-                "neighborhood", *(f"{value} AS deal_{name}" for name, value in _PROFILE.items())
-            )
-        ),
-        ["neighborhood"],
-        {name: f"deal_{name}" for name in _PROFILE},
+    values = (f"{value} AS {name}" for name, value in _PROFILE.items())
+    deals = materialize(
+        read_typed_deals(spark, data_dir).selectExpr("neighborhood", f"{struct(*values)} AS deal")
     )
+    measures = {name: f"deal.{name}" for name in _PROFILE}
+    medians = group_with_medians(deals, ["neighborhood"], measures)
     return with_segments(materialize(medians.dropna()), list(_PROFILE), SEGMENTS)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.functions.requests import LISTING_URL, listing_url, requested_id, search_text
 from deedmill.functions.sql import exprs
+from deedmill.joins import lookup
 from deedmill.operators.dedup import first_per_key
-from deedmill.operators.joins import lookup
 from deedmill.operators.pages import explode_rows, walk_visits, with_rows
 from deedmill.schema import MAX_PAGES, PAGE, VISIT
 from deedmill.sources.inputs import read_table

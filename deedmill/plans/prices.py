@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.functions.values import street_name
+from deedmill.joins import lookup
+from deedmill.operators.cities import LEVELS
 from deedmill.operators.dedup import top_per_key
-from deedmill.operators.joins import lookup
 from deedmill.operators.medians import group_with_medians
 from deedmill.operators.typed import UNIT_PRICE
-from deedmill.plans.quality import read_city_deals, read_typed_deals
+from deedmill.plans.deals import read_city_deals, read_typed_deals
 from deedmill.workspace import materialize, stage
 
 MIN_PEERS = 8
@@ -15,14 +16,6 @@ MAX_SPREADS = 6
 MIN_STREET_DEALS = 3
 RANKED_STREETS = 10
 
-# One row for each level at which a neighborhood's figures are reported.
-LEVELS = """stack(
-    3,
-    'neighborhood', city, neighborhood,
-    'city', city, NULL,
-    'all', NULL, NULL
-) AS (level, city, neighborhood)"""
-
 _PRICED_BY_AREA = ("deal_date", "price", "area_sqm")
 
 

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.functions.sql import exprs
+from deedmill.joins import lookup
 from deedmill.operators.comparables import value_by_comparables
 from deedmill.operators.components import connected_components
-from deedmill.operators.joins import lookup
 from deedmill.operators.resales import pair_sales, price_index
 from deedmill.operators.typed import PROPERTY
-from deedmill.plans.quality import read_city_deals, read_typed_deals
+from deedmill.plans.deals import read_city_deals, read_typed_deals
 from deedmill.workspace import materialize
 
-_SOLD = ("block", "deal_date", "price")
+_SOLD = (*PROPERTY, "deal_date", "price")
 
 # Parcel numbers have at most nine digits, so a block and a lot fit one number that sorts like them.
 _LOTS_PER_BLOCK = 10**9
@@ -32,11 +32,14 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def property_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per property: the latest known value of each detail, its last price and its sales."""
+    """One row per property: the latest known value of each detail, its last price and its sales.
+
+    This is a single aggregation. The one set in it, of sale days, is bounded by the calendar.
+    """
     latest_first = "struct(-unix_date(deal_date), -coalesce(price, 0), neighborhood, key_hash)"
     details = "neighborhood address property_type area_sqm rooms year_built last_price".split()
     return (
-        read_typed_deals(spark, data_dir, "block", "deal_date")
+        read_typed_deals(spark, data_dir, *PROPERTY, "deal_date")
         .selectExpr("*", "price AS last_price", f"{latest_first} AS rank")
         .groupBy(*PROPERTY)
         .agg(
@@ -44,7 +47,7 @@ def property_register(spark: SparkSession, data_dir: str) -> DataFrame:
                 *(f"min_by({name}, if({name} IS NULL, NULL, rank)) AS {name}" for name in details),
                 "min(deal_date) AS first_sold_on",
                 "max(deal_date) AS last_sold_on",
-                "count(DISTINCT deal_date) AS sale_days",
+                "bigint(size(collect_set(deal_date))) AS sale_days",
             )
         )
     )
@@ -68,13 +71,14 @@ def building_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     to the smallest lot of each of its addresses, which connects them all without pairs.
     """
     places = materialize(
-        read_typed_deals(spark, data_dir, "block")
+        read_typed_deals(spark, data_dir, "block", "lot")
         .selectExpr("neighborhood", f"block * {_LOTS_PER_BLOCK} + lot AS node", "address")
         .groupBy("neighborhood", "node", "address")
         .agg(*exprs("count(*) AS deals"))
     )
     addresses = places.groupBy("neighborhood", "address").agg(*exprs("min(node) AS anchor"))
-    links = materialize(lookup(places, addresses, ["neighborhood", "address"], "left").drop("address"))
+    anchored = lookup(places, addresses, ["neighborhood", "address"], "left")
+    links = materialize(anchored.drop("address"))
     roots = connected_components(
         links.selectExpr("neighborhood", "node AS a", "anchor AS b"), ["neighborhood"]
     )

@@ -1,29 +1,20 @@
 """Jobs that type the unique deals and measure how complete they are."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 
-from deedmill.functions.sql import exprs
+from deedmill.functions.sql import exprs, listed, literal
 from deedmill.functions.text import visible
 from deedmill.operators.dedup import top_per_key, unique_deals
-from deedmill.operators.joins import with_city
-from deedmill.operators.typed import FIELD_PARSERS, with_types
+from deedmill.operators.typed import FIELD_PARSERS
+from deedmill.plans.deals import read_city_deals, read_typed_deals
 from deedmill.schema import FIELDS, MAX_PAGES, ROWS_PER_PAGE
 from deedmill.sources.inputs import read_table
 from deedmill.sources.table import Table
 from deedmill.workspace import materialize, scratch_path
 
 
-def read_typed_deals(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
-    """The unique deals, typed, that have a value in each ``required`` column."""
-    return with_types(unique_deals(read_table(spark, data_dir, "deal_records")), *required)
-
-
-def read_city_deals(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
-    """``read_typed_deals`` with each deal's city."""
-    deals = read_typed_deals(spark, data_dir, *required)
-    return with_city(deals, read_table(spark, data_dir, "neighborhoods"))
-
-
 def typed_deals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the unique deals as a table with dates, numbers and parcel numbers.
 
@@ -38,13 +29,16 @@ def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Equal texts are counted first, so each is parsed once per neighborhood.
     """
-    is_usable = " ".join(
-        f"WHEN '{field}' THEN {parser('text')} IS NOT NULL"
-        for field, parser in FIELD_PARSERS.items()
+    fields_by_parser = defaultdict(list)
+    for field, parser in FIELD_PARSERS.items():
+        fields_by_parser[parser].append(literal(field))
+    is_usable = " OR ".join(
+        f"{parser(f'if(field IN ({listed(fields)}), text, NULL)')} IS NOT NULL"
+        for parser, fields in fields_by_parser.items()
     )
     quality = f"""CASE
+        WHEN {is_usable} THEN 'usable'
         WHEN text IS NULL THEN 'absent'
-        WHEN CASE field {is_usable} END THEN 'usable'
         WHEN {visible("text")} = '' THEN 'blank'
         ELSE 'unusable'
     END"""

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedmill.functions.sql import exprs, listed
+from deedmill.functions.sql import each, exprs, listed
 from deedmill.functions.text import cell
 from deedmill.operators import quarantine
 from deedmill.operators.dedup import first_with_totals, with_key
 from deedmill.operators.rows import (
+    IS_DATE_BORROWED,
     IS_USABLE,
     MAIN_CELLS,
     HistoryEnd,
@@ -53,7 +54,7 @@ def validate_listing_rows(
     """
     output_dir = output_dir or scratch_path(spark, "validated")
     rows = _read_rows(spark, data_dir, max_pages)
-    fields = (f"{field_of_row(field)} AS {field}" for field in FIELDS)
+    fields = each(field_of_row, FIELDS)
     usable = rows.where(IS_USABLE).selectExpr(*ROW, "outcome", *fields).distinct()
     skipped = quarantine.skipped_rows(rows).distinct()
     written, _ = run_together(
@@ -67,7 +68,7 @@ def validate_listing_rows(
 
 def _deal_records(rows: DataFrame, end: HistoryEnd) -> DataFrame:
     usable = rows.where(IS_USABLE).select(*ROW, "outcome", "cells", "detail_cells").distinct()
-    return unnest_deals(usable, end).select(*POSITION, *FIELDS)
+    return unnest_deals(usable, end)
 
 
 def deals_with_history(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -91,7 +92,8 @@ def history_rule_gap(spark: SparkSession, data_dir: str, max_pages: int = MAX_PA
     rows = _read_rows(spark, data_dir, max_pages).selectExpr(
         "*", f"{history_length(HistoryEnd.EMPTY_DATE)} AS dated_deals"
     )
-    records = with_key(unnest_deals(rows, HistoryEnd.EMPTY_PAIR, "dated_deals"))
+    extra = ("dated_deals", f"{IS_DATE_BORROWED} AS date_borrowed")
+    records = with_key(unnest_deals(rows, HistoryEnd.EMPTY_PAIR, *extra))
     columns = (*POSITION, "key_hash", *KEY_FIELDS, "date_borrowed")
     deals = first_with_totals(
         records.select(*columns, "dated_deals"),
@@ -105,6 +107,7 @@ def history_rule_gap(spark: SparkSession, data_dir: str, max_pages: int = MAX_PA
 def row_loss_report(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES) -> DataFrame:
     """Per visit: its rows by outcome, and how many deal records the usable ones gave."""
     earlier = f"if({IS_USABLE}, {history_length(HistoryEnd.EMPTY_DATE)}, 0) AS earlier"
+    outcome_counts = (f"count_if(outcome = '{o}') AS {name}" for o, name in _OUTCOME_COUNTS.items())
     return (
         _read_rows(spark, data_dir, max_pages)
         .selectExpr(*ROW, "outcome", earlier)
@@ -114,7 +117,7 @@ def row_loss_report(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAG
             *exprs(
                 "count(DISTINCT page_num) AS pages",
                 "count(*) AS rows_read",
-                *(f"count_if(outcome = '{key}') AS {name}" for key, name in _OUTCOME_COUNTS.items()),
+                *outcome_counts,
                 f"count_if({IS_USABLE}) + sum(earlier) AS records",
                 "sum(earlier) AS earlier_deals",
             )

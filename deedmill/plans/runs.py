@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.functions.sql import each, exprs, listed, struct
 from deedmill.functions.text import null_as_empty
-from deedmill.operators.dedup import first_per_key, with_key
-from deedmill.schema import COLLECTION_ORDER, DEAL, POSITION, VISIT
+from deedmill.functions.values import calendar_date
+from deedmill.joins import lookup
+from deedmill.operators.dedup import first_per_key, first_with_totals, unique_deals, with_key
+from deedmill.schema import COLLECTION_ORDER, DEAL, PAGE, POSITION, VISIT
 from deedmill.sources.inputs import read_table
+from deedmill.workspace import materialize
 
 _DESCRIPTION = ("area_sqm", "property_type", "rooms", "floor")
 _VISITS_IN_ORDER = "PARTITION BY neighborhood ORDER BY run_id"
@@ -17,7 +20,7 @@ _SIGHTINGS_IN_ORDER = f"PARTITION BY {listed(DEAL)} ORDER BY run_id"
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per visit: records read, deals known before, deals added, duplicates, and deals held after."""
+    """Per visit: records read, deals known before, deals added, duplicates and deals held after."""
     records = read_table(spark, data_dir, "deal_records")
     read = records.select(*POSITION).distinct().selectExpr(*VISIT, "false AS is_deal")
     first_seen = with_key(records).groupBy(*DEAL).agg(*exprs("min(run_id) AS run_id"))
@@ -101,3 +104,64 @@ def deal_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         f"lead(run_id) OVER ({_SIGHTINGS_IN_ORDER}) AS to_run_id",
         f"{next_start} - sighting AS sightings",
     )
+
+
+def delisted_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals that a neighborhood's latest visit should have shown and did not.
+
+    The site has withdrawn them or corrected their key fields, yet first-wins keeps them for ever.
+    Pages run from new to old, so a visit has covered the days after the newest deal on its last
+    page. Older deals, which a visit that stopped early could not have met, are not listed.
+    """
+    records = with_key(read_table(spark, data_dir, "deal_records"))
+    deals = materialize(
+        first_with_totals(
+            records.select(*POSITION, "key_hash", "deal_date"),
+            DEAL,
+            COLLECTION_ORDER,
+            "max(struct(run_id, if(tx_idx = 0, page_num, NULL) AS own_page)) AS last",
+        ).selectExpr(*DEAL, f"{calendar_date('deal_date')} AS deal_date", "run_id", "last")
+    )
+    reached = "if(last.own_page IS NULL OR deal_date IS NULL, NULL, (last.own_page, deal_date))"
+    visits = deals.groupBy("neighborhood").agg(
+        *exprs(f"max(struct(last.run_id, {reached} AS reached)) AS latest")
+    )
+    return (
+        lookup(deals, visits, ["neighborhood"])
+        .where("last.run_id < latest.run_id AND deal_date > latest.reached.deal_date")
+        .selectExpr(
+            "neighborhood",
+            "key_hash",
+            "deal_date",
+            "run_id AS first_run_id",
+            "last.run_id AS last_run_id",
+            "latest.run_id AS missing_in_run_id",
+        )
+    )
+
+
+def revisit_page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page number, how many new deals it brought when an earlier visit had read it already.
+
+    Every restart pages from 1 again. This shows from which page on that no longer pays, and so how
+    low the page cap of a refresh run can be.
+    """
+    records = read_table(spark, data_dir, "deal_records")
+    first_read = "min(run_id) OVER (PARTITION BY neighborhood, page_num)"
+    return (
+        records.selectExpr(*PAGE, "false AS is_new")
+        .union(unique_deals(records).selectExpr(*PAGE, "true"))
+        .groupBy(*PAGE)
+        .agg(*exprs("count_if(is_new) AS added"))
+        .selectExpr("*", f"run_id > {first_read} AS is_reread")
+        .where("is_reread")
+        .groupBy("page_num")
+        .agg(
+            *exprs(
+                "count(*) AS rereads",
+                "count_if(added > 0) AS fruitful",
+                "sum(added) AS new_deals",
+                "avg(added) AS new_deals_per_read",
+            )
+        )
+    )

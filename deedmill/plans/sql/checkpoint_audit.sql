@@ -1,7 +1,7 @@
 -- uses: parsed_checkpoints, checkpoint_records
 WITH files AS (
     SELECT *, coalesce(
-        (SELECT list(DISTINCT key_hash) FROM checkpoint_records r WHERE r.file_name = p.file_name), []
+        (SELECT list(DISTINCT key_hash) FROM checkpoint_records WHERE file_name = p.file_name), []
     ) AS keys
     FROM checkpoint_files LEFT JOIN parsed_checkpoints p USING (file_name)
 ), counts AS (

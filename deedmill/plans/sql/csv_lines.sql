@@ -11,7 +11,8 @@ WITH files AS (
     WHERE regexp_full_match(file_path, '[^/]+/[^/]+\.csv')
 ), lines AS (
     SELECT file_path, modified_at, city, neighborhood, generate_subscripts(lines, 1) AS line_num,
-        unnest(lines) AS line, regexp_extract_all(',' || unnest(lines), ',(' || field || ')', 1) AS raw
+        unnest(lines) AS line,
+        regexp_extract_all(',' || unnest(lines), ',(' || field || ')', 1) AS raw
     FROM files
 )
 SELECT * EXCLUDE (raw),

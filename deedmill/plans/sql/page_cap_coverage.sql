@@ -7,7 +7,8 @@ WITH in_neighborhood AS (
 ), in_city AS (
     SELECT city, max(deal_date) AS latest, min(place) AS best_place,
         count(*) FILTER (place = 1001) AS overflows,
-        row_number() OVER (PARTITION BY city ORDER BY latest DESC NULLS LAST, key_hash) AS city_place
+        row_number() OVER (PARTITION BY city ORDER BY latest DESC NULLS LAST, key_hash)
+            AS city_place
     FROM in_neighborhood
     GROUP BY city, key_hash
 )

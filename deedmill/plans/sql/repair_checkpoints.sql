@@ -12,6 +12,8 @@ SELECT neighborhood, source_file,
     ) AS skipped_files,
     (SELECT count(DISTINCT key_hash) FROM checkpoint_records WHERE file_name = source_file)
         AS records,
-    (SELECT count(*) - count(DISTINCT key_hash) FROM checkpoint_records WHERE file_name = source_file)
-        AS dropped
+    (
+        SELECT count(*) - count(DISTINCT key_hash) FROM checkpoint_records
+        WHERE file_name = source_file
+    ) AS dropped
 FROM sources s

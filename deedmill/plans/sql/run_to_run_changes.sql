@@ -3,7 +3,8 @@ WITH visits AS (
     SELECT run_id, neighborhood, list(DISTINCT key_hash) AS keys FROM keyed_records GROUP BY ALL
 ), compared AS (
     SELECT *, lag(run_id) OVER in_order AS previous_run_id, lag(keys) OVER in_order AS previous,
-        flatten(list(keys) OVER (in_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS known
+        flatten(list(keys) OVER (in_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+            AS known
     FROM visits
     WINDOW in_order AS (PARTITION BY neighborhood ORDER BY run_id)
 )

@@ -1,4 +1,4 @@
-"""Jobs that keep a lasting deal store, and check the places where deals are kept against each other."""
+"""Jobs that keep a lasting deal store, and compare the places where deals are kept."""
 
 from functools import reduce
 
@@ -58,7 +58,8 @@ def reconcile_csvs_with_checkpoints(spark: SparkSession, data_dir: str) -> DataF
     """
     files = checkpoints.latest_files(checkpoints.read_checkpoint_files(spark, data_dir))
     saved = checkpoints.stored_records(checkpoints.parse(files))
-    exported = exports.deals_of(exports.parse(exports.read_exports(spark, data_dir)), "neighborhood")
+    csv_files = exports.parse(exports.read_exports(spark, data_dir))
+    exported = exports.deals_of(csv_files, "neighborhood")
     status = """CASE
         WHEN in_both + csv_only = 0 THEN 'no_csv'
         WHEN in_both + checkpoint_only = 0 THEN 'no_checkpoint'
@@ -117,7 +118,8 @@ def consolidate_deal_sources(
         ("source", "file", "place"),
         *(f"bool_or(source = {rank}) AS {flag}" for rank, flag in enumerate(sources)),
     ).selectExpr("neighborhood", "key_hash", *each(empty_as_null, FIELDS), *sources)
-    set_aside = quarantine.unreadable_checkpoints(restored).union(quarantine.rejected_records(files))
+    unreadable = quarantine.unreadable_checkpoints(restored)
+    set_aside = unreadable.union(quarantine.rejected_records(files))
     written, _ = run_together(
         spark,
         lambda: Table(spark, f"{output_dir}/deals").replace(deals),

@@ -18,7 +18,7 @@ from deedmill.functions.file_names import (
 )
 from deedmill.functions.keys import record_key
 from deedmill.functions.sql import exprs, listed, literal
-from deedmill.operators.joins import lookup
+from deedmill.joins import lookup
 from deedmill.schema import FIELD_HEADERS, FIELD_TYPES
 from deedmill.sources.file_sink import Layout, Written, write_files
 from deedmill.sources.file_source import Splitting, list_files, read_files
@@ -166,7 +166,7 @@ def restore(
 
 
 def _without_partial_files(blocks: DataFrame) -> DataFrame:
-    """Of a file with an unreadable block keep only that block: a file counts whole or not at all."""
+    """Of a file with an unreadable block keep only that one: a file counts whole or not at all."""
     broken = blocks.where(f"NOT {IS_READABLE}").groupBy("file_name")
     marked = lookup(blocks, broken.agg(*exprs("min(block) AS bad_block")), ["file_name"], "left")
     return marked.where("block = coalesce(bad_block, block)").drop("bad_block")

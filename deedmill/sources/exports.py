@@ -20,7 +20,7 @@ from deedmill.functions.file_names import (
 )
 from deedmill.functions.sql import each, evaluated_once, literal
 from deedmill.functions.text import empty_as_null, missing_as_null
-from deedmill.operators.joins import lookup
+from deedmill.joins import lookup
 from deedmill.schema import FIELD_HEADERS, FIELDS, NEIGHBORHOOD_HEADER
 from deedmill.sources.file_sink import Layout, Written, write_files
 from deedmill.sources.file_source import Splitting, list_files, read_files
@@ -123,7 +123,7 @@ def deals_of(
 ) -> DataFrame:
     """The records of parsed files: ``carried`` columns, ``record_num`` from 1 in its block, fields.
 
-    A field comes from the first column with its header. Empty values and missing-value tokens become
+    A field comes from the first column with its header. Empty values and missing-value tokens are
     null. No type is inferred, so other text stays as it is and ``3`` never turns into ``3.0``.
     """
     places = (

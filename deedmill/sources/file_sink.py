@@ -6,6 +6,7 @@ is then renamed into place; the parts of a larger one are first joined by a plai
 """
 
 import errno
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -23,8 +24,11 @@ from deedmill.functions.sql import exprs
 from deedmill.sources.storage import Folder, open_folder
 from deedmill.workspace import materialize, task_count
 
+logger = logging.getLogger(__name__)
+
 _COPY_BYTES = 8 * 1024 * 1024
-_PART = pa.struct({"number": pa.int32(), "name": pa.string(), "spans": pa.list_(pa.list_(pa.int64()))})
+_SPANS = pa.list_(pa.list_(pa.int64()))
+_PART = pa.struct({"number": pa.int32(), "name": pa.string(), "spans": _SPANS})
 _PARTS = pa.schema({"path": pa.string(), "part": _PART})
 _RESULTS = pa.schema({"path": pa.string(), "size": pa.int64(), "error": pa.string()})
 
@@ -101,6 +105,7 @@ def write_files(
         .mapInArrow(writer.publish_files, from_arrow_schema(_RESULTS))
         .observe(outcome, *exprs("count(error) AS failed"))
     )
+    logger.info("writing files to %s", location)
     staging.system.create_dir(staging.path)
     try:
         return Written(materialize(results), outcome.get.get("failed", 0))
@@ -148,7 +153,9 @@ class FileWriter:
         """Put the parts in place as one file."""
         if "\0" in path or {"", ".", ".."} & set(path.split("/")):
             return {"error": "not a path inside the folder"}
-        whole = self._write_part(path, self._pieces_of_parts(path, parts)) if parts[1:] else parts[0]
+        whole = parts[0]
+        if len(parts) > 1:
+            whole = self._write_part(path, self._pieces_of_parts(path, parts))
         system, destination = self.target.system, f"{self.target.path}/{path}"
         try:
             system.create_dir(destination.rpartition("/")[0])

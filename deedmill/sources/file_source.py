@@ -33,11 +33,14 @@ class Splitting:
     opening: re.Pattern[bytes]
     boundary: re.Pattern[bytes]
     complete: Callable[[bytes, bytes, bool, bool], bytes]
-    block_bytes: int = 16 * 1024 * 1024
+    block_bytes: int = 4 * 1024 * 1024
 
 
 def list_files(spark: SparkSession, location: str, recursive: bool = False) -> DataFrame:
-    """The files that are there now, as (path below ``location``, size, modified_at in UTC)."""
+    """The files that are there now, as (path below ``location``, size, modified_at in UTC).
+
+    As with Spark's own sources, only the names are listed up front; tasks read the contents.
+    """
     folder = open_folder(spark, location)
     files = [
         (entry.path.removeprefix(f"{folder.path}/"), entry.size, entry.mtime.replace(tzinfo=None))

@@ -20,10 +20,6 @@ class Folder(NamedTuple):
         selector = fs.FileSelector(self.path, allow_not_found=True, recursive=recursive)
         return [entry for entry in self.system.get_file_info(selector) if entry.is_file]
 
-    def exists(self) -> bool:
-        """Whether there is a folder, and not a file or nothing, at the path."""
-        return self.system.get_file_info(self.path).type == fs.FileType.Directory
-
     def holds(self, name: str) -> bool:
         """Whether the folder has a file or subfolder of that name."""
         return self.system.get_file_info(f"{self.path}/{name}").type != fs.FileType.NotFound

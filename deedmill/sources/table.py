@@ -1,5 +1,6 @@
 """Output tables that a stopped or repeated job cannot damage."""
 
+import logging
 import uuid
 from typing import NamedTuple
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.sources.storage import open_folder
 
+logger = logging.getLogger(__name__)
+
 
 class Commit(NamedTuple):
     """One completed write. Its parts, joined by underscores, name its folder."""
@@ -45,10 +48,6 @@ class Table:
         """The Parquet folders of the current writes, for other tools to read."""
         return [self._folder_of(commit) for commit in self.current()]
 
-    def has(self, tag: str) -> bool:
-        """Whether a write with this tag was completed."""
-        return any(commit.tag == tag for commit in self.history())
-
     def read(self) -> DataFrame:
         """The table as it is now. One that was never written is empty if it has a schema."""
         folders = self.folders()
@@ -75,6 +74,7 @@ class Table:
         system, markers = self._markers
         system.create_dir(markers)
         system.open_output_stream(f"{markers}/{'_'.join(commit)}", compression=None).close()
+        logger.info("wrote %s", self._folder_of(commit))
         return self._spark.read.schema(rows.schema).parquet(self._folder_of(commit))
 
     def _folder_of(self, commit: Commit) -> str:

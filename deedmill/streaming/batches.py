@@ -59,8 +59,17 @@ class Batch:
             table.replace(resolve(table.read()), self.tag)
 
 
-def run_batches(stream: DataFrame, progress_dir: str, handle: Callable[[Batch], None]) -> None:
-    """Pass every batch that is waiting to ``handle``, and return when there are no more."""
+def run_batches(
+    stream: DataFrame,
+    progress_dir: str,
+    handle: Callable[[Batch], None],
+    stop_after: int | None = None,
+) -> None:
+    """Pass every batch that is waiting to ``handle``, and return when there are no more.
+
+    With ``stop_after``, the stream is stopped as soon as it has finished that many batches, in the
+    middle of whatever it does next.
+    """
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
@@ -83,7 +92,10 @@ def run_batches(stream: DataFrame, progress_dir: str, handle: Callable[[Batch],
         for key in unset:
             spark.conf.unset(key)
     try:
-        query.awaitTermination()
+        if stop_after is None:
+            query.awaitTermination()
+        while not query.awaitTermination(0.05) and len(query.recentProgress) < stop_after:
+            continue
     finally:
         query.stop()
 

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.functions.sql import exprs, struct
-from deedmill.operators.dedup import unique_deals, with_key
+from deedmill.joins import lookup
+from deedmill.operators.dedup import unseen_deals, with_key
 from deedmill.operators.rows import HistoryEnd, unnest_deals, with_outcome
 from deedmill.schema import DEAL, FIELDS, POSITION, RECORD_TYPES
 from deedmill.sources.checkpoints import restore, seen_keys
-from deedmill.sources.inputs import read_table
 from deedmill.sources.table import Table
 from deedmill.streaming.batches import Batch, keys_of_batch, run_batches, with_running_counts
-from deedmill.streaming.landing import locations, open_stream, read_landing
-from deedmill.workspace import scratch_path
+from deedmill.streaming.landing import locations, open_stream
 
 _DEAL_SCHEMA = f"{RECORD_TYPES}, key_hash string"
 _KEY_SCHEMA = "key_hash string, neighborhood string"
@@ -99,10 +98,9 @@ class ResumableStore:
         if not self.restored_keys.history():
             self.restored_keys.replace(seen_keys(checkpoints).select(*DEAL))
 
-    def follow(self, rows: DataFrame, progress_dir: str) -> None:
+    def follow(self, rows: DataFrame, progress_dir: str, stop_after: int | None = None) -> None:
         """Append the unseen deals of a stream of listing rows."""
-        records = unnest_deals(with_outcome(rows), HistoryEnd.EMPTY_DATE)
-        run_batches(records.select(*POSITION, *FIELDS), progress_dir, self._append_unseen)
+        run_batches(rows, progress_dir, self._append_unseen, stop_after)
 
     def keys(self) -> DataFrame:
         """Every known key with its ``origin`` and how often it was ``appended`` as a deal."""
@@ -122,24 +120,25 @@ class ResumableStore:
         return restored.union(self.deals.read().selectExpr(*DEAL, "false"))
 
     def _append_unseen(self, batch: Batch) -> None:
-        unseen = unique_deals(batch.rows).join(self._known_keys(), list(DEAL), "left_anti")
-        self.deals.append(unseen, batch.tag)
+        """Of the known keys, only those of the batch's neighborhoods take part in the join."""
+        visited = batch.rows.select("neighborhood").distinct()
+        known = lookup(self._known_keys(), visited, ["neighborhood"], "left_semi")
+        records = unnest_deals(with_outcome(batch.rows), HistoryEnd.EMPTY_DATE)
+        self.deals.append(unseen_deals(records, known), batch.tag)
 
 
 def stream_resume_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: show that stopping, restarting and replaying a stream add nothing twice.
 
-    A ``ResumableStore`` starts from the checkpoints and follows the logged rows. The stream stops
-    when the first pages of all visits are in, and restarts from its progress for the rest. Then all
-    rows are delivered again with no progress. Returns the store's keys.
+    A ``ResumableStore`` starts from the checkpoints and follows the logged rows. The stream is
+    stopped after its first batch and restarted from its progress. Once it has finished, all rows
+    are delivered again with no progress. Returns the store's keys.
     """
-    work = scratch_path(spark, "replay-stream")
-    landing_dir = f"{work}/landing"
-    store = ResumableStore(spark, f"{work}/store")
+    store_dir, progress_dir = locations(spark, "drill", None, None)
+    store = ResumableStore(spark, store_dir)
     store.start_from(restore(spark, data_dir))
-    rows = read_table(spark, data_dir, "listing_rows")
-    for delivery in ("page_num <= 1", "page_num > 1"):
-        rows.where(delivery).write.parquet(landing_dir, mode="append")
-        store.follow(read_landing(spark, landing_dir, "listing_rows"), f"{work}/progress")
-    store.follow(read_landing(spark, landing_dir, "listing_rows"), f"{work}/replay-progress")
+    rows = open_stream(spark, data_dir, "listing_rows", progress_dir)
+    store.follow(rows, progress_dir, stop_after=1)
+    store.follow(rows, progress_dir)
+    store.follow(rows, f"{store_dir}/replay-progress")
     return store.keys()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.schema import TABLE_SCHEMAS
 from deedmill.sources.inputs import has_table, read_table, table_path
-from deedmill.sources.storage import open_folder
 from deedmill.sources.table import Table
 from deedmill.workspace import scratch_path
 
@@ -33,27 +32,20 @@ def read_landing(
 def open_stream(spark: SparkSession, data_dir: str, table: str, progress_dir: str) -> DataFrame:
     """A table of a data folder as a stream; if ``data_dir`` has none, the files that land in it.
 
-    A table is backfilled in several batches. Batches are made of whole files, so a table that is a
-    single file is first cut into more. That copy is made once and kept with the progress.
+    A table is backfilled in several batches. Batches are made of whole files, so a table with too
+    few is first cut into more. That copy is made once and kept with the progress.
     """
     if not has_table(spark, data_dir, table):
         return read_landing(spark, data_dir, table)
-    landing_dir = table_path(data_dir, table)
-    if not open_folder(spark, landing_dir).exists():
-        landing_dir = _cut_into_files(read_table(spark, data_dir, table), f"{progress_dir}/landing")
-    files = open_folder(spark, landing_dir).files(recursive=True)
-    count = sum(not file.base_name.startswith(("_", ".")) for file in files)
-    files_per_batch = min(max(math.ceil(count / BACKFILL_BATCHES), 1), MAX_FILES_PER_BATCH)
-    return read_landing(spark, landing_dir, table, files_per_batch)
-
-
-def _cut_into_files(rows: DataFrame, location: str) -> str:
-    """Copy the rows into several files per batch, in their order and without a shuffle."""
-    copy = Table(rows.sparkSession, location)
-    if not copy.history():
+    rows, landing_dir = read_table(spark, data_dir, table), table_path(data_dir, table)
+    copy = Table(spark, f"{progress_dir}/landing", TABLE_SCHEMAS[table])
+    if not copy.history() and len(rows.inputFiles()) < BACKFILL_BATCHES:
         rows_per_file = math.ceil(rows.count() / (BACKFILL_BATCHES * _FILES_PER_COPIED_BATCH))
         copy.replace(rows, maxRecordsPerFile=rows_per_file)
-    return copy.folders()[0]
+    if copy.history():
+        rows, (landing_dir,) = copy.read(), copy.folders()
+    files_per_batch = math.ceil(len(rows.inputFiles()) / BACKFILL_BATCHES)
+    return read_landing(spark, landing_dir, table, min(files_per_batch, MAX_FILES_PER_BATCH))
 
 
 def locations(

@@ -10,21 +10,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from deedmill.functions.markup import ROWS_TYPE, read_pages
 from deedmill.functions.sql import exprs
+from deedmill.operators.cities import with_city
 from deedmill.operators.dedup import first_per_key, with_key
-from deedmill.operators.joins import with_city
 from deedmill.operators.pages import explode_rows
 from deedmill.operators.rows import HistoryEnd, unnest_deals, with_outcome
-from deedmill.schema import (
-    COLLECTION_ORDER,
-    DEAL,
-    FIELDS,
-    MAX_PAGES,
-    PAGE,
-    PAGE_TYPES,
-    POSITION,
-    RECORD_TYPES,
-    VISIT,
-)
+from deedmill.schema import COLLECTION_ORDER, DEAL, MAX_PAGES, PAGE, PAGE_TYPES, RECORD_TYPES, VISIT
 from deedmill.sources.inputs import read_table
 from deedmill.sources.table import Table
 from deedmill.streaming.batches import Batch, keys_of_batch, run_batches, with_running_counts
@@ -68,7 +58,7 @@ def follow_pages(
         .selectExpr(*PAGE, f"from_json(rows, '{ROWS_TYPE}') AS rows")
     )
     rows = with_outcome(explode_rows(accepted), max_pages)
-    records = with_key(unnest_deals(rows, HistoryEnd.EMPTY_DATE).select(*POSITION, *FIELDS))
+    records = with_key(unnest_deals(rows, HistoryEnd.EMPTY_DATE))
     run_batches(records, progress_dir, lambda batch: batch.merge_into(store, batch.rows, resolve))
     return resolve(store.read())
 
@@ -84,7 +74,7 @@ def _read_distinct_pages(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 def _release_pages(
     visit: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Emit the pages that the visit can now accept. An ended visit expects no page and keeps none."""
+    """Emit the pages that the visit can now accept. An ended visit expects and keeps none."""
     expected, saved = state.get if state.exists else (1, "[]")
     waiting = {page_num: page for page_num, page in json.loads(saved)}
     for chunk in chunks:
@@ -136,14 +126,16 @@ def follow_capture_health(
     def count_new_captures(batch: Batch) -> None:
         new = keys_of_batch(batch.rows, events.columns).where("is_new")
         counts = (f"bigint({test}) AS {name}" for name, test in _HEALTH_COUNTS.items())
-        batch.merge_into(table, with_city(new, neighborhoods).selectExpr(*_HOUR, *counts), _sum_hours)
+        increments = with_city(new, neighborhoods).selectExpr(*_HOUR, *counts)
+        batch.merge_into(table, increments, _sum_hours)
 
     run_batches(with_running_counts(events, events.columns), progress_dir, count_new_captures)
     return _sum_hours(table.read()).selectExpr("*", "failed / pages AS failure_rate")
 
 
 def _sum_hours(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_HOUR).agg(*exprs(*(f"sum({name}) AS {name}" for name in _HEALTH_COUNTS)))
+    sums = (f"sum({name}) AS {name}" for name in _HEALTH_COUNTS)
+    return counts.groupBy(*_HOUR).agg(*exprs(*sums))
 
 
 def stream_capture_health(

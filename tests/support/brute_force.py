@@ -107,9 +107,11 @@ def page_records(page, read_undated=False):
             if not (date or (price and read_undated)):
                 break
             own = deals[0]
-            deals.append(own | {"deal_date": date or own["deal_date"], "price": price or own["price"]})
+            sale = {"deal_date": date or own["deal_date"], "price": price or own["price"]}
+            deals.append(own | sale)
         for tx_idx, fields in enumerate(deals):
-            yield {name: page[name] for name in PAGE} | {"row_idx": row_idx, "tx_idx": tx_idx} | fields
+            position = {name: page[name] for name in PAGE} | {"row_idx": row_idx, "tx_idx": tx_idx}
+            yield position | fields
 
 
 def first_page_records(data_dir):
@@ -133,7 +135,7 @@ def collect(data_dir, by_search=False):
             continue
         name = listed["neighborhood"]
         typed = f"{listed['city']} {name}" if by_search else None
-        read = [page for page in pages if (page["neighborhood"], page["search_text"]) == (name, typed)]
+        read = [p for p in pages if p["neighborhood"] == name and p["search_text"] == typed]
         held = [row | {"origin": "checkpoint"} for row in restored if row["neighborhood"] == name]
         seen = {row["key_hash"] for row in keys if row["neighborhood"] == name}
         counts = Counter(existing=len(held), added=0, duplicates=0)

@@ -85,7 +85,8 @@ def page_html(rows):
     markup = ['<html><body><table class="wide mainTable"><tr class="mainTable__row"></tr>']
     for row in rows:
         arrow = '<i class="collapseArrow"></i>' if row["has_arrow"] else ""
-        markup.append(f'<tr class="mainTable__row">{cells("mainTable__cell", row["cells"])}{arrow}</tr>')
+        shown = cells("mainTable__cell", row["cells"])
+        markup.append(f'<tr class="mainTable__row">{shown}{arrow}</tr>')
         if row["detail_cells"] is not None:
             details = cells("innerTable__cell", row["detail_cells"])
             markup.append(f'<tr class="innerTablesContainer">{details}</tr>')

@@ -20,11 +20,14 @@ _VISITED = [row["neighborhood"] for row in _LISTED[:-1]] + ["no longer listed"]
 _RTL, _LTR = "\N{RIGHT-TO-LEFT MARK}", "\N{LEFT-TO-RIGHT MARK}"
 _ANY_FIELD = [None, "", " ", "NA", "-", "0", _RTL, "\x1c\xa0", "nan ", "٣", "1\n"]
 _ODD_VALUES = {
-    "address": ['רש"י 4, כניסה ב', "a-b", "a", f"{_RTL}הגפן 1", "x\r\ny 2", " (note)", "😀\t 5א", "12"],
+    "address": [
+        *('רש"י 4, כניסה ב', "a-b", "a", f"{_RTL}הגפן 1"),
+        *("x\r\ny 2", " (note)", "😀\t 5א", "12"),
+    ],
     "area_sqm": ["1,020", "84.50", "0.0", "8 0", ".5", "5.", "1e2", "-4"],
     "deal_date": ["31/02/2020", "29/02/2020", "1/2/2020", "01/01/1899", "31/12/2099", "c", "b-c"],
     "price": [f"{_RTL}1,005,000\xa0₪", "999999999999", "9999999999999", "3.0", "3.5", "1,010,000"],
-    "parcel": ["0-0-0", "007-01-1", "7-1", f"{_LTR}7-2-1", "999999999-999999999-999999999", "7-1-1-1"],
+    "parcel": ["0-0-0", "007-01-1", "7-1", f"{_LTR}7-2-1", "-".join(["9" * 9] * 3), "7-1-1-1"],
     "property_type": [" דירה", "חנות", "unknown"],
     "rooms": ["3.5", "3.0", "null", "+3"],
     "floor": ["קרקע", "-1", "2,3", "1000", "-0", " קרקע "],
@@ -32,6 +35,7 @@ _ODD_VALUES = {
     "price_per_sqm": ["₪", "1,2,3"],
     "building_floors": ["00", "12"],
 }
+_DATES = ["01/02/2018", "01/02/2020", "02/02/2020", "15/07/2020", "09/09/2020"]
 _URLS = [
     None,
     "https://deals.example/",
@@ -121,7 +125,7 @@ def _deal(draw):
     fields = builders.deal(
         address=f"{['הגפן', 'הזית', 'דרך 25'][number % 3]} {number % 5}",
         area_sqm=str([64, 80, 100, 101][number % 4]),
-        deal_date=["01/02/2018", "01/02/2020", "02/02/2020", "15/07/2020", "09/09/2020"][number % 7 % 5],
+        deal_date=_DATES[number % 7 % 5],
         price=f"{1_000_000 + 5_000 * (number % 11):,}",
         parcel=f"7-{number % 9}-{number % 2}",
     )
@@ -187,7 +191,8 @@ def _checkpoint_files(draw):
             files.append(builders.checkpoint_file(draw.choice(forms), name, counter=counter))
     for number, content in enumerate(_BROKEN_JSON + _SPARSE_JSON):
         files.append(builders.checkpoint_file(content, f"only\n{number}", counter="007"))
-    for name, counter in [("A", "final"), ("", 1), ("A", "1" * 19), ("A", "1.json.bak"), ("A", "٣")]:
+    bad_counters = ["final", "1" * 19, "1.json.bak", "٣"]
+    for name, counter in [("", 1), *(("A", counter) for counter in bad_counters)]:
         files.append(builders.checkpoint_file("[{}]", name, "20990101_000000", counter))
     return files
 
@@ -205,7 +210,9 @@ def _csv_files(draw):
             lines.append(_mostly(draw, line, [], [""], line[:3], [*line, ""]))
         text = draw.choice([builders.MARK, "", "\n"]) + builders.csv_text(lines)
         ending = draw.choice(["", 'a"b,"c"d', 'x,"cut off\r\nhere""'])
-        files.append(builders.csv_file(text + ending, path, builders.NOON - timedelta(days % 2 * 400)))
+        modified_at = builders.NOON - timedelta(days % 2 * 400)
+        files.append(builders.csv_file(text + ending, path, modified_at))
     for number, content in enumerate([None, "", builders.MARK, builders.deals_csv([]), "\r\n"]):
         files.append(builders.csv_file(content, f"Empty/{number}.csv"))
-    return [*files, builders.csv_file(None, "Null/0.csv"), builders.csv_file("n\n1\n-2", "Int/0.csv")]
+    files.append(builders.csv_file(None, "Null/0.csv"))
+    return [*files, builders.csv_file("n\n1\n-2", "Int/0.csv")]

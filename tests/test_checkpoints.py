@@ -19,7 +19,8 @@ def test_the_greatest_name_is_the_latest_and_others_are_not_tried(spark, tmp_pat
     data_dir = write_tables(tmp_path, checkpoint_files=files)
     latest = checkpoints.latest_checkpoints(spark, data_dir, f"{tmp_path}/misnamed")
     assert values_of(latest, "counter", "files") == [(9, 2)]
-    assert checkpoints.restore_checkpoint_records(spark, data_dir, f"{tmp_path}/unreadable").isEmpty()
+    restored = checkpoints.restore_checkpoint_records(spark, data_dir, f"{tmp_path}/unreadable")
+    assert restored.isEmpty()
     for report, file in [("misnamed", files[2]), ("unreadable", files[0])]:
         reported = Table(spark, f"{tmp_path}/{report}").read()
         assert values_of(reported, "location") == [(file["file_name"],)]
@@ -32,7 +33,8 @@ def test_repaired_files_pass_the_audit_and_keep_the_stored_order(spark, odd_dir,
     assert dict(values_of(audit, "file_name", "status")) == dict.fromkeys(sources, "ok")
 
     firsts = {}
-    for row in run_sql(odd_dir, f"{statement('checkpoint_records')} ORDER BY neighborhood, record_num"):
+    stored = f"{statement('checkpoint_records')} ORDER BY neighborhood, record_num"
+    for row in run_sql(odd_dir, stored):
         if row["file_name"] in sources:
             firsts.setdefault((row["file_name"], row["key_hash"]), tuple(map(row.get, FIELDS)))
     restored = checkpoints.restore_checkpoint_records(spark, str(tmp_path))

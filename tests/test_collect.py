@@ -62,7 +62,8 @@ def test_collection_equals_a_sequential_session(spark, data_dir, tmp_path, route
 
     files = {}
     for row in records:
-        files.setdefault(row["neighborhood"], [HEADERS]).append([row[name] or "" for name in FIELDS])
+        line = [row[name] or "" for name in FIELDS]
+        files.setdefault(row["neighborhood"], [HEADERS]).append(line)
     assert sorted(map(read_csv, tmp_path.glob("*.csv"))) == sorted(files.values())
     for name in (name for name in files if "/" not in name):
         assert read_csv(tmp_path / f"{name}.csv") == files[name]
@@ -86,11 +87,13 @@ def test_a_session_saves_checkpoints_and_quarantines_what_it_skips(spark, sessio
         ("C", "7-6-1", "3", "page"),
     ]
     assert (output / "B.csv").read_text() == "earlier"
-    assert values_of(Table(spark, f"{output}/_reports/quarantine").read(), "neighborhood", "reason") == [
+    quarantine = Table(spark, f"{output}/_reports/quarantine").read()
+    assert values_of(quarantine, "neighborhood", "reason") == [
         ("A", "no_arrow"),
         ("C", "unreadable"),
     ]
-    assert values_of(checkpoint_audit(spark, str(saved)), "status", "records") == [("ok", 1), ("ok", 2)]
+    audit = checkpoint_audit(spark, str(saved))
+    assert values_of(audit, "status", "records") == [("ok", 1), ("ok", 2)]
     assert (saved / "checkpoint_A_30000101_000000_10.json").exists()
 
 
@@ -145,4 +148,5 @@ def test_resuming_twice_adds_nothing(spark, tmp_path):
 
     assert collect.resume_collection(spark, data_dir, str(saved)).isEmpty()
     assert contents(saved, "*.json") == after
-    assert values_of(Table(spark, f"{saved}/_reports/quarantine").read(), "neighborhood") == [("A_B",)]
+    quarantine = Table(spark, f"{saved}/_reports/quarantine").read()
+    assert values_of(quarantine, "neighborhood") == [("A_B",)]

@@ -46,7 +46,8 @@ def test_price_bands_are_prices_near_their_rank(spark, data_dir):
             group = row["city"], row["property_type"] or "unknown", row["deal_year"]
             groups.setdefault(group, []).append(row["price"])
     result = estimates.approx_price_bands(spark, data_dir).collect()
-    assert {row[:3]: row.deals for row in result} == {key: len(rows) for key, rows in groups.items()}
+    sizes = {group: len(prices) for group, prices in groups.items()}
+    assert {row[:3]: row.deals for row in result} == sizes
     for row in result:
         for percent in (10, 25, 50, 75, 90):
             ranks = [n for n, price in enumerate(groups[row[:3]], 1) if price == row[f"p{percent}"]]
@@ -85,7 +86,7 @@ def test_the_price_index_equals_least_squares_over_all_pairs(spark, sample_dir):
         own = [pair for pair in pairs if pair["city"] == city]
         counts = Counter(year for pair in own for year in (pair["bought"], pair["sold"]))
         years = sorted(counts)
-        design = [[(year == pair["sold"]) - (year == pair["bought"]) for year in years] for pair in own]
+        design = [[(y == pair["sold"]) - (y == pair["bought"]) for y in years] for pair in own]
         levels = np.linalg.lstsq(design, [math.log(pair["ratio"]) for pair in own])[0]
         chained = {years[-1]}
         for pair in own * len(years):
@@ -93,12 +94,15 @@ def test_the_price_index_equals_least_squares_over_all_pairs(spark, sample_dir):
                 chained |= ends
         for year, level in zip(years, levels - levels[-1]):
             index = 100 * math.exp(level) if year in chained else None
-            expected.append({"city": city, "deal_year": year, "pairs": counts[year], "price_index": index})
+            expected.append(
+                {"city": city, "deal_year": year, "pairs": counts[year], "price_index": index}
+            )
     assert_same_rows(repeat_sales_index(spark, sample_dir), expected)
 
 
 def test_years_that_no_sale_ties_to_the_latest_have_no_index(spark, tmp_path):
-    sales = [(1, 2000, 100), (1, 2001, 150), (2, 2010, 100), (2, 2020, 200), (3, 2001, 1), (3, 2010, 11)]
+    sales = [(1, 2000, 100), (1, 2001, 150), (2, 2010, 100), (2, 2020, 200)]
+    sales += [(3, 2001, 1), (3, 2010, 11)]
     deals = [deal(n, deal_date=f"01/01/{year}", price=str(price)) for n, year, price in sales]
     result = repeat_sales_index(spark, write_tables(tmp_path, deal_records=records(deals)))
     assert dict(values_of(result, "deal_year", "price_index")) == {

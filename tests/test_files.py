@@ -98,7 +98,7 @@ def test_a_checkpoint_from_many_tasks_is_one_document_and_restores_in_blocks(
     spark, tmp_path, as_if_large
 ):
     text = write_large_checkpoint(spark, tmp_path).read_text(encoding="utf-8")
-    present = [{name: text for name, text in row.items() if text is not None} for row in AWKWARD_DEALS]
+    present = [{k: v for k, v in fields.items() if v is not None} for fields in AWKWARD_DEALS]
     assert json.loads(text) == json.loads(checkpoint_json(present, timestamp="20240101_000000"))
     assert "כתובת" in text
 
@@ -137,7 +137,8 @@ def test_publishing_may_run_twice(tmp_path, texts):
     for number, text in enumerate(texts):
         (tmp_path / f"part{number}").write_text(text)
         parts.append({"name": f"part{number}", "spans": [[0, len(text), 1]]})
-    staging, target = (Folder(LocalFileSystem(), str(path)) for path in (tmp_path, tmp_path / "out"))
+    staging = Folder(LocalFileSystem(), str(tmp_path))
+    target = Folder(LocalFileSystem(), str(tmp_path / "out"))
     writer = FileWriter(staging, target, Layout())
     assert writer.publish("file", parts) == writer.publish("file", parts)
     assert (tmp_path / "out" / "file").read_text() == "".join(texts)
@@ -145,7 +146,8 @@ def test_publishing_may_run_twice(tmp_path, texts):
 
 def test_exported_csv_files_read_back_unchanged(spark, data_dir):
     expected = [
-        {"file_name": f"{name}.csv", "record_num": n} | {field: row[field] or None for field in FIELDS}
+        {"file_name": f"{name}.csv", "record_num": n}
+        | {field: row[field] or None for field in FIELDS}
         for name, rows in by_neighborhood(data_dir).items()
         for n, row in enumerate(rows, 1)
     ]

@@ -6,12 +6,12 @@ from statistics import median
 
 import pytest
 
+from deedmill.joins import lookup, split_hot_keys
 from deedmill.operators.comparables import value_by_comparables
 from deedmill.operators.components import connected_components
-from deedmill.operators.joins import lookup, split_hot_keys
 from deedmill.operators.medians import group_with_medians
 from deedmill.plans import duplicates
-from deedmill.plans.quality import read_typed_deals
+from deedmill.plans.deals import read_typed_deals
 from deedmill.statements import statement
 from tests.support.builders import deal, records, write_tables
 from tests.support.compare import assert_same_rows, final_plan, frame, run_sql, values_of
@@ -38,6 +38,12 @@ def test_a_hot_key_is_dealt_evenly(spark, skewed):
     assert Counter(row.key for row in partners.collect()) == {0: 6, 1: 1, 2: 1}
 
 
+def test_a_missing_key_can_be_hot(spark):
+    rows = spark.range(600, numPartitions=6).selectExpr("bigint(NULL) AS key")
+    dealt, _ = split_hot_keys(rows, rows, ["key"], rows_per_task=100)
+    assert Counter(row.salt for row in dealt.collect()) == dict.fromkeys(range(6), 100)
+
+
 def test_medians_of_large_groups_are_exact(spark):
     draw = random.Random(1)
     groups = {
@@ -69,7 +75,8 @@ def test_components_that_span_many_batches(spark, configure):
     links += [("hub", 99, n) for n in range(5, 30)] * 2
     links += [("pairs", 2, 1), ("pairs", 3, 4), ("pairs", 5, 5), ("pairs", 6, None)]
     rows = frame(spark, (dict(zip(("graph", "a", "b"), link)) for link in links))
-    expected = [("chain", n, 0) for n in range(1, 40)] + [("hub", n, 5) for n in [*range(6, 30), 99]]
+    expected = [("chain", n, 0) for n in range(1, 40)]
+    expected += [("hub", n, 5) for n in [*range(6, 30), 99]]
     found = values_of(connected_components(rows, ["graph"]), "graph", "node", "root")
     assert sorted(found) == [*expected, ("pairs", 2, 1), ("pairs", 4, 3)]
 

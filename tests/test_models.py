@@ -9,7 +9,7 @@ import pytest
 
 from deedmill.operators import price_effects
 from deedmill.plans import models
-from deedmill.plans.quality import read_city_deals
+from deedmill.plans.deals import read_city_deals
 from deedmill.sources.table import Table
 from deedmill.statements import statement
 from tests.support.builders import deal, key_of, record, records, write_tables
@@ -32,7 +32,8 @@ def test_the_price_model_beats_neighborhood_medians(spark, sample_dir, tmp_path)
             unit_prices.setdefault(scope, []).append(row["unit_price"])
     medians = {scope: median(values) for scope, values in unit_prices.items()}
     baseline_error = median(
-        abs(medians.get(row["neighborhood"], medians[None]) / row["unit_price"] - 1) for row in held_out
+        abs(medians.get(row["neighborhood"], medians[None]) / row["unit_price"] - 1)
+        for row in held_out
     )
 
     result = models.price_model(spark, sample_dir, str(tmp_path))
@@ -41,7 +42,8 @@ def test_the_price_model_beats_neighborhood_medians(spark, sample_dir, tmp_path)
     assert values_of(result, *columns) == values_of(held_out, *columns)
     assert model_error < 0.6 * baseline_error
     reported = Table(spark, f"{tmp_path}/errors").read().first()
-    assert (reported.model_error, reported.baseline_error) == pytest.approx((model_error, baseline_error))
+    assert reported.model_error == pytest.approx(model_error)
+    assert reported.baseline_error == pytest.approx(baseline_error)
 
     unpriced = read_city_deals(spark, sample_dir).drop("price", "price_per_sqm")
     again = price_effects.predict(unpriced, Table(spark, f"{tmp_path}/model").read())
@@ -50,12 +52,14 @@ def test_the_price_model_beats_neighborhood_medians(spark, sample_dir, tmp_path)
 
 
 def test_prices_are_predicted_for_bare_deals_of_new_neighborhoods(spark, tmp_path):
-    bare = [deal(n, parcel=None, property_type=None, floor=None, year_built=None) for n in range(40)]
+    unknown = dict.fromkeys(["parcel", "property_type", "floor", "year_built"])
+    bare = [deal(n, **unknown) for n in range(40)]
     bare = [fields for fields in bare if key_of(fields).startswith(HELD_OUT)]
     known = [fields for fields in map(deal, range(9)) if not key_of(fields).startswith(HELD_OUT)]
     new = records(bare, neighborhood="new")
 
-    result = models.price_model(spark, write_tables(tmp_path / "a", deal_records=new + records(known)))
+    with_training = write_tables(tmp_path / "a", deal_records=new + records(known))
+    result = models.price_model(spark, with_training)
     assert [row.predicted_price for row in result.collect()] == pytest.approx([1e6] * len(bare))
     assert models.price_model(spark, write_tables(tmp_path / "b", deal_records=new)).isEmpty()
 
@@ -97,11 +101,11 @@ def test_each_neighborhood_is_nearest_to_its_own_segment(spark, data_dir):
     profiles = (measures - measures.mean(0)) / np.where(measures.std(0) > 0, measures.std(0), 1)
     assert set(segments) == set(range(min(4, len(np.unique(profiles, axis=0)))))
     centres = [profiles[segments == segment].mean(0) for segment in sorted(set(segments))]
-    nearest = [np.argmin([math.dist(profile, centre) for centre in centres]) for profile in profiles]
+    nearest = [np.argmin([math.dist(point, centre) for centre in centres]) for point in profiles]
     assert nearest == list(segments)
 
 
-@pytest.mark.parametrize(("areas", "count"), [([80, 80], 1), ([80, 80, 90], 2), ([1, 2, 3, 900], 4)])
+@pytest.mark.parametrize(("areas", "count"), [([8, 8], 1), ([8, 8, 9], 2), ([1, 2, 3, 900], 4)])
 def test_there_are_as_many_segments_as_distinct_profiles(spark, tmp_path, areas, count):
     rows = [record(deal(area_sqm=str(area)), neighborhood=str(n)) for n, area in enumerate(areas)]
     result = models.neighborhood_segments(spark, write_tables(tmp_path, deal_records=rows))

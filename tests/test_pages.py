@@ -18,9 +18,11 @@ CELL, DETAIL = '<td class="mainTable__cell">', '<div class="innerTable__cell">'
 DETAILS = "<section class=innerTablesContainer>"
 
 FRAGMENTS = [
-    *(TABLE, ROW, CELL, DETAIL, DETAILS, f"{CELL}1</td>", f"{DETAIL} 2 </div>", f"{CELL}a&lt;b</td>"),
+    *(TABLE, ROW, CELL, DETAIL, DETAILS),
+    *(f"{CELL}1</td>", f"{DETAIL} 2 </div>", f"{CELL}a&lt;b</td>"),
     *("</div>", "</td>", "</TD >", "</section>", "<span>", "</span>", "</p>", "<br>", "<BR/>"),
-    *("text", " ", "\n\t ", "&nbsp;", "&#x27;", "1 < 2", "<!-- -->", "<img src='>'>", "<!DOCTYPE x>"),
+    *("text", " ", "\n\t ", "&nbsp;", "&#x27;", "1 < 2"),
+    *("<!-- -->", "<img src='>'>", "<!DOCTYPE x>"),
     "<TABLE id=t CLASS = 'wide\nmainTable'>",
     "<td class='odd mainTable__cell'>",
     '<i class="icon collapseArrow"></i>',

@@ -20,7 +20,9 @@ HISTORIES = [
 ]
 
 
-@pytest.mark.parametrize(("end", "column"), [(HistoryEnd.EMPTY_DATE, 1), (HistoryEnd.EMPTY_PAIR, 2)])
+@pytest.mark.parametrize(
+    ("end", "column"), [(HistoryEnd.EMPTY_DATE, 1), (HistoryEnd.EMPTY_PAIR, 2)]
+)
 def test_history_is_read_up_to_its_end(spark, end, column):
     rows = [listing_row(OWN, case[0], row_idx=n) for n, case in enumerate(HISTORIES, 1)]
     records = unnest_deals(with_outcome(frame(spark, rows)), end)

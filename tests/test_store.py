@@ -24,7 +24,7 @@ def test_a_table_is_its_last_replacement_and_the_appends_after_it(spark, tmp_pat
     table.replace(table.read().selectExpr("id + 10 AS id"))
     table.append(spark.range(1), "a_tag")
     assert ids(table) == ids(Table(spark, str(tmp_path))) == [0, 10, 11]
-    assert table.has("a_tag") and not table.has("tag")
+    assert [commit.tag for commit in table.current()] == ["batch", "a_tag"]
 
 
 def test_a_write_that_stops_halfway_changes_nothing(spark, tmp_path):
@@ -42,11 +42,13 @@ def test_reading_a_table_that_was_never_written_is_an_error(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "action"), [(store.merge_new_deals, "kept"), (store.upsert_corrected_deals, "unchanged")]
+    ("job", "action"),
+    [(store.merge_new_deals, "kept"), (store.upsert_corrected_deals, "unchanged")],
 )
 def test_a_second_run_changes_nothing(spark, odd_dir, tmp_path, job, action):
     first = rows_of(job(spark, odd_dir, str(tmp_path)).drop("action"))
-    assert_same_rows(job(spark, odd_dir, str(tmp_path)), [row | {"action": action} for row in first])
+    second = job(spark, odd_dir, str(tmp_path))
+    assert_same_rows(second, [row | {"action": action} for row in first])
     assert_same_rows(Table(spark, str(tmp_path), store.STORE_SCHEMA).read(), first)
 
 

@@ -32,7 +32,7 @@ from tests.support.compare import assert_same_rows, run_sql, values_of
 
 @pytest.fixture
 def deliver(tmp_path):
-    """Put rows in the landing folder, each delivery dated a month before the one that it follows."""
+    """Put rows in the landing folder, each delivery dated a month before the previous one."""
     numbers = count()
 
     def add_file(table, rows):
@@ -70,12 +70,15 @@ def test_streamed_pages_give_the_first_record_of_each_deal(spark, data_dir, tmp_
     assert len(Table(spark, str(tmp_path)).history()) >= 3
 
 
-def test_pages_wait_across_restarts_and_late_ones_displace(spark, tmp_path, deliver, crash, monkeypatch):
+def test_pages_wait_across_restarts_and_late_ones_displace(
+    spark, tmp_path, deliver, crash, monkeypatch
+):
     monkeypatch.setattr(batches, "MAX_APPENDS", 1)
     store = str(tmp_path / "store")
 
     def collected(landing_dir):
-        return values_of(stream_collect_pages(spark, landing_dir, store), "parcel", "run_id", "page_num")
+        deals = stream_collect_pages(spark, landing_dir, store)
+        return values_of(deals, "parcel", "run_id", "page_num")
 
     early = [
         capture([deal(2)], page_num=2, next_enabled=False),
