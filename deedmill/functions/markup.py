@@ -79,13 +79,18 @@ def has_deal_table(html: str) -> str:
 
 
 def page_rows(html: Column | str) -> Column:
-    """The rows of the page's first deal table as ``ROWS_TYPE``; null if it has none."""
+    """The rows of the page's first deal table as ``ROWS_TYPE``; null if it has none.
+
+    Copies of a page within one Arrow batch are parsed once.
+    """
     texts = pa.list_(pa.string())
     row = pa.struct([("cells", texts), ("has_arrow", pa.bool_()), ("detail_cells", texts)])
 
     @F.arrow_udf(ROWS_TYPE)
     def table_rows(pages: pa.Array) -> pa.Array:
-        return pa.array(read_pages(page.as_py() for page in pages), pa.list_(row))
+        distinct = pages.dictionary_encode()
+        tables = read_pages(page.as_py() for page in distinct.dictionary)
+        return pa.array(tables, pa.list_(row)).take(distinct.indices)
 
     return table_rows(html)
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.functions.sql import exprs, struct
-from deedmill.workspace import stage
+from deedmill.workspace import stage, task_count
 
-ROWS_PER_TASK = 200_000
+ROWS_PER_SALT = 1_000
+
+# More salts than this for each shuffle partition would not spread a key any better.
+_SALTS_PER_PARTITION = 4
 
 # Only this many keys are split, which bounds the list that is broadcast. Any further key holds
 # less than a ten-thousandth of the rows, and is joined unsplit.
@@ -30,18 +33,19 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join a table with one row per key onto ``rows``, as an inner, left, semi or anti join.
 
     The table is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``. Since
     the planner overestimates derived tables, one that seems too large is written out and
-    measured. If it really is, the join shuffles, with the hot keys of ``rows`` split.
+    measured. If it really is, the join shuffles, with the hot keys of ``rows`` split. Lower
+    ``rows_per_salt`` for very large rows.
     """
     if not _fits_broadcast(table):
         table = stage(table)
         if not _fits_broadcast(table):
-            rows, table = split_hot_keys(rows, table, keys, rows_per_task)
+            rows, table = split_hot_keys(rows, table, keys, rows_per_salt)
             return rows.join(table.drop("is_hot"), [*keys, "salt"], how).drop("salt")
     return rows.join(F.broadcast(table), list(keys), how)
 
@@ -50,18 +54,19 @@ def split_hot_keys(
     rows: DataFrame,
     partners: DataFrame,
     keys: Sequence[str],
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_salt: int = ROWS_PER_SALT,
     spread_by: str = "spark_partition_id()",
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` to both sides, to be joined or grouped on together with ``keys``.
 
-    A key with more than ``rows_per_task`` rows has them dealt over several salts, and its partners
+    A key with more than ``rows_per_salt`` rows has them dealt over several salts, and its partners
     copied to each, marked ``is_hot``. By default a row's salt follows from the partition that it
     is in, which spreads even exact copies and does not change when a lost task runs again.
     """
+    most_salts = _SALTS_PER_PARTITION * task_count(rows.sparkSession)
     hot = F.broadcast(
         rows.groupBy(*keys)
-        .agg(*exprs(f"ceil(count(*) / {rows_per_task}) AS salts"))
+        .agg(*exprs(f"least(ceil(count(*) / {rows_per_salt}), {most_salts}) AS salts"))
         .where("salts > 1")
         .selectExpr(f"{struct(*keys)} AS hot_key", "salts")
         .orderBy(F.desc("salts"), "hot_key")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from deedmill.functions.file_names import checkpoint_name, stamp_after
 from deedmill.functions.requests import search_text
-from deedmill.functions.sql import exprs, listed
+from deedmill.functions.sql import each, exprs, listed
 from deedmill.joins import lookup
 from deedmill.operators.dedup import unique_by_fields, unseen_deals
 from deedmill.operators.pages import explode_rows, walk_visits, with_rows
@@ -16,30 +16,33 @@ from deedmill.operators.rows import HistoryEnd, unnest_deals, with_outcome
 from deedmill.schema import COLLECTION_ORDER, DEAL, FIELDS, PAGE
 from deedmill.sources.checkpoints import seen_keys, stored_records, write_checkpoints
 from deedmill.sources.file_sink import Written
-from deedmill.workspace import materialize, run_together, stage
+from deedmill.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Route:
     """A way of reaching a neighborhood's pages.
 
-    ``covers`` selects the neighborhoods that can be collected this way, and ``asked_for`` the
-    captures that were.
+    ``covers`` selects the neighborhoods that can be collected this way and ``captures`` the pages
+    that were. ``typed`` is what must have been typed into the search box for a neighborhood.
     """
 
     covers: str
-    asked_for: str
+    captures: str
+    typed: str
     history_end: HistoryEnd
 
 
 BY_ID = Route(
     covers="site_id IS NOT NULL",
-    asked_for="search_text IS NULL",
+    captures="search_text IS NULL",
+    typed="''",
     history_end=HistoryEnd.EMPTY_DATE,
 )
 BY_SEARCH = Route(
     covers="true",
-    asked_for=f"search_text = {search_text('city', 'neighborhood')}",
+    captures="search_text IS NOT NULL",
+    typed=search_text("city", "neighborhood"),
     history_end=HistoryEnd.EMPTY_PAIR,
 )
 
@@ -61,18 +64,16 @@ class Collection:
     records: DataFrame
 
 
-def pages_to_read(
-    captures: DataFrame, neighborhoods: DataFrame, route: Route, max_pages: int
-) -> DataFrame:
-    """The accepted pages that ``route`` asked for in the given neighborhoods, with their rows.
+def pages_to_read(captures: DataFrame, route: Route, max_pages: int) -> DataFrame:
+    """The accepted pages that were reached by ``route``, with their ``rows`` and ``typed`` text.
 
     All of a visit's pages decide how far it got, but only the wanted ones are parsed, and that
-    before the shuffle: the rows are a fraction of the markup's size.
+    before any shuffle: the rows are a fraction of the markup's size.
     """
-    covered = lookup(captures, neighborhoods.select("neighborhood", "city"), ["neighborhood"])
-    wanted = f"{route.asked_for} AND loaded AND page_num BETWEEN 1 AND {max_pages}"
-    pages = walk_visits(with_rows(covered, wanted), "rows", max_pages=max_pages)
-    return pages.where("status = 'accepted' AND rows IS NOT NULL").select(*PAGE, "rows")
+    wanted = f"{route.captures} AND loaded AND page_num BETWEEN 1 AND {max_pages}"
+    pages = walk_visits(with_rows(captures, wanted), "search_text", "rows", max_pages=max_pages)
+    accepted = pages.where("status = 'accepted' AND rows IS NOT NULL")
+    return accepted.selectExpr(*PAGE, "rows", "coalesce(search_text, '') AS typed")
 
 
 def collect(
@@ -83,15 +84,15 @@ def collect(
     Only neighborhoods with a page get ``records``. These pass one last exact duplicate check, which
     finds something only where a checkpoint had repeats, or keys missing.
     """
+    requests = neighborhoods.selectExpr("neighborhood", f"{route.typed} AS typed")
+    pages = lookup(pages, requests, ["neighborhood", "typed"], "left_semi")
     rows = with_outcome(explode_rows(pages), max_pages)
     met = unnest_deals(rows, route.history_end)
-    added, reached = run_together(
-        pages.sparkSession,
-        lambda: materialize(unseen_deals(met, seen_keys(checkpoints))),
-        lambda: stage(pages.select("neighborhood").distinct()),
-    )
-    held = _held_records(lookup(checkpoints, reached, ["neighborhood"], "left_semi"), added)
-    records = materialize(unique_by_fields(held.drop("key_hash"), ["place"]))
+    added = materialize(unseen_deals(met, seen_keys(checkpoints)))
+    reached = pages.select("neighborhood").distinct()
+    restored = lookup(checkpoints, reached, ["neighborhood"], "left_semi", rows_per_salt=1)
+    held = _held_records(restored, added).drop("key_hash")
+    records = materialize(unique_by_fields(held, ["place"]))
     return Collection(neighborhoods, checkpoints, pages, rows, met, added, records)
 
 
@@ -154,18 +155,23 @@ def summarize(collection: Collection, unwritten: DataFrame | None = None) -> Dat
         WHEN unwritten > 0 THEN 'unwritable'
         ELSE 'written'
     END"""
-    report = counts.where("listed > 0").selectExpr(
-        "neighborhood",
-        f"{status} AS status",
-        "existing",
-        "added",
-        "met - added AS duplicates",
-        "if(pages = 0, 0, existing + added - kept) AS removed",
-        "if(pages = 0, existing, kept) AS records",
+    figures = {
+        "existing": "existing",
+        "added": "added",
+        "duplicates": "met - added",
+        "removed": "if(pages = 0, 0, existing + added - kept)",
+        "records": "if(pages = 0, existing, kept)",
+    }
+    lines = counts.where("listed > 0").selectExpr(
+        f"stack(2, neighborhood, {status}, NULL, 'total') AS (neighborhood, status)",
+        *each(figures.get, figures),
+    )
+    always_a_total = counts.sparkSession.sql("SELECT 'total' AS status")
+    return (
+        lines.unionByName(always_a_total, allowMissingColumns=True)
+        .groupBy("neighborhood", "status")
+        .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in figures)))
     )
-    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in report.columns[2:])
-    total = report.selectExpr("'total' AS status", *sums)
-    return report.unionByName(total, allowMissingColumns=True)
 
 
 def _count_by_neighborhood(sources: Mapping[str, DataFrame]) -> DataFrame:

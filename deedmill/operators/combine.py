@@ -48,7 +48,7 @@ def write_combined(files: DataFrame, output_dir: str) -> Written:
     )
     header = csv_text.header_line(f"concat(columns, {_NEIGHBORHOOD_HEADER})")
     named = files.selectExpr("*", f"{_COLUMN_NAMES} AS names")
-    blocks = lookup(named, cities, ["city"]).selectExpr(
+    blocks = lookup(named, cities, ["city"], rows_per_salt=1).selectExpr(
         "path",
         "file_path",
         "place",

@@ -1,28 +1,41 @@
 """Finding each sale's most recent comparable sales, without pairing all sales of a block."""
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby, islice, takewhile
+from itertools import batched, chain, groupby
 from operator import attrgetter
 from statistics import median
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from deedmill.functions.sql import listed
-from deedmill.joins import ROWS_PER_TASK, split_hot_keys
+from deedmill.joins import split_hot_keys
 from deedmill.operators.dedup import top_per_key
+from deedmill.operators.typed import PARCEL_PART_LIMIT
 
 COMPARABLES = 5
 LOOKBACK_DAYS = 730
 
+_SALES_PER_SALT = 50_000
 _MARKET = ("block", "neighborhood", "property_type")
 _CELL = (*_MARKET, "period")
-_RESULT = (
-    "neighborhood string, key_hash string, price bigint, comparable_keys array<string>,"
-    " estimate double"
+_RESULT = pa.schema(
+    {
+        "neighborhood": pa.string(),
+        "key_hash": pa.string(),
+        "price": pa.int64(),
+        "comparable_keys": pa.list_(pa.string()),
+        "estimate": pa.float64(),
+    }
 )
 
+# Areas within a quarter of each other fall into the same band of this ratio or into adjacent ones.
+_AREA_BAND = 1.26
+
 
 class Sale(NamedTuple):
     """A sale as the sweep sees it: as one to be valued, or as evidence for others."""
@@ -37,7 +50,7 @@ class Sale(NamedTuple):
     is_evidence: bool
 
 
-def value_by_comparables(deals: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def value_by_comparables(deals: DataFrame, rows_per_salt: int = _SALES_PER_SALT) -> DataFrame:
     """Each typed deal with its ``comparable_keys`` and the ``estimate`` that they give.
 
     Sales are cut into cells: a block and property type in one period of ``LOOKBACK_DAYS``. A task
@@ -49,7 +62,7 @@ def value_by_comparables(deals: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
         *_MARKET,
         "key_hash",
         "unix_date(deal_date) AS day",
-        "lot * 1000000000 + unit AS property_id",
+        f"lot * {PARCEL_PART_LIMIT} + unit AS property_id",
         "area_sqm",
         "price",
     )
@@ -65,7 +78,7 @@ def value_by_comparables(deals: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
             "true AS is_evidence",
         ),
         _CELL,
-        rows_per_task,
+        rows_per_salt,
         spread_by="xxhash64(key_hash)",
     )
     cell = f"concat_ws('|', {listed(_CELL)}, salt, length(neighborhood))"
@@ -76,7 +89,7 @@ def value_by_comparables(deals: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
         .sortWithinPartitions(
             "cell", "day", "is_evidence", "key_hash", ascending=[True, True, True, False]
         )
-        .mapInArrow(_value_batches, _RESULT)
+        .mapInArrow(_value_batches, from_arrow_schema(_RESULT))
     )
 
 
@@ -87,33 +100,43 @@ def _value_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for values in zip(*(column.to_pylist() for column in batch.columns))
     )
     results = (row for _, cell in groupby(sales, attrgetter("cell")) for row in _sweep(cell))
-    types = (pa.string(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.float64())
-    names = ["neighborhood", "key_hash", "price", "comparable_keys", "estimate"]
     for rows in batched(results, 10_000):
-        yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=names)
+        yield pa.record_batch(list(zip(*rows)), schema=_RESULT)
 
 
 def _sweep(sales: Iterable[Sale]) -> Iterator[tuple]:
-    """Value a cell's sales. They come by day; a day's evidence comes last, best candidate last."""
-    evidence = []
+    """Value a cell's sales. They come by day; a day's evidence comes last, best candidate last.
+
+    Evidence is filed under each area band that may want it, in streaks of the same property, so a
+    sale looks only at similar sizes and passes over its own property's sales a streak at a time.
+    """
+    streaks_by_band = defaultdict(list)
     for sale in sales:
-        if sale.is_evidence:
-            evidence.append(sale)
+        band = math.floor(math.log(sale.area_sqm, _AREA_BAND))
+        if not sale.is_evidence:
+            yield _valuation(sale, _comparables(sale, streaks_by_band[band]))
             continue
-        found = _comparables(sale, reversed(evidence))
-        unit_prices = [other.price / other.area_sqm for other in found]
-        estimate = sale.area_sqm * median(unit_prices) if found else None
-        keys = [other.key_hash for other in found]
-        yield sale.neighborhood, sale.key_hash, sale.price, keys, estimate
-
-
-def _comparables(sale: Sale, latest_first: Iterable[Sale]) -> list[Sale]:
-    recent = takewhile(lambda other: sale.day - other.day <= LOOKBACK_DAYS, latest_first)
-    similar = (
-        other
-        for other in recent
-        if 4 * other.area_sqm <= 5 * sale.area_sqm
-        and 4 * sale.area_sqm <= 5 * other.area_sqm
-        and other.property_id != sale.property_id
-    )
-    return list(islice(similar, COMPARABLES))
+        for near in (band - 1, band, band + 1):
+            streaks = streaks_by_band[near]
+            if streaks and streaks[-1][0].property_id == sale.property_id:
+                streaks[-1].append(sale)
+            else:
+                streaks.append([sale])
+
+
+def _comparables(sale: Sale, streaks: list[list[Sale]]) -> list[Sale]:
+    others = (streak for streak in reversed(streaks) if streak[0].property_id != sale.property_id)
+    found = []
+    for other in chain.from_iterable(map(reversed, others)):
+        if len(found) == COMPARABLES or sale.day - other.day > LOOKBACK_DAYS:
+            break
+        if 4 * other.area_sqm <= 5 * sale.area_sqm and 4 * sale.area_sqm <= 5 * other.area_sqm:
+            found.append(other)
+    return found
+
+
+def _valuation(sale: Sale, comparables: list[Sale]) -> tuple:
+    unit_prices = [other.price / other.area_sqm for other in comparables]
+    estimate = sale.area_sqm * median(unit_prices) if comparables else None
+    keys = [other.key_hash for other in comparables]
+    return sale.neighborhood, sale.key_hash, sale.price, keys, estimate

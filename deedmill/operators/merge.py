@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from deedmill.functions.sql import each, exprs, struct
 from deedmill.functions.text import empty_as_null
-from deedmill.joins import ROWS_PER_TASK, split_hot_keys
+from deedmill.joins import ROWS_PER_SALT, split_hot_keys
 from deedmill.operators.dedup import unseen_deals, with_key
 from deedmill.schema import COLLECTION_ORDER, DEAL, FIELDS, KEY_FIELDS, OTHER_FIELDS
 
@@ -31,7 +31,7 @@ def newest_values(records: DataFrame) -> DataFrame:
     )
 
 
-def upsert(stored: DataFrame, records: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def upsert(stored: DataFrame, records: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The stored rows with their deals' newest values, and the new deals, each with its ``action``.
 
     The store may repeat a deal any number of times, and adaptive execution does not split a full
@@ -39,7 +39,7 @@ def upsert(stored: DataFrame, records: DataFrame, rows_per_task: int = ROWS_PER_
     not an insert.
     """
     stored, sources = split_hot_keys(
-        stored.selectExpr("*", "true AS is_stored"), newest_values(records), DEAL, rows_per_task
+        stored.selectExpr("*", "true AS is_stored"), newest_values(records), DEAL, rows_per_salt
     )
     merged = {field: f"if(is_stored, {field}, source.{field})" for field in KEY_FIELDS} | {
         field: f"coalesce(source.{field}, {field})" for field in OTHER_FIELDS

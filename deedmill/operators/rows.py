@@ -24,7 +24,6 @@ DETAIL_CELLS = {"year_built": 3, "price_per_sqm": 4, "building_floors": 5}
 # From this detail cell on come the property's earlier deals, as (date, price) pairs.
 FIRST_HISTORY_CELL = 8
 
-IS_USABLE = "outcome IN ('no_detail', 'complete')"
 IS_SKIPPED = "outcome IN ('error', 'no_arrow')"
 
 
@@ -39,17 +38,17 @@ class HistoryEnd(Enum):
 
 
 def with_outcome(rows: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Add ``outcome``: why a row gives no deal, or else whether it came with its details."""
-    has_error = "error IS NOT NULL" if "error" in rows.columns else "false"
-    outcome = f"""CASE
-        WHEN page_num NOT BETWEEN 1 AND {max_pages} THEN 'out_of_range'
-        WHEN row_idx < 1 THEN 'header'
-        WHEN {has_error} THEN 'error'
-        WHEN has_arrow IS NOT TRUE THEN 'no_arrow'
-        WHEN detail_cells IS NULL THEN 'no_detail'
-        ELSE 'complete'
-    END"""
-    return rows.selectExpr("*", f"{outcome} AS outcome")
+    """Add ``is_usable`` and ``outcome``: why a row gives no deal, or if it has details."""
+    checks = {
+        "out_of_range": f"page_num BETWEEN 1 AND {max_pages}",
+        "header": "row_idx >= 1",
+        "error": "error IS NULL" if "error" in rows.columns else "true",
+        "no_arrow": "has_arrow IS TRUE",
+    }
+    failures = " ".join(f"WHEN NOT ({check}) THEN '{name}'" for name, check in checks.items())
+    outcome = f"CASE {failures} WHEN detail_cells IS NULL THEN 'no_detail' ELSE 'complete' END"
+    is_usable = " AND ".join(checks.values())
+    return rows.selectExpr("*", f"{is_usable} AS is_usable", f"{outcome} AS outcome")
 
 
 def field_of_row(field: str) -> str:
@@ -88,7 +87,7 @@ def unnest_deals(rows: DataFrame, end: HistoryEnd, *extra: str) -> DataFrame:
         "price": f"if(tx_idx = 0, price, coalesce({_history_cell(1)}, price))",
     }
     return (
-        rows.where(IS_USABLE)
+        rows.where("is_usable")
         .selectExpr("*", *each(field_of_row, FIELDS), f"{history_length(end)} AS earlier_deals")
         .selectExpr("*", "explode(sequence(0, earlier_deals)) AS tx_idx")
         .selectExpr(*POSITION, *each(values.get, FIELDS), *extra)

@@ -24,6 +24,9 @@ FIELD_PARSERS = {
 
 PROPERTY = values.PARCEL_PARTS
 
+# Block, lot and unit stay below this, so two of them fit one number that sorts like the pair.
+PARCEL_PART_LIMIT = 10**9
+
 # The site's own price_per_sqm is that of a property's latest deal, even on its earlier ones.
 UNIT_PRICE = "price / area_sqm"
 

@@ -120,7 +120,7 @@ def read_collection(
     checkpoints, pages = run_together(
         spark,
         lambda: restore(spark, data_dir, checkpoint_dir),
-        lambda: materialize(pages_to_read(captures, neighborhoods, route, max_pages)),
+        lambda: materialize(pages_to_read(captures, route, max_pages)),
     )
     return collect(neighborhoods, checkpoints, pages, route, max_pages)
 

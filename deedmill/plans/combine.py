@@ -80,7 +80,7 @@ def refresh_city_datasets(
     collected = collection.records.select("neighborhood").distinct()
     renewed = stage(collection.neighborhoods.join(collected, "neighborhood").drop("site_id"))
     fresh = lookup(collection.records, renewed, ["neighborhood"])
-    kept = lookup(existing, renewed, ["city", "neighborhood"], "left_anti")
+    kept = lookup(existing, renewed, ["city", "neighborhood"], "left_anti", rows_per_salt=1)
     columns = ("city", "neighborhood", "header", "records")
     files = (
         as_parsed_files(fresh)

@@ -18,7 +18,7 @@ from deedmill.workspace import materialize
 
 # Prices within one percent of each other fall into the same band of this width or the next.
 _PRICE_BAND = math.log(1.0101)
-_DEALS_PER_BAND_TASK = 1_000
+_BAND_DEALS_PER_SALT = 200
 
 
 def dedup_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def near_duplicate_deals(spark: SparkSession, data_dir: str) -> DataFrame:
         deals.withColumnRenamed("deal", "high"),
         deals.selectExpr(*sale, "explode(array(band, band + 1)) AS band", "deal AS low"),
         (*sale, "band"),
-        _DEALS_PER_BAND_TASK,
+        _BAND_DEALS_PER_SALT,
         spread_by="xxhash64(high.key_hash)",
     )
     return (

@@ -7,15 +7,12 @@ from deedmill.joins import lookup
 from deedmill.operators.comparables import value_by_comparables
 from deedmill.operators.components import connected_components
 from deedmill.operators.resales import pair_sales, price_index
-from deedmill.operators.typed import PROPERTY
+from deedmill.operators.typed import PARCEL_PART_LIMIT, PROPERTY
 from deedmill.plans.deals import read_city_deals, read_typed_deals
 from deedmill.workspace import materialize
 
 _SOLD = (*PROPERTY, "deal_date", "price")
 
-# Parcel numbers have at most nine digits, so a block and a lot fit one number that sorts like them.
-_LOTS_PER_BLOCK = 10**9
-
 
 def repeat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's consecutive sales in pairs, with holding time and price growth."""
@@ -72,7 +69,7 @@ def building_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     places = materialize(
         read_typed_deals(spark, data_dir, "block", "lot")
-        .selectExpr("neighborhood", f"block * {_LOTS_PER_BLOCK} + lot AS node", "address")
+        .selectExpr("neighborhood", f"block * {PARCEL_PART_LIMIT} + lot AS node", "address")
         .groupBy("neighborhood", "node", "address")
         .agg(*exprs("count(*) AS deals"))
     )
@@ -93,10 +90,10 @@ def building_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return lookup(lots, clusters, ["neighborhood", "cluster"]).selectExpr(
         "neighborhood",
-        f"node DIV {_LOTS_PER_BLOCK} AS block",
-        f"node % {_LOTS_PER_BLOCK} AS lot",
-        f"cluster DIV {_LOTS_PER_BLOCK} AS cluster_block",
-        f"cluster % {_LOTS_PER_BLOCK} AS cluster_lot",
+        f"node DIV {PARCEL_PART_LIMIT} AS block",
+        f"node % {PARCEL_PART_LIMIT} AS lot",
+        f"cluster DIV {PARCEL_PART_LIMIT} AS cluster_block",
+        f"cluster % {PARCEL_PART_LIMIT} AS cluster_lot",
         "lots",
         "addresses",
         "deals",

@@ -8,7 +8,6 @@ from deedmill.operators import quarantine
 from deedmill.operators.dedup import first_with_totals, with_key
 from deedmill.operators.rows import (
     IS_DATE_BORROWED,
-    IS_USABLE,
     MAIN_CELLS,
     HistoryEnd,
     field_of_row,
@@ -55,19 +54,19 @@ def validate_listing_rows(
     output_dir = output_dir or scratch_path(spark, "validated")
     rows = _read_rows(spark, data_dir, max_pages)
     fields = each(field_of_row, FIELDS)
-    usable = rows.where(IS_USABLE).selectExpr(*ROW, "outcome", *fields).distinct()
+    usable = rows.where("is_usable").selectExpr(*ROW, "outcome", *fields).distinct()
     skipped = quarantine.skipped_rows(rows).distinct()
     written, _ = run_together(
         spark,
         lambda: Table(spark, f"{output_dir}/rows").replace(usable),
         lambda: Table(spark, f"{output_dir}/quarantine").replace(skipped),
     )
-    others = rows.where(f"NOT {IS_USABLE}").select(*ROW, "outcome").distinct()
+    others = rows.where("NOT is_usable").select(*ROW, "outcome").distinct()
     return written.unionByName(others, allowMissingColumns=True)
 
 
 def _deal_records(rows: DataFrame, end: HistoryEnd) -> DataFrame:
-    usable = rows.where(IS_USABLE).select(*ROW, "outcome", "cells", "detail_cells").distinct()
+    usable = rows.where("is_usable").select(*ROW, "is_usable", "cells", "detail_cells").distinct()
     return unnest_deals(usable, end)
 
 
@@ -106,11 +105,11 @@ def history_rule_gap(spark: SparkSession, data_dir: str, max_pages: int = MAX_PA
 
 def row_loss_report(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES) -> DataFrame:
     """Per visit: its rows by outcome, and how many deal records the usable ones gave."""
-    earlier = f"if({IS_USABLE}, {history_length(HistoryEnd.EMPTY_DATE)}, 0) AS earlier"
+    earlier = f"if(is_usable, {history_length(HistoryEnd.EMPTY_DATE)}, 0) AS earlier"
     outcome_counts = (f"count_if(outcome = '{o}') AS {name}" for o, name in _OUTCOME_COUNTS.items())
     return (
         _read_rows(spark, data_dir, max_pages)
-        .selectExpr(*ROW, "outcome", earlier)
+        .selectExpr(*ROW, "outcome", "is_usable", earlier)
         .distinct()
         .groupBy(*VISIT)
         .agg(
@@ -118,7 +117,7 @@ def row_loss_report(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAG
                 "count(DISTINCT page_num) AS pages",
                 "count(*) AS rows_read",
                 *outcome_counts,
-                f"count_if({IS_USABLE}) + sum(earlier) AS records",
+                "count_if(is_usable) + sum(earlier) AS records",
                 "sum(earlier) AS earlier_deals",
             )
         )

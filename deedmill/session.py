@@ -8,6 +8,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Pages and checkpoints compress about twentyfold, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
     # One collection job generates more classes than the default cache of a hundred holds.

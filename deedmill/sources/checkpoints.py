@@ -167,8 +167,9 @@ def restore(
 
 def _without_partial_files(blocks: DataFrame) -> DataFrame:
     """Of a file with an unreadable block keep only that one: a file counts whole or not at all."""
-    broken = blocks.where(f"NOT {IS_READABLE}").groupBy("file_name")
-    marked = lookup(blocks, broken.agg(*exprs("min(block) AS bad_block")), ["file_name"], "left")
+    unreadable = blocks.where(f"NOT {IS_READABLE}")
+    broken = unreadable.groupBy("file_name").agg(*exprs("min(block) AS bad_block"))
+    marked = lookup(blocks, broken, ["file_name"], "left", rows_per_salt=1)
     return marked.where("block = coalesce(bad_block, block)").drop("bad_block")
 
 

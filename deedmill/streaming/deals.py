@@ -127,14 +127,16 @@ class ResumableStore:
         self.deals.append(unseen_deals(records, known), batch.tag)
 
 
-def stream_resume_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_resume_and_replay(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """A recovery drill: show that stopping, restarting and replaying a stream add nothing twice.
 
     A ``ResumableStore`` starts from the checkpoints and follows the logged rows. The stream is
     stopped after its first batch and restarted from its progress. Once it has finished, all rows
     are delivered again with no progress. Returns the store's keys.
     """
-    store_dir, progress_dir = locations(spark, "drill", None, None)
+    store_dir, progress_dir = locations(spark, "drill", store_dir, None)
     store = ResumableStore(spark, store_dir)
     store.start_from(restore(spark, data_dir))
     rows = open_stream(spark, data_dir, "listing_rows", progress_dir)

@@ -1,12 +1,15 @@
 """Combining neighborhood files into city datasets."""
 
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from deedmill.functions.text import MISSING_TOKENS
 from deedmill.plans import combine
 from deedmill.schema import FIELDS, NEIGHBORHOOD_HEADER
+from deedmill.sources import exports
 from deedmill.sources.table import Table
 from deedmill.statements import statement
 from tests.support import brute_force
@@ -73,6 +76,18 @@ def test_a_real_folder_is_combined_by_header_with_all_columns(spark, tmp_path):
     assert read_csv(tmp_path / "Empty_combined.csv") == [[NEIGHBORHOOD_HEADER]]
 
 
+@pytest.mark.parametrize("job", ["combine_city_csvs", "combine_report", "csv_column_types"])
+def test_a_folder_read_in_blocks_equals_its_table(spark, odd_dir, tmp_path, monkeypatch, job):
+    for file in run_sql(odd_dir, "FROM csv_files WHERE file_path NOT LIKE '/%'"):
+        (tmp_path / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / file["file_path"]).write_bytes((file["content"] or "").encode())
+    small_blocks = replace(exports.SPLITTING, block_bytes=400)
+    monkeypatch.setattr(
+        exports, "read_listed_exports", partial(exports.read_listed_exports, splitting=small_blocks)
+    )
+    assert_same_rows(getattr(combine, job)(spark, str(tmp_path)), run_sql(odd_dir, statement(job)))
+
+
 def test_refresh_equals_collecting_and_then_combining(spark, data_dir, tmp_path):
     cities = dict(values_of(run_sql(data_dir, "FROM neighborhoods"), "neighborhood", "city"))
     fresh = [

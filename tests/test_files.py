@@ -12,10 +12,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow.fs import LocalFileSystem
+from pyspark import TaskContext
 
 from deedmill.plans.export import export_checkpoints, export_neighborhood_csvs
 from deedmill.schema import COLLECTION_ORDER, FIELD_HEADERS, FIELDS
-from deedmill.sources import checkpoints, exports
+from deedmill.sources import checkpoints, exports, file_sink
 from deedmill.sources.file_sink import FileWriter, Layout, write_files
 from deedmill.sources.file_source import read_block
 from deedmill.sources.storage import Folder
@@ -144,6 +145,28 @@ def test_publishing_may_run_twice(tmp_path, texts):
     assert (tmp_path / "out" / "file").read_text() == "".join(texts)
 
 
+def test_tasks_that_are_lost_after_writing_leave_a_whole_file(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    def lost_once(step):
+        def run(writer, batches):
+            yield from step(writer, batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("the executor is gone")
+
+        return run
+
+    class UnluckyWriter(FileWriter):
+        write_parts = lost_once(FileWriter.write_parts)
+        publish_files = lost_once(FileWriter.publish_files)
+
+    expected = write_large_checkpoint(spark, tmp_path / "calm").read_bytes()
+    monkeypatch.setattr(file_sink, "FileWriter", UnluckyWriter)
+    file = write_large_checkpoint(spark, tmp_path / "unlucky")
+    assert list(file.parent.iterdir()) == [file]
+    assert file.read_bytes() == expected
+
+
 def test_exported_csv_files_read_back_unchanged(spark, data_dir):
     expected = [
         {"file_name": f"{name}.csv", "record_num": n}

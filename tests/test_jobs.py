@@ -44,6 +44,13 @@ def test_plan_shape(spark, sample_dir, name, shuffles, present, absent):
     assert absent not in plan
 
 
+def test_row_filters_reach_the_scan(spark, sample_dir, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    plan = final_plan(JOBS["deals_with_history"](spark, sample_dir))
+    pushed = plan.split("PushedFilters")[1]
+    assert "LessThanOrEqual(page_num,100)" in pushed and "IsNull(error)" in pushed
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

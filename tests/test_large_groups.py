@@ -27,20 +27,20 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_of_a_table_too_large_to_broadcast_equals_a_join(spark, skewed, as_if_large, how):
     table = spark.range(0, 1000, 2).selectExpr("id AS key", "-id AS value")
-    result = lookup(skewed, table, ["key"], how, rows_per_task=50)
+    result = lookup(skewed, table, ["key"], how, rows_per_salt=50)
     assert_same_rows(result, skewed.join(table, "key", how))
     assert "SortMergeJoin" in final_plan(result)
 
 
 def test_a_hot_key_is_dealt_evenly(spark, skewed):
-    rows, partners = split_hot_keys(skewed, spark.range(3).toDF("key"), ["key"], rows_per_task=50)
+    rows, partners = split_hot_keys(skewed, spark.range(3).toDF("key"), ["key"], rows_per_salt=50)
     assert max(Counter(values_of(rows, "key", "salt")).values()) == 50
     assert Counter(row.key for row in partners.collect()) == {0: 6, 1: 1, 2: 1}
 
 
 def test_a_missing_key_can_be_hot(spark):
     rows = spark.range(600, numPartitions=6).selectExpr("bigint(NULL) AS key")
-    dealt, _ = split_hot_keys(rows, rows, ["key"], rows_per_task=100)
+    dealt, _ = split_hot_keys(rows, rows, ["key"], rows_per_salt=100)
     assert Counter(row.salt for row in dealt.collect()) == dict.fromkeys(range(6), 100)
 
 
@@ -95,12 +95,12 @@ def test_comparables_in_one_crowded_block(spark, tmp_path, as_if_large):
         for number in range(800)
     ]
     data_dir = write_tables(tmp_path, deal_records=records(deals))
-    result = value_by_comparables(read_typed_deals(spark, data_dir), rows_per_task=60)
+    result = value_by_comparables(read_typed_deals(spark, data_dir), rows_per_salt=60)
     assert_same_rows(result, run_sql(data_dir, statement("comparable_sales")))
 
 
 def test_near_duplicates_of_one_crowded_property(spark, tmp_path, as_if_large, monkeypatch):
-    monkeypatch.setattr(duplicates, "_DEALS_PER_BAND_TASK", 3)
+    monkeypatch.setattr(duplicates, "_BAND_DEALS_PER_SALT", 3)
     prices = [*range(1, 130), *range(10_000, 12_000, 20), *[500] * 20]
     deals = [deal(number, parcel="7-1-1", price=str(price)) for number, price in enumerate(prices)]
     data_dir = write_tables(tmp_path, deal_records=records(deals))

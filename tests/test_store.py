@@ -54,7 +54,7 @@ def test_a_second_run_changes_nothing(spark, odd_dir, tmp_path, job, action):
 
 def test_upsert_is_the_same_with_hot_deals_split(spark, odd_dir, as_if_large):
     stored = with_key(read_table(spark, odd_dir, "stored_deals")).repartition(5)
-    result = upsert(stored, read_table(spark, odd_dir, "deal_records"), rows_per_task=1)
+    result = upsert(stored, read_table(spark, odd_dir, "deal_records"), rows_per_salt=1)
     assert_same_rows(result, run_sql(odd_dir, statement("upsert_corrected_deals")))
 
 

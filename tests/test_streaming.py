@@ -11,16 +11,19 @@ from deedmill.schema import DEAL, FIELDS, POSITION
 from deedmill.sources.table import Table
 from deedmill.statements import statement
 from deedmill.streaming import batches
-from deedmill.streaming.deals import stream_new_deals, stream_run_metrics
+from deedmill.streaming.deals import stream_new_deals, stream_resume_and_replay, stream_run_metrics
 from deedmill.streaming.exports import stream_combine_csvs
 from deedmill.streaming.pages import stream_capture_health, stream_collect_pages
 from tests.support import brute_force
 from tests.support.builders import (
     NOON,
     capture,
+    checkpoint_file,
+    checkpoint_json,
     csv_file,
     deal,
     deals_csv,
+    listing_row,
     neighborhood,
     record,
     records,
@@ -126,6 +129,15 @@ def test_a_batch_that_runs_again_is_logged_once(spark, tmp_path, deliver, crash)
     assert logged == [(0, 3, 1, 2), (1, 2, 1, 1)]
 
 
+def test_the_drill_delivers_every_row_under_two_progress_folders(spark, tmp_path):
+    rows = [listing_row(deal(n % 4), row_idx=n) for n in range(1, 13)]
+    saved = [checkpoint_file(checkpoint_json([deal(0)]))]
+    data_dir = write_tables(tmp_path, listing_rows=rows, checkpoint_files=saved)
+    keys = stream_resume_and_replay(spark, data_dir, str(tmp_path / "store"))
+    assert values_of(keys, "origin", "appended") == [("checkpoint", 0), *[("stream", 1)] * 3]
+    assert len({commit.tag for commit in Table(spark, f"{tmp_path}/store/deals").history()}) == 6
+
+
 def test_a_finished_backfill_is_not_delivered_again(spark, tmp_path):
     data_dir = write_tables(tmp_path, deal_records=records([deal(1)]))
     for _ in range(2):
