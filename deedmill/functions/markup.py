@@ -33,12 +33,13 @@ VOID_ELEMENTS = frozenset(
 
 ROWS_TYPE = "array<struct<cells: array<string>, has_arrow: boolean, detail_cells: array<string>>>"
 
+# Parts of a tag, in a syntax that Python and the JVM share. Quotes count only after an equals sign.
 _NAME = r"[a-zA-Z][^\s/>]*+"
 _VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
 _TAG_REST = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
-_UP_TO_CLASSES = (
-    rf"(?:[\s/]++|(?!(?i:class)\s*+=)[^\s/>=]++|=\s*+{_VALUE})*+(?i:class)\s*+=\s*+"
-)
+_UP_TO_CLASSES = rf"(?:[\s/]++|(?!(?i:class)\s*+=)[^\s/>=]++|=\s*+{_VALUE})*+(?i:class)\s*+=\s*+"
+
+# What holds neither elements nor text: comments, scripts, styles and declarations.
 _NO_CONTENT = "|".join(
     [
         r"<!--(?:[^-]++|-(?!->))*+(?:-->)?+",

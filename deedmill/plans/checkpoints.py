@@ -15,11 +15,12 @@ from deedmill.schema import DEAL, FIELDS
 from deedmill.sources.checkpoints import (
     IS_READABLE,
     RECORD_KEYS,
-    latest_files,
     latest_names,
     parse,
     read_back,
-    read_checkpoint_files,
+    read_file_names,
+    read_latest,
+    read_whole_files,
     seen_keys,
     stored_records,
     well_named,
@@ -37,10 +38,10 @@ def latest_checkpoints(
 
     Files that are not named like checkpoints are listed in the quarantine table.
     """
-    files = read_checkpoint_files(spark, data_dir)
+    names = read_file_names(spark, data_dir)
     report = Table(spark, quarantine_dir or scratch_path(spark, "quarantine"))
-    report.replace(quarantine.misnamed_checkpoints(files))
-    latest = well_named(latest_names(files).drop("neighborhood"))
+    report.replace(quarantine.misnamed_checkpoints(names))
+    latest = well_named(latest_names(names).drop("neighborhood"))
     return latest.select("neighborhood", "file_name", "stamp", "counter", "files")
 
 
@@ -51,7 +52,7 @@ def restore_checkpoint_records(
 
     A latest file that is unreadable gives no records and is listed in the quarantine table.
     """
-    latest = materialize(parse(latest_files(read_checkpoint_files(spark, data_dir))))
+    latest = materialize(read_latest(spark, data_dir))
     report = Table(spark, quarantine_dir or scratch_path(spark, "quarantine"))
     report.replace(quarantine.unreadable_checkpoints(latest))
     return stored_records(latest)
@@ -59,7 +60,7 @@ def restore_checkpoint_records(
 
 def restore_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that each neighborhood restarts with: stored, or rebuilt from a legacy file."""
-    return seen_keys(parse(latest_files(read_checkpoint_files(spark, data_dir))))
+    return seen_keys(read_latest(spark, data_dir))
 
 
 def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A file is checked within its own row, so the job needs no shuffle.
     """
     is_named = is_checkpoint_name("file_name")
-    files = read_checkpoint_files(spark, data_dir).selectExpr(
+    files = read_whole_files(spark, data_dir).selectExpr(
         "file_name", f"CASE WHEN {is_named} THEN content END AS content"
     )
     counts = (
@@ -99,10 +100,11 @@ def salvage_checkpoint_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A deal is lost exactly if the newest file that holds it is not its neighborhood's latest.
     """
-    files = read_checkpoint_files(spark, data_dir)
+    files = read_whole_files(spark, data_dir)
     records = with_key(stored_records(parse(well_named(files)), "file_name"))
     newest = first_per_key(records, DEAL, ("file_name DESC", "record_num"))
-    lost = lookup(newest, latest_names(files).select("file_name"), ["file_name"], "left_anti")
+    latest = latest_names(read_file_names(spark, data_dir)).select("file_name")
+    lost = lookup(newest, latest, ["file_name"], "left_anti")
     return lost.select("neighborhood", "key_hash", "file_name", *FIELDS)
 
 
@@ -118,7 +120,7 @@ def repair_checkpoints(
     output_dir = output_dir or scratch_path(spark, "repaired")
     if open_folder(spark, output_dir) == open_folder(spark, data_dir):
         raise ValueError("repaired checkpoints would replace their sources; name another folder")
-    files = well_named(read_checkpoint_files(spark, data_dir))
+    files = well_named(read_whole_files(spark, data_dir))
     checked = stage(
         parse(files).selectExpr("neighborhood", "file_name", "format", "size(data) AS stored")
     )
@@ -126,7 +128,7 @@ def repair_checkpoints(
         *exprs(f"max(struct(file_name, format, stored)) FILTER (WHERE {IS_READABLE}) AS source")
     )
     names = sources.where("source IS NOT NULL").select("source.file_name")
-    chosen = parse(lookup(files, names, ["file_name"], "left_semi"))
+    chosen = parse(well_named(read_whole_files(spark, data_dir, names)))
     records = with_key(stored_records(chosen, "file_name")).withColumnRenamed("record_num", "place")
     entries = first_per_key(records, DEAL, ["place"]).unionByName(names, allowMissingColumns=True)
     repaired = write_checkpoints(entries, output_dir).all_or_raise()
@@ -155,7 +157,7 @@ def checkpoint_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     A neighborhood's last readable file is its ``base``. Another is ``needed`` if it has keys that
     the base lacks, else ``superseded``.
     """
-    files = well_named(read_checkpoint_files(spark, data_dir)).selectExpr(
+    files = well_named(read_whole_files(spark, data_dir)).selectExpr(
         "*", "coalesce(octet_length(content), 0L) AS size_bytes"
     )
     files = materialize(

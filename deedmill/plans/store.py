@@ -56,8 +56,7 @@ def reconcile_csvs_with_checkpoints(spark: SparkSession, data_dir: str) -> DataF
 
     They differ when a run stopped between saving the one and writing the other.
     """
-    files = checkpoints.latest_files(checkpoints.read_checkpoint_files(spark, data_dir))
-    saved = checkpoints.stored_records(checkpoints.parse(files))
+    saved = checkpoints.stored_records(checkpoints.read_latest(spark, data_dir))
     csv_files = exports.parse(exports.read_exports(spark, data_dir))
     exported = exports.deals_of(csv_files, "neighborhood")
     status = """CASE

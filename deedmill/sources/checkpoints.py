@@ -24,11 +24,13 @@ from deedmill.sources.file_sink import Layout, Written, write_files
 from deedmill.sources.file_source import Splitting, list_files, read_files
 from deedmill.sources.inputs import has_table, read_table
 from deedmill.sources.table import empty
-from deedmill.workspace import materialize
+from deedmill.workspace import materialize, stage
 
 IS_READABLE = "format IS NOT NULL"
 RECORD_KEYS = f"transform(data, record -> {record_key('record')})"
 
+_TABLE = "checkpoint_files"
+_LISTED = "file_name string, path string, size bigint"
 _FILE_NAME = f"{unescape_slashes('path')} AS file_name"
 
 # Every member but the record list is read as text, which accepts any JSON value: an odd count or
@@ -46,6 +48,7 @@ _OPENING = '{"data": [\n '
 
 
 def _frame(path: str, counts: Sequence[int]) -> str:
+    """The text before the records, between them and the keys, or after the keys."""
     if len(counts) < 2:
         return '\n], "seen_hashes": [\n ' if counts else _OPENING
     stamp = "_".join(path.split("_")[-3:-1])
@@ -53,6 +56,7 @@ def _frame(path: str, counts: Sequence[int]) -> str:
 
 
 def _complete_block(_opening: bytes, block: bytes, is_first: bool, is_last: bool) -> bytes:
+    """Open and close the list that a block was cut out of."""
     if not is_first:
         block = (b'{"data": [' if block.startswith(b"{") else b'{"seen_hashes": [') + block
     return block if is_last else block.removesuffix(b",") + b"]}"
@@ -68,12 +72,32 @@ SPLITTING = Splitting(
 )
 
 
-def read_checkpoint_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole files as (file_name, content), from a data folder or a checkpoint folder itself."""
-    if has_table(spark, data_dir, "checkpoint_files"):
-        return read_table(spark, data_dir, "checkpoint_files").select("file_name", "content")
-    files = read_files(list_files(spark, data_dir), data_dir)
-    return files.selectExpr(_FILE_NAME, "content")
+def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return list_files(spark, folder).selectExpr(_FILE_NAME, "path", "size")
+
+
+def read_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``file_name``, from a data folder's table or from a checkpoint folder itself."""
+    if has_table(spark, data_dir, _TABLE):
+        return read_table(spark, data_dir, _TABLE).select("file_name")
+    return _list_folder(spark, data_dir).select("file_name")
+
+
+def read_whole_files(
+    spark: SparkSession, data_dir: str, names: DataFrame | None = None
+) -> DataFrame:
+    """The (file_name, content) of all those files, or of the ones in ``names`` only."""
+    in_table = has_table(spark, data_dir, _TABLE)
+    files = read_table(spark, data_dir, _TABLE) if in_table else _list_folder(spark, data_dir)
+    if names is not None:
+        files = lookup(files, names.select("file_name"), ["file_name"], "left_semi")
+    return (files if in_table else read_files(files, data_dir)).select("file_name", "content")
+
+
+def read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file that each neighborhood restarts from, readable or not, parsed as a whole."""
+    latest = latest_names(read_file_names(spark, data_dir))
+    return parse(well_named(read_whole_files(spark, data_dir, latest)))
 
 
 def well_named(files: DataFrame) -> DataFrame:
@@ -86,16 +110,10 @@ def well_named(files: DataFrame) -> DataFrame:
     )
 
 
-def latest_names(files: DataFrame) -> DataFrame:
-    """Each neighborhood's greatest ``file_name``, and its number of ``files``. Reads no content."""
-    named = well_named(files.select("file_name")).groupBy("neighborhood")
-    return named.agg(*exprs("max(file_name) AS file_name", "count(*) AS files"))
-
-
-def latest_files(files: DataFrame) -> DataFrame:
-    """The file that each neighborhood restarts from, readable or not."""
-    latest = latest_names(files).select("file_name")
-    return well_named(lookup(files, latest, ["file_name"], "left_semi"))
+def latest_names(names: DataFrame) -> DataFrame:
+    """Each neighborhood's greatest ``file_name``, and its number of ``files``."""
+    by_neighborhood = well_named(names).groupBy("neighborhood")
+    return by_neighborhood.agg(*exprs("max(file_name) AS file_name", "count(*) AS files"))
 
 
 def parse(files: DataFrame) -> DataFrame:
@@ -146,23 +164,24 @@ def restore(
     ``checkpoint_dir``, which win where both have a name. If the latest file is unreadable, older
     ones are not tried.
     """
-    columns = "file_name string, content string"
-    use_table = data_dir is not None and has_table(spark, data_dir, "checkpoint_files")
-    archived = read_checkpoint_files(spark, data_dir) if use_table else empty(spark, columns)
-    archived = archived.selectExpr("file_name", "0 AS block", "content")
-    listing = list_files(spark, checkpoint_dir) if checkpoint_dir else None
-    if listing is None or listing.isEmpty():
-        return materialize(parse(latest_files(archived)))
-
-    listing = listing.selectExpr("*", _FILE_NAME)
-    archived = lookup(archived, listing.select("file_name"), ["file_name"], "left_anti")
-    latest = latest_files(archived.unionByName(listing, allowMissingColumns=True))
-    in_folder = latest.where("path IS NOT NULL").select("path", "size")
-    blocks = read_files(in_folder, checkpoint_dir, splitting)
-    files = blocks.selectExpr(_FILE_NAME, "block", "content").unionByName(
-        latest.where("path IS NULL").select(*archived.columns)
-    )
-    return _without_partial_files(materialize(parse(well_named(files))))
+    use_table = data_dir is not None and has_table(spark, data_dir, _TABLE)
+    names = _list_folder(spark, checkpoint_dir) if checkpoint_dir else empty(spark, _LISTED)
+    if use_table and names.isEmpty():
+        return materialize(read_latest(spark, data_dir).selectExpr("*", "0 AS block"))
+
+    if use_table:
+        names = names.unionByName(read_file_names(spark, data_dir), allowMissingColumns=True)
+    greatest = exprs("max(struct(file_name, path, size)) AS file")
+    latest = stage(well_named(names).groupBy("neighborhood").agg(*greatest).select("file.*"))
+    files = empty(spark, "file_name string, content string, block int")
+    if checkpoint_dir:
+        saved = read_files(latest.where("path IS NOT NULL"), checkpoint_dir, splitting)
+        files = files.union(saved.select(*files.columns))
+    if use_table:
+        archived = read_whole_files(spark, data_dir, latest.where("path IS NULL"))
+        files = files.union(archived.selectExpr("*", "0 AS block"))
+    # Staged, because the size of a listing tells the planner nothing about that of the contents.
+    return _without_partial_files(stage(parse(well_named(files))))
 
 
 def _without_partial_files(blocks: DataFrame) -> DataFrame:
@@ -200,6 +219,7 @@ def write_checkpoints(entries: DataFrame, location: str) -> Written:
     it only makes the file exist.
     """
     members = listed(f"{literal(header)}, {field}" for field, header in FIELD_HEADERS.items())
+    # The records are section 0 of a file and the keys section 1.
     items = entries.selectExpr(
         f"{escape_slashes('file_name')} AS path",
         f"""stack(

@@ -12,8 +12,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the data folder holds the table."""
-    return open_folder(spark, data_dir).holds(f"{name}.parquet")
+    """Whether the data folder holds the table. A folder that is not there is an error."""
+    folder = open_folder(spark, data_dir)
+    if not folder.holds(""):
+        raise FileNotFoundError(f"no folder at {data_dir}")
+    return folder.holds(f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -16,8 +16,11 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A table that is resolved on reading is rewritten when it has more appends than this.
 MAX_APPENDS = 32
 
+_POLL_SECONDS = 0.1
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -92,10 +95,9 @@ def run_batches(
         for key in unset:
             spark.conf.unset(key)
     try:
-        if stop_after is None:
-            query.awaitTermination()
-        while not query.awaitTermination(0.05) and len(query.recentProgress) < stop_after:
-            continue
+        while not query.awaitTermination(_POLL_SECONDS):
+            if stop_after is not None and len(query.recentProgress) >= stop_after:
+                break
     finally:
         query.stop()
 

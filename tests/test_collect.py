@@ -20,6 +20,7 @@ from tests.support.builders import (
     neighborhood,
     page_html,
     read_csv,
+    write_rows,
     write_tables,
 )
 from tests.support.compare import assert_same_rows, values_of
@@ -128,6 +129,13 @@ def test_an_unwritable_neighborhood_stops_no_other(spark, session_dir, tmp_path)
     assert ("A.csv", "unwritable") in values_of(quarantine, "location", "reason")
 
 
+def test_a_first_collection_needs_no_checkpoint_table(spark, tmp_path):
+    write_rows(tmp_path / "neighborhoods.parquet", "neighborhoods", [neighborhood()])
+    write_rows(tmp_path / "page_captures.parquet", "page_captures", [capture([deal()])])
+    summary = collect.collection_summary(spark, str(tmp_path))
+    assert values_of(summary, "status", "added") == [("total", 1), ("written", 1)]
+
+
 def test_resuming_twice_adds_nothing(spark, tmp_path):
     saved = tmp_path / "saved"
     saved.mkdir()

@@ -51,6 +51,12 @@ def test_row_filters_reach_the_scan(spark, sample_dir, configure):
     assert "LessThanOrEqual(page_num,100)" in pushed and "IsNull(error)" in pushed
 
 
+@pytest.mark.parametrize("name", ["checkpoint_audit", "combine_city_csvs", "stream_new_deals"])
+def test_a_mistyped_folder_is_not_taken_for_an_empty_one(spark, tmp_path, name):
+    with pytest.raises(FileNotFoundError):
+        JOBS[name](spark, str(tmp_path / "missing"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
