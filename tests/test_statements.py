@@ -16,6 +16,22 @@ def test_job_equals_its_statement(spark, data_dir, name):
     assert_same_rows(JOBS[name](spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "match_capture_requests",
+        "resume_collection",
+        "key_collisions",
+        "building_clusters",
+        "checkpoint_retention_plan",
+        "csv_column_types",
+        "price_outliers",
+    ],
+)
+def test_job_is_the_same_when_nothing_can_be_broadcast(spark, odd_dir, as_if_large, name):
+    assert_same_rows(JOBS[name](spark, odd_dir), run_sql(odd_dir, statement(name)))
+
+
 def test_an_unknown_statement_is_an_error():
     with pytest.raises(KeyError):
         statement("no_such_job")
