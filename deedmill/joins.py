@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.functions.sql import exprs, struct
-from deedmill.workspace import stage, task_count
+from deedmill.workspace import materialize, stage, task_count
 
 ROWS_PER_SALT = 1_000
 
@@ -64,7 +64,7 @@ def split_hot_keys(
     is in, which spreads even exact copies and does not change when a lost task runs again.
     """
     most_salts = _SALTS_PER_PARTITION * task_count(rows.sparkSession)
-    hot = F.broadcast(
+    hottest = (
         rows.groupBy(*keys)
         .agg(*exprs(f"least(ceil(count(*) / {rows_per_salt}), {most_salts}) AS salts"))
         .where("salts > 1")
@@ -72,6 +72,8 @@ def split_hot_keys(
         .orderBy(F.desc("salts"), "hot_key")
         .limit(MAX_HOT_KEYS)
     )
+    # With its lineage, the list would put two more copies of ``rows`` into the plan.
+    hot = F.broadcast(materialize(hottest))
     # Compared as structs, in which null equals null: a missing key can be hot too.
     is_match = F.expr(f"{struct(*keys)} = hot_key")
     dealt = rows.join(hot, is_match, "left").selectExpr(
