@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.functions.sql import evaluated_once, exprs, listed
+from deedmill.functions.sql import evaluated_once, listed
 from deedmill.joins import lookup
 from deedmill.llm.rows import DOCUMENT_KEY, packed
 from deedmill.llm.window_simhash import window_fingerprints
@@ -52,8 +52,8 @@ def find_contamination(
     fewest bits in which one of its windows differs from the item's.
 
     Words are runs of letters and digits, in any case. Similarity is the weighted Jaccard index of
-    the two bags of shingles, where a shingle weighs less the more items have it, so that a shared
-    prompt is weak evidence. A verbatim copy is always found. An edited one is found if one of its
+    the two sets of shingles, where an item's shingle weighs less the more items have it, so that a
+    shared prompt is weak evidence. A verbatim copy is always found. An edited one is found if one of its
     windows is within ``radius`` bits and it reaches ``min_similarity``.
 
     A null or wordless text matches nothing, on either side, and an item shorter than a shingle
@@ -62,30 +62,22 @@ def find_contamination(
     """
     if not 0 <= radius < 16:
         raise ValueError("the radius must be from 0 to 15 bits")
-    named = stage(
+    items = stage(
         benchmark.selectExpr("item_id", evaluated_once(words=_WORDS))
         .where("size(words) > 0")
-        .selectExpr("item_id", "xxhash64(words) AS item", "words")
-        .distinct()
+        .groupBy("words")
+        .agg(F.expr("collect_set(struct(item_id)) AS ids"))
+        .selectExpr("xxhash64(words) AS item", "ids", "words", "size(words) AS length")
     )
-    items = stage(named.selectExpr("item", "words", "size(words) AS length").distinct())
     keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text")
-
-    candidates = _candidates(keyed, items, radius, max_index_rows)
-    scored = _similarities(_passages(keyed, candidates), items, shingle_words)
-    best = (
-        scored.where(F.col("similarity") >= min_similarity)
-        .groupBy("document", "item")
+    passages = _passages(keyed, _candidates(keyed, items, radius, max_index_rows))
+    return (
+        _similarities(passages, items, shingle_words)
+        .where(F.col("similarity") >= min_similarity)
+        .selectExpr("*", "inline(ids)")
+        .groupBy("document", "item_id")
         .agg(F.expr("min(struct(-similarity AS rank, start_word, end_word, distance)) AS best"))
-    )
-    item_ids = named.groupBy("item").agg(F.expr("collect_list(struct(item_id)) AS ids"))
-    return lookup(stage(best), item_ids, ["item"]).selectExpr(
-        "document.*",
-        "inline(ids)",
-        "-best.rank AS similarity",
-        "best.start_word",
-        "best.end_word",
-        "best.distance",
+        .selectExpr("document.*", "item_id", "-best.rank AS similarity", "best.* EXCEPT (rank)")
     )
 
 
@@ -94,7 +86,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     found = find_contamination(docs, benchmark, **options)
     leaks = stage(found.selectExpr("struct(doc_id, text_hash) AS document").distinct())
     keyed = packed(docs, document=F.expr(DOCUMENT_KEY))
-    return lookup(keyed, leaks, ["document"], "left_anti").select("row.*")
+    return keyed.join(leaks, "document", "left_anti").select("row.*")
 
 
 def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_index_rows: int) -> DataFrame:
@@ -170,8 +162,7 @@ def _passages(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         F.expr("collect_list(struct(item, length, start, distance)) AS places")
     )
     return (
-        lookup(docs, stage(places), ["document"])
-        .dropDuplicates(["document"])
+        docs.join(stage(places), "document")
         .selectExpr("document", "places", evaluated_once(words=_WORDS))
         .selectExpr("document", "words", "inline(places)")
         .selectExpr(
@@ -184,36 +175,38 @@ def _passages(docs: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """Each passage's ``similarity`` to its item. Weights are integers, so the sums are exact."""
-    weight = f"bigint(1000 * ln(1 + {items.count()} / coalesce(n_items, 1)))"
-    item_bags = stage(_shingle_bags(items, ["item"], shingle_words, "in_item"))
-    spread = stage(item_bags.groupBy("shingle").agg(F.count("*").alias("n_items")))
-    common = spread.where("n_items > 1")
-    item_weights = (
-        lookup(item_bags, common, ["shingle"], "left")
-        .groupBy("item")
-        .agg(F.expr(f"sum({weight} * in_item) AS item_weight"))
-    )
+    """Add each passage's ``similarity`` to its item, and the item's ``ids``.
 
-    passage = ["document", "item", "start", "start_word", "end_word", "distance"]
-    bags = stage(_shingle_bags(passages, passage, shingle_words, "in_passage"))
-    sums = (
-        lookup(lookup(bags, common, ["shingle"], "left"), item_bags, ["item", "shingle"], "left")
-        .groupBy(*passage)
-        .agg(
-            *exprs(
-                f"sum({weight} * in_passage) AS passage_weight",
-                f"sum({weight} * least(in_passage, coalesce(in_item, 0))) AS shared",
-            )
-        )
-    )
-    return lookup(sums, item_weights, ["item"]).selectExpr(
-        *passage, "shared / (passage_weight + item_weight - shared) AS similarity"
+    An item's shingles come in tiers of equal weight, so a passage is compared within its own row.
+    Weights are integers, which makes the sums exact.
+    """
+    total = items.count()
+
+    def weight(n_items: str) -> str:
+        return f"bigint(1000 * ln(1 + {total} / {n_items}))"
+
+    shingles = f"""array_distinct(transform(
+        sequence(1, greatest(size(words) - {shingle_words - 1}, 1)),
+        first -> array_join(slice(words, first, {shingle_words}), ' ')))"""
+    listings = items.selectExpr("item", f"explode({shingles}) AS shingle")
+    common = listings.groupBy("shingle").count().where("count > 1")
+    weighed = (
+        lookup(listings, common, ["shingle"], "left")
+        .groupBy("item", F.expr(f"{weight('coalesce(count, 1)')} AS weight"))
+        .agg(F.collect_list("shingle").alias("shingles"))
+        .groupBy("item")
+        .agg(F.expr("collect_list(struct(weight, shingles)) AS tiers"))
+        .join(items.select("item", "ids"), "item")
     )
 
+    def weight_of(members: str) -> str:
+        return f"aggregate(tiers, 0L, (total, tier) -> total + tier.weight * size({members}))"
 
-def _shingle_bags(texts: DataFrame, keys: list[str], length: int, count: str) -> DataFrame:
-    shingles = f"""transform(sequence(1, greatest(size(words) - {length - 1}, 1)),
-        first -> array_join(slice(words, first, {length}), ' '))"""
-    exploded = texts.selectExpr(*keys, f"explode({shingles}) AS shingle")
-    return exploded.groupBy(*keys, "shingle").agg(F.count("*").alias(count))
+    shared = weight_of("array_intersect(tier.shingles, own)")
+    surplus = f"{weight('1')} * size(array_except(own, flatten(tiers.shingles)))"
+    return (
+        lookup(passages, weighed, ["item"])
+        .selectExpr("*", evaluated_once(own=shingles))
+        .selectExpr("*", evaluated_once(shared=shared, either=f"{weight_of('tier.shingles')} + {surplus}"))
+        .selectExpr("*", "shared / either AS similarity")
+    )

@@ -73,17 +73,17 @@ def test_edited_copies_get_their_exact_weighted_similarity(spark, as_if_large):
     rows = [(n, " ".join(prose("before", n) + words + after)) for n, words in passages.items()]
     rows += [(10, " ".join(prompt + prose("other", 70))), (11, " ".join(items[0][1][::-1]))]
 
-    def bag(words):
-        return Counter(zip(*(words[skip:] for skip in range(5))))
+    def shingles(words):
+        return set(zip(*(words[skip:] for skip in range(5))))
 
-    def weight(shingles):
-        spread = Counter(shingle for _, words in items for shingle in bag(words))
-        return sum(int(1000 * math.log(1 + 6 / max(spread[it], 1))) for it in shingles.elements())
+    def similarity(item, passage):
+        spread = Counter(it for _, words in items for it in shingles(words) & item)
+        weights = {it: int(1000 * math.log(1 + 6 / max(spread[it], 1))) for it in item | passage}
+        return sum(weights[it] for it in item & passage) / sum(weights.values())
 
     found = find_contamination(documents(spark, rows), benchmark(spark, items), radius=11)
     assert values_of(found, "doc_id", "item_id", "similarity") == [
-        (n, n, weight(bag(words) & bag(passages[n])) / weight(bag(words) | bag(passages[n])))
-        for n, words in items
+        (n, n, similarity(shingles(words), shingles(passages[n]))) for n, words in items
     ]
 
 
