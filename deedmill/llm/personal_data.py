@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from deedmill.llm.rows import decodable
-from deedmill.llm.transducers import Normalized
+from deedmill.llm.transducers import Normalized, may_be_disguised
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -60,7 +60,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([find_spans(text.as_py()) for text in texts], _SPANS)
+        return pa.array([found for _, found in _search(texts)], _SPANS)
 
     return docs.select("doc_id", spans(decodable("text")).alias("spans"))
 
@@ -73,12 +73,12 @@ def redacted(text: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
-        return pa.array([text.as_py() and _mask(text.as_py()) for text in texts], pa.string())
+        return pa.array([text and _mask(text, found) for text, found in _search(texts)], pa.string())
 
     return masked(F.make_valid_utf8(text))
 
 
-def find_spans(text: str) -> list[Span]:
+def find_spans(text: str, normalize: bool = True) -> list[Span]:
     """All identifiers of a text, by kind and then by place.
 
     Plain spans are the leftmost matches of each kind that do not overlap and pass its check: parts
@@ -90,8 +90,7 @@ def find_spans(text: str) -> list[Span]:
         (kind, *match.span()): Span(kind, *match.span(), match[0], False)
         for kind, match in _detect(text)
     }
-    normalized = Normalized(text)
-    if normalized.text != text:
+    if normalize and (normalized := Normalized(text)).text != text:
         for kind, match in _detect(normalized.text):
             if kind != "email" or _TOP_LEVEL_DOMAIN.search(match[0]):
                 place = normalized.source_span(*match.span())
@@ -99,6 +98,12 @@ def find_spans(text: str) -> list[Span]:
     return sorted(found.values(), key=lambda span: (KINDS.index(span.kind), span.start, span.end))
 
 
+def _search(texts: pa.Array) -> Iterator[tuple[str | None, list[Span]]]:
+    for scalar, normalize in zip(texts, may_be_disguised(texts).to_pylist()):
+        text = scalar.as_py()
+        yield text, find_spans(text or "", normalize)
+
+
 def _detect(text: str) -> Iterator[tuple[str, re.Match]]:
     if "@" in text:
         end = 0
@@ -124,9 +129,9 @@ def _passes_luhn(digits: str) -> bool:
     return sum(map(int, digits[::-2] + digits[-2::-2].translate(_LUHN_DOUBLED))) % 10 == 0
 
 
-def _mask(text: str) -> str:
+def _mask(text: str, spans: list[Span]) -> str:
     pieces, copied = [], 0
-    for span in sorted(find_spans(text), key=lambda span: (span.start, -span.end)):
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
         if span.start >= copied:
             pieces += text[copied : span.start], f"<{span.kind.upper()}>"
         copied = max(copied, span.end)

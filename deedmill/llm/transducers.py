@@ -11,6 +11,9 @@ from collections.abc import Callable, Iterator, Sequence
 from operator import itemgetter
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 Edit = tuple[int, int, str]
 Transducer = Callable[[str], Iterator[Edit]]
 
@@ -64,6 +67,22 @@ _SIGN = re.compile(
 )
 _SIGNS = {"at": "@", "dot": ".", None: "+"}
 
+# No transducer changes a text that has none of these.
+_CUES = (
+    _ESCAPE.pattern,
+    r"[^\x00-\x7f\xc0-\x{024f}]",
+    f"{_NAME}{_BETWEEN_DIGITS.pattern}(?:{_NAME}|[0-9])",
+    _disguised(_AT_NAMES, "@"),
+    _disguised(_DOT_NAMES, "."),
+    f" (?:{_DOT_NAMES}|[.@]) ",
+    "plus ?[0-9]",
+)
+
+
+def may_be_disguised(texts: pa.Array) -> pa.BooleanArray:
+    """Whether each text is worth normalizing. One automaton tells, far faster than trying."""
+    return pc.match_substring_regex(texts, "|".join(_CUES), ignore_case=True)
+
 
 def decode_escapes(text: str) -> Iterator[Edit]:
     """Character references such as ``&#64;``, and the percent escapes of ``@``, ``.`` and ``+``."""
