@@ -15,10 +15,19 @@ class Folder(NamedTuple):
     system: fs.FileSystem
     path: str
 
-    def files(self, recursive: bool = False) -> list[fs.FileInfo]:
-        """The files in the folder; none if it does not exist."""
+    @property
+    def is_file(self) -> bool:
+        """Whether the location turns out to be a single file."""
+        return self.system.get_file_info(self.path).is_file
+
+    def entries(self, recursive: bool = False) -> list[fs.FileInfo]:
+        """The files and subfolders in the folder; none if it does not exist."""
         selector = fs.FileSelector(self.path, allow_not_found=True, recursive=recursive)
-        return [entry for entry in self.system.get_file_info(selector) if entry.is_file]
+        return self.system.get_file_info(selector)
+
+    def files(self, recursive: bool = False) -> list[fs.FileInfo]:
+        """The files among the ``entries``."""
+        return [entry for entry in self.entries(recursive) if entry.is_file]
 
     def holds(self, name: str) -> bool:
         """Whether the folder has a file or subfolder of that name."""

@@ -1,16 +1,17 @@
 """Landing folders: Parquet files that arrive over time and are read as a stream."""
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.schema import TABLE_SCHEMAS
 from deedmill.sources.inputs import has_table, read_table, table_path
-from deedmill.sources.table import Table
+from deedmill.sources.storage import open_folder
 from deedmill.workspace import scratch_path
 
 BACKFILL_BATCHES = 3
-_FILES_PER_COPIED_BATCH = 4
+_PIECES_PER_BATCH = 4
 
 # Keeps the micro-batches of a large backfill to about a terabyte of ordinary Parquet files.
 MAX_FILES_PER_BATCH = 10_000
@@ -32,20 +33,40 @@ def read_landing(
 def open_stream(spark: SparkSession, data_dir: str, table: str, progress_dir: str) -> DataFrame:
     """A table of a data folder as a stream; if ``data_dir`` has none, the files that land in it.
 
-    A table is backfilled in several batches. Batches are made of whole files, so a table with too
-    few is first cut into more. That copy is made once and kept with the progress.
+    A table that is a folder is read in place, so every file that it ever gains is seen. One that is
+    a single file cannot be watched, and its rows are landed beside the progress instead.
     """
     if not has_table(spark, data_dir, table):
         return read_landing(spark, data_dir, table)
-    rows, landing_dir = read_table(spark, data_dir, table), table_path(data_dir, table)
-    copy = Table(spark, f"{progress_dir}/landing", TABLE_SCHEMAS[table])
-    if not copy.history() and len(rows.inputFiles()) < BACKFILL_BATCHES:
-        rows_per_file = math.ceil(rows.count() / (BACKFILL_BATCHES * _FILES_PER_COPIED_BATCH))
-        copy.replace(rows, maxRecordsPerFile=rows_per_file)
-    if copy.history():
-        rows, (landing_dir,) = copy.read(), copy.folders()
-    files_per_batch = math.ceil(len(rows.inputFiles()) / BACKFILL_BATCHES)
-    return read_landing(spark, landing_dir, table, min(files_per_batch, MAX_FILES_PER_BATCH))
+    landing_dir, pieces_dir = table_path(data_dir, table), f"{progress_dir}/pieces"
+    if open_folder(spark, landing_dir).is_file or open_folder(spark, pieces_dir).holds(""):
+        _land_new_rows(read_table(spark, data_dir, table), pieces_dir)
+        landing_dir = pieces_dir
+    files = len(spark.read.schema(TABLE_SCHEMAS[table]).parquet(landing_dir).inputFiles())
+    files_per_batch = min(math.ceil(files / BACKFILL_BATCHES) or 1, MAX_FILES_PER_BATCH)
+    return read_landing(spark, landing_dir, table, files_per_batch)
+
+
+def _land_new_rows(rows: DataFrame, pieces_dir: str) -> None:
+    """Add the rows that the folder lacks to it, in enough files for several batches.
+
+    So a source that was replaced by a longer one gives just its new rows, and a landing that was
+    stopped is completed.
+    """
+    spark = rows.sparkSession
+    pieces = open_folder(spark, pieces_dir)
+    pieces.system.create_dir(pieces.path)
+    if pieces.files():
+        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(pieces_dir))
+    if count := rows.count():
+        drafts_dir = f"{pieces_dir}/_drafts-{uuid.uuid4().hex}"
+        rows_per_file = math.ceil(count / (BACKFILL_BATCHES * _PIECES_PER_BATCH))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(drafts_dir)
+        drafts = open_folder(spark, drafts_dir)
+        for file in drafts.files():
+            if file.extension == "parquet":
+                pieces.system.move(file.path, f"{pieces.path}/{file.base_name}")
+        drafts.system.delete_dir(drafts.path)
 
 
 def locations(
