@@ -31,15 +31,15 @@ def newest_values(records: DataFrame) -> DataFrame:
     )
 
 
-def upsert(stored: DataFrame, records: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """The stored rows with their deals' newest values, and the new deals, each with its ``action``.
+def upsert(stored: DataFrame, sources: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """The stored rows with their deals' ``newest_values``, and the new deals, with an ``action``.
 
     The store may repeat a deal any number of times, and adaptive execution does not split a full
     outer join, so hot deals are salted. A copy of a hot deal that finds no row under its salt is
     not an insert.
     """
     stored, sources = split_hot_keys(
-        stored.selectExpr("*", "true AS is_stored"), newest_values(records), DEAL, rows_per_salt
+        stored.selectExpr("*", "true AS is_stored"), sources, DEAL, rows_per_salt
     )
     merged = {field: f"if(is_stored, {field}, source.{field})" for field in KEY_FIELDS} | {
         field: f"coalesce(source.{field}, {field})" for field in OTHER_FIELDS

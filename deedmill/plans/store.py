@@ -8,22 +8,22 @@ from deedmill.functions.sql import each, exprs, listed
 from deedmill.functions.text import empty_as_null
 from deedmill.operators import quarantine
 from deedmill.operators.dedup import first_with_totals, with_key
-from deedmill.operators.merge import deals_to_insert, upsert
-from deedmill.schema import COLLECTION_ORDER, DEAL, FIELD_TYPES, FIELDS
+from deedmill.operators.merge import deals_to_insert, newest_values, upsert
+from deedmill.schema import COLLECTION_ORDER, DEAL, FIELDS
 from deedmill.sources import checkpoints, exports
+from deedmill.sources.deal_store import DealStore
 from deedmill.sources.inputs import read_table
+from deedmill.sources.partitioned import BUCKETS, buckets_of
 from deedmill.sources.table import Table
 from deedmill.workspace import materialize, run_together, scratch_path
 
-STORE_SCHEMA = f"neighborhood string, key_hash string, {FIELD_TYPES}"
 
-
-def _open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Table:
+def _open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> DealStore:
     """The store, set up from ``stored_deals`` the first time. That input is never changed."""
-    store = Table(spark, store_dir or scratch_path(spark, "store"), STORE_SCHEMA)
-    if not store.history():
+    store = DealStore(spark, store_dir or scratch_path(spark, "store"))
+    if not store.rows.is_set_up:
         stored = with_key(read_table(spark, data_dir, "stored_deals"))
-        store.replace(stored.select("neighborhood", "key_hash", *FIELDS))
+        store.rows.set_up(stored.select("neighborhood", "key_hash", *FIELDS))
     return store
 
 
@@ -34,8 +34,9 @@ def merge_new_deals(spark: SparkSession, data_dir: str, store_dir: str | None =
     of this run: ``kept`` or ``inserted``.
     """
     store = _open_store(spark, data_dir, store_dir)
-    kept = store.read()
-    inserted = store.append(deals_to_insert(kept, read_table(spark, data_dir, "deal_records")))
+    records, kept = read_table(spark, data_dir, "deal_records"), store.read()
+    inserted = materialize(deals_to_insert(store.rows.read(buckets_of(records)), records))
+    store.rows.append(inserted)
     return kept.selectExpr("*", "'kept' AS action").union(inserted.selectExpr("*", "'inserted'"))
 
 
@@ -44,11 +45,22 @@ def upsert_corrected_deals(
 ) -> DataFrame:
     """Add new deals to the store, and bring later corrections and details to the stored ones.
 
-    A blank never wipes out a value. Returns what the store then holds, each row with the ``action``
-    of this run: ``unchanged``, ``updated`` or ``inserted``.
+    A blank never wipes out a value. Only the partitions of the collected neighborhoods are joined,
+    and only new and changed deals are written. Returns what the store then holds, each row with the
+    ``action`` of this run: ``unchanged``, ``updated`` or ``inserted``.
     """
     store = _open_store(spark, data_dir, store_dir)
-    return store.replace(upsert(store.read(), read_table(spark, data_dir, "deal_records")))
+    sources = materialize(newest_values(read_table(spark, data_dir, "deal_records")))
+    buckets = buckets_of(sources)
+    merged = materialize(upsert(store.read(buckets), sources))
+    updated = merged.where("action = 'updated'").select(*DEAL).distinct()
+    corrected = sources.join(updated, list(DEAL))
+    run_together(
+        spark,
+        lambda: store.rows.append(merged.where("action = 'inserted'").drop("action")),
+        lambda: store.correct(corrected.select(*DEAL, "source.*"), buckets),
+    )
+    return merged.union(store.read(set(BUCKETS) - buckets).selectExpr("*", "'unchanged'"))
 
 
 def reconcile_csvs_with_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:

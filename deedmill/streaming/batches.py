@@ -66,12 +66,12 @@ def run_batches(
     stream: DataFrame,
     progress_dir: str,
     handle: Callable[[Batch], None],
-    stop_after: int | None = None,
+    one_batch: bool = False,
 ) -> None:
     """Pass every batch that is waiting to ``handle``, and return when there are no more.
 
-    With ``stop_after``, the stream is stopped as soon as it has finished that many batches, in the
-    middle of whatever it does next.
+    With ``one_batch``, the stream is stopped after exactly one, while it waits for a second trigger
+    that is years away.
     """
     spark = stream.sparkSession
 
@@ -82,7 +82,7 @@ def run_batches(
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", progress_dir)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": "36500 days"} if one_batch else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
     # A stream copies the session's settings when it starts, so the caller's can be put back.
@@ -96,7 +96,7 @@ def run_batches(
             spark.conf.unset(key)
     try:
         while not query.awaitTermination(_POLL_SECONDS):
-            if stop_after is not None and len(query.recentProgress) >= stop_after:
+            if one_batch and query.lastProgress and not query.status["isTriggerActive"]:
                 break
     finally:
         query.stop()

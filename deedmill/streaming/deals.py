@@ -1,13 +1,16 @@
 """Streams that tell new deals from known ones."""
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.functions.sql import exprs, struct
-from deedmill.joins import lookup
 from deedmill.operators.dedup import unseen_deals, with_key
 from deedmill.operators.rows import HistoryEnd, unnest_deals, with_outcome
 from deedmill.schema import DEAL, FIELDS, POSITION, RECORD_TYPES
 from deedmill.sources.checkpoints import restore, seen_keys
+from deedmill.sources.partitioned import BUCKETS, PartitionedTable, buckets_of
 from deedmill.sources.table import Table
 from deedmill.streaming.batches import Batch, keys_of_batch, run_batches, with_running_counts
 from deedmill.streaming.landing import locations, open_stream
@@ -90,17 +93,17 @@ class ResumableStore:
     """
 
     def __init__(self, spark: SparkSession, store_dir: str) -> None:
-        self.restored_keys = Table(spark, f"{store_dir}/restored_keys", _KEY_SCHEMA)
-        self.deals = Table(spark, f"{store_dir}/deals", _DEAL_SCHEMA)
+        self.restored_keys = PartitionedTable(spark, f"{store_dir}/restored_keys", _KEY_SCHEMA)
+        self.deals = PartitionedTable(spark, f"{store_dir}/deals", _DEAL_SCHEMA)
 
     def start_from(self, checkpoints: DataFrame) -> None:
         """Take the seen keys of parsed checkpoints, unless the store was started before."""
-        if not self.restored_keys.history():
-            self.restored_keys.replace(seen_keys(checkpoints).select(*DEAL))
+        if not self.restored_keys.is_set_up:
+            self.restored_keys.set_up(seen_keys(checkpoints).select(*DEAL))
 
-    def follow(self, rows: DataFrame, progress_dir: str, stop_after: int | None = None) -> None:
+    def follow(self, rows: DataFrame, progress_dir: str, one_batch: bool = False) -> None:
         """Append the unseen deals of a stream of listing rows."""
-        run_batches(rows, progress_dir, self._append_unseen, stop_after)
+        run_batches(rows, progress_dir, self._append_unseen, one_batch)
 
     def keys(self) -> DataFrame:
         """Every known key with its ``origin`` and how often it was ``appended`` as a deal."""
@@ -115,16 +118,14 @@ class ResumableStore:
             )
         )
 
-    def _known_keys(self) -> DataFrame:
-        restored = self.restored_keys.read().selectExpr(*DEAL, "true AS is_restored")
-        return restored.union(self.deals.read().selectExpr(*DEAL, "false"))
+    def _known_keys(self, buckets: Iterable[int] = BUCKETS) -> DataFrame:
+        restored = self.restored_keys.read(buckets).selectExpr(*DEAL, "true AS is_restored")
+        return restored.union(self.deals.read(buckets).selectExpr(*DEAL, "false"))
 
     def _append_unseen(self, batch: Batch) -> None:
-        """Of the known keys, only those of the batch's neighborhoods take part in the join."""
-        visited = batch.rows.select("neighborhood").distinct()
-        known = lookup(self._known_keys(), visited, ["neighborhood"], "left_semi")
+        """Only the partitions of the batch's neighborhoods are read and written."""
         records = unnest_deals(with_outcome(batch.rows), HistoryEnd.EMPTY_DATE)
-        self.deals.append(unseen_deals(records, known), batch.tag)
+        self.deals.append(unseen_deals(records, self._known_keys(buckets_of(batch.rows))))
 
 
 def stream_resume_and_replay(
@@ -140,7 +141,7 @@ def stream_resume_and_replay(
     store = ResumableStore(spark, store_dir)
     store.start_from(restore(spark, data_dir))
     rows = open_stream(spark, data_dir, "listing_rows", progress_dir)
-    store.follow(rows, progress_dir, stop_after=1)
+    store.follow(rows, progress_dir, one_batch=True)
     store.follow(rows, progress_dir)
-    store.follow(rows, f"{store_dir}/replay-progress")
+    store.follow(rows, f"{store_dir}/replays/{uuid.uuid4().hex}")
     return store.keys()

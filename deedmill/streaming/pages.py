@@ -2,23 +2,24 @@
 
 import json
 from collections.abc import Iterator
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from deedmill.functions.markup import ROWS_TYPE, read_pages
-from deedmill.functions.sql import exprs
+from deedmill.functions.sql import exprs, struct
 from deedmill.operators.cities import with_city
 from deedmill.operators.dedup import first_per_key, with_key
 from deedmill.operators.pages import explode_rows
 from deedmill.operators.rows import HistoryEnd, unnest_deals, with_outcome
 from deedmill.schema import COLLECTION_ORDER, DEAL, MAX_PAGES, PAGE, PAGE_TYPES, RECORD_TYPES, VISIT
 from deedmill.sources.inputs import read_table
+from deedmill.sources.partitioned import PartitionedTable, buckets_of
 from deedmill.sources.table import Table
 from deedmill.streaming.batches import Batch, keys_of_batch, run_batches, with_running_counts
 from deedmill.streaming.landing import locations, open_stream
+from deedmill.workspace import materialize
 
 _HEALTH_COUNTS = {
     "pages": "true",
@@ -41,8 +42,7 @@ def follow_pages(
     deal's first record in collection order, so a late page displaces what followed it, and the
     result is that of the batch job however the pages arrive.
     """
-    store = Table(captures.sparkSession, store_dir, f"{RECORD_TYPES}, key_hash string")
-    resolve = partial(first_per_key, keys=DEAL, order=COLLECTION_ORDER)
+    store = _page_store(captures.sparkSession, store_dir)
     accepted = (
         captures.where(f"page_num BETWEEN 1 AND {max_pages}")
         .selectExpr(*PAGE, "next_enabled IS TRUE AS has_next", "if(loaded, html, NULL) AS html")
@@ -59,8 +59,28 @@ def follow_pages(
     )
     rows = with_outcome(explode_rows(accepted), max_pages)
     records = with_key(unnest_deals(rows, HistoryEnd.EMPTY_DATE))
-    run_batches(records, progress_dir, lambda batch: batch.merge_into(store, batch.rows, resolve))
-    return resolve(store.read())
+    run_batches(records, progress_dir, lambda batch: _store_earlier_records(store, batch.rows))
+    return read_collected(captures.sparkSession, store_dir)
+
+
+def read_collected(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The deals that ``follow_pages`` has stored, without the records that late pages displaced."""
+    return first_per_key(_page_store(spark, store_dir).read(), DEAL, COLLECTION_ORDER)
+
+
+def _page_store(spark: SparkSession, store_dir: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{store_dir}/deals", f"{RECORD_TYPES}, key_hash string")
+
+
+def _store_earlier_records(store: PartitionedTable, records: DataFrame) -> None:
+    """Append each deal's first record, unless the store has that one or an earlier one.
+
+    Only the partitions of the batch's neighborhoods are read, and nothing is ever rewritten.
+    """
+    firsts = materialize(first_per_key(records, DEAL, COLLECTION_ORDER))
+    deal, place = struct(*DEAL), struct(*COLLECTION_ORDER)
+    held = store.read(buckets_of(firsts)).selectExpr(f"{deal} AS held", f"{place} AS held_at")
+    store.append(firsts.join(held, exprs(f"held = {deal}", f"held_at <= {place}"), "left_anti"))
 
 
 def _read_distinct_pages(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

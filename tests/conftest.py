@@ -1,11 +1,15 @@
 """Fixtures that all tests share."""
 
 import os
+from contextlib import contextmanager
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import settings
 
 from deedmill.session import build_session
+from deedmill.sources.partitioned import PartitionedTable
 from tests.support.odd_tables import write_odd_tables
 
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
@@ -38,6 +42,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -74,3 +80,24 @@ def as_if_large(configure):
     """Plan as for big data: nothing is broadcast, and shuffles keep all their partitions."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def watch(monkeypatch):
+    """Note the partitions that each read of a store opens, and those that gain or lose files."""
+
+    @contextmanager
+    def watching(folder):
+        def noting_read(*arguments):
+            rows = read(*arguments)
+            touched.reads.append({Path(file).parent.name for file in rows.inputFiles()})
+            return rows
+
+        read, touched = PartitionedTable.read, SimpleNamespace(reads=[])
+        before = set(folder.rglob("*.parquet"))
+        with monkeypatch.context() as patch:
+            patch.setattr(PartitionedTable, "read", noting_read)
+            yield touched
+        touched.written = {file.parent.name for file in before ^ set(folder.rglob("*.parquet"))}
+
+    return watching

@@ -4,12 +4,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from deedmill.operators.dedup import with_key
-from deedmill.operators.merge import upsert
+from deedmill.operators.merge import newest_values, upsert
 from deedmill.plans import store
 from deedmill.plans.rows import validate_listing_rows
+from deedmill.sources.deal_store import DealStore
 from deedmill.sources.inputs import read_table
+from deedmill.sources.partitioned import PartitionedTable
 from deedmill.sources.table import Table
 from deedmill.statements import statement
+from tests.support.builders import deal, records, write_tables
 from tests.support.compare import assert_same_rows, rows_of, run_sql, values_of
 
 
@@ -49,12 +52,42 @@ def test_a_second_run_changes_nothing(spark, odd_dir, tmp_path, job, action):
     first = rows_of(job(spark, odd_dir, str(tmp_path)).drop("action"))
     second = job(spark, odd_dir, str(tmp_path))
     assert_same_rows(second, [row | {"action": action} for row in first])
-    assert_same_rows(Table(spark, str(tmp_path), store.STORE_SCHEMA).read(), first)
+    assert_same_rows(DealStore(spark, str(tmp_path)).read(), first)
+
+
+def test_corrections_pile_up_and_touch_only_their_partition(spark, tmp_path, watch):
+    def correct(*deals):
+        collected = records(deals, neighborhood="N3")
+        data_dir = write_tables(tmp_path, stored_deals=stored, deal_records=collected)
+        return store.upsert_corrected_deals(spark, data_dir, str(tmp_path / "store"))
+
+    stored = [deal(number) | {"neighborhood": f"N{number}"} for number in [*range(10), 3]]
+    correct(deal(3, rooms="4", floor="9"))
+    with watch(tmp_path / "store") as touched:
+        result = correct(deal(3, rooms="5", floor=""), deal(10))
+    assert len(touched.written) == 1 and touched.reads[0] == touched.written
+    assert values_of(result.where("action != 'unchanged'"), "action", "rooms", "floor") == [
+        ("inserted", "3", "2"),
+        *[("updated", "5", "9")] * 2,
+    ]
+    assert_same_rows(DealStore(spark, str(tmp_path / "store")).read(), result.drop("action"))
+
+
+def test_a_set_up_that_was_stopped_is_completed(spark, tmp_path):
+    rows = spark.range(20).selectExpr("string(id % 5) AS neighborhood")
+    table = PartitionedTable(spark, str(tmp_path), "neighborhood string")
+    table.append(rows.limit(7))
+    (tmp_path / "_SUCCESS").unlink()
+    assert not table.is_set_up
+    table.set_up(rows)
+    assert table.is_set_up
+    assert_same_rows(table.read(), rows)
 
 
 def test_upsert_is_the_same_with_hot_deals_split(spark, odd_dir, as_if_large):
     stored = with_key(read_table(spark, odd_dir, "stored_deals")).repartition(5)
-    result = upsert(stored, read_table(spark, odd_dir, "deal_records"), rows_per_salt=1)
+    sources = newest_values(read_table(spark, odd_dir, "deal_records"))
+    result = upsert(stored, sources, rows_per_salt=1)
     assert_same_rows(result, run_sql(odd_dir, statement("upsert_corrected_deals")))
 
 

@@ -7,13 +7,21 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deedmill.jobs import JOBS
 from deedmill.schema import DEAL, FIELDS, POSITION
+from deedmill.sources.partitioned import PartitionedTable
 from deedmill.sources.table import Table
 from deedmill.statements import statement
 from deedmill.streaming import batches
-from deedmill.streaming.deals import stream_new_deals, stream_resume_and_replay, stream_run_metrics
+from deedmill.streaming.deals import (
+    ResumableStore,
+    stream_new_deals,
+    stream_resume_and_replay,
+    stream_run_metrics,
+)
 from deedmill.streaming.exports import stream_combine_csvs
-from deedmill.streaming.pages import stream_capture_health, stream_collect_pages
+from deedmill.streaming.landing import read_landing
+from deedmill.streaming.pages import follow_pages, stream_capture_health, stream_collect_pages
 from tests.support import brute_force
 from tests.support.builders import (
     NOON,
@@ -53,30 +61,98 @@ def deliver(tmp_path):
 def crash(monkeypatch):
     """Run a stream that dies after its first write, before Spark has noted the batch as done."""
 
-    def run(job, *arguments):
-        append = Table.append
-
+    def dying(append):
         def append_and_die(*values):
             append(*values)
             raise InterruptedError
 
+        return append_and_die
+
+    def run(job, *arguments):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Table, "append", append_and_die)
+            for table in (Table, PartitionedTable):
+                patch.setattr(table, "append", dying(table.append))
             job(*arguments)
 
     return run
 
 
+def finished_batches(progress_dir):
+    return len(list(progress_dir.glob("commits/[0-9]*")))
+
+
+# Each stream's table, and the row of it that brings deal number n in a neighborhood of its own.
+GROWING_TABLES = {
+    "stream_new_deals": ("deal_records", lambda n: record(deal(n), neighborhood=f"N{n}")),
+    "stream_run_metrics": ("deal_records", lambda n: record(deal(n), neighborhood=f"N{n}")),
+    "stream_resume_and_replay": (
+        "listing_rows", lambda n: listing_row(deal(n), neighborhood=f"N{n}")
+    ),
+    "stream_combine_csvs": (
+        "csv_files", lambda n: csv_file(deals_csv([deal(n)]), f"City/N{n}.csv")
+    ),
+    "stream_collect_pages": ("page_captures", lambda n: capture([deal(n)], neighborhood=f"N{n}")),
+    "stream_capture_health": (
+        "page_captures",
+        lambda n: capture([deal(n)], neighborhood=f"N{n}", captured_at=NOON - timedelta(n)),
+    ),
+}
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+@pytest.mark.parametrize("name", GROWING_TABLES)
+def test_a_file_that_a_table_gains_later_is_read(spark, tmp_path, configure, name, files):
+    configure("spark.sql.shuffle.partitions", "1")
+    (table, row), data_dir = GROWING_TABLES[name], write_tables(tmp_path / "data")
+    folder = tmp_path / "data" / f"{table}.parquet"
+    folder.unlink()
+    for number in range(files):
+        write_rows(folder / f"{number}.parquet", table, [row(number)])
+    JOBS[name](spark, data_dir, str(tmp_path / "out"))
+    write_rows(folder / "late.parquet", table, [row(files)])
+    assert JOBS[name](spark, data_dir, str(tmp_path / "out")).count() == files + 1
+
+
+def test_a_single_file_gives_several_batches_and_may_grow_or_become_a_folder(spark, tmp_path):
+    def received():
+        return stream_run_metrics(spark, str(tmp_path), str(tmp_path / "log")).first().received
+
+    table, rows = tmp_path / "deal_records.parquet", records(map(deal, range(12)))
+    write_rows(table, "deal_records", rows)
+    assert received() == 12 and finished_batches(tmp_path / "log" / "progress") == 3
+    write_rows(table, "deal_records", [*rows, rows[0]])
+    assert received() == 13
+    table.unlink()
+    write_rows(table / "old.parquet", "deal_records", [*rows, rows[0]])
+    write_rows(table / "new.parquet", "deal_records", [record(deal(99), run_id=2)])
+    assert received() == 14
+
+
+@pytest.mark.parametrize("name", ["stream_collect_pages", "stream_resume_and_replay"])
+def test_a_batch_touches_only_its_neighborhoods_partition(spark, tmp_path, deliver, watch, name):
+    def follow(rows):
+        stream = read_landing(spark, deliver(table, rows), table)
+        if table == "page_captures":
+            return follow_pages(stream, str(tmp_path / "store"), str(tmp_path / "progress"))
+        return ResumableStore(spark, str(tmp_path / "store")).follow(
+            stream, str(tmp_path / "progress")
+        )
+
+    table, row = GROWING_TABLES[name]
+    follow(map(row, range(10)))
+    with watch(tmp_path / "store") as touched:
+        follow([row(10) | {"neighborhood": "N3", "run_id": 2}])
+    assert len(touched.written) == 1
+    assert next(filter(None, touched.reads)) == touched.written
+
+
 def test_streamed_pages_give_the_first_record_of_each_deal(spark, data_dir, tmp_path):
     result = stream_collect_pages(spark, data_dir, str(tmp_path))
     assert_same_rows(result, brute_force.first_page_records(data_dir))
-    assert len(Table(spark, str(tmp_path)).history()) >= 3
+    assert finished_batches(tmp_path / "progress") >= 3
 
 
-def test_pages_wait_across_restarts_and_late_ones_displace(
-    spark, tmp_path, deliver, crash, monkeypatch
-):
-    monkeypatch.setattr(batches, "MAX_APPENDS", 1)
+def test_pages_wait_across_restarts_and_late_ones_displace(spark, tmp_path, deliver, crash):
     store = str(tmp_path / "store")
 
     def collected(landing_dir):
@@ -92,7 +168,7 @@ def test_pages_wait_across_restarts_and_late_ones_displace(
 
     crash(stream_collect_pages, spark, deliver("page_captures", [capture([deal(1)])] * 2), store)
     assert collected(deliver("page_captures", early)) == [("7-1-1", 1, 1), ("7-2-1", 1, 2)]
-    assert Table(spark, store).read().count() == 2
+    assert spark.read.parquet(f"{store}/deals").count() == 3, "the displaced record, and no repeat"
 
 
 def test_the_feed_has_each_deal_once_as_one_of_its_records(spark, data_dir):
@@ -135,7 +211,20 @@ def test_the_drill_delivers_every_row_under_two_progress_folders(spark, tmp_path
     data_dir = write_tables(tmp_path, listing_rows=rows, checkpoint_files=saved)
     keys = stream_resume_and_replay(spark, data_dir, str(tmp_path / "store"))
     assert values_of(keys, "origin", "appended") == [("checkpoint", 0), *[("stream", 1)] * 3]
-    assert len({commit.tag for commit in Table(spark, f"{tmp_path}/store/deals").history()}) == 6
+    assert finished_batches(tmp_path / "store" / "progress") == 3
+
+    again = stream_resume_and_replay(spark, data_dir, str(tmp_path / "store"))
+    assert_same_rows(again, keys)
+    assert list(map(finished_batches, (tmp_path / "store" / "replays").iterdir())) == [3, 3]
+
+
+def test_a_stream_can_be_stopped_after_exactly_one_batch(spark, tmp_path, deliver):
+    for number in range(3):
+        landing_dir = deliver("deal_records", records([deal(number)]))
+    stream, handled = read_landing(spark, landing_dir, "deal_records", 1), []
+    for expected in ([0], [0, 1], [0, 1, 2], [0, 1, 2]):
+        batches.run_batches(stream, str(tmp_path / "progress"), handled.append, one_batch=True)
+        assert [batch.number for batch in handled] == expected
 
 
 def test_a_finished_backfill_is_not_delivered_again(spark, tmp_path):
@@ -145,7 +234,10 @@ def test_a_finished_backfill_is_not_delivered_again(spark, tmp_path):
         assert values_of(totals, "received", "added") == [(1, 1)]
 
 
-def test_health_counts_survive_a_stop_and_take_late_captures(spark, tmp_path, deliver, crash):
+def test_health_counts_survive_a_stop_and_take_late_captures(
+    spark, tmp_path, deliver, crash, monkeypatch
+):
+    monkeypatch.setattr(batches, "MAX_APPENDS", 1)
     data_dir = write_tables(tmp_path, neighborhoods=[neighborhood()])
     arguments = (spark, data_dir, str(tmp_path / "health"), None)
     crash(stream_capture_health, *arguments, deliver("page_captures", [capture()]))
