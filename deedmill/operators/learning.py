@@ -4,15 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.functions.sql import listed
 
-# The site has about eight types; any beyond the hundred most frequent are stray text.
-MAX_TYPES = 100
-
 # What a typed deal's other fields say about its type.
 TYPE_CLUES = """array(
     area_sqm, rooms, area_sqm / rooms, price / area_sqm,
@@ -22,31 +20,41 @@ TYPE_CLUES = """array(
 # Below every real feature value, so that a tree can split off the missing ones.
 _MISSING = -10_000
 
+_DEEPEST_TREE = 30
+_MOST_THRESHOLDS = 1_024
 _SEGMENT_SEEDS = range(20)
 
 
 def predict_types(training: DataFrame, deals: DataFrame) -> DataFrame:
     """Add ``predicted_type`` from a decision tree, and ``baseline_type``, the most frequent one.
 
-    The tree reads ``clues``. Both are types of ``training``, or null if it is empty.
+    The tree reads ``clues``, and learns every type, however rare. Both are types of ``training``,
+    or null if it is empty.
     """
     counts = training.groupBy("property_type").count()
-    frequent = counts.orderBy(F.desc("count"), "property_type").limit(MAX_TYPES)
-    names = [row.property_type for row in frequent.collect()]
-    types = F.lit(names).cast("array<string>")
-    deals = deals.withColumn("baseline_type", F.get(types, 0))
-    if len(names) < 2:
+    types, commonest = counts.selectExpr(
+        "count(*)", "min((-count, property_type)).property_type"
+    ).first()
+    deals = deals.withColumn("baseline_type", F.lit(commonest).cast("string"))
+    if types < 2:
         return deals.withColumn("predicted_type", F.col("baseline_type"))
 
     filled = F.expr(f"transform(clues, clue -> coalesce(clue, {_MISSING}))")
     features = array_to_vector(filled).alias("features")
-    label = (F.array_position(types, F.col("property_type")) - 1).alias("label")
-    examples = training.select(features, label).where("label >= 0")
+    indexer = StringIndexer(inputCol="property_type", outputCol="label").fit(training)
+    # More types need more leaves, and finer thresholds to tell them apart.
     tree = DecisionTreeClassifier(
-        maxDepth=7, minInstancesPerNode=3, seed=1, probabilityCol="", rawPredictionCol=""
-    ).fit(examples)
-    predicted = F.get(types, F.col("prediction").cast("int")).alias("predicted_type")
-    return tree.transform(deals.select("*", features)).select(*deals.columns, predicted)
+        maxDepth=min(max(2 * (types - 1).bit_length() + 1, 7), _DEEPEST_TREE),
+        maxBins=min(max(4 * types, 32), _MOST_THRESHOLDS),
+        impurity="entropy",
+        minInstancesPerNode=3,
+        seed=1,
+        probabilityCol="",
+        rawPredictionCol="",
+    ).fit(indexer.transform(training.select(features, "property_type")))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
+    predicted = naming.transform(tree.transform(deals.select("*", features)))
+    return predicted.select(*deals.columns, "predicted_type")
 
 
 def with_segments(rows: DataFrame, measures: Sequence[str], segments: int) -> DataFrame:

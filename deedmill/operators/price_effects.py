@@ -5,16 +5,15 @@ it leave unexplained, so sales of a share and typing errors do not pull on it. T
 of (factor, level, effect), and can have an effect for every building in the country.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deedmill.functions.sql import exprs, listed
 from deedmill.joins import lookup
 from deedmill.operators.medians import group_with_medians
 from deedmill.operators.typed import UNIT_PRICE
+from deedmill.schema import DEAL
 from deedmill.workspace import stage
 
 # What the model may know of a deal. The site's price per square metre would give the answer away.
@@ -36,6 +35,8 @@ _FACTORS = {
     "building": "neighborhood, block, lot",
 }
 
+_MEDIANS = ("neighborhood_median", "overall_median")
+
 # Factors that say little about each other are fitted in the same pass over the deals.
 _PASSES = (("year", "kind"), ("neighborhood", "size", "floor", "age"), ("city_trend", "building"))
 
@@ -44,21 +45,21 @@ _PRIOR_DEALS = 2
 
 
 def fit(training: DataFrame) -> DataFrame:
-    """The model of deals with ``FEATURES``, a date, an area and a price, read several times."""
+    """The model of unique deals with ``FEATURES``, date, area and price, read several times."""
     medians = group_with_medians(
-        training.selectExpr(_levels(["overall_median", "neighborhood_median"]), "*"),
-        ["factor", "level"],
-        {"unit_price": UNIT_PRICE},
+        training.selectExpr(_levels(_MEDIANS), "*"), ["factor", "level"], {"unit_price": UNIT_PRICE}
     )
-    fitted = [stage(medians.selectExpr("factor", "level", "ln(unit_price) AS effect"))]
-    deals = _with_baseline(training, fitted[0])
+    model = stage(medians.selectExpr("factor", "level", "ln(unit_price) AS effect"))
     effect = f"percentile_approx(residual, 0.5, 200) * count(*) / (count(*) + {_PRIOR_DEALS})"
+    fitted: list[str] = []
     for factors in _PASSES:
-        residuals = deals.selectExpr(_levels(factors), f"ln({UNIT_PRICE}) - explained AS residual")
+        residuals = _explain(training, model, fitted).selectExpr(
+            _levels(factors), f"ln({UNIT_PRICE}) - explained AS residual"
+        )
         effects = residuals.groupBy("factor", "level").agg(*exprs(f"{effect} AS effect"))
-        fitted.append(stage(effects))
-        deals = _add_effects(deals, fitted[-1], factors)
-    return reduce(DataFrame.union, fitted)
+        model = model.union(stage(effects))
+        fitted += factors
+    return model
 
 
 def predict(deals: DataFrame, model: DataFrame) -> DataFrame:
@@ -67,35 +68,29 @@ def predict(deals: DataFrame, model: DataFrame) -> DataFrame:
     A level that training did not meet has no effect. An empty model gives no rows.
     """
     factors = [factor for factors in _PASSES for factor in factors]
-    return _add_effects(_with_baseline(deals, model), model, factors).selectExpr(
+    return _explain(deals, model, factors).selectExpr(
         *deals.columns,
         "area_sqm * exp(explained) AS predicted_price",
         "area_sqm * exp(baseline) AS baseline_price",
     )
 
 
-def _with_baseline(deals: DataFrame, model: DataFrame) -> DataFrame:
-    """Start from the neighborhood's median or, for a new one, from that of all deals."""
-    overall = model.where("factor = 'overall_median'").agg(F.max("effect")).first()[0]
-    baseline = F.coalesce("effect", F.lit(overall))
-    started = _with_effect(deals, model, "neighborhood_median").withColumns(
-        {"baseline": baseline, "explained": baseline}
-    )
-    return started.drop("effect").where("baseline IS NOT NULL")
+def _explain(deals: DataFrame, model: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Add the ``baseline`` and what it and ``factors`` have ``explained`` of the log unit price.
 
-
-def _add_effects(deals: DataFrame, model: DataFrame, factors: Iterable[str]) -> DataFrame:
-    for factor in factors:
-        deals = _with_effect(deals, model, factor).selectExpr(
-            "* EXCEPT (effect, explained)", "explained + coalesce(effect, 0) AS explained"
-        )
-    return deals
-
-
-def _with_effect(deals: DataFrame, model: DataFrame, factor: str) -> DataFrame:
-    effects = model.where(f"factor = '{factor}'").drop("factor")
-    leveled = deals.selectExpr("*", f"{_level(factor)} AS level")
-    return lookup(leveled, effects, ["level"], "left").drop("level")
+    The baseline is the neighborhood's median or, for a new one, that of all deals. A deal's levels
+    are stacked, so the model is joined once however many factors there are.
+    """
+    stacked = (*_MEDIANS, *factors)
+    effect = {factor: f"max(effect) FILTER (WHERE factor = '{factor}')" for factor in stacked}
+    baseline = f"coalesce({listed(effect[factor] for factor in _MEDIANS)})"
+    explained = " + ".join([baseline, *(f"coalesce({effect[factor]}, 0)" for factor in factors)])
+    sums = (
+        lookup(deals.selectExpr(*DEAL, _levels(stacked)), model, ["factor", "level"])
+        .groupBy(*DEAL)
+        .agg(*exprs(f"{baseline} AS baseline", f"{explained} AS explained"))
+    )
+    return deals.join(sums, list(DEAL))
 
 
 def _level(factor: str) -> str:

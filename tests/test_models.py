@@ -110,3 +110,16 @@ def test_there_are_as_many_segments_as_distinct_profiles(spark, tmp_path, areas,
     rows = [record(deal(area_sqm=str(area)), neighborhood=str(n)) for n, area in enumerate(areas)]
     result = models.neighborhood_segments(spark, write_tables(tmp_path, deal_records=rows))
     assert {row.segment for row in result.collect()} == set(range(count))
+
+
+def test_the_rarest_of_many_types_is_learned(spark, tmp_path):
+    deals = [
+        deal(100 * kind + n, property_type=f"type {kind}", area_sqm=str(20 + 5 * kind))
+        for kind in range(120)
+        for n in range(10 if kind == 60 else 30)
+    ]
+    blank = deal(99_999, property_type="", area_sqm=str(20 + 5 * 60))
+    data_dir = write_tables(tmp_path, deal_records=records([*deals, blank]))
+    result = models.fill_property_types(spark, data_dir)
+    assert values_of(result.where("role = 'filled'"), "predicted_type") == [("type 60",)]
+    assert result.where("predicted_type != property_type").isEmpty()
