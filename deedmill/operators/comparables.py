@@ -1,17 +1,13 @@
 """Finding each sale's most recent comparable sales, without pairing all sales of a block."""
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby
-from operator import attrgetter
-from statistics import median
-from typing import NamedTuple
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from deedmill.functions.batches import whole_groups
 from deedmill.functions.sql import listed
 from deedmill.joins import split_hot_keys
 from deedmill.operators.dedup import top_per_key
@@ -23,6 +19,7 @@ LOOKBACK_DAYS = 730
 _SALES_PER_SALT = 50_000
 _MARKET = ("block", "neighborhood", "property_type")
 _CELL = (*_MARKET, "period")
+_NUMBERS = ("day", "property_id", "area_sqm", "price", "is_evidence")
 _RESULT = pa.schema(
     {
         "neighborhood": pa.string(),
@@ -37,24 +34,11 @@ _RESULT = pa.schema(
 _AREA_BAND = 1.26
 
 
-class Sale(NamedTuple):
-    """A sale as the sweep sees it: as one to be valued, or as evidence for others."""
-
-    cell: str
-    neighborhood: str
-    key_hash: str
-    day: int
-    property_id: int
-    area_sqm: float
-    price: int
-    is_evidence: bool
-
-
 def value_by_comparables(deals: DataFrame, rows_per_salt: int = _SALES_PER_SALT) -> DataFrame:
     """Each typed deal with its ``comparable_keys`` and the ``estimate`` that they give.
 
     Sales are cut into cells: a block and property type in one period of ``LOOKBACK_DAYS``. A task
-    sweeps through its cells by date. The evidence of a cell is small however busy it is: of the
+    searches its cells as arrays. The evidence of a cell is small however busy it is: of the
     sales with the same day and area, only the first five of a property can ever be chosen, and of
     those only the first ten. So a crowded cell is split, and each part gets a copy of its evidence.
     """
@@ -84,7 +68,7 @@ def value_by_comparables(deals: DataFrame, rows_per_salt: int = _SALES_PER_SALT)
     cell = f"concat_ws('|', {listed(_CELL)}, salt, length(neighborhood))"
     return (
         valued.unionByName(evidence.drop("is_hot"))
-        .selectExpr(f"{cell} AS cell", *Sale._fields[1:])
+        .selectExpr(f"{cell} AS cell", "neighborhood", "key_hash", *_NUMBERS)
         .repartition("cell")
         .sortWithinPartitions(
             "cell", "day", "is_evidence", "key_hash", ascending=[True, True, True, False]
@@ -94,49 +78,58 @@ def value_by_comparables(deals: DataFrame, rows_per_salt: int = _SALES_PER_SALT)
 
 
 def _value_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sales = (
-        Sale(*values)
-        for batch in batches
-        for values in zip(*(column.to_pylist() for column in batch.columns))
-    )
-    results = (row for _, cell in groupby(sales, attrgetter("cell")) for row in _sweep(cell))
-    for rows in batched(results, 10_000):
-        yield pa.record_batch(list(zip(*rows)), schema=_RESULT)
+    for cells in whole_groups(batches, "cell"):
+        day, owner, area, price, is_evidence = (cells[name].to_numpy() for name in _NUMBERS)
+        cell = cells["cell"].combine_chunks().dictionary_encode().indices.to_numpy()
+        sales = np.flatnonzero(~is_evidence)
+        chosen = _choose(sales, np.flatnonzero(is_evidence), cell, day, owner, area)
+
+        counts = (chosen >= 0).sum(axis=1)
+        unit_prices = np.sort(np.where(chosen >= 0, (price / area)[chosen], np.inf), axis=1)
+        middles = np.stack([(counts - 1) // 2, counts // 2], axis=1)
+        estimates = area[sales] * np.take_along_axis(unit_prices, middles, axis=1).mean(axis=1)
+        keys = cells["key_hash"].combine_chunks().take(chosen[chosen >= 0])
+        key_lists = pa.ListArray.from_arrays(np.r_[0, counts.cumsum()], keys)
+        yield from (
+            cells.select(["neighborhood", "key_hash", "price"])
+            .take(sales)
+            .append_column("comparable_keys", key_lists)
+            .append_column("estimate", pa.array(estimates, mask=counts == 0))
+            .to_batches()
+        )
 
 
-def _sweep(sales: Iterable[Sale]) -> Iterator[tuple]:
-    """Value a cell's sales. They come by day; a day's evidence comes last, best candidate last.
+def _choose(
+    sales: np.ndarray,
+    evidence: np.ndarray,
+    cell: np.ndarray,
+    day: np.ndarray,
+    owner: np.ndarray,
+    area: np.ndarray,
+) -> np.ndarray:
+    """For each of the rows ``sales``, the rows of its comparables, best first and padded with -1.
 
-    Evidence is filed under each area band that may want it, in streaks of the same property, so a
-    sale looks only at similar sizes and passes over its own property's sales a streak at a time.
+    Rows come by cell and day; a day's evidence comes last, best candidate last. Evidence is filed
+    in a lane for each area band that may want it. All sales walk back through their lanes together,
+    and pass over a streak of their own property's sales in one step.
     """
-    streaks_by_band = defaultdict(list)
-    for sale in sales:
-        band = math.floor(math.log(sale.area_sqm, _AREA_BAND))
-        if not sale.is_evidence:
-            yield _valuation(sale, _comparables(sale, streaks_by_band[band]))
-            continue
-        for near in (band - 1, band, band + 1):
-            streaks = streaks_by_band[near]
-            if streaks and streaks[-1][0].property_id == sale.property_id:
-                streaks[-1].append(sale)
-            else:
-                streaks.append([sale])
-
-
-def _comparables(sale: Sale, streaks: list[list[Sale]]) -> list[Sale]:
-    others = (streak for streak in reversed(streaks) if streak[0].property_id != sale.property_id)
-    found = []
-    for other in chain.from_iterable(map(reversed, others)):
-        if len(found) == COMPARABLES or sale.day - other.day > LOOKBACK_DAYS:
-            break
-        if 4 * other.area_sqm <= 5 * sale.area_sqm and 4 * sale.area_sqm <= 5 * other.area_sqm:
-            found.append(other)
-    return found
-
-
-def _valuation(sale: Sale, comparables: list[Sale]) -> tuple:
-    unit_prices = [other.price / other.area_sqm for other in comparables]
-    estimate = sale.area_sqm * median(unit_prices) if comparables else None
-    keys = [other.key_hash for other in comparables]
-    return sale.neighborhood, sale.key_hash, sale.price, keys, estimate
+    band = np.floor(np.log(area) / np.log(_AREA_BAND)).astype(np.int64)
+    lane = cell.astype(np.int64) * (np.ptp(band) + 3) + band - band.min() + 1
+    places = np.sort(((lane[evidence] + [[-1], [0], [1]]) * len(day) + evidence).ravel())
+    filed_lane, filed = np.divmod(np.r_[-1, places], len(day))
+    starts_streak = np.diff(owner[filed], prepend=-1) != 0
+    before_streak = np.maximum.accumulate(np.where(starts_streak, np.arange(len(filed)) - 1, 0))
+
+    chosen, found = np.full((len(sales), COMPARABLES), -1), np.zeros(len(sales), np.int64)
+    walking, at = np.arange(len(sales)), np.searchsorted(places, lane[sales] * len(day) + sales)
+    while len(walking):
+        sale, other = sales[walking], filed[at]
+        in_reach = (filed_lane[at] == lane[sale]) & (day[sale] - day[other] <= LOOKBACK_DAYS)
+        is_own = owner[other] == owner[sale]
+        is_alike = (4 * area[other] <= 5 * area[sale]) & (4 * area[sale] <= 5 * area[other])
+        hit = in_reach & is_alike & ~is_own
+        chosen[walking[hit], found[walking[hit]]] = other[hit]
+        found[walking[hit]] += 1
+        goes_on = in_reach & (found[walking] < COMPARABLES)
+        walking, at = walking[goes_on], np.where(is_own, before_streak[at], at - 1)[goes_on]
+    return chosen

@@ -4,8 +4,10 @@ import random
 from collections import Counter
 from statistics import median
 
+import pyarrow as pa
 import pytest
 
+from deedmill.functions.batches import whole_groups
 from deedmill.joins import lookup, split_hot_keys
 from deedmill.operators.comparables import value_by_comparables
 from deedmill.operators.components import connected_components
@@ -32,6 +34,19 @@ def test_lookup_of_a_table_too_large_to_broadcast_equals_a_join(spark, skewed, a
     assert "SortMergeJoin" in final_plan(result)
 
 
+def test_chained_lookups_hold_their_input_once(spark, skewed, as_if_large):
+    for number in range(5):
+        table = spark.range(9).selectExpr("id AS key", f"id AS value_{number}")
+        skewed = lookup(skewed, table, ["key"], "left", rows_per_salt=50)
+    assert final_plan(skewed).count("Range (0, 900") == 1
+
+
+def test_groups_are_not_divided_between_batches():
+    batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1, 2], [2], [3], [3, 4, 5])]
+    tables = whole_groups(batches, "key")
+    assert [table["key"].to_pylist() for table in tables] == [[1, 1, 1], [2, 2], [3, 3, 4], [5]]
+
+
 def test_a_hot_key_is_dealt_evenly(spark, skewed):
     rows, partners = split_hot_keys(skewed, spark.range(3).toDF("key"), ["key"], rows_per_salt=50)
     assert max(Counter(values_of(rows, "key", "salt")).values()) == 50
