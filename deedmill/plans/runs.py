@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.functions.sql import each, exprs, listed, struct
 from deedmill.functions.text import null_as_empty
-from deedmill.functions.values import calendar_date
+from deedmill.functions.values import calendar_date, parcel_part
 from deedmill.joins import lookup
+from deedmill.operators.coverage import SHOWN_PROPERTY, covered_dates, shown_rows
 from deedmill.operators.dedup import first_per_key, first_with_totals, unique_deals, with_key
 from deedmill.schema import COLLECTION_ORDER, DEAL, PAGE, POSITION, VISIT
 from deedmill.sources.inputs import read_table
-from deedmill.workspace import materialize
+from deedmill.workspace import materialize, stage
 
 _DESCRIPTION = ("area_sqm", "property_type", "rooms", "floor")
 _VISITS_IN_ORDER = "PARTITION BY neighborhood ORDER BY run_id"
@@ -110,32 +111,42 @@ def delisted_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals that a neighborhood's latest visit should have shown and did not.
 
     The site has withdrawn them or corrected their key fields, yet first-wins keeps them for ever.
-    Pages run from new to old, so a visit has covered the days after the newest deal on its last
-    page. Older deals, which a visit that stopped early could not have met, are not listed.
+    A deal that had a row of its own counts only if its date lies in an unbroken stretch of the
+    visit's rows. One that was last shown among a property's earlier deals counts only if the visit
+    read that property's details. Neither counts where the visit failed to read them.
     """
-    records = with_key(read_table(spark, data_dir, "deal_records"))
-    deals = materialize(
-        first_with_totals(
-            records.select(*POSITION, "key_hash", "deal_date"),
-            DEAL,
-            COLLECTION_ORDER,
-            "max(struct(run_id, if(tx_idx = 0, page_num, NULL) AS own_page)) AS last",
-        ).selectExpr(*DEAL, f"{calendar_date('deal_date')} AS deal_date", "run_id", "last")
+    records = read_table(spark, data_dir, "deal_records")
+    latest = stage(records.groupBy("neighborhood").agg(*exprs("max(run_id) AS run_id")))
+    shown = materialize(shown_rows(lookup(records, latest, VISIT, "left_semi")))
+    visits = covered_dates(shown).join(
+        latest.withColumnRenamed("run_id", "missing_in_run_id"), "neighborhood"
+    )
+    properties = shown.groupBy("neighborhood", "property").agg(
+        *exprs("bool_and(has_details) AS has_details")
     )
-    reached = "if(last.own_page IS NULL OR deal_date IS NULL, NULL, (last.own_page, deal_date))"
-    visits = deals.groupBy("neighborhood").agg(
-        *exprs(f"max(struct(last.run_id, {reached} AS reached)) AS latest")
+
+    sightings = with_key(records).selectExpr(
+        *POSITION, "key_hash", "deal_date", f"{SHOWN_PROPERTY} AS property"
     )
+    last_sightings = first_with_totals(
+        sightings, DEAL, ("~run_id", "tx_idx", "page_num", "row_idx"), "min(run_id) AS first_run_id"
+    ).selectExpr("* EXCEPT (deal_date)", f"{calendar_date('deal_date')} AS deal_date")
+    missing = lookup(last_sightings, visits, ["neighborhood"]).where("run_id < missing_in_run_id")
+    is_covered = "exists(covered, days -> deal_date > days.after AND deal_date < days.before)"
+    judged = missing.selectExpr("* EXCEPT (covered)", f"{is_covered} AS is_covered")
+    was_due = f"""if(tx_idx = 0,
+        is_covered AND has_details IS NOT FALSE,
+        has_details AND {parcel_part("property.parcel", "block")} IS NOT NULL)"""
     return (
-        lookup(deals, visits, ["neighborhood"])
-        .where("last.run_id < latest.run_id AND deal_date > latest.reached.deal_date")
+        lookup(judged, properties, ["neighborhood", "property"], "left")
+        .where(was_due)
         .selectExpr(
             "neighborhood",
             "key_hash",
             "deal_date",
-            "run_id AS first_run_id",
-            "last.run_id AS last_run_id",
-            "latest.run_id AS missing_in_run_id",
+            "first_run_id",
+            "run_id AS last_run_id",
+            "missing_in_run_id",
         )
     )
 
