@@ -8,6 +8,8 @@ _CHECKPOINT_NAME = r"(?s)^checkpoint_(.+)_([0-9]{8}_[0-9]{6})_([0-9]{1,18})\.jso
 _CHECKPOINT_PARTS = ("neighborhood", "stamp", "counter")
 _EXPORT_PATH = r"^([^/]+)/([^/]+)\.csv\z"
 _EXPORT_PARTS = ("city", "neighborhood")
+_LOOSE_EXPORT = r"^[^/]+\.csv\z"
+_PIECE_NAME = r"(?s)^_?(.+?)(?:\.(?:v|part)[0-9]+)?\z"
 
 
 def checkpoint_name(neighborhood: str, stamp: str, counter: str) -> str:
@@ -33,11 +35,19 @@ def stamp_after(previous: str, now: str = "localtimestamp()") -> str:
     """The time as a stamp, but at least one second after the stamp ``previous``.
 
     A restart picks the greatest name, so a new checkpoint must sort after the one it extends
-    even when both fall into the same second or the clocks disagree.
+    even when both fall into the same second or the clocks disagree. A ``previous`` that is no real
+    time is counted on as a number, as far as its digits go.
     """
     before = f"try_to_timestamp(concat({previous}, 'Z'), '{STAMP_FORMAT}X')"
     earliest = f"timestampadd(SECOND, unix_seconds({before}) + 1, TIMESTAMP_NTZ '1970-01-01')"
-    return f"date_format(greatest({now}, {earliest}), '{STAMP_FORMAT}')"
+    number = f"least(bigint(replace(coalesce({previous}, '0'), '_')) + 1, {10**14 - 1})"
+    counted_on = f"format_string('%08d_%06d', {number} DIV 1000000, {number} % 1000000)"
+    return f"greatest(date_format(greatest({now}, {earliest}), '{STAMP_FORMAT}'), {counted_on})"
+
+
+def counter_after(previous: str) -> str:
+    """The next counter, from 1. It stops at the greatest that a name can hold."""
+    return f"least(coalesce({previous}, 0) + 1, {10**18 - 1})"
 
 
 def is_export_path(path: str) -> str:
@@ -45,6 +55,16 @@ def is_export_path(path: str) -> str:
     return f"{path} RLIKE {literal(_EXPORT_PATH)}"
 
 
+def is_loose_export(path: str) -> str:
+    """Whether the path is just ``NAME.csv``, as in the folder that a collection writes."""
+    return f"{path} RLIKE {literal(_LOOSE_EXPORT)}"
+
+
+def whole_of_piece(name: str) -> str:
+    """The neighborhood that ``_NAME``, ``NAME.v2`` or ``NAME.part3`` is a copy or a piece of."""
+    return f"regexp_extract({name}, {literal(_PIECE_NAME)}, 1)"
+
+
 def export_path_part(path: str, part: str) -> str:
     """The city or the neighborhood in ``CITY/NEIGHBORHOOD.csv``."""
     return f"regexp_extract({path}, {literal(_EXPORT_PATH)}, {_EXPORT_PARTS.index(part) + 1})"

@@ -4,9 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from deedmill.functions.file_names import checkpoint_name, stamp_after
+from deedmill.functions.file_names import checkpoint_name, counter_after, stamp_after
 from deedmill.functions.requests import search_text
 from deedmill.functions.sql import each, exprs, listed
 from deedmill.joins import lookup
@@ -16,7 +16,7 @@ from deedmill.operators.rows import HistoryEnd, unnest_deals, with_outcome
 from deedmill.schema import COLLECTION_ORDER, DEAL, FIELDS, PAGE
 from deedmill.sources.checkpoints import seen_keys, stored_records, write_checkpoints
 from deedmill.sources.file_sink import Written
-from deedmill.workspace import materialize
+from deedmill.workspace import materialize, stage
 
 
 @dataclass(frozen=True)
@@ -113,22 +113,29 @@ def _held_records(checkpoints: DataFrame, added: DataFrame) -> DataFrame:
 def extend_checkpoints(checkpoints: DataFrame, added: DataFrame, checkpoint_dir: str) -> Written:
     """Save a full checkpoint, with the next counter, for each neighborhood that gained records.
 
-    Earlier files stay as they are.
+    Earlier files stay as they are. A restart takes the greatest name, so where the latest file's
+    name leaves no greater one, nothing is saved and that is reported as a failure.
     """
-    name = checkpoint_name("neighborhood", stamp_after("stamp"), "coalesce(counter, 0) + 1")
-    previous = checkpoints.select("neighborhood", "stamp", "counter")
-    names = (
+    name = checkpoint_name("neighborhood", stamp_after("last.stamp"), counter_after("last.counter"))
+    previous = checkpoints.selectExpr("neighborhood", "struct(file_name, stamp, counter) AS last")
+    dead_ends = Observation()
+    names = stage(
         added.selectExpr("neighborhood", "true AS gained")
         .unionByName(previous, allowMissingColumns=True)
         .groupBy("neighborhood")
-        .agg(*exprs("bool_or(gained) AS gained", "max(stamp) AS stamp", "max(counter) AS counter"))
+        .agg(*exprs("bool_or(gained) AS gained", "max(last) AS last"))
         .where("gained")
-        .selectExpr("neighborhood", f"{name} AS file_name")
+        .selectExpr("neighborhood", f"{name} AS file_name", "last")
+        .selectExpr("* EXCEPT (last)", "(file_name <= last.file_name) IS TRUE AS is_dead_end")
+        .observe(dead_ends, *exprs("count_if(is_dead_end) AS count"))
     )
     entries = _held_records(checkpoints, added).unionByName(
         seen_keys(checkpoints).select(*DEAL), allowMissingColumns=True
     )
-    return write_checkpoints(lookup(entries, names, ["neighborhood"]), checkpoint_dir)
+    usable = names.where("NOT is_dead_end")
+    saved = write_checkpoints(lookup(entries, usable, ["neighborhood"]), checkpoint_dir)
+    unsaved = names.where("is_dead_end").selectExpr("file_name", "NULL", "'no later name is left'")
+    return Written(saved.files.union(unsaved), saved.failed + dead_ends.get.get("count", 0))
 
 
 def summarize(collection: Collection, unwritten: DataFrame | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that restore, check and repair a checkpoint folder.
 
 Their ``data_dir`` is a data folder with the ``checkpoint_files`` table, or the checkpoint folder
-itself. None of them changes it.
+itself, whose large files are read in blocks. None of them changes it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,12 @@ from deedmill.schema import DEAL, FIELDS
 from deedmill.sources.checkpoints import (
     IS_READABLE,
     RECORD_KEYS,
+    comes_in_blocks,
     latest_names,
-    parse,
     read_back,
     read_file_names,
     read_latest,
-    read_whole_files,
+    read_parsed,
     seen_keys,
     stored_records,
     well_named,
@@ -55,35 +55,41 @@ def restore_checkpoint_records(
     latest = materialize(read_latest(spark, data_dir))
     report = Table(spark, quarantine_dir or scratch_path(spark, "quarantine"))
     report.replace(quarantine.unreadable_checkpoints(latest))
-    return stored_records(latest)
+    if not comes_in_blocks(spark, data_dir):
+        return stored_records(latest)
+    offsets = latest.selectExpr("neighborhood", "block", "size(data) AS n").selectExpr(
+        "*", "sum(n) OVER (PARTITION BY neighborhood ORDER BY block) - n AS offset"
+    )
+    blocks = lookup(latest, offsets, ["neighborhood", "block"])
+    return stored_records(blocks, "offset").selectExpr(
+        "neighborhood", "offset + record_num AS record_num", *FIELDS
+    )
 
 
 def restore_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that each neighborhood restarts with: stored, or rebuilt from a legacy file."""
-    return seen_keys(read_latest(spark, data_dir))
+    keys = seen_keys(read_latest(spark, data_dir))
+    return keys.distinct() if comes_in_blocks(spark, data_dir) else keys
 
 
 def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each file's name and content, and that its records, keys and stated count agree.
 
-    A file is checked within its own row, so the job needs no shuffle.
+    A table's file is checked within its own row, with no shuffle. The blocks of a real file are
+    compared by a shuffle of their keys.
     """
     is_named = is_checkpoint_name("file_name")
-    files = read_whole_files(spark, data_dir).selectExpr(
-        "file_name", f"CASE WHEN {is_named} THEN content END AS content"
-    )
-    counts = (
-        parse(files)
-        .selectExpr("*", f"array_distinct({RECORD_KEYS}) AS keys", "format = 'current' AS has_keys")
-        .selectExpr(
-            "file_name",
-            "format",
-            f"CASE WHEN {IS_READABLE} THEN bigint(size(data)) END AS records",
-            f"CASE WHEN {IS_READABLE} THEN bigint(size(data) - size(keys)) END AS repeated_records",
-            "CASE WHEN has_keys THEN record_count END AS stated_count",
-            "if(has_keys, bigint(size(array_except(keys, seen_hashes))), NULL) AS missing_keys",
-            "if(has_keys, bigint(size(array_except(seen_hashes, keys))), NULL) AS orphan_keys",
-        )
+    files = read_parsed(spark, data_dir).selectExpr("*", f"array_distinct({RECORD_KEYS}) AS keys")
+    count = _count_across_blocks if comes_in_blocks(spark, data_dir) else _count_within_rows
+    counts = count(files).selectExpr(
+        "file_name",
+        "format",
+        f"if({IS_READABLE}, bigint(records), NULL) AS records",
+        f"if({IS_READABLE}, bigint(records - n_keys), NULL) AS repeated_records",
+        *(
+            f"if(format = 'current', bigint({name}), NULL) AS {name}"
+            for name in ("stated_count", "missing_keys", "orphan_keys")
+        ),
     )
     status = f"""CASE
         WHEN NOT {is_named} THEN 'bad_name'
@@ -95,14 +101,50 @@ def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.selectExpr("file_name", f"{status} AS status", "* EXCEPT (file_name, format)")
 
 
+def _count_within_rows(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "file_name",
+        "format",
+        "size(data) AS records",
+        "record_count AS stated_count",
+        "size(keys) AS n_keys",
+        "size(array_except(keys, seen_hashes)) AS missing_keys",
+        "size(array_except(seen_hashes, keys)) AS orphan_keys",
+    )
+
+
+def _count_across_blocks(blocks: DataFrame) -> DataFrame:
+    keys = (
+        blocks.selectExpr("file_name", "explode(keys) AS key_hash", "true AS of_record")
+        .union(blocks.selectExpr("file_name", "explode(seen_hashes)", "false"))
+        .groupBy("key_hash", "file_name")
+        .agg(*exprs("bool_or(of_record) AS has_record", "bool_or(NOT of_record) AS is_seen"))
+    )
+    sizes = blocks.selectExpr("file_name", "format", "size(data) AS records", "record_count")
+    return (
+        sizes.unionByName(keys, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            *exprs(
+                "max(format) AS format",
+                "sum(records) AS records",
+                "max(record_count) AS stated_count",
+                "count_if(has_record) AS n_keys",
+                "count_if(NOT is_seen) AS missing_keys",
+                "count_if(NOT has_record) AS orphan_keys",
+            )
+        )
+    )
+
+
 def salvage_checkpoint_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals that older checkpoints hold and a restart would lose, each from its newest file.
 
     A deal is lost exactly if the newest file that holds it is not its neighborhood's latest.
     """
-    files = read_whole_files(spark, data_dir)
-    records = with_key(stored_records(parse(well_named(files)), "file_name"))
-    newest = first_per_key(records, DEAL, ("file_name DESC", "record_num"))
+    files = well_named(read_parsed(spark, data_dir))
+    records = with_key(stored_records(files, "file_name", "block"))
+    newest = first_per_key(records, DEAL, ("file_name DESC", "block", "record_num"))
     latest = latest_names(read_file_names(spark, data_dir)).select("file_name")
     lost = lookup(newest, latest, ["file_name"], "left_anti")
     return lost.select("neighborhood", "key_hash", "file_name", *FIELDS)
@@ -120,16 +162,19 @@ def repair_checkpoints(
     output_dir = output_dir or scratch_path(spark, "repaired")
     if open_folder(spark, output_dir) == open_folder(spark, data_dir):
         raise ValueError("repaired checkpoints would replace their sources; name another folder")
-    files = well_named(read_whole_files(spark, data_dir))
     checked = stage(
-        parse(files).selectExpr("neighborhood", "file_name", "format", "size(data) AS stored")
+        well_named(read_parsed(spark, data_dir))
+        .groupBy("neighborhood", "file_name", "format")
+        .agg(*exprs("sum(size(data)) AS stored"))
     )
     sources = checked.groupBy("neighborhood").agg(
         *exprs(f"max(struct(file_name, format, stored)) FILTER (WHERE {IS_READABLE}) AS source")
     )
     names = sources.where("source IS NOT NULL").select("source.file_name")
-    chosen = parse(well_named(read_whole_files(spark, data_dir, names)))
-    records = with_key(stored_records(chosen, "file_name")).withColumnRenamed("record_num", "place")
+    chosen = well_named(read_parsed(spark, data_dir, names))
+    records = with_key(stored_records(chosen, "file_name", "block")).selectExpr(
+        "* EXCEPT (block, record_num)", "array(block, record_num) AS place"
+    )
     entries = first_per_key(records, DEAL, ["place"]).unionByName(names, allowMissingColumns=True)
     repaired = write_checkpoints(entries, output_dir).all_or_raise()
 
@@ -157,14 +202,11 @@ def checkpoint_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     A neighborhood's last readable file is its ``base``. Another is ``needed`` if it has keys that
     the base lacks, else ``superseded``.
     """
-    files = well_named(read_whole_files(spark, data_dir)).selectExpr(
-        "*", "coalesce(octet_length(content), 0L) AS size_bytes"
-    )
     files = materialize(
-        parse(files).selectExpr(
+        well_named(read_parsed(spark, data_dir)).selectExpr(
             "file_name",
             "neighborhood",
-            "size_bytes",
+            "size AS size_bytes",
             f"{IS_READABLE} AS is_readable",
             f"array_distinct({RECORD_KEYS}) AS keys",
         )
@@ -180,7 +222,9 @@ def checkpoint_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         WHEN count IS NULL THEN 'superseded'
         ELSE 'needed'
     END"""
-    return files.join(extras.groupBy("file_name").count(), "file_name", "left").selectExpr(
+    counts = extras.select("file_name", "key_hash").distinct().groupBy("file_name").count()
+    judged = files.drop("keys").distinct().join(counts, "file_name", "left")
+    return judged.selectExpr(
         "file_name",
         "neighborhood",
         f"{verdict} AS verdict",

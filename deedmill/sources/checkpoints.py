@@ -55,19 +55,24 @@ def _frame(path: str, counts: Sequence[int]) -> str:
     return f'\n], "timestamp": "{stamp}", "record_count": {counts[0]}}}\n'
 
 
-def _complete_block(_opening: bytes, block: bytes, is_first: bool, is_last: bool) -> bytes:
+def _complete_block(opening: bytes, block: bytes, is_first: bool, is_last: bool) -> bytes:
     """Open and close the list that a block was cut out of."""
-    if not is_first:
-        block = (b'{"data": [' if block.startswith(b"{") else b'{"seen_hashes": [') + block
-    return block if is_last else block.removesuffix(b",") + b"]}"
+    if opening.startswith(b"["):
+        start, end = b"[", b"]"
+    else:
+        start, end = b'{"data": [' if block.startswith(b"{") else b'{"seen_hashes": [', b"]}"
+    block = block if is_first else start + block
+    return block if is_last else block.rstrip().removesuffix(b",") + end
 
 
 # Files are written with one record or key per line, each led by its comma, so that a large one
-# can be read in blocks.
+# can be read in blocks. So can JSON that is indented by two, whose depth tells where items start.
 _LAYOUT = Layout(_frame, sections=2, separator="\n,")
+_INDENTED_OPENING = rb'\{\r?\n  "data": \[\r?\n    \{|\[\r?\n  \{'
+_INDENTED_ITEM_END = rb'\n((?:  ){1,2})\},\r?\n\1(?=\{)|\n    "[0-9a-f]{32}",\r?\n    (?=")'
 SPLITTING = Splitting(
-    opening=re.compile(re.escape(_OPENING.encode()) + rb"[{\n]"),
-    boundary=re.compile(rb'\n,(?=[{"])'),
+    opening=re.compile(re.escape(_OPENING.encode()) + rb"[{\n]|" + _INDENTED_OPENING),
+    boundary=re.compile(rb'\n,(?=[{"])|' + _INDENTED_ITEM_END),
     complete=_complete_block,
 )
 
@@ -83,21 +88,41 @@ def read_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return _list_folder(spark, data_dir).select("file_name")
 
 
-def read_whole_files(
-    spark: SparkSession, data_dir: str, names: DataFrame | None = None
-) -> DataFrame:
-    """The (file_name, content) of all those files, or of the ones in ``names`` only."""
-    in_table = has_table(spark, data_dir, _TABLE)
-    files = read_table(spark, data_dir, _TABLE) if in_table else _list_folder(spark, data_dir)
+def comes_in_blocks(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a file may come as several rows, as a real folder's do and a table's do not."""
+    return not has_table(spark, data_dir, _TABLE)
+
+
+def read_parsed(spark: SparkSession, data_dir: str, names: DataFrame | None = None) -> DataFrame:
+    """All those files, or the ones in ``names``, parsed, a row per ``block``, with their ``size``.
+
+    A file that is not named like a checkpoint is left unparsed, and counts as unreadable.
+    """
+    in_blocks = comes_in_blocks(spark, data_dir)
+    files = _list_folder(spark, data_dir) if in_blocks else read_table(spark, data_dir, _TABLE)
     if names is not None:
         files = lookup(files, names.select("file_name"), ["file_name"], "left_semi")
-    return (files if in_table else read_files(files, data_dir)).select("file_name", "content")
+    if in_blocks:
+        return _read_listed(files, data_dir, SPLITTING)
+    return _parse_blocks(
+        files.selectExpr("*", "coalesce(octet_length(content), 0L) AS size", "0 AS block")
+    )
+
+
+def _read_listed(listing: DataFrame, folder: str, splitting: Splitting) -> DataFrame:
+    # Staged, because the size of a listing tells the planner nothing about that of the contents.
+    return _without_partial_files(stage(_parse_blocks(read_files(listing, folder, splitting))))
+
+
+def _parse_blocks(blocks: DataFrame) -> DataFrame:
+    content = f"CASE WHEN {is_checkpoint_name('file_name')} THEN content END AS content"
+    return parse(blocks.selectExpr("file_name", "size", "block", content))
 
 
 def read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file that each neighborhood restarts from, readable or not, parsed as a whole."""
+    """The parsed blocks of the file that each neighborhood restarts from, readable or not."""
     latest = latest_names(read_file_names(spark, data_dir))
-    return parse(well_named(read_whole_files(spark, data_dir, latest)))
+    return well_named(read_parsed(spark, data_dir, latest))
 
 
 def well_named(files: DataFrame) -> DataFrame:
@@ -167,21 +192,19 @@ def restore(
     use_table = data_dir is not None and has_table(spark, data_dir, _TABLE)
     names = _list_folder(spark, checkpoint_dir) if checkpoint_dir else empty(spark, _LISTED)
     if use_table and names.isEmpty():
-        return materialize(read_latest(spark, data_dir).selectExpr("*", "0 AS block"))
+        return materialize(read_latest(spark, data_dir))
 
     if use_table:
         names = names.unionByName(read_file_names(spark, data_dir), allowMissingColumns=True)
     greatest = exprs("max(struct(file_name, path, size)) AS file")
     latest = stage(well_named(names).groupBy("neighborhood").agg(*greatest).select("file.*"))
-    files = empty(spark, "file_name string, content string, block int")
+    files = _parse_blocks(empty(spark, "file_name string, size bigint, block int, content string"))
     if checkpoint_dir:
-        saved = read_files(latest.where("path IS NOT NULL"), checkpoint_dir, splitting)
-        files = files.union(saved.select(*files.columns))
+        saved = latest.where("path IS NOT NULL")
+        files = files.union(_read_listed(saved, checkpoint_dir, splitting))
     if use_table:
-        archived = read_whole_files(spark, data_dir, latest.where("path IS NULL"))
-        files = files.union(archived.selectExpr("*", "0 AS block"))
-    # Staged, because the size of a listing tells the planner nothing about that of the contents.
-    return _without_partial_files(stage(parse(well_named(files))))
+        files = files.union(stage(read_parsed(spark, data_dir, latest.where("path IS NULL"))))
+    return well_named(files)
 
 
 def _without_partial_files(blocks: DataFrame) -> DataFrame:

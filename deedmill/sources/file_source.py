@@ -5,17 +5,18 @@ split a CSV file with line breaks in its fields, or a JSON document.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from deedmill.sources.storage import Folder, open_folder
 from deedmill.sources.table import empty
-from deedmill.workspace import task_count
+from deedmill.workspace import materialize, task_count
 
 _LISTING = "path string, size bigint, modified_at timestamp_ntz"
 _SEARCH_BYTES = 1024 * 1024
@@ -39,14 +40,37 @@ class Splitting:
 def list_files(spark: SparkSession, location: str, recursive: bool = False) -> DataFrame:
     """The files that are there now, as (path below ``location``, size, modified_at in UTC).
 
-    As with Spark's own sources, only the names are listed up front; tasks read the contents.
+    Only the top folder is listed here. With ``recursive``, tasks list its subfolders.
     """
     folder = open_folder(spark, location)
-    files = [
-        (entry.path.removeprefix(f"{folder.path}/"), entry.size, entry.mtime.replace(tzinfo=None))
-        for entry in folder.files(recursive)
-    ]
-    return spark.createDataFrame(files, _LISTING) if files else empty(spark, _LISTING)
+    entries = folder.entries()
+    top = _listing(folder, [entry for entry in entries if entry.is_file])
+    files = spark.createDataFrame(top, _LISTING) if len(top) else empty(spark, _LISTING)
+    subfolders = [entry.path for entry in entries if recursive and not entry.is_file]
+    if not subfolders:
+        return files
+    below = spark.createDataFrame(pa.table({"path": subfolders})).repartition(
+        min(len(subfolders), task_count(spark))
+    )
+    return files.union(materialize(below.mapInArrow(partial(_list_subfolders, folder), _LISTING)))
+
+
+def _list_subfolders(folder: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            files = Folder(folder.system, path).files(recursive=True)
+            yield from _listing(folder, files).to_batches()
+
+
+def _listing(folder: Folder, files: Sequence[FileInfo]) -> pa.Table:
+    paths = [file.path.removeprefix(f"{folder.path}/") for file in files]
+    return pa.table(
+        {
+            "path": pa.array(paths, pa.string()),
+            "size": pa.array([file.size for file in files], pa.int64()),
+            "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us")),
+        }
+    )
 
 
 def read_files(files: DataFrame, location: str, splitting: Splitting | None = None) -> DataFrame:

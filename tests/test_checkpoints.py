@@ -1,13 +1,24 @@
 """What the checkpoint jobs write, besides the rows that their SQL statements describe."""
 
+from dataclasses import replace
+
 import pytest
 
 from deedmill.plans import checkpoints
+from deedmill.plans.collect import resume_collection
 from deedmill.schema import FIELDS
+from deedmill.sources import checkpoints as source
 from deedmill.sources.table import Table
 from deedmill.statements import statement
-from tests.support.builders import checkpoint_file, checkpoint_json, deal, write_tables
-from tests.support.compare import run_sql, values_of
+from tests.support.builders import (
+    checkpoint_file,
+    checkpoint_json,
+    deal,
+    key_of,
+    listing_row,
+    write_tables,
+)
+from tests.support.compare import assert_same_rows, run_sql, values_of
 
 
 def test_the_greatest_name_is_the_latest_and_others_are_not_tried(spark, tmp_path):
@@ -45,3 +56,54 @@ def test_repaired_files_pass_the_audit_and_keep_the_stored_order(spark, odd_dir,
 def test_repair_refuses_to_write_over_its_sources(spark, tmp_path):
     with pytest.raises(ValueError, match="another folder"):
         checkpoints.repair_checkpoints(spark, str(tmp_path), f"file:{tmp_path}/")
+
+
+@pytest.fixture(scope="module")
+def large_files(tmp_path_factory):
+    """The same indented checkpoints as a real folder and as a table. The damage is made up."""
+    deals = [deal(number % 25, address='},\n    {"') for number in range(30)]
+    files = [
+        checkpoint_file(checkpoint_json([deal(77), *deals]), counter=1),
+        checkpoint_file(
+            checkpoint_json(deals, seen_hashes=[*map(key_of, deals[9:]), "0"]), counter=2
+        ),
+        checkpoint_file(checkpoint_json(deals, legacy=True).replace("\n", "\r\n"), name="legacy"),
+        checkpoint_file(checkpoint_json(deals[:25]), name="cut", counter=1),
+        checkpoint_file(checkpoint_json(deals)[:-900], name="cut", counter=2),
+        checkpoint_file(checkpoint_json(deals), counter="final"),
+    ]
+    folder = tmp_path_factory.mktemp("files")
+    for file in files:
+        (folder / file["file_name"]).write_bytes(file["content"].encode())
+    return str(folder), write_tables(tmp_path_factory.mktemp("table"), checkpoint_files=files)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "checkpoint_audit",
+        "restore_checkpoint_records",
+        "restore_seen_keys",
+        "salvage_checkpoint_records",
+        "repair_checkpoints",
+        "checkpoint_retention_plan",
+    ],
+)
+def test_a_folder_read_in_blocks_equals_its_table(spark, large_files, monkeypatch, job):
+    folder, data_dir = large_files
+    monkeypatch.setattr(source, "SPLITTING", replace(source.SPLITTING, block_bytes=600))
+    assert source.read_parsed(spark, folder).selectExpr("max(size(data))").first()[0] <= 4
+    assert_same_rows(getattr(checkpoints, job)(spark, folder), run_sql(data_dir, statement(job)))
+
+
+@pytest.mark.parametrize(
+    ("stamp", "counter", "added_again"),
+    [("20991399_000000", 1, 0), ("20240101_000000", 10**18 - 1, 0), ("99999999_999999", 9, 1)],
+)
+def test_a_saved_checkpoint_is_the_latest_or_reported(spark, tmp_path, stamp, counter, added_again):
+    saved = [checkpoint_file(checkpoint_json([deal(1)]), stamp=stamp, counter=counter)]
+    data_dir = write_tables(tmp_path, checkpoint_files=saved, listing_rows=[listing_row(deal(2))])
+    added = [resume_collection(spark, data_dir, f"{tmp_path}/saved").count() for _ in range(2)]
+    assert added == [1, added_again]
+    report = Table(spark, f"{tmp_path}/saved/_reports/quarantine").read()
+    assert values_of(report, "raw") == [("no later name is left",)] * added_again
