@@ -8,8 +8,11 @@ from deedmill.functions.sql import exprs, listed, literal
 from deedmill.functions.text import missing_as_null
 from deedmill.joins import lookup
 from deedmill.schema import FIELD_HEADERS, FIELDS, NEIGHBORHOOD_HEADER
+from deedmill.sources.exports import COMBINED_SUFFIX
 from deedmill.sources.file_sink import Written, write_files
 
+CITY_FILE = f"concat({escape_slashes('city')}, '{COMBINED_SUFFIX}')"
+
 _FIELD_HEADERS = f"array({listed(map(literal, FIELD_HEADERS.values()))})"
 _NEIGHBORHOOD_HEADER = f"array({literal(NEIGHBORHOOD_HEADER)})"
 
@@ -30,8 +33,14 @@ def as_parsed_files(deals: DataFrame) -> DataFrame:
     )
 
 
-def write_combined(files: DataFrame, output_dir: str) -> Written:
-    """Write parsed files to ``CITY_combined.csv``, by ``file_path`` and then ``place``.
+def with_empty_cities(files: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add a file without records for each ``city``, so that its dataset is written in any case."""
+    blanks = cities.selectExpr("city", "array() AS header", "array() AS records", "'' AS file_path")
+    return files.unionByName(blanks, allowMissingColumns=True)
+
+
+def write_combined(files: DataFrame, output_dir: str, path: str = CITY_FILE) -> Written:
+    """Write each city's parsed files to its ``path``, by ``file_path`` and then ``place``.
 
     The columns are the known ones that any of the city's files has, the others by name, and the
     neighborhood. A file's own neighborhood column is stale and left out. Missing values are written
@@ -39,7 +48,6 @@ def write_combined(files: DataFrame, output_dir: str) -> Written:
     """
     known = f"array_intersect({_FIELD_HEADERS}, names)"
     others = f"array_except(names, concat({_FIELD_HEADERS}, {_NEIGHBORHOOD_HEADER}))"
-    path = f"concat({escape_slashes('city')}, '_combined.csv')"
     cities = (
         files.selectExpr("city", f"explode_outer({_COLUMN_NAMES}) AS name")
         .groupBy("city")

@@ -146,7 +146,7 @@ def save_collection(
         written = write_deal_files(deals, output_dir, ["place"])
         unwritten = paths.join(written.failures(), "path") if written.failed else None
         counts = summary.replace(summarize(collection, unwritten))
-        logger.info("collected: %s", counts.where("status = 'total'").first())
+        _log_closing_counts(counts)
         return written
 
     exported, saved, _ = run_together(
@@ -158,6 +158,17 @@ def save_collection(
     _report_failures(report, exported, saved)
 
 
+def _log_closing_counts(summary: DataFrame) -> None:
+    totals = (
+        f"max({name}) FILTER (WHERE status = 'total')"
+        for name in ("records", "added", "duplicates", "removed")
+    )
+    logger.info(
+        "collected %d unique records (%d new, %d duplicates, %d removed); %d neighborhoods failed",
+        *summary.selectExpr(*totals, "count_if(status IN ('failed', 'unwritable'))").first(),
+    )
+
+
 def _report_failures(report: Table, *outputs: Written) -> None:
     for written in outputs:
         if written.failed:

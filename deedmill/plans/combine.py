@@ -4,24 +4,41 @@ A search shows at most a thousand deals, so a city is collected by neighborhood
 afterwards. Except for ``refresh_city_datasets``, ``data_dir`` may be the export folder itself.
 """
 
+import logging
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
-from deedmill.functions.file_names import escape_slashes
-from deedmill.functions.sql import each, exprs
+from deedmill.functions.file_names import escape_slashes, is_loose_export, whole_of_piece
+from deedmill.functions.sql import each, exprs, literal
 from deedmill.functions.text import missing_as_null
+from deedmill.functions.values import parcel_part
 from deedmill.joins import lookup
 from deedmill.operators import quarantine
 from deedmill.operators.collection import BY_ID
-from deedmill.operators.combine import as_parsed_files, report_files, write_combined
+from deedmill.operators.combine import (
+    as_parsed_files,
+    report_files,
+    with_empty_cities,
+    write_combined,
+)
 from deedmill.operators.dedup import first_with_totals
-from deedmill.plans.collect import read_collection, save_collection
+from deedmill.plans.collect import collect_by_id, read_collection, save_collection
 from deedmill.schema import FIELDS, KEY_FIELDS, MAX_PAGES
 from deedmill.sources import exports
+from deedmill.sources.file_source import list_files
 from deedmill.sources.inputs import has_table
+from deedmill.sources.storage import open_folder
 from deedmill.sources.table import Table
 from deedmill.workspace import materialize, run_together, scratch_path, stage
 
-_COMBINED_COLUMNS = ("city", *FIELDS, "neighborhood")
+logger = logging.getLogger(__name__)
+
+_FILE_COLUMNS = (*FIELDS, "neighborhood")
+_COMBINED_COLUMNS = ("city", *_FILE_COLUMNS)
+
+# The log names this many columns at most; the report has them all.
+_LOGGED_COLUMNS = 100
 
 
 def _read_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,21 +51,97 @@ def combine_city_csvs(
     """Combine each city's files into ``CITY_combined.csv``, matching columns by their headers.
 
     A deal's neighborhood is the name of its file. Repeats stay. The written file has all columns of
-    its inputs, unknown ones too; the returned rows have the known ones. The tables
-    ``_reports/combine`` and ``_reports/rejected`` are written beside the files.
+    its inputs, unknown ones too; the returned rows have the known ones. A flat folder of files is
+    one city, named after the folder. The tables ``_reports/combine`` and ``_reports/rejected`` are
+    written beside the files.
+
+    A rerun replaces the earlier output. A city that an earlier run combined, and that has no files
+    any more, is left with a header and no records; no file is ever deleted.
     """
     output_dir = output_dir or scratch_path(spark, "combined")
     files = materialize(_read_files(spark, data_dir).selectExpr("*", "block AS place"))
+    report = Table(spark, f"{output_dir}/_reports/combine")
+    outputs = files
+    if report.history():
+        outputs = with_empty_cities(files, report.read().where("level = 'city'"))
     rejected = quarantine.rejected_records(files)
-    run_together(
+    _, _, counts = run_together(
         spark,
-        lambda: write_combined(files, output_dir).all_or_raise(),
+        lambda: write_combined(outputs, output_dir).all_or_raise(),
         lambda: Table(spark, f"{output_dir}/_reports/rejected").replace(rejected),
-        lambda: Table(spark, f"{output_dir}/_reports/combine").replace(report_files(files)),
+        lambda: _logged_report(files, data_dir),
     )
+    # Replaced last, so that a run that is stopped does not forget the cities still to be emptied.
+    report.replace(counts)
     return exports.deals_of(files, "city", "neighborhood").select(*_COMBINED_COLUMNS)
 
 
+def combine_folder(spark: SparkSession, data_dir: str, output_file: str | None = None) -> DataFrame:
+    """Combine the files ``NAME.csv`` that lie directly in a folder into one CSV file.
+
+    Files are read as in ``combine_city_csvs``, and each one's records stay together and in order.
+    The output replaces any earlier one, and is never its own input. Returns it as read back, with
+    each record's place in its neighborhood as ``record_num``.
+    """
+    source = open_folder(spark, data_dir)
+    if not source.holds(""):
+        raise FileNotFoundError(f"no folder at {data_dir}")
+    output_file = output_file or f"{scratch_path(spark, 'combined')}/combined.csv"
+    output_dir, name = posixpath.dirname(output_file) or ".", posixpath.basename(output_file)
+    listing = list_files(spark, data_dir).where(is_loose_export("path"))
+    if open_folder(spark, output_dir) == source:
+        listing = listing.where(f"path != {literal(name)}")
+
+    parsed = exports.parse(exports.read_listed_exports(listing, data_dir))
+    files = materialize(parsed.selectExpr("* EXCEPT (city)", "'' AS city", "block AS place"))
+    outputs = with_empty_cities(files, spark.sql("SELECT '' AS city"))
+    rejected = quarantine.rejected_records(files)
+    written, _, _ = run_together(
+        spark,
+        lambda: write_combined(outputs, output_dir, literal(name)).all_or_raise(),
+        lambda: Table(spark, f"{output_dir}/_reports/{name}/rejected").replace(rejected),
+        lambda: _logged_report(files, data_dir),
+    )
+
+    records = materialize(exports.read_back(written, output_dir, columns=_FILE_COLUMNS))
+    starts = records.groupBy("neighborhood").agg(*exprs("min(record_num) AS first"))
+    return lookup(records, starts, ["neighborhood"]).selectExpr(
+        *_FILE_COLUMNS, "record_num - first + 1 AS record_num"
+    )
+
+
+def combine_collected_folder(
+    spark: SparkSession,
+    data_dir: str,
+    export_dir: str | None = None,
+    output_file: str | None = None,
+    checkpoint_dir: str | None = None,
+) -> DataFrame:
+    """Collect by id into one flat folder, then combine that folder into a single CSV file.
+
+    Both stages log their closing counts. Returns what ``combine_folder`` does.
+    """
+    export_dir = export_dir or scratch_path(spark, "exports")
+    collect_by_id(spark, data_dir, export_dir, checkpoint_dir)
+    return combine_folder(spark, export_dir, output_file)
+
+
+def _logged_report(files: DataFrame, source: str) -> DataFrame:
+    """The report of parsed files, after its totals have gone to the log."""
+    report = materialize(report_files(files))
+    headers = "array_sort(array_distinct(flatten(collect_set(headers))))"
+    totals = report.where("level = 'city'").selectExpr(
+        "sum(files)", "sum(records + rejected)", "sum(records)", f"slice({headers}, 1, {_LOGGED_COLUMNS})"
+    )
+    n_files, *others = totals.first()
+    if n_files:
+        message = "combining %d files: %d input records, %d output records, columns %s"
+        logger.info(message, n_files, *others)
+    else:
+        logger.warning("there are no CSV files to combine in %s", source)
+    return report
+
+
 def combine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What combining takes in: files, records, rejected records and headers, per file and city."""
     return report_files(_read_files(spark, data_dir))
@@ -116,26 +209,33 @@ def merge_split_exports(
 ) -> DataFrame:
     """Merge the pieces in which a city was exported into ``CITY_merged.csv``, each deal once.
 
-    The pieces are the city's files, old copies such as ``NAME.v2.csv`` included. They overlap, so
-    unlike combining this keeps one record per address, date, price and parcel: that of the newest
-    piece. Returns the merged records with the ``file_path`` that each came from and the number of
-    ``copies`` that the pieces held.
+    The pieces are the city's files; ``_NAME.csv``, ``NAME.v2.csv`` and ``NAME.part2.csv`` all
+    belong to the neighborhood NAME. They overlap, so unlike combining this keeps one record per
+    address, date, price and parcel: that of the newest piece. Records without a date or a real
+    parcel may be equal by chance, and merge only within their neighborhood. Returns the merged
+    records with the ``file_path`` that each came from and the number of ``copies`` that the pieces
+    held.
     """
     pieces = _read_files(spark, data_dir).selectExpr(
-        "*", "TIMESTAMP_NTZ '1970-01-01' - modified_at AS age"
+        "* EXCEPT (neighborhood)",
+        f"{whole_of_piece('neighborhood')} AS neighborhood",
+        "TIMESTAMP_NTZ '1970-01-01' - modified_at AS age",
     )
+    is_identified = f"deal_date IS NOT NULL AND {parcel_part('parcel', 'block')} IS NOT NULL"
     deals = exports.deals_of(pieces, "city", "neighborhood", "age", "file_path", "block")
+    scoped = deals.selectExpr("*", f"if({is_identified}, NULL, neighborhood) AS scope")
     in_file_order = ("file_path", "block", "record_num")
     merged = materialize(
         first_with_totals(
-            deals, (*KEY_FIELDS, "city"), ("age", *in_file_order), "count(*) AS copies"
+            scoped, (*KEY_FIELDS, "city", "scope"), ("age", *in_file_order), "count(*) AS copies"
         )
     )
+    path = f"concat({escape_slashes('city')}, '{exports.MERGED_SUFFIX}')"
     exports.write_deal_files(
-        merged.selectExpr("*", f"concat({escape_slashes('city')}, '_merged.csv') AS path"),
+        merged.selectExpr("*", f"{path} AS path"),
         output_dir or scratch_path(spark, "merged"),
         in_file_order,
-        (*FIELDS, "neighborhood"),
+        _FILE_COLUMNS,
     ).all_or_raise()
     return merged.select(*_COMBINED_COLUMNS, "file_path", "copies")
 

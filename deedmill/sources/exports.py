@@ -1,11 +1,12 @@
 """CSV exports: ``CITY/NEIGHBORHOOD.csv``, with Hebrew headers and a byte-order mark.
 
 Files come from an export folder or from the ``csv_files`` table, which holds such a folder with
-one row per file.
+one row per file. A flat folder, such as a collection writes, is one city that is named after it.
 """
 
 import csv
 import io
+import logging
 import re
 from collections.abc import Callable, Sequence
 
@@ -16,6 +17,7 @@ from deedmill.functions.file_names import (
     escape_slashes,
     export_path_part,
     is_export_path,
+    is_loose_export,
     unescape_slashes,
 )
 from deedmill.functions.sql import each, evaluated_once, literal
@@ -25,10 +27,16 @@ from deedmill.schema import FIELD_HEADERS, FIELDS, NEIGHBORHOOD_HEADER
 from deedmill.sources.file_sink import Layout, Written, write_files
 from deedmill.sources.file_source import Splitting, list_files, read_files
 from deedmill.sources.inputs import has_table, read_table
+from deedmill.sources.storage import open_folder
+
+logger = logging.getLogger(__name__)
 
 NEIGHBORHOOD_FILE = f"concat({escape_slashes('neighborhood')}, '.csv')"
 CITY_AND_NEIGHBORHOOD_FILE = f"concat({escape_slashes('city')}, '/', {NEIGHBORHOOD_FILE})"
 
+COMBINED_SUFFIX = "_combined.csv"
+MERGED_SUFFIX = "_merged.csv"
+
 _HEADERS = FIELD_HEADERS | {"neighborhood": NEIGHBORHOOD_HEADER}
 
 # An odd number of quotes after ordinary text either closes a quoted field or is text itself. So
@@ -60,7 +68,7 @@ def archived_exports(files: DataFrame) -> DataFrame:
 
 
 def list_exports(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The exports that lie in a folder now, for ``read_listed_exports``."""
+    """The exports that lie in a folder's city subfolders now, for ``read_listed_exports``."""
     return list_files(spark, export_dir, recursive=True).where(is_export_path("path"))
 
 
@@ -68,10 +76,12 @@ def read_listed_exports(
     listing: DataFrame, export_dir: str, splitting: Splitting = SPLITTING
 ) -> DataFrame:
     """Listed exports in the form of ``archived_exports``; a large one as several blocks."""
+    own_city = open_folder(listing.sparkSession, export_dir).path.rpartition("/")[2] or "unknown"
+    in_city = f"if({is_loose_export('path')}, concat({literal(own_city)}, '/', path), path)"
     return read_files(listing, export_dir, splitting).selectExpr(
         "path AS file_path",
         *(
-            f"{unescape_slashes(export_path_part('path', part))} AS {part}"
+            f"{unescape_slashes(export_path_part(in_city, part))} AS {part}"
             for part in ("city", "neighborhood")
         ),
         "modified_at",
@@ -81,10 +91,22 @@ def read_listed_exports(
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exports of a data folder, or of an export folder itself."""
+    """The exports of a data folder, of a folder of cities, or of one city's flat folder.
+
+    The datasets that combining and merging write are never taken for exports.
+    """
     if has_table(spark, data_dir, "csv_files"):
         return archived_exports(read_table(spark, data_dir, "csv_files"))
-    return read_listed_exports(list_exports(spark, data_dir), data_dir)
+    is_result = f"endswith(path, '{COMBINED_SUFFIX}') OR endswith(path, '{MERGED_SUFFIX}')"
+    loose = list_files(spark, data_dir).where(f"{is_loose_export('path')} AND NOT ({is_result})")
+    in_cities = list_exports(spark, data_dir)
+    if in_cities.isEmpty():
+        return read_listed_exports(loose, data_dir)
+    if strays := loose.count():
+        logger.warning(
+            "%d CSV file(s) beside the city folders of %s have no city", strays, data_dir
+        )
+    return read_listed_exports(in_cities, data_dir)
 
 
 def parse(files: DataFrame) -> DataFrame:
@@ -119,7 +141,10 @@ def parse(files: DataFrame) -> DataFrame:
 
 
 def deals_of(
-    files: DataFrame, *carried: str, clean: Callable[[str], str] = missing_as_null
+    files: DataFrame,
+    *carried: str,
+    fields: Sequence[str] = FIELDS,
+    clean: Callable[[str], str] = missing_as_null,
 ) -> DataFrame:
     """The records of parsed files: ``carried`` columns, ``record_num`` from 1 in its block, fields.
 
@@ -127,15 +152,15 @@ def deals_of(
     null. No type is inferred, so other text stays as it is and ``3`` never turns into ``3.0``.
     """
     places = (
-        f"int(array_position(header, {literal(header)})) - 1 AS {field}_at"
-        for field, header in FIELD_HEADERS.items()
+        f"int(array_position(header, {literal(_HEADERS[field])})) - 1 AS {field}_at"
+        for field in fields
     )
     return (
         files.selectExpr(*carried, *places, "records")
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records)")
         .where("pos IS NOT NULL")
-        .selectExpr("*", *(f"get(col, {field}_at) AS {field}" for field in FIELDS))
-        .selectExpr(*carried, "pos + 1L AS record_num", *each(clean, FIELDS))
+        .selectExpr("*", *(f"get(col, {field}_at) AS {field}" for field in fields))
+        .selectExpr(*carried, "pos + 1L AS record_num", *each(clean, fields))
     )
 
 
@@ -150,8 +175,13 @@ def write_deal_files(
     return write_files(deals, location, order, csv_text.line_of(columns), layout)
 
 
-def read_back(files: DataFrame, location: str, splitting: Splitting = SPLITTING) -> DataFrame:
-    """Written files as (path, record_num, the fields), with only empty values as null.
+def read_back(
+    files: DataFrame,
+    location: str,
+    splitting: Splitting = SPLITTING,
+    columns: Sequence[str] = FIELDS,
+) -> DataFrame:
+    """Written files as (path, record_num, the columns), with only empty values as null.
 
     Records are numbered from the record counts of the blocks before theirs, so a large file is not
     brought together to be numbered.
@@ -166,6 +196,6 @@ def read_back(files: DataFrame, location: str, splitting: Splitting = SPLITTING)
         .selectExpr("path", "block", f"sum(n) OVER ({earlier}) AS offset")
     )
     numbered = lookup(blocks, offsets, ["path", "block"], "left")
-    return deals_of(numbered, "path", "offset", clean=empty_as_null).selectExpr(
-        "path", "coalesce(offset, 0) + record_num AS record_num", *FIELDS
+    return deals_of(numbered, "path", "offset", fields=columns, clean=empty_as_null).selectExpr(
+        "path", "coalesce(offset, 0) + record_num AS record_num", *columns
     )

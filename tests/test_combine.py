@@ -1,8 +1,10 @@
 """Combining neighborhood files into city datasets."""
 
+from collections import defaultdict
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from itertools import count
 
 import pytest
 
@@ -140,3 +142,74 @@ def test_merged_pieces_hold_each_deal_once_from_the_newest_piece(spark, tmp_path
         [*deal(2, rooms="4").values(), "B"],
         [*deal(3).values(), "B"],
     ]
+
+
+def test_pieces_merge_into_their_neighborhood_and_unidentified_deals_stay_apart(spark, tmp_path):
+    small, large = (deal(address="", parcel="", area_sqm=area) for area in ("50", "120"))
+    placeholder = deal(parcel="0-0-0")
+    pieces = {
+        "City/A.csv": [small, placeholder],
+        "City/A.v2.csv": [small, deal(2, area_sqm="2")],
+        "City/_B.csv": [large, placeholder],
+        "City/C.1.part2.csv": [deal(2), deal(3, area_sqm="3")],
+    }
+    files = [csv_file(deals_csv(deals), path) for path, deals in pieces.items()]
+    merged = combine.merge_split_exports(spark, write_tables(tmp_path, csv_files=files))
+    assert values_of(merged, "neighborhood", "area_sqm", "file_path", "copies") == [
+        ("A", "2", "City/A.v2.csv", 2),
+        ("A", "50", "City/A.csv", 2),
+        ("A", "80", "City/A.csv", 1),
+        ("B", "120", "City/_B.csv", 1),
+        ("B", "80", "City/_B.csv", 1),
+        ("C.1", "3", "City/C.1.part2.csv", 1),
+    ]
+
+
+def test_a_city_that_lost_its_files_keeps_no_stale_records(spark, tmp_path):
+    output = tmp_path / "out"
+    output.mkdir()
+    (output / "Foreign_combined.csv").write_text("not written by the job")
+    for city in "YX":
+        data_dir = write_tables(
+            tmp_path, csv_files=[csv_file(deals_csv([deal()]), f"{city}/A.csv")]
+        )
+        combine.combine_city_csvs(spark, data_dir, str(output))
+    assert len(read_csv(output / "X_combined.csv")) == 2
+    assert read_csv(output / "Y_combined.csv") == [[NEIGHBORHOOD_HEADER]]
+    assert (output / "Foreign_combined.csv").read_text() == "not written by the job"
+
+
+def test_a_collected_folder_combines_to_the_collected_records(spark, data_dir, tmp_path, caplog):
+    caplog.set_level("INFO", "deedmill")
+    collected, summary = brute_force.collect(data_dir)
+    places = defaultdict(partial(count, 1))
+    expected = [
+        {name: None if row[name] in ("", *MISSING_TOKENS) else row[name] for name in FIELDS}
+        | {"neighborhood": row["neighborhood"], "record_num": next(places[row["neighborhood"]])}
+        for row in collected
+    ]
+    folder, output = str(tmp_path / "Town"), tmp_path / "all.csv"
+    assert_same_rows(
+        combine.combine_collected_folder(spark, data_dir, folder, str(output)), expected
+    )
+    assert read_csv(output)[0] == [*HEADERS, NEIGHBORHOOD_HEADER]
+    failed = sum(row["status"] == "failed" for row in summary)
+    assert f"; {failed} neighborhoods failed" in caplog.text
+    assert f"{len(places)} files: {len(expected)} input records" in caplog.text
+
+    as_city = combine.combine_city_csvs(spark, folder)
+    assert values_of(as_city, *FIELDS, "neighborhood") == values_of(
+        expected, *FIELDS, "neighborhood"
+    )
+    assert set(values_of(as_city, "city")) == {("Town",)}
+
+
+def test_a_combined_file_is_replaced_and_is_not_its_own_input(spark, tmp_path, caplog):
+    arguments = (spark, str(tmp_path), str(tmp_path / "all.csv"))
+    assert combine.combine_folder(*arguments).isEmpty()
+    assert "no CSV files" in caplog.text
+    for name in ("007.csv", "_NA.v2.csv", "NA.csv", "upper.CSV"):
+        (tmp_path / name).write_bytes(deals_csv([deal(rooms="NaN")]).encode())
+    for _ in range(2):
+        found = values_of(combine.combine_folder(*arguments), "neighborhood", "record_num", "rooms")
+        assert found == [("007", 1, None), ("NA", 1, None), ("_NA.v2", 1, None)]
