@@ -14,6 +14,7 @@ from deedmill.plans import (
     quality,
     rows,
     runs,
+    sales,
     store,
 )
 from deedmill.streaming import deals as deal_streams
@@ -29,6 +30,8 @@ JOBS = {
         collect.search_collection_summary,
         collect.resume_collection,
         combine.combine_city_csvs,
+        combine.combine_folder,
+        combine.combine_collected_folder,
         combine.combine_report,
         combine.refresh_city_datasets,
         combine.merge_split_exports,
@@ -67,6 +70,8 @@ JOBS = {
         checkpoints.salvage_checkpoint_records,
         checkpoints.repair_checkpoints,
         checkpoints.checkpoint_retention_plan,
+        sales.publish_clean_sales,
+        sales.listing_completeness,
         quality.typed_deals,
         quality.field_quality_profile,
         quality.page_cap_coverage,

@@ -61,6 +61,18 @@ def rejected_records(files: DataFrame) -> DataFrame:
     )
 
 
+def unusable_deals(deals: DataFrame) -> DataFrame:
+    """Deals with a ``reason`` why they are no sale, and their key fields ``as_listed``."""
+    return _entries(
+        deals.where("reason IS NOT NULL"),
+        source="'deal'",
+        neighborhood="neighborhood",
+        location="key_hash",
+        reason="reason",
+        raw="to_json(as_listed)",
+    )
+
+
 def unwritten_files(failures: DataFrame) -> DataFrame:
     """Output files that the file system refused."""
     return _entries(

@@ -1,5 +1,6 @@
 """Deal records as typed values."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,8 +32,8 @@ PARCEL_PART_LIMIT = 10**9
 UNIT_PRICE = "price / area_sqm"
 
 
-def with_types(deals: DataFrame, *required: str) -> DataFrame:
-    """Neighborhood, key and typed columns of the deals with a value in each ``required`` one."""
+def with_types(deals: DataFrame, *required: str, carried: Sequence[str] = ()) -> DataFrame:
+    """Neighborhood, key, typed and ``carried`` columns of deals with all ``required`` values."""
     typed = {}
     for field, parser in FIELD_PARSERS.items():
         if field == "parcel":
@@ -43,6 +44,5 @@ def with_types(deals: DataFrame, *required: str) -> DataFrame:
         checked = {f"checked_{name}": typed[name] for name in required}
         deals = deals.selectExpr("*", evaluated_once(**checked)).dropna(subset=list(checked))
         typed |= dict(zip(required, checked))
-    return deals.selectExpr(
-        "neighborhood", "key_hash", *(f"{value} AS {name}" for name, value in typed.items())
-    )
+    columns = (f"{value} AS {name}" for name, value in typed.items())
+    return deals.selectExpr("neighborhood", "key_hash", *columns, *carried)
