@@ -1,19 +1,19 @@
 """Comparing results regardless of row order, and running SQL statements in DuckDB."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from deedmill.schema import TABLE_SCHEMAS
-
 
 def run_sql(data_dir, sql):
     """The rows of a query over the tables of a data folder, as dictionaries."""
     with duckdb.connect() as database:
-        for table in TABLE_SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

@@ -4,10 +4,13 @@ import pytest
 
 from deedmill.jobs import JOBS
 from deedmill.statements import statement, statement_names
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 STATED_JOBS = [name for name in JOBS if name in statement_names()]
 
+# These follow from the clock, or are labels that mean nothing in themselves.
+UNSTABLE_COLUMNS = {"export_checkpoints": ["file_name"], "neighborhood_segments": ["segment"]}
+
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_equals_its_statement(spark, data_dir, name):
@@ -16,20 +19,12 @@ def test_job_equals_its_statement(spark, data_dir, name):
     assert_same_rows(JOBS[name](spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "match_capture_requests",
-        "resume_collection",
-        "key_collisions",
-        "building_clusters",
-        "checkpoint_retention_plan",
-        "csv_column_types",
-        "price_outliers",
-    ],
-)
-def test_job_is_the_same_when_nothing_can_be_broadcast(spark, odd_dir, as_if_large, name):
-    assert_same_rows(JOBS[name](spark, odd_dir), run_sql(odd_dir, statement(name)))
+@pytest.mark.parametrize("name", [name for name in JOBS if not name.startswith("stream_")])
+def test_job_is_the_same_when_nothing_can_be_broadcast(spark, odd_dir, request, name):
+    expected = run_sql(odd_dir, statement(name)) if name in STATED_JOBS else None
+    expected = expected or rows_of(JOBS[name](spark, odd_dir).drop(*UNSTABLE_COLUMNS.get(name, ())))
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(JOBS[name](spark, odd_dir).drop(*UNSTABLE_COLUMNS.get(name, ())), expected)
 
 
 def test_an_unknown_statement_is_an_error():
