@@ -17,20 +17,6 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Recut batches that are sorted by the integer ``key`` so that no group is divided."""
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        keys = batch[key].to_numpy()
-        last_group = int(np.searchsorted(keys, keys[-1]))
-        if last_group or (held and held[-1][key][-1] != batch[key][0]):
-            yield pa.Table.from_batches([*held, batch[:last_group]])
-            held = []
-        held.append(batch[last_group:])
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def positions_in_runs(lengths: np.ndarray) -> np.ndarray:
     """For runs laid end to end, each element's place in its run: [2, 3] gives 0 1 0 1 2."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)

@@ -90,7 +90,8 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) -> np
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         scores = features @ weights
-        return np.logaddexp(0, scores).sum() - scores @ labels, (sigmoid(scores) - labels) @ features
+        value = np.logaddexp(0, scores).sum() - scores @ labels
+        return value, (sigmoid(scores) - labels) @ features
 
     return _minimize(loss, features.shape[1], penalty)
 

@@ -53,8 +53,8 @@ def find_contamination(
 
     Words are runs of letters and digits, in any case. Similarity is the weighted Jaccard index of
     the two sets of shingles, where an item's shingle weighs less the more items have it, so that a
-    shared prompt is weak evidence. A verbatim copy is always found. An edited one is found if one of its
-    windows is within ``radius`` bits and it reaches ``min_similarity``.
+    shared prompt is weak evidence. A verbatim copy is always found. An edited one is found if one
+    of its windows is within ``radius`` bits and it reaches ``min_similarity``.
 
     A null or wordless text matches nothing, on either side, and an item shorter than a shingle
     matches only verbatim. Repeated rows give one result, null ids are reported as null, and other
@@ -124,7 +124,8 @@ def _item_windows(items: DataFrame) -> DataFrame:
     fingerprint = f"""aggregate(sequence(0, 63), 0L,
         (bits, bit) -> if(2 * {votes} > size, bits | shiftleft(1L, bit), bits))"""
     offsets = f"filter(sequence(0, length - size), offset -> offset % size < {2 * STRIDE})"
-    windows = f"transform({offsets}, at -> struct(at AS offset, slice(words, at + 1, size) AS words))"
+    windows = f"""transform({offsets},
+        at -> struct(at AS offset, slice(words, at + 1, size) AS words))"""
     return (
         items.selectExpr(
             "*",
@@ -204,9 +205,10 @@ def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) ->
 
     shared = weight_of("array_intersect(tier.shingles, own)")
     surplus = f"{weight('1')} * size(array_except(own, flatten(tiers.shingles)))"
+    either = f"{weight_of('tier.shingles')} + {surplus}"
     return (
         lookup(passages, weighed, ["item"])
         .selectExpr("*", evaluated_once(own=shingles))
-        .selectExpr("*", evaluated_once(shared=shared, either=f"{weight_of('tier.shingles')} + {surplus}"))
+        .selectExpr("*", evaluated_once(shared=shared, either=either))
         .selectExpr("*", "shared / either AS similarity")
     )

@@ -1,10 +1,10 @@
 """Scanning candidates a block of dimensions at a time, and abandoning the hopeless ones early.
 
-After a random rotation, the first m of d dimensions hold a Beta(m/2, (d - m)/2) share of any squared
-distance. So a partial distance tests the hypothesis that a candidate is near enough (Gao and Long,
-"High-Dimensional Approximate Nearest Neighbor Search with Reliable and Efficient Distance Comparison
-Operations", 2023). Vectors lie in column blocks, so the dimensions that a test saves are never read
-(Kuffo et al., "PDX: A Data Layout for Vector Similarity Search", 2025).
+After a random rotation, the first m of d dimensions hold a Beta(m/2, (d - m)/2) share of any
+squared distance. So a partial distance tests the hypothesis that a candidate is near enough (Gao
+and Long, "High-Dimensional Approximate Nearest Neighbor Search with Reliable and Efficient Distance
+Comparison Operations", 2023). Vectors lie in column blocks, so the dimensions that a test saves are
+never read (Kuffo et al., "PDX: A Data Layout for Vector Similarity Search", 2025).
 """
 
 import numpy as np

@@ -35,7 +35,8 @@ def hypergeometric(population: str, marked: str, draws: str, *keys: str) -> str:
         (race, k) -> struct(
             race.log_weight + ln({odds_of_next}) AS log_weight,
             greatest(race.leader, struct(
-                race.log_weight - ln(-ln({uniform(*keys, "k")})) AS score, k AS outcome)) AS leader),
+                race.log_weight - ln(-ln({uniform(*keys, "k")})) AS score,
+                k AS outcome)) AS leader),
         race -> race.leader.outcome)"""
 
 

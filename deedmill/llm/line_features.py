@@ -32,7 +32,8 @@ def describe_lines(texts: Sequence[str]) -> Lines:
         for before, line in zip(["", *own], own):
             words = line.split()
             stutters = sum(map(eq, words, words[1:]))
-            measures += len(line), len(words), len(set(words)), stutters, copies[line], line == before
+            measures += len(line), len(words), len(set(words)), stutters
+            measures += copies[line], line == before
         lines += own
         counts.append(len(own))
     lengths, n_words, distinct, stutters, copies, is_echo = (

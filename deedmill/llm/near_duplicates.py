@@ -73,8 +73,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each class that ``near_duplicate_classes`` finds.
 
-    The smallest doc_id stays, null last. Rows with the same id are told apart by a hash of the text,
-    and of rows that are equal in both, any one stays.
+    The smallest doc_id stays, null last. Rows with the same id are told apart by a hash of the
+    text, and of rows that are equal in both, any one stays.
     """
     _, firsts = _classes(docs, shingle_words, max_distance)
     kept = firsts.selectExpr("first AS document").distinct()
@@ -98,6 +98,7 @@ def link_fingerprints(
     wanted = per_shard * total // shard_size
     sample = bounded_sample(points, "fingerprint", wanted, total, HASH_SEED).toArrow()
     top = VantageTree(_unsigned(sample["fingerprint"]), per_shard)
+    # Tasks need only the boundaries, not the sample that they came from.
     top.leaves.clear()
     return (
         points.mapInArrow(

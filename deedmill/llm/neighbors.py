@@ -35,8 +35,9 @@ def search(
 
     A query probes as many of its nearest lists as hold the share ``recall`` of true neighbors, and
     always enough for ``k`` results. In a list, a candidate is abandoned once its partial distance
-    shows, at ``significance``, that it cannot beat the query's k-th best so far. The rest are scored
-    on the original vectors in double precision. Ranks start at 1, and ties go to the smaller vec_id.
+    shows, at ``significance``, that it cannot beat the query's k-th best so far. The rest are
+    scored on the original vectors in double precision. Ranks start at 1, and ties go to the smaller
+    vec_id.
 
     ``queries`` has ``vec_id`` and ``embedding``, and only its ``usable_vectors`` take part. Other
     columns are ignored. With no queries or no vectors the result is empty.

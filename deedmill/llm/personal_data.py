@@ -73,7 +73,9 @@ def redacted(text: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
-        return pa.array([text and _mask(text, found) for text, found in _search(texts)], pa.string())
+        return pa.array(
+            [text and _mask(text, found) for text, found in _search(texts)], pa.string()
+        )
 
     return masked(F.make_valid_utf8(text))
 

@@ -31,8 +31,9 @@ class QualityModel:
         """A struct of ``score``, ``good_share`` and ``line_scores``, from the whole text alone.
 
         ``line_scores`` has the forward-backward probability that each line is good; blank lines are
-        left out. ``good_share`` is their mean, weighted by length. ``score`` is the probability that
-        a document with that share is labelled good. A null or blank text has no lines and scores 0.
+        left out. ``good_share`` is their mean, weighted by length. ``score`` is the probability
+        that a document with that share is labelled good. A null or blank text has no lines and
+        scores 0.
         """
 
         @F.arrow_udf("score double, good_share double, line_scores array<float>")

@@ -153,7 +153,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the plain spans, and all spans."""
 
     def listing(spans: str) -> str:
-        return f"array_join(transform({spans}, it -> concat_ws(':', it.kind, it.start, it.end)), ',')"
+        described = f"transform({spans}, it -> concat_ws(':', it.kind, it.start, it.end))"
+        return f"array_join({described}, ',')"
 
     found = find_personal_data(read_corpus_table(spark, data_dir, "documents"))
     return found.selectExpr("*", "filter(spans, it -> NOT it.disguised) AS plain").selectExpr(

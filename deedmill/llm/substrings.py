@@ -1,9 +1,9 @@
 """Removing long passages that an earlier document already has, by partitioned suffix trees.
 
 As in Mansour et al., "ERA: Efficient Serial and Parallel Suffix Tree Construction for Very Long
-Strings" (2011), a prefix is lengthened until the suffixes that start with it fit in memory, and each
-such group becomes a subtree of its own. ``suffix_tree`` says which suffixes there are and how a
-subtree gives repeats. A branch that only one document reaches is cut before any text moves.
+Strings" (2011), a prefix is lengthened until the suffixes that start with it fit in memory, and
+each such group becomes a subtree of its own. ``suffix_tree`` says which suffixes there are and how
+a subtree gives repeats. A branch that only one document reaches is cut before any text moves.
 """
 
 from collections.abc import Iterator
@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedmill.functions.batches import whole_groups
 from deedmill.functions.sql import evaluated_once, exprs
 from deedmill.joins import lookup
-from deedmill.llm.batches import text_slices, whole_groups
+from deedmill.llm.batches import text_slices
 from deedmill.llm.rows import WORD, decodable
 from deedmill.llm.suffix_tree import PATH_PREFIXES, elect_suffixes, repeated_spans
 from deedmill.workspace import stage, task_count

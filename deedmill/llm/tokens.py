@@ -23,7 +23,8 @@ from deedmill.llm.rows import decodable
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # How byte-level BPE vocabularies in the style of GPT-2 cut text before they merge bytes. A run of
-# white space is matched a thousand characters at a time, or a very long one would overflow the stack.
+# white space is matched a thousand characters at a time, or a very long one would overflow the
+# stack.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,1000}(?!\S))+|\s+"
 )
@@ -85,10 +86,10 @@ def count_section_tokens(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_crossing``, ``n_outside`` and ``sections``.
 
-    ``sections`` is given as a pattern whose matches they are, or as a column of (start, end) structs
-    in code points and in text order. They come back with their ``tokens``. ``n_crossing`` tokens
-    overlap several sections and are allocated by one of the ``RULES``; ``n_outside`` overlap none.
-    The sections' tokens and those outside add up to ``n_tokens``.
+    ``sections`` is given as a pattern whose matches they are, or as a column of (start, end)
+    structs in code points and in text order. They come back with their ``tokens``. ``n_crossing``
+    tokens overlap several sections and are allocated by one of the ``RULES``; ``n_outside`` overlap
+    none. The sections' tokens and those outside add up to ``n_tokens``.
 
     A null text is empty, and null sections are none. A section is clipped to the text and to what
     earlier ones leave, and is empty if a bound is null. Each row stands alone, so repeated rows and

@@ -44,7 +44,9 @@ _BEYOND_LATIN = re.compile(r"[^\x00-\x7f\xc0-\u024f]")
 _NAME = f"(?:{'|'.join(sorted(_DIGITS, key=len, reverse=True))})"
 _DIGIT_NAME = re.compile(rf"(?<![^\W\d_]){_NAME}(?![^\W\d_])", re.IGNORECASE)
 _BETWEEN_NAMES = re.compile(r",? ?|-")
-_BETWEEN_DIGITS = re.compile(rf"[ ,.()\[\]-]{{0,3}}(?:(?:{_DOT_NAMES})[ )\]]{{1,2}})?", re.IGNORECASE)
+_BETWEEN_DIGITS = re.compile(
+    rf"[ ,.()\[\]-]{{0,3}}(?:(?:{_DOT_NAMES})[ )\]]{{1,2}})?", re.IGNORECASE
+)
 _DIGIT_BEFORE = re.compile(rf"[0-9+]{_BETWEEN_DIGITS.pattern}\Z", re.IGNORECASE)
 _DIGIT_AFTER = re.compile(rf"{_BETWEEN_DIGITS.pattern}[0-9]", re.IGNORECASE)
 _LONGEST_GAP = 12
@@ -56,7 +58,8 @@ def _disguised(names: str, sign: str) -> str:
 
 
 # A bare "point" is an ordinary word, unless a digit or a common top-level domain follows.
-_DOT = rf"{_disguised(_DOT_NAMES, '.')}| (?!point (?![0-9]|(?:com|org|net|fr)\b))(?:{_DOT_NAMES}|\.) "
+_ORDINARY_POINT = r"point (?![0-9]|(?:com|org|net|fr)\b)"
+_DOT = rf"{_disguised(_DOT_NAMES, '.')}| (?!{_ORDINARY_POINT})(?:{_DOT_NAMES}|\.) "
 
 # A bare "at" is an ordinary word, unless the domain after it disguises its dot as well.
 _AT = rf"{_disguised(_AT_NAMES, '@')}| @ | (?:{_AT_NAMES}) (?=[a-z0-9.-]{{1,253}}+(?:{_DOT}))"
@@ -162,7 +165,8 @@ class Normalized:
 
 def _origin(alignment: list[tuple[int, int, int, int]], place: int) -> tuple[int, int]:
     """The span that one character had before a transducer."""
-    _, new_end, old_start, old_end = alignment[bisect_right(alignment, place, key=itemgetter(0)) - 1]
+    last_edit = bisect_right(alignment, place, key=itemgetter(0)) - 1
+    _, new_end, old_start, old_end = alignment[last_edit]
     if place < new_end:
         return old_start, old_end
     return old_end + place - new_end, old_end + place - new_end + 1

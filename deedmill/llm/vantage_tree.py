@@ -60,7 +60,7 @@ class VantageTree:
             pending.append((node.inner + 1, asking[distances > node.radius - max_distance]))
 
     def matches(self, queries: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
-        """All pairs within ``max_distance``, leaf by leaf, as a row of queries over one of points."""
+        """All pairs within ``max_distance``, by leaf, as a row of queries over one of points."""
         for leaf, asking in self.reach(queries, max_distance):
             points, near = self.leaves[leaf], queries[asking]
             found = np.flatnonzero(np.bitwise_count(points[:, None] ^ near) <= max_distance)

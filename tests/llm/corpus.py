@@ -19,12 +19,16 @@ DOCUMENT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.st
 def prose(seed, count):
     """``count`` words, hardly any of them twice."""
     draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghiklmnoprstué", k=draw.randint(2, 8))) for _ in range(count)]
+    return [
+        "".join(draw.choices("abcdefghiklmnoprstué", k=draw.randint(2, 8))) for _ in range(count)
+    ]
 
 
 def paragraphs(seed, lines=4):
     """A text that looks like ordinary sentences."""
-    sentences = (" ".join(prose(f"{seed} {n}", 6 + n % 7)).capitalize() + "." for n in range(3 * lines))
+    sentences = (
+        " ".join(prose(f"{seed} {n}", 6 + n % 7)).capitalize() + "." for n in range(3 * lines)
+    )
     return "\n".join(" ".join(next(sentences) for _ in range(3)) for _ in range(lines))
 
 

@@ -28,7 +28,9 @@ def majority(hashes):
 def test_window_fingerprints_are_bitwise_majorities(spark, sizes, stride):
     draw = random.Random(0)
     texts = [(n, [draw.getrandbits(64) - 2**63 for _ in range(n)]) for n in (0, 1, 8, 61, 100)]
-    windows = window_fingerprints(spark.createDataFrame(texts, "n int, hashes array<long>"), sizes, stride)
+    windows = window_fingerprints(
+        spark.createDataFrame(texts, "n int, hashes array<long>"), sizes, stride
+    )
     assert {(n, start, size): bits % 2**64 for n, start, size, bits in windows.collect()} == {
         (n, start, size): majority(hashes[start : start + size])
         for n, hashes in texts
@@ -58,9 +60,13 @@ def test_verbatim_items_of_any_length_are_found_at_any_alignment(spark):
     for length, words in items:
         for lead in range(5):
             text = " ".join(prose("before", lead) + words + prose("after", lead % 2))
-            rows.append((10 * length + lead, text.upper().replace(" ", ",\n") if lead == 4 else text))
+            rows.append(
+                (10 * length + lead, text.upper().replace(" ", ",\n") if lead == 4 else text)
+            )
             expected.append((10 * length + lead, length, 1.0, lead, lead + length, 0))
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), max_index_rows=4_000)
+    found = find_contamination(
+        documents(spark, rows), benchmark(spark, items), max_index_rows=4_000
+    )
     columns = "doc_id", "item_id", "similarity", "start_word", "end_word", "distance"
     assert sorted(values_of(found, *columns)) == expected
 

@@ -19,7 +19,9 @@ def reshared_targets(sizes):
     full = {}
     while True:
         left = 1.5 * sum(sizes.values()) - sum(full.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {
+            source: left * weight / sum(weights.values()) for source, weight in weights.items()
+        }
         over = [source for source, share in shares.items() if share > 2 * sizes[source]]
         if not over:
             return full | shares
@@ -55,7 +57,9 @@ def test_the_sample_corpus_follows_the_recipe(spark, sample_dir, as_if_large):
 def test_excess_is_shared_again_until_no_source_is_over(spark):
     sizes = [("a", 10), ("b", 100), ("c", 890), (None, 0), ("unnamed", 0)]
     recipe = Recipe({"a": 8, "b": 1, "c": 1, None: 3}, budget=1.0, max_copies=2)
-    targets = source_targets(spark.createDataFrame(sizes, "source string, source_size long"), recipe)
+    targets = source_targets(
+        spark.createDataFrame(sizes, "source string, source_size long"), recipe
+    )
     assert dict(values_of(targets, "source", "target")) == {
         "a": 20,
         "b": 200,

@@ -102,7 +102,9 @@ def test_odd_rows_are_classed_and_one_of_each_class_stays(spark, as_if_large):
     staying += [(10, "twice the very same row"), (10, "same id"), (11, "a\xa0b")]
     going = [(2, ""), (3, " \t\n"), (5, "a\x0bB "), (9, f"{long} more"), (None, "a b"), staying[6]]
     docs = documents(spark, staying + going)
-    found = [(key, bits % 2**64, first) for key, bits, first in near_duplicate_classes(docs).collect()]
+    found = [
+        (key, bits % 2**64, first) for key, bits, first in near_duplicate_classes(docs).collect()
+    ]
     assert sorted(found, key=repr) == sorted(expected_classes(staying + going), key=repr)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -49,7 +49,9 @@ def test_clusters_of_uneven_lengths_with_a_crowd_of_copies(spark, as_if_large, m
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
     frame = embeddings(spark, rows)
-    index, queries = build_index(frame, sample_size=3_000, shard_size=500), frame.where("vec_id < 200")
+    index, queries = build_index(frame, sample_size=3_000, shard_size=500), frame.where(
+        "vec_id < 200"
+    )
     assert index.layout.list_sizes.sum() == 4_000
     assert index.probes_for(10, 0.98) < len(index.layout.centroids) / 4
 

@@ -21,7 +21,9 @@ def junk(seed, lines=4):
     return "\n".join(" | ".join(prose(f"{seed} {line}", 20)) + " |" for line in range(lines))
 
 
-TRAINING = [(n, paragraphs(n) if n % 3 else f"{paragraphs(n, n % 2)}\n{junk(n)}") for n in range(150)]
+TRAINING = [
+    (n, paragraphs(n) if n % 3 else f"{paragraphs(n, n % 2)}\n{junk(n)}") for n in range(150)
+]
 LABELS = [(n, int(n % 3 > 0)) for n in range(150)]
 
 
@@ -54,7 +56,9 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
         for path, share in zip(paths, weights / weights.sum()):
             for move in pairwise(path):
                 moves[move] += share
-    for got, wanted in zip(forward_backward(scores, transitions, counts), (marginals, moves, log_partition)):
+    for got, wanted in zip(
+        forward_backward(scores, transitions, counts), (marginals, moves, log_partition)
+    ):
         np.testing.assert_allclose(got, wanted)
 
 
@@ -106,7 +110,9 @@ def test_held_out_labels_have_no_influence(spark, tmp_path):
         folder.mkdir()
         marks = [mark ^ (flip * (crc32(str(key).encode()) % 5 == 0)) for key, mark in LABELS]
         pq.write_table(document_table(TRAINING), folder / "documents.parquet")
-        pq.write_table(pa.table({"doc_id": range(150), "quality": marks}), folder / "labels.parquet")
+        pq.write_table(
+            pa.table({"doc_id": range(150), "quality": marks}), folder / "labels.parquet"
+        )
         results.append(sorted(quality_scores(spark, str(folder)).collect()))
     assert results[0] == results[1]
 

@@ -17,7 +17,9 @@ from tests.support.compare import values_of
 def assert_exact_shards(places, shards):
     whole, extra = divmod(len(places), shards)
     sizes = [whole + (shard < extra) for shard in range(shards)]
-    assert sorted(places) == [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
+    assert sorted(places) == [
+        (shard, slot) for shard in range(shards) for slot in range(sizes[shard])
+    ]
 
 
 def draws(spark, population, marked, taken, count):
@@ -25,7 +27,9 @@ def draws(spark, population, marked, taken, count):
     return [row[0] for row in spark.range(count).selectExpr(draw).collect()]
 
 
-@pytest.mark.parametrize("population, marked, taken", [(20, 7, 12), (10, 9, 8), (5, 0, 3), (0, 0, 0)])
+@pytest.mark.parametrize(
+    "population, marked, taken", [(20, 7, 12), (10, 9, 8), (5, 0, 3), (0, 0, 0)]
+)
 def test_draws_follow_the_hypergeometric_law(spark, population, marked, taken):
     seen = Counter(draws(spark, population, marked, taken, 20_000))
     for hits in range(taken + 1):
@@ -88,7 +92,9 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
 
 def test_the_manifest_describes_every_document(spark, sample_dir):
     manifest = shard_manifest(spark, sample_dir).collect()
-    texts = {key: text.encode() for key, text in read_rows(sample_dir, "documents", "doc_id", "text")}
+    texts = {
+        key: text.encode() for key, text in read_rows(sample_dir, "documents", "doc_id", "text")
+    }
     assert {row.doc_id: (row.size, row.text_crc32) for row in manifest} == {
         key: (len(text) + 16, zlib.crc32(text)) for key, text in texts.items()
     }

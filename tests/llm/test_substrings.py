@@ -3,10 +3,8 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from deedmill.llm.batches import whole_groups
 from deedmill.llm.queries import repeated_passages
 from deedmill.llm.statements import REPEATED_PASSAGES
 from deedmill.llm.substrings import partition_by_prefix, remove_repeats
@@ -56,7 +54,9 @@ def test_patchwork_texts_equal_brute_force(spark, length, group_size):
 
 def test_odd_rows_and_a_crowd_of_copies(spark, as_if_large):
     long, short = " ".join(prose("long", 120_000)), " ".join(prose("short", 60))
-    rows = [(0, None), (1, ""), (2, " \n"), (3, long), (4, f"x {long}"), (None, short), (None, None)]
+    rows = [
+        (0, None), (1, ""), (2, " \n"), (3, long), (4, f"x {long}"), (None, short), (None, None)
+    ]
     rows += [(5, short), (5, short), *((n, f"{n} {short}") for n in range(6, 1_200))]
     assert_equals_brute_force(spark, rows, 50)
 
@@ -64,7 +64,9 @@ def test_odd_rows_and_a_crowd_of_copies(spark, as_if_large):
 def test_spans_name_their_source_and_other_text_stays_as_it_was(spark):
     rows = [(1, "a b c d"), (2, "x  y\na b\tc d\n\nz a b "), (3, "p q r p q r"), (4, "y a b c")]
     result = {row["doc_id"]: row for row in rows_of(remove_repeats(documents(spark, rows), 3))}
-    assert [result[key]["text"] for key in (1, 2, 3, 4)] == [rows[0][1], "x  y\nz a b ", rows[2][1], ""]
+    assert [result[key]["text"] for key in (1, 2, 3, 4)] == [
+        rows[0][1], "x  y\nz a b ", rows[2][1], ""
+    ]
     assert result[2]["removed"] == [{"start_word": 2, "end_word": 6, "source_id": 1}]
     assert result[4]["removed"] == [{"start_word": 0, "end_word": 4, "source_id": 1}]
 
@@ -84,7 +86,9 @@ def test_prefixes_grow_only_until_their_groups_fit(spark):
     frequent = [2 << 56 | second << 48 | tail for second in range(4) for tail in range(5)]
     leaves = [(path, rank) for path in rare + frequent for rank in (1, 2)]
     leaves += [(-1, rank) for rank in range(11)] + [(7, 1), (7, 1)]
-    groups, has_crowds = partition_by_prefix(spark.createDataFrame(leaves, "path long, rank long"), 10)
+    groups, has_crowds = partition_by_prefix(
+        spark.createDataFrame(leaves, "path long, rank long"), 10
+    )
     prefixes = dict(groups.collect())
     assert has_crowds and prefixes[-1] is None and 7 not in prefixes
     assert [len({prefixes[path] for path in paths}) for paths in (rare, frequent)] == [1, 4]
@@ -96,9 +100,3 @@ def test_a_subtree_has_one_node_for_each_prefix():
     for depth in range(7):
         prefixes, nodes = [tuple(row[:depth]) for row in words], tree.nodes_at(depth)
         assert len(set(prefixes)) == len(set(nodes)) == len(set(zip(prefixes, nodes)))
-
-
-def test_groups_are_not_divided_between_batches():
-    batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1, 2], [2], [3], [3, 4, 5])]
-    tables = whole_groups(batches, "key")
-    assert [table["key"].to_pylist() for table in tables] == [[1, 1, 1], [2, 2], [3, 3, 4], [5]]

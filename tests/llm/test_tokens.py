@@ -24,7 +24,9 @@ from deedmill.llm.tokens import (
 from tests.llm.corpus import documents, read_rows
 
 TEXTS = st.lists(
-    st.sampled_from(["the", " ", "  ", "\n", ".", "?! ", "ing", "é", "漢", "🙂", "7", "<|endoftext|>"])
+    st.sampled_from(
+        ["the", " ", "  ", "\n", ".", "?! ", "ing", "é", "漢", "🙂", "7", "<|endoftext|>"]
+    )
 ).map("".join)
 
 
@@ -50,13 +52,16 @@ def offsets():
 def nested_loop(tokens, sections, rule):
     counts, crossing, outside = [0] * len(sections), 0, 0
     for first, last in tokens:
-        overlaps = {n: min(last, end) - max(first, start) for n, (start, end) in enumerate(sections)}
+        overlaps = {
+            n: min(last, end) - max(first, start) for n, (start, end) in enumerate(sections)
+        }
         met = {number: overlap for number, overlap in overlaps.items() if overlap > 0}
         crossing += len(met) > 1
         outside += not met
         for number, overlap in met.items():
             winner = {"first": min(met), "last": max(met), "majority": max(met, key=met.get)}
-            counts[number] += number == winner[rule] if rule in winner else overlap / sum(met.values())
+            share = overlap / sum(met.values())
+            counts[number] += number == winner[rule] if rule in winner else share
     return pytest.approx(counts), crossing, outside
 
 

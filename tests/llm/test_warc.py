@@ -111,8 +111,12 @@ def test_archives_of_other_tools_are_read(spark, tmp_path):
 @pytest.mark.parametrize("rows", [ODD_PAGES, []], ids=["odd", "empty"])
 def test_the_report_of_odd_pages_equals_the_sql_statement(spark, tmp_path, rows):
     pq.write_table(page_table(rows), tmp_path / "pages.parquet")
-    assert_same_rows(archived_pages(spark, str(tmp_path)), run_sql(tmp_path, "pages", ARCHIVED_PAGES))
+    assert_same_rows(
+        archived_pages(spark, str(tmp_path)), run_sql(tmp_path, "pages", ARCHIVED_PAGES)
+    )
 
 
 def test_the_report_of_the_sample_pages_equals_the_sql_statement(spark, sample_dir):
-    assert_same_rows(archived_pages(spark, sample_dir), run_sql(sample_dir, "pages", ARCHIVED_PAGES))
+    assert_same_rows(
+        archived_pages(spark, sample_dir), run_sql(sample_dir, "pages", ARCHIVED_PAGES)
+    )
