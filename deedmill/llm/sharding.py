@@ -1,51 +1,78 @@
-"""A uniformly random shuffle into shards of exact sizes, with one exchange of the rows."""
+"""A uniformly random shuffle into shards of exact sizes, with DataFrame operations only."""
 
-from pyspark.sql import DataFrame, Window
+from math import isqrt
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedmill.joins import lookup
 from deedmill.llm.hypergeometric import communication_matrix
-from deedmill.llm.rows import numbered, packed, uniform
+from deedmill.llm.rows import packed, uniform
 from deedmill.workspace import stage, task_count
 
 # A matrix of up to this many counts, 64 MB, is broadcast. A larger one is joined by a shuffle.
 MAX_BROADCAST_CELLS = 8_000_000
 
-_PIECES_PER_TASK = 8
+_PIECES_PER_TASK = 16
+
+# By default JSON would cut times to milliseconds, and so take different rows for equal.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Give every row a ``shard`` from 0 and a gapless ``slot`` from 0 in it.
 
-    Each partition is permuted in place and cut into one run per shard, by counts drawn from the
-    hypergeometric law. The runs are exchanged, and each shard is permuted again. So every order of
-    the rows is equally likely, and the shards' row counts are at most one apart. A shard is ordered
-    in pieces, so no task holds a whole one.
+    The n rows form about the root of n partitions. Each is permuted in place and cut into one run
+    per shard, by counts drawn from the hypergeometric law. The runs are exchanged, and each shard
+    is permuted again. So every order of the rows is equally likely, and the shards' row counts are
+    at most one apart. A shard is ordered in pieces, so no task holds a whole one.
 
-    No value is looked at: nulls, long texts and repeated rows are rows like any other, and no key
-    can be hot. With fewer rows than shards the last shards are empty. All columns are kept, except
-    that an earlier ``shard`` or ``slot`` is replaced. The same seed gives the same result for the
-    same partitions of input.
+    Partitions follow from the rows' content, so the rows and the seed alone decide the result, on
+    any cluster and after any retry. Nulls, long texts and repeated rows are rows like any other,
+    and copies scatter independently. With fewer rows than shards the last shards are empty. All
+    columns are kept, except that an earlier ``shard`` or ``slot`` is replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    local_order = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
-    permuted = numbered(
-        packed(rows.drop("shard", "slot"), draw=local_order)
-        .sortWithinPartitions("draw")
-        .drop("draw")
+    digest = F.unhex(F.md5(F.to_json(F.struct("*"), _EXACT_TIMES)))
+    digested = packed(rows.drop("shard", "slot"), digest=digest)
+    copies = stage(digested.groupBy("digest").agg(F.count("*").alias("n_rows")))
+    total, most_copies = copies.agg(F.sum("n_rows"), F.max("n_rows")).first()
+    partitions, tasks = isqrt(total or 0) + 1, task_count(rows.sparkSession)
+    partition = f"int(pmod(xxhash64(digest, chunk), {partitions})) AS partition"
+
+    sizes = _in_chunks(copies, partitions).groupBy(F.expr(partition))
+    matrix = stage(
+        communication_matrix(stage(sizes.agg(F.expr("sum(n_rows) AS n_rows"))), shards, seed)
+    )
+    pieces = -(-_PIECES_PER_TASK * tasks // shards)
+    first_slots = (
+        matrix.repartition(tasks)
+        .selectExpr("*", f"explode(sequence(0, bounds[{shards}] - 1)) AS position")
+        .transform(_addressed, shards, pieces, seed)
+        .groupBy("shard", "piece")
+        .count()
+        .selectExpr("*", "sum(count) OVER (PARTITION BY shard ORDER BY piece) - count AS base")
     )
-    sizes = stage(permuted.groupBy("partition").agg(F.count("*").alias("n_rows")))
-    partitions = sizes.count()
-    matrix = stage(communication_matrix(sizes, shards, seed))
-    if partitions * shards <= MAX_BROADCAST_CELLS:
-        matrix = F.broadcast(matrix)
-
-    addressed = permuted.join(matrix, "partition").selectExpr(
-        "row", "partition", "position", f"{_shard_of_position(shards)} AS shard"
+
+    if (most_copies or 0) > partitions:
+        chunked = _with_crowds_divided(digested, copies, partitions)
+    else:
+        chunked = digested.selectExpr("*", "0L AS chunk")
+    is_small = partitions * shards <= MAX_BROADCAST_CELLS
+    in_piece = "PARTITION BY shard, piece ORDER BY draw, partition, position"
+    return (
+        _permuted(chunked.selectExpr("*", partition), seed)
+        .join(F.broadcast(matrix) if is_small else matrix, "partition", "left")
+        .transform(_addressed, shards, pieces, seed)
+        .selectExpr("row", "shard", "piece", f"row_number() OVER ({in_piece}) - 1 AS rank")
+        .join(stage(first_slots), ["shard", "piece"], "left")
+        .selectExpr("row.*", "shard", "base + rank AS slot")
     )
-    tasks = max(partitions, task_count(rows.sparkSession))
-    slotted = _permute_shards(addressed, -(-_PIECES_PER_TASK * tasks // shards), seed)
-    return slotted.select("row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -54,27 +81,47 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _shard_of_position(shards: int) -> str:
-    """A binary search for the last of ``bounds`` that is not above ``position``."""
-    steps = ", ".join(str(2**power) for power in reversed(range(shards.bit_length())))
-    return f"""aggregate(array({steps}), 0,
-        (low, step) -> if(get(bounds, low + step) <= position, low + step, low))"""
+def _in_chunks(counted: DataFrame, size: int) -> DataFrame:
+    """Cut each ``n_rows`` into counts of at most ``size``, numbered from 0 in ``chunk``."""
+    chunks = counted.selectExpr("*", f"explode(sequence(0, (n_rows - 1) DIV {size})) AS chunk")
+    return chunks.withColumn("n_rows", F.expr(f"least(n_rows - chunk * {size}, {size})"))
 
 
-def _permute_shards(addressed: DataFrame, pieces: int, seed: int) -> DataFrame:
-    """Add ``slot``: the rank in the shard of a fresh draw. A piece is a range of such draws."""
-    drawn = addressed.selectExpr(
-        "*", f"{uniform(str(seed), 'partition', 'position')} AS draw"
-    ).selectExpr("*", f"int(draw * {pieces}) AS piece")
-    up_to_piece = Window.partitionBy("shard").orderBy("piece")
-    first_slots = (
-        drawn.groupBy("shard", "piece")
-        .count()
-        .select("shard", "piece", (F.sum("count").over(up_to_piece) - F.col("count")).alias("base"))
+def _with_crowds_divided(digested: DataFrame, copies: DataFrame, size: int) -> DataFrame:
+    """Add ``chunk``. A row with more than ``size`` copies is taken once and copied per chunk."""
+    crowds = stage(copies.where(F.col("n_rows") > size))
+    originals = lookup(digested, crowds, ["digest"]).dropDuplicates(["digest"])
+    return (
+        _in_chunks(originals, size)
+        .repartition(task_count(digested.sparkSession), "digest", "chunk")
+        .selectExpr("*", "explode(sequence(1, n_rows))")
+        .select("row", "digest", "chunk")
+        .unionByName(
+            lookup(digested, crowds, ["digest"], "left_anti").selectExpr("*", "0L AS chunk")
+        )
     )
-    in_piece = Window.partitionBy("shard", "piece").orderBy("draw", "partition", "position")
+
+
+def _permuted(rows: DataFrame, seed: int) -> DataFrame:
+    """Add a random, gapless ``position`` in the partition. Equal rows draw apart by a number."""
+    identity = "digest, chunk, copy"
+    copy = "row_number() OVER (PARTITION BY partition, digest, chunk ORDER BY chunk)"
+    by_draw = f"PARTITION BY partition ORDER BY xxhash64({seed}, {identity}), {identity}"
     return (
-        drawn.withColumn("rank", F.row_number().over(in_piece))
-        .join(stage(first_slots), ["shard", "piece"], "left")
-        .withColumn("slot", F.expr("base + rank - 1"))
+        rows.repartition("partition")
+        .selectExpr("*", f"{copy} AS copy")
+        .selectExpr("row", "partition", f"row_number() OVER ({by_draw}) - 1L AS position")
     )
+
+
+def _addressed(places: DataFrame, shards: int, pieces: int, seed: int) -> DataFrame:
+    """Add the ``shard`` of each place, the ``draw`` that orders it there, and its ``piece``.
+
+    The shard is found by a binary search in ``bounds``. A piece is a range of draws.
+    """
+    steps = ", ".join(str(2**power) for power in reversed(range(shards.bit_length())))
+    shard = f"""aggregate(array({steps}), 0,
+        (low, step) -> if(get(bounds, low + step) <= position, low + step, low))"""
+    draw = uniform(str(seed), "partition", "position")
+    drawn = places.selectExpr("* EXCEPT (bounds)", f"{shard} AS shard", f"{draw} AS draw")
+    return drawn.selectExpr("*", f"int(draw * {pieces}) AS piece")

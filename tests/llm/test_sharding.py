@@ -56,11 +56,13 @@ def test_the_matrix_has_exact_margins_and_the_variance_of_chance(spark):
     assert ((matrix - expected) ** 2 / expected).sum() == pytest.approx(69 * 8, rel=0.2)
 
 
-def test_no_trace_of_the_input_order_is_left_and_the_seed_decides(spark):
+def test_no_trace_of_the_input_order_is_left_and_only_the_seed_decides(spark, configure):
     rows = spark.range(0, 6_001, numPartitions=5)
-    first, again, other = (
-        np.array(sorted(shuffle_into_shards(rows, 7, seed).collect())) for seed in (1, 1, 2)
+    first, other = (
+        np.array(sorted(shuffle_into_shards(rows, 7, seed).collect())) for seed in (1, 2)
     )
+    configure("spark.sql.shuffle.partitions", "3")
+    again = np.array(sorted(shuffle_into_shards(rows.repartition(2), 7, 1).collect()))
     assert_exact_shards([tuple(place) for place in first[:, 1:].tolist()], 7)
     assert np.abs(np.corrcoef(first.T)[0, 1:]).max() < 0.05
     assert (np.diff(first[:, 1]) == 0).mean() == pytest.approx(1 / 7, abs=0.02)
@@ -77,6 +79,12 @@ def test_odd_and_repeated_rows_each_get_a_place(spark, as_if_large, monkeypatch)
     assert_exact_shards(values_of(sharded, "shard", "slot"), 4)
 
 
+def test_copies_of_a_row_scatter_independently(spark):
+    pairs = shuffle_into_shards(spark.range(4_000).selectExpr("id DIV 2 AS id"), 4)
+    together = 4_000 - len(set(values_of(pairs, "id", "shard")))
+    assert together == pytest.approx(2_000 / 4, rel=0.15)
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_rows_than_shards(spark, count):
     places = values_of(shuffle_into_shards(spark.range(count), 5), "shard", "slot")
