@@ -106,13 +106,19 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_index_rows:
         parts = -(-index_rows // max_index_rows)
         for part in range(parts):
             held = index.where(f"stride = {stride} AND pmod(hash(item, offset), {parts}) = {part}")
-            passes.append(
+            hits = (
                 probes.join(F.broadcast(held), "key")
                 .selectExpr("*", "bit_count(fingerprint ^ wanted) AS distance")
                 .where(f"distance <= {radius}")
-                .selectExpr("document", "item", "length", "start - offset AS start", "distance")
+                .withColumn("start", F.expr("start - offset"))
             )
-    places = reduce(DataFrame.union, passes).groupBy("document", "item", "length", "start")
+            # Finished before the next pass starts, so that executors hold one part at a time.
+            passes.append(stage(_nearest_per_place(hits)))
+    return _nearest_per_place(reduce(DataFrame.union, passes)) if passes[1:] else passes[0]
+
+
+def _nearest_per_place(hits: DataFrame) -> DataFrame:
+    places = hits.groupBy("document", "item", "length", "start")
     return places.agg(F.min("distance").alias("distance"))
 
 
