@@ -129,9 +129,9 @@ def combine_collected_folder(
 def _logged_report(files: DataFrame, source: str) -> DataFrame:
     """The report of parsed files, after its totals have gone to the log."""
     report = materialize(report_files(files))
-    headers = "array_sort(array_distinct(flatten(collect_set(headers))))"
+    headers = f"slice(array_distinct(flatten(collect_set(headers))), 1, {_LOGGED_COLUMNS})"
     totals = report.where("level = 'city'").selectExpr(
-        "sum(files)", "sum(records + rejected)", "sum(records)", f"slice({headers}, 1, {_LOGGED_COLUMNS})"
+        "sum(files)", "sum(records + rejected)", "sum(records)", headers
     )
     n_files, *others = totals.first()
     if n_files:
