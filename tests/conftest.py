@@ -10,12 +10,17 @@ from hypothesis import settings
 
 from deedmill.session import build_session
 from deedmill.sources.partitioned import PartitionedTable
+from tests.support import concurrency
 from tests.support.odd_tables import write_odd_tables
 
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
 settings.load_profile("repeatable")
 
 
+def pytest_configure(config):
+    config.pluginmanager.register(concurrency)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session that, like a cluster, runs a failed task again."""
@@ -23,7 +28,7 @@ def spark(tmp_path_factory):
         "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             # On inputs this small, compiling and loading classes cost more than the jobs do.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -78,8 +83,8 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Plan as for big data: nothing is broadcast, and shuffles keep all their partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in concurrency.LARGE_DATA_SETTINGS.items():
+        configure(key, value)
 
 
 @pytest.fixture

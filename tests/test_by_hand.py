@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from math import log
+from uuid import uuid4
 
 import pytest
 
@@ -25,12 +26,14 @@ from tests.support.compare import values_of
 NO_DETAILS = dict.fromkeys(["year_built", "price_per_sqm", "building_floors"])
 
 
-@pytest.fixture
-def run(spark, tmp_path):
+@pytest.fixture(scope="module")
+def run(spark, tmp_path_factory):
     """The named columns of a job's result on the given tables. A and B lie in one city."""
+    root = tmp_path_factory.mktemp("by_hand")
 
     def run_job(name, columns, *arguments, **tables):
-        data_dir = write_tables(tmp_path, neighborhoods=map(neighborhood, "AB"), **tables)
+        folder = root / uuid4().hex
+        data_dir = write_tables(folder, neighborhoods=map(neighborhood, "AB"), **tables)
         return values_of(JOBS[name](spark, data_dir, *arguments), *columns.split())
 
     return run_job

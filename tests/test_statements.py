@@ -8,8 +8,17 @@ from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 STATED_JOBS = [name for name in JOBS if name in statement_names()]
 
-# These follow from the clock, or are labels that mean nothing in themselves.
-UNSTABLE_COLUMNS = {"export_checkpoints": ["file_name"], "neighborhood_segments": ["segment"]}
+JOBS_WITH_LOOKUPS = """
+    collect_by_id collect_by_search collection_summary search_collection_summary resume_collection
+    combine_city_csvs combine_collected_folder refresh_city_datasets csv_column_types
+    export_neighborhood_csvs match_capture_requests key_collisions citywide_unique_deals
+    overlapping_neighborhoods delisted_deals reconcile_csvs_with_checkpoints
+    consolidate_deal_sources restore_checkpoint_records restore_seen_keys
+    salvage_checkpoint_records repair_checkpoints checkpoint_retention_plan publish_clean_sales
+    listing_completeness page_cap_coverage yearly_price_stats monthly_price_trend price_outliers
+    street_price_ranking repeat_sales_index building_clusters approx_distinct_deals
+    approx_price_bands price_model neighborhood_segments
+""".split()
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
@@ -19,12 +28,15 @@ def test_job_equals_its_statement(spark, data_dir, name):
     assert_same_rows(JOBS[name](spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if not name.startswith("stream_")])
+@pytest.mark.parametrize("name", JOBS_WITH_LOOKUPS)
 def test_job_is_the_same_when_nothing_can_be_broadcast(spark, odd_dir, request, name):
-    expected = run_sql(odd_dir, statement(name)) if name in STATED_JOBS else None
-    expected = expected or rows_of(JOBS[name](spark, odd_dir).drop(*UNSTABLE_COLUMNS.get(name, ())))
+    def result():
+        # Which number a segment gets means nothing.
+        return rows_of(JOBS[name](spark, odd_dir).drop("segment"))
+
+    expected = run_sql(odd_dir, statement(name)) if name in STATED_JOBS else result()
     request.getfixturevalue("as_if_large")
-    assert_same_rows(JOBS[name](spark, odd_dir).drop(*UNSTABLE_COLUMNS.get(name, ())), expected)
+    assert_same_rows(result(), expected)
 
 
 def test_an_unknown_statement_is_an_error():
