@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,11 @@ class Table:
         """All completed writes, oldest first."""
         return sorted(Commit(*entry.base_name.split("_", 3)) for entry in self._markers.files())
 
+    @cached_property
+    def last_commit(self) -> Commit | None:
+        """The newest write, for the writer: it is looked up once, and then kept up to date."""
+        return max(self.history(), default=None)
+
     def current(self) -> list[Commit]:
         """The writes that make up the table: the last replacement and the appends after it."""
         commits = self.history()
@@ -68,12 +74,13 @@ class Table:
         return self._write(rows, "append", tag)
 
     def _write(self, rows: DataFrame, mode: str, tag: str) -> DataFrame:
-        number = max((int(commit.number) for commit in self.history()), default=0) + 1
+        number = int(self.last_commit.number) + 1 if self.last_commit else 1
         commit = Commit(f"{number:010d}", mode, uuid.uuid4().hex[:8], tag)
         rows.write.parquet(self._folder_of(commit))
         system, markers = self._markers
         system.create_dir(markers)
         system.open_output_stream(f"{markers}/{'_'.join(commit)}", compression=None).close()
+        self.last_commit = commit
         logger.info("wrote %s", self._folder_of(commit))
         return self._spark.read.schema(rows.schema).parquet(self._folder_of(commit))
 

@@ -1,5 +1,6 @@
 """Running a stream batch by batch, so that each batch reaches its tables exactly once."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,10 +17,11 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A table that is resolved on reading is rewritten when it has more appends than this.
+# A table that is resolved on reading is rewritten once in this many batches.
 MAX_APPENDS = 32
 
 _POLL_SECONDS = 0.1
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -41,10 +43,10 @@ class Batch:
         Only the stream's state knows what the table holds, so one that a stream with other progress
         has written is refused.
         """
-        tags = [commit.tag for commit in table.history()]
-        if not all(tag.startswith(self.stream_id) for tag in tags):
+        last = table.last_commit
+        if last and not last.tag.startswith(self.stream_id):
             raise ValueError("the table was written with other progress, and would get repeats")
-        if self.tag in tags:
+        if last and last.tag == self.tag:
             # The stream's state still needs the batch to be computed.
             rows.write.format("noop").mode("append").save()
         else:
@@ -58,7 +60,7 @@ class Batch:
         A batch writes only its own rows. Now and then the table is rewritten in resolved form.
         """
         self.append_to(table, resolve(rows))
-        if len(table.current()) > MAX_APPENDS:
+        if self.number and self.number % MAX_APPENDS == 0:
             table.replace(resolve(table.read()), self.tag)
 
 
@@ -79,21 +81,18 @@ def run_batches(
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(Batch(rows, number, stream_id))
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", progress_dir)
-        .trigger(**({"processingTime": "36500 days"} if one_batch else {"availableNow": True}))
-        .foreachBatch(on_batch)
-    )
+    trigger = {"processingTime": "36500 days"} if one_batch else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_dir)
     # A stream copies the session's settings when it starts, so the caller's can be put back.
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
-        query = writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_DEFAULTS[key])
+            query = writer.trigger(**trigger).foreachBatch(on_batch).start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             if one_batch and query.lastProgress and not query.status["isTriggerActive"]:
