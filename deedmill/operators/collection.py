@@ -71,7 +71,10 @@ def pages_to_read(captures: DataFrame, route: Route, max_pages: int) -> DataFram
     before any shuffle: the rows are a fraction of the markup's size.
     """
     wanted = f"{route.captures} AND loaded AND page_num BETWEEN 1 AND {max_pages}"
-    pages = walk_visits(with_rows(captures, wanted), "search_text", "rows", max_pages=max_pages)
+    parsed = with_rows(captures, wanted)
+    pages = walk_visits(
+        parsed, "search_text", "rows", max_pages=max_pages, known_table="rows IS NOT NULL"
+    )
     accepted = pages.where("status = 'accepted' AND rows IS NOT NULL")
     return accepted.selectExpr(*PAGE, "rows", "coalesce(search_text, '') AS typed")
 

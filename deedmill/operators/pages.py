@@ -19,12 +19,15 @@ def explode_rows(pages: DataFrame) -> DataFrame:
     return rows.where("row_idx IS NOT NULL").selectExpr(*PAGE, "row_idx", "row.*")
 
 
-def walk_visits(captures: DataFrame, *carried: str, max_pages: int = MAX_PAGES) -> DataFrame:
+def walk_visits(
+    captures: DataFrame, *carried: str, max_pages: int = MAX_PAGES, known_table: str = "false"
+) -> DataFrame:
     """Each distinct capture with its ``status``, ``next_enabled`` and the ``carried`` columns.
 
     A visit is followed from page 1 for as long as each page is there, loaded, shows the table and
     offers a next one. The status is the first that applies of ``out_of_range``, ``unreached``,
-    ``not_loaded``, ``no_table`` and ``accepted``.
+    ``not_loaded``, ``no_table`` and ``accepted``. Markup is searched for the table only where
+    ``known_table`` does not already say that it has one.
 
     A visit is gathered into one array. That holds at most ``max_pages`` pages, because copies merge
     before the shuffle and every page out of range is a group of its own.
@@ -32,7 +35,7 @@ def walk_visits(captures: DataFrame, *carried: str, max_pages: int = MAX_PAGES)
     page = struct(
         "page_num",
         "loaded IS TRUE AS loaded",
-        f"{has_deal_table('html')} AS has_table",
+        f"{known_table} OR {has_deal_table('html')} AS has_table",
         "next_enabled",
         *carried,
     )
