@@ -24,7 +24,8 @@ from deedmill.sources.storage import Folder, open_folder
 from deedmill.workspace import task_count
 
 SUFFIX = ".warc.gz"
-SPLIT_BYTES = 16 * 1024 * 1024
+MIN_SPLIT_BYTES = 128 * 1024
+MAX_SPLIT_BYTES = 64 * 1024 * 1024
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
@@ -32,6 +33,7 @@ _HTTP_HEAD = (
 )
 _BATCH_BYTES = 4 * 1024 * 1024
 _PAGES_PER_SALT = 200
+_RANGES_PER_TASK = 4
 _HEADERS = pa.map_(pa.string(), pa.string())
 _RECORD = pa.schema(
     {
@@ -86,11 +88,12 @@ def write_warc(
     return counts.agg(F.sum("n_records")).first()[0] or 0
 
 
-def read_warc(spark: SparkSession, location: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_warc(spark: SparkSession, location: str, split_bytes: int | None = None) -> DataFrame:
     """Every record of the ``*.warc.gz`` files below ``location``, which need no index.
 
-    Files are cut into ranges of ``split_bytes``. A task scans its range for the gzip magic, decodes
-    each candidate until one is a record, and owns the records that start inside.
+    Files are cut into ranges of ``split_bytes``, by default small enough to give every task some. A
+    task scans its range for the gzip magic, decodes each candidate until one is a record, and owns
+    the records that start inside.
 
     The columns are ``path``, the ``offset`` and ``length`` of the gzip member, ``record_type``,
     ``headers`` and ``http_headers`` (maps with lower-case keys; null without an HTTP message), and
@@ -100,12 +103,14 @@ def read_warc(spark: SparkSession, location: str, split_bytes: int = SPLIT_BYTES
     folder = open_folder(spark, location)
     if not folder.holds(""):
         raise FileNotFoundError(f"no folder at {location}")
-    ranges = (
-        list_files(spark, location, recursive=True)
-        .where(F.col("path").endswith(SUFFIX) & (F.col("size") > 0))
-        .selectExpr("path", f"explode(sequence(0, size - 1, {split_bytes})) AS start")
+    files = list_files(spark, location, recursive=True).where(
+        F.col("path").endswith(SUFFIX) & (F.col("size") > 0)
     )
-    return ranges.repartition(task_count(spark)).mapInArrow(
+    total = files.agg(F.sum("size")).first()[0] or 0
+    tasks = max(task_count(spark), total // (_RANGES_PER_TASK * MAX_SPLIT_BYTES) + 1)
+    split_bytes = split_bytes or max(total // (_RANGES_PER_TASK * tasks), MIN_SPLIT_BYTES)
+    ranges = files.selectExpr("path", f"explode(sequence(0, size - 1, {split_bytes})) AS start")
+    return ranges.repartition(tasks).mapInArrow(
         partial(_read_ranges, folder, split_bytes), from_arrow_schema(_RECORD)
     )
 

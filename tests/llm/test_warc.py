@@ -7,6 +7,8 @@ from itertools import accumulate
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from deedmill.llm.queries import archived_pages
 from deedmill.llm.statements import ARCHIVED_PAGES
@@ -98,6 +100,20 @@ def test_odd_pages_round_trip(spark, tmp_path, as_if_large):
         write_warc(pages, str(tmp_path))
 
 
+def test_a_task_that_dies_while_writing_leaves_no_repeats(spark, tmp_path, configure):
+    @F.udf("string", useArrow=False)
+    def failing_url(page_id):
+        if page_id % 500 == 499 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return "http://a.example/"
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    pages = spark.range(1_000, numPartitions=2).selectExpr("id AS page_id", "string(id) AS html")
+    write_warc(pages.withColumn("url", failing_url("page_id")), str(tmp_path))
+    payloads = [int(row.payload) for row in read_warc(spark, str(tmp_path)).collect()]
+    assert sorted(payloads) == list(range(1_000))
+
+
 def test_archives_of_other_tools_are_read(spark, tmp_path):
     head = b"WARC/1.0\r\nwarc-type:\r\n warcinfo\r\nWARC-Date: 2020\r\nWARC-Record-ID: <a:b>\r\n"
     with gzip.open(tmp_path / "_named.warc.gz", "wb") as file:
