@@ -10,6 +10,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Tells documents apart where ids are missing or repeated. In a struct, null equals null.
 DOCUMENT_KEY = "struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)"
 
+# By default JSON would cut times to milliseconds, and so take different rows for equal.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
 # monotonically_increasing_id() is the partition's number above a counter of this many bits.
 _POSITION_BITS = 33
 
@@ -38,6 +45,17 @@ def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *added)
 
 
+def row_digest() -> Column:
+    """128 bits that are equal only for rows that are equal in every column."""
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256)), 1, 16)
+
+
+def in_chunks(counted: DataFrame, size: int) -> DataFrame:
+    """Cut each positive ``n_rows`` into counts of at most ``size``, numbered in ``chunk``."""
+    chunks = counted.selectExpr("*", f"explode(sequence(0, (n_rows - 1) DIV {size})) AS chunk")
+    return chunks.withColumn("n_rows", F.expr(f"least(n_rows - chunk * {size}, {size})"))
+
+
 def numbered(rows: DataFrame) -> DataFrame:
     """Add the ``partition`` that each row is in and its gapless ``position`` there.
 

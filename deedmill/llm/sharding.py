@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deedmill.joins import lookup
 from deedmill.llm.hypergeometric import communication_matrix
-from deedmill.llm.rows import packed, uniform
+from deedmill.llm.rows import in_chunks, packed, row_digest, uniform
 from deedmill.workspace import stage, task_count
 
 # A matrix of up to this many counts, 64 MB, is broadcast. A larger one is joined by a shuffle.
@@ -15,13 +15,6 @@ MAX_BROADCAST_CELLS = 8_000_000
 
 _PIECES_PER_TASK = 16
 
-# By default JSON would cut times to milliseconds, and so take different rows for equal.
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
-
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Give every row a ``shard`` from 0 and a gapless ``slot`` from 0 in it.
@@ -38,14 +31,13 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    digest = F.unhex(F.md5(F.to_json(F.struct("*"), _EXACT_TIMES)))
-    digested = packed(rows.drop("shard", "slot"), digest=digest)
+    digested = packed(rows.drop("shard", "slot"), digest=row_digest())
     copies = stage(digested.groupBy("digest").agg(F.count("*").alias("n_rows")))
     total, most_copies = copies.agg(F.sum("n_rows"), F.max("n_rows")).first()
     partitions, tasks = isqrt(total or 0) + 1, task_count(rows.sparkSession)
     partition = f"int(pmod(xxhash64(digest, chunk), {partitions})) AS partition"
 
-    sizes = _in_chunks(copies, partitions).groupBy(F.expr(partition))
+    sizes = in_chunks(copies, partitions).groupBy(F.expr(partition))
     matrix = stage(
         communication_matrix(stage(sizes.agg(F.expr("sum(n_rows) AS n_rows"))), shards, seed)
     )
@@ -81,18 +73,12 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _in_chunks(counted: DataFrame, size: int) -> DataFrame:
-    """Cut each ``n_rows`` into counts of at most ``size``, numbered from 0 in ``chunk``."""
-    chunks = counted.selectExpr("*", f"explode(sequence(0, (n_rows - 1) DIV {size})) AS chunk")
-    return chunks.withColumn("n_rows", F.expr(f"least(n_rows - chunk * {size}, {size})"))
-
-
 def _with_crowds_divided(digested: DataFrame, copies: DataFrame, size: int) -> DataFrame:
     """Add ``chunk``. A row with more than ``size`` copies is taken once and copied per chunk."""
     crowds = stage(copies.where(F.col("n_rows") > size))
     originals = lookup(digested, crowds, ["digest"]).dropDuplicates(["digest"])
     return (
-        _in_chunks(originals, size)
+        in_chunks(originals, size)
         .repartition(task_count(digested.sparkSession), "digest", "chunk")
         .selectExpr("*", "explode(sequence(1, n_rows))")
         .select("row", "digest", "chunk")
