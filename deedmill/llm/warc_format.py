@@ -11,7 +11,8 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 
 _GZIP = 16 + zlib.MAX_WBITS
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
-_VERSION_BYTES = 10
+_LENGTH = re.compile(r"[0-9]{1,18}")
+_LONGEST_HEADER = 16 * 1024 * 1024
 _BLANK_LINE = b"\r\n\r\n"
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _READ_BYTES = 16 * 1024
@@ -51,6 +52,12 @@ def split_message(message: bytes) -> tuple[dict[str, str], bytes]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}, body
 
 
+def _warc_fields(head: bytes) -> dict[str, str] | None:
+    fields, _ = split_message(head)
+    is_complete = _VERSION.match(head) and _MANDATORY_FIELDS <= fields.keys()
+    return fields if is_complete and _LENGTH.fullmatch(fields["content-length"]) else None
+
+
 class Archive:
     """An open archive file, of which any byte range can be read alone."""
 
@@ -118,8 +125,12 @@ class Archive:
         return None
 
     def _record_at(self, start: int) -> Member | None:
-        """The record there, if its gzip header, WARC header, length and checksum are all right."""
+        """The record there, if its gzip header, WARC header, length and checksum are all right.
+
+        A false candidate is given up as soon as that shows, so no more than a record is inflated.
+        """
         inflater, content, offset = zlib.decompressobj(_GZIP), bytearray(), start
+        fields, block_start, longest = None, 0, _LONGEST_HEADER
         while not inflater.eof:
             chunk = self._read(offset)
             offset += len(chunk)
@@ -127,15 +138,17 @@ class Archive:
                 content += inflater.decompress(chunk)
             except zlib.error:
                 return None
-            if not chunk or (len(content) >= _VERSION_BYTES and not _VERSION.match(content)):
+            if fields is None and _BLANK_LINE in content:
+                block_start = content.index(_BLANK_LINE) + len(_BLANK_LINE)
+                if (fields := _warc_fields(bytes(content[:block_start]))) is None:
+                    return None
+                longest = block_start + int(fields["content-length"]) + len(_BLANK_LINE)
+            if not chunk or len(content) > longest:
                 return None
-        fields, body = split_message(bytes(content))
-        if not _MANDATORY_FIELDS <= fields.keys() or not fields["content-length"].isdecimal():
-            return None
-        length = int(fields["content-length"])
-        if body[length:] != _BLANK_LINE:
+        if fields is None or content[longest - len(_BLANK_LINE) :] != _BLANK_LINE:
             return None
-        return Member(start, offset - len(inflater.unused_data), fields, body[:length])
+        block = bytes(memoryview(content)[block_start : -len(_BLANK_LINE)])
+        return Member(start, offset - len(inflater.unused_data), fields, block)
 
     def _read(self, offset: int) -> bytes:
         """Some bytes from ``offset`` on, fetched in large requests; none at the end of the file."""
