@@ -27,7 +27,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     Partitions follow from the rows' content, so the rows and the seed alone decide the result, on
     any cluster and after any retry. Nulls, long texts and repeated rows are rows like any other,
     and copies scatter independently. With fewer rows than shards the last shards are empty. All
-    columns are kept, except that an earlier ``shard`` or ``slot`` is replaced.
+    columns are kept, except that an earlier ``shard`` or ``slot`` is replaced. ``rows`` is read
+    twice, and must be the same each time.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -37,10 +38,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     partitions, tasks = isqrt(total or 0) + 1, task_count(rows.sparkSession)
     partition = f"int(pmod(xxhash64(digest, chunk), {partitions})) AS partition"
 
-    sizes = in_chunks(copies, partitions).groupBy(F.expr(partition))
-    matrix = stage(
-        communication_matrix(stage(sizes.agg(F.expr("sum(n_rows) AS n_rows"))), shards, seed)
-    )
+    chunks = in_chunks(copies, partitions)
+    sizes = chunks.groupBy(F.expr(partition)).agg(F.sum("n_rows").alias("n_rows"))
+    matrix = stage(communication_matrix(stage(sizes), shards, seed))
     pieces = -(-_PIECES_PER_TASK * tasks // shards)
     first_slots = (
         matrix.repartition(tasks)
@@ -57,6 +57,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         chunked = digested.selectExpr("*", "0L AS chunk")
     is_small = partitions * shards <= MAX_BROADCAST_CELLS
     in_piece = "PARTITION BY shard, piece ORDER BY draw, partition, position"
+    # Every row finds a partner, but an inner join would compute the digest again for a null test.
     return (
         _permuted(chunked.selectExpr("*", partition), seed)
         .join(F.broadcast(matrix) if is_small else matrix, "partition", "left")
