@@ -27,9 +27,10 @@ MIN_GROUP_SIZE = 1_000
 MAX_GROUP_SIZE = 20_000
 
 _LAST_RANK = 2**63 - 1
-_DOCUMENT = ["rank", "text_hash"]
-_LEAF = "rank long, text_hash long, path long, start int, lead int, n_words int, echoes int"
-_SPAN = "rank long, text_hash long, start int, end int, source long"
+_DOCUMENT = ["rank", "has_id", "text_hash"]
+_DOCUMENT_TYPES = "rank long, has_id boolean, text_hash long"
+_LEAF = f"{_DOCUMENT_TYPES}, path long, start int, lead int, n_words int, echoes int"
+_SPAN = f"{_DOCUMENT_TYPES}, start int, end int, source long"
 _REMOVED = pa.struct({"start_word": pa.int32(), "end_word": pa.int32(), "source_id": pa.int64()})
 _CUT = pa.struct({"n_words": pa.int64(), "removed": pa.list_(_REMOVED), "text": pa.binary()})
 _CUT_TYPE = """n_words long, removed array<struct<start_word int, end_word int, source_id long>>,
@@ -53,10 +54,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, group_size: int | None = N
         raise ValueError("a repeat must have at least one word")
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK)).alias("rank"),
+        F.col("doc_id").isNotNull().alias("has_id"),
         F.xxhash64("text").alias("text_hash"),
-        F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text").alias("row"),
+        "text",
     )
-    text_bytes = decodable("row.text").cast("binary")
+    text_bytes = decodable("text").cast("binary")
     leaves = stage(
         texts.select(*_DOCUMENT, text_bytes.alias("text")).mapInArrow(
             partial(_elect, length), _LEAF
@@ -64,7 +66,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, group_size: int | None = N
     )
     groups, has_crowds = partition_by_prefix(leaves, group_size)
 
-    # Both joins with the texts read this one shuffle of them.
+    # Both joins with the texts need all their columns, and so share this one shuffle.
     texts = texts.repartition(*_DOCUMENT)
     worded = _with_words(texts, lookup(leaves, groups, ["path"]))
     spans = _spans_of_subtrees(worded.where("prefix IS NOT NULL"), length)
@@ -75,12 +77,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, group_size: int | None = N
     )
     return (
         texts.join(per_document, _DOCUMENT, "left")
-        .select("row", F.arrow_udf(_cut_texts, _CUT_TYPE)(text_bytes, "spans").alias("cut"))
+        .select("*", F.arrow_udf(_cut_texts, _CUT_TYPE)(text_bytes, "spans").alias("cut"))
         .selectExpr(
-            "row.doc_id",
+            "if(has_id, rank, NULL) AS doc_id",
             "cut.n_words",
             "aggregate(cut.removed, 0L, (n, it) -> n + it.end_word - it.start_word) AS n_removed",
-            "coalesce(string(cut.text), row.text) AS text",
+            "coalesce(string(cut.text), text) AS text",
             "cut.removed",
         )
     )
@@ -133,7 +135,7 @@ def _with_words(texts: DataFrame, leaves: DataFrame) -> DataFrame:
     per_document = leaves.groupBy(*_DOCUMENT).agg(
         F.expr("collect_list(struct(prefix, start, lead, n_words, echoes)) AS leaves")
     )
-    words = f"regexp_extract_all(make_valid_utf8(row.text), r'{WORD}', 0)"
+    words = f"regexp_extract_all(make_valid_utf8(text), r'{WORD}', 0)"
     return (
         texts.join(per_document, _DOCUMENT)
         .selectExpr(*_DOCUMENT, "leaves", evaluated_once(words=words))

@@ -10,7 +10,7 @@ from deedmill.llm.statements import REPEATED_PASSAGES
 from deedmill.llm.substrings import partition_by_prefix, remove_repeats
 from deedmill.llm.suffix_tree import Subtree
 from tests.llm.corpus import documents, prose, run_sql, words_of
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, final_plan, rows_of
 
 
 def brute_force(rows, length):
@@ -81,6 +81,11 @@ def test_the_sample_corpus_equals_the_sql_statement(spark, sample_dir):
     assert_same_rows(repeated_passages(spark, sample_dir), expected)
 
 
+def test_the_texts_are_shuffled_once(spark, sample_dir, as_if_large):
+    plan = final_plan(repeated_passages(spark, sample_dir))
+    assert plan.count("ReadSchema: struct<doc_id:bigint,text:string>") == 1
+
+
 def test_prefixes_grow_only_until_their_groups_fit(spark):
     rare = [1 << 56 | tail for tail in range(3)]
     frequent = [2 << 56 | second << 48 | tail for second in range(4) for tail in range(5)]
