@@ -23,8 +23,9 @@ from deedmill.llm.suffix_tree import PATH_PREFIXES, elect_suffixes, repeated_spa
 from deedmill.workspace import stage, task_count
 
 # Leaves per subtree. The most take about 60 MB to build; fewer are used to keep all tasks busy.
-MIN_GROUP_SIZE = 1_000
+MIN_GROUP_SIZE = 250
 MAX_GROUP_SIZE = 20_000
+_GROUPS_PER_TASK = 4
 
 _LAST_RANK = 2**63 - 1
 _DOCUMENT = ["rank", "has_id", "text_hash"]
@@ -102,7 +103,7 @@ def partition_by_prefix(leaves: DataFrame, group_size: int | None) -> tuple[Data
     )
     if group_size is None:
         total = pending.agg(F.sum("n_leaves")).first()[0] or 0
-        even_share = total // task_count(leaves.sparkSession)
+        even_share = total // (_GROUPS_PER_TASK * task_count(leaves.sparkSession))
         group_size = min(max(even_share, MIN_GROUP_SIZE), MAX_GROUP_SIZE)
 
     settled = []
