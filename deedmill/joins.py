@@ -17,6 +17,8 @@ _SALTS_PER_PARTITION = 4
 # less than a ten-thousandth of the rows, and is joined unsplit.
 MAX_HOT_KEYS = 10_000
 
+_BY_PARTITION = "spark_partition_id()"
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of a DataFrame's size; for files, their real size."""
@@ -55,7 +57,7 @@ def split_hot_keys(
     partners: DataFrame,
     keys: Sequence[str],
     rows_per_salt: int = ROWS_PER_SALT,
-    spread_by: str = "spark_partition_id()",
+    spread_by: str = _BY_PARTITION,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` to both sides, to be joined or grouped on together with ``keys``.
 
@@ -63,25 +65,39 @@ def split_hot_keys(
     copied to each, marked ``is_hot``. By default a row's salt follows from the partition that it
     is in, which spreads even exact copies and does not change when a lost task runs again.
     """
-    most_salts = _SALTS_PER_PARTITION * task_count(rows.sparkSession)
-    hottest = (
-        rows.groupBy(*keys)
-        .agg(*exprs(f"least(ceil(count(*) / {rows_per_salt}), {most_salts}) AS salts"))
-        .where("salts > 1")
-        .selectExpr(f"{struct(*keys)} AS hot_key", "salts")
-        .orderBy(F.desc("salts"), "hot_key")
-        .limit(MAX_HOT_KEYS)
-    )
-    # With its lineage, the list would put two more copies of ``rows`` into the plan.
-    hot = F.broadcast(materialize(hottest))
-    # Compared as structs, in which null equals null: a missing key can be hot too.
-    is_match = F.expr(f"{struct(*keys)} = hot_key")
-    dealt = rows.join(hot, is_match, "left").selectExpr(
-        *rows.columns, f"pmod({spread_by}, coalesce(salts, 1)) AS salt"
-    )
-    copied = partners.join(hot, is_match, "left").selectExpr(
-        *partners.columns,
-        "salts IS NOT NULL AS is_hot",
-        "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt",
-    )
-    return dealt, copied
+    hot = HotKeys(rows, keys, rows_per_salt)
+    return hot.deal(rows, spread_by), hot.copy(partners)
+
+
+class HotKeys:
+    """The keys of ``rows`` that need salting, for rows that meet several partners in turn."""
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+    ) -> None:
+        most_salts = _SALTS_PER_PARTITION * task_count(rows.sparkSession)
+        hottest = (
+            rows.groupBy(*keys)
+            .agg(*exprs(f"least(ceil(count(*) / {rows_per_salt}), {most_salts}) AS salts"))
+            .where("salts > 1")
+            .selectExpr(f"{struct(*keys)} AS hot_key", "salts")
+            .orderBy(F.desc("salts"), "hot_key")
+            .limit(MAX_HOT_KEYS)
+        )
+        # With its lineage, the list would put more copies of ``rows`` into the plan at every use.
+        self._salts = F.broadcast(materialize(hottest))
+        # Compared as structs, in which null equals null: a missing key can be hot too.
+        self._is_match = F.expr(f"{struct(*keys)} = hot_key")
+
+    def deal(self, rows: DataFrame, spread_by: str = _BY_PARTITION) -> DataFrame:
+        """Give each row one of its key's salts."""
+        salt = f"coalesce(pmod({spread_by}, salts), 0) AS salt"
+        return rows.join(self._salts, self._is_match, "left").selectExpr(*rows.columns, salt)
+
+    def copy(self, partners: DataFrame) -> DataFrame:
+        """Repeat each partner for all of its key's salts."""
+        return partners.join(self._salts, self._is_match, "left").selectExpr(
+            *partners.columns,
+            "salts IS NOT NULL AS is_hot",
+            "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt",
+        )
