@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.batches import whole_groups
 from deedmill.functions.sql import evaluated_once, exprs
-from deedmill.joins import lookup
+from deedmill.joins import HotKeys, lookup
 from deedmill.llm.batches import text_slices
 from deedmill.llm.rows import WORD, decodable
 from deedmill.llm.suffix_tree import PATH_PREFIXES, elect_suffixes, repeated_spans
@@ -68,16 +68,20 @@ def remove_repeats(docs: DataFrame, length: int = 50, group_size: int | None = N
     groups, has_crowds = partition_by_prefix(leaves, group_size)
 
     # Both joins with the texts need all their columns, and so share this one shuffle.
-    texts = texts.repartition(*_DOCUMENT)
-    worded = _with_words(texts, lookup(leaves, groups, ["path"]))
+    repeated_rows = HotKeys(texts, _DOCUMENT)
+    texts = repeated_rows.deal(texts).repartition(*_DOCUMENT, "salt")
+
+    def beside_texts(rows: DataFrame, gathered: str, how: str) -> DataFrame:
+        per_document = repeated_rows.copy(rows.groupBy(*_DOCUMENT).agg(F.expr(gathered)))
+        return texts.join(per_document, [*_DOCUMENT, "salt"], how)
+
+    own_leaves = "collect_set(struct(prefix, start, lead, n_words, echoes)) AS leaves"
+    worded = _with_words(beside_texts(lookup(leaves, groups, ["path"]), own_leaves, "inner"))
     spans = _spans_of_subtrees(worded.where("prefix IS NOT NULL"), length)
     if has_crowds:
         spans = spans.union(_spans_of_crowds(worded.where("prefix IS NULL"), length))
-    per_document = spans.groupBy(*_DOCUMENT).agg(
-        F.expr("sort_array(collect_list(struct(start, end, source))) AS spans")
-    )
     return (
-        texts.join(per_document, _DOCUMENT, "left")
+        beside_texts(spans, "sort_array(collect_set(struct(start, end, source))) AS spans", "left")
         .select("*", F.arrow_udf(_cut_texts, _CUT_TYPE)(text_bytes, "spans").alias("cut"))
         .selectExpr(
             "if(has_id, rank, NULL) AS doc_id",
@@ -131,15 +135,11 @@ def _elect(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                 yield pa.record_batch(dict(zip(_DOCUMENT, owners.columns)) | leaves)
 
 
-def _with_words(texts: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Give leaves their ``words``. Each text is split once, however many leaves it has."""
-    per_document = leaves.groupBy(*_DOCUMENT).agg(
-        F.expr("collect_list(struct(prefix, start, lead, n_words, echoes)) AS leaves")
-    )
+def _with_words(texts: DataFrame) -> DataFrame:
+    """The ``leaves`` of texts, each with its ``words``. A text is split once for all of them."""
     words = f"regexp_extract_all(make_valid_utf8(text), r'{WORD}', 0)"
     return (
-        texts.join(per_document, _DOCUMENT)
-        .selectExpr(*_DOCUMENT, "leaves", evaluated_once(words=words))
+        texts.selectExpr(*_DOCUMENT, "leaves", evaluated_once(words=words))
         .selectExpr(*_DOCUMENT, "words", "inline(leaves)")
         .withColumn("words", F.expr("slice(words, start + 1, n_words)"))
     )

@@ -58,7 +58,7 @@ def test_odd_rows_and_a_crowd_of_copies(spark, as_if_large):
         (0, None), (1, ""), (2, " \n"), (3, long), (4, f"x {long}"), (None, short), (None, None)
     ]
     rows += [(5, short), (5, short), *((n, f"{n} {short}") for n in range(6, 1_200))]
-    assert_equals_brute_force(spark, rows, 50)
+    assert_equals_brute_force(spark, rows + [(7, short)] * 2_500, 50)
 
 
 def test_spans_name_their_source_and_other_text_stays_as_it_was(spark):
