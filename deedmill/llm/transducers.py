@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 Edit = tuple[int, int, str]
 Transducer = Callable[[str], Iterator[Edit]]
 
-# Characters that look like ASCII but are not its compatibility forms, each above what it imitates.
+# Characters that look like ASCII but are not its compatibility forms, beside what they imitate.
 _LOOKALIKES = (
     ("аԁеһіјорԛѕԝхусӏ", "adehijopqswxycl"),
     ("АВСЕНІЈКМОРЅТХУ", "ABCEHIJKMOPSTXY"),
@@ -35,6 +35,7 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for row in _DIGIT_NAMES for digit, name in enumerate(row.split())}
+_DIGITS["oh"] = "0"
 _AT_NAMES = "at|arroba|arobase"
 _DOT_NAMES = "dot|punkt|point|punto"
 
@@ -61,14 +62,20 @@ def _disguised(names: str, sign: str) -> str:
 _ORDINARY_POINT = r"point (?![0-9]|(?:com|org|net|fr)\b)"
 _DOT = rf"{_disguised(_DOT_NAMES, '.')}| (?!{_ORDINARY_POINT})(?:{_DOT_NAMES}|\.) "
 
-# A bare "at" is an ordinary word, unless the domain after it disguises its dot as well.
-_AT = rf"{_disguised(_AT_NAMES, '@')}| @ | (?:{_AT_NAMES}) (?=[a-z0-9.-]{{1,253}}+(?:{_DOT}))"
+# A bare "at" is an ordinary word, unless the domain after it disguises its dot as well, it is in
+# capitals amid lower case, or it stands between a host and what looks like an account's name.
+_SHOUTED_AT = "(?-i:(?<=[a-z0-9]) AT (?=[a-z]))"
+_BARE_AT = rf" (?:{_AT_NAMES}) (?=[a-z0-9.-]{{1,253}}+(?:{_DOT}))"
+_AT = f"{_disguised(_AT_NAMES, '@')}| @ |{_BARE_AT}|{_SHOUTED_AT}"
+_AT_HOST = r" at (?=(?:[a-z0-9-]++\.)+[a-z]{2,}+(?![\w@+%-]|\.\w))"
+_ACCOUNT = re.compile(r"[a-z](?:[._][a-z0-9]+|[0-9]+)\Z", re.IGNORECASE)
+_LONGEST_ACCOUNT = 64
 _SIGN = re.compile(
-    rf"(?=[ _\[({{<])(?<=[a-z0-9])(?:(?P<at>{_AT})|(?P<dot>{_DOT}))(?=[a-z0-9])"
-    r"|\bplus ?(?=[0-9])",
+    rf"(?=[ _\[({{<])(?<=[a-z0-9])(?:(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<at_host>{_AT_HOST}))"
+    r"(?=[a-z0-9])|\bplus ?(?=[0-9])",
     re.IGNORECASE,
 )
-_SIGNS = {"at": "@", "dot": ".", None: "+"}
+_SIGNS = {"at": "@", "at_host": "@", "dot": ".", None: "+"}
 
 # No transducer changes a text that has none of these.
 _CUES = (
@@ -78,6 +85,7 @@ _CUES = (
     _disguised(_AT_NAMES, "@"),
     _disguised(_DOT_NAMES, "."),
     f" (?:{_DOT_NAMES}|[.@]) ",
+    r"(?-i: AT [a-z])| at [a-z0-9-]+\.[a-z0-9-]",
     "plus ?[0-9]",
 )
 
@@ -94,7 +102,7 @@ def decode_escapes(text: str) -> Iterator[Edit]:
 
 
 def fold_homoglyphs(text: str) -> Iterator[Edit]:
-    """Look-alike letters and signs, the digits of any script, and invisible characters."""
+    """Look-alike letters and signs, digits of any script, invisible characters and loose marks."""
     folded: dict[str, str] = {}
     for match in _BEYOND_LATIN.finditer(text):
         character = match[0]
@@ -119,7 +127,7 @@ def read_spelled_digits(text: str) -> Iterator[Edit]:
             or (after and _BETWEEN_DIGITS.fullmatch(text, end, after.start()))
             or (
                 _DIGIT_AFTER.match(text, end)
-                and _DIGIT_BEFORE.search(text, max(start - _LONGEST_GAP, 0), start)
+                and _DIGIT_BEFORE.search(text, start - _LONGEST_GAP, start)
             )
         ):
             yield start, end, _DIGITS[name[0].lower()]
@@ -128,7 +136,9 @@ def read_spelled_digits(text: str) -> Iterator[Edit]:
 def restore_signs(text: str) -> Iterator[Edit]:
     """``[at]``, ``(dot)``, `` dot `` and their like between letters or digits, and ``plus 1``."""
     for match in _SIGN.finditer(text):
-        yield *match.span(), _SIGNS[match.lastgroup]
+        start, end = match.span()
+        if match.lastgroup != "at_host" or _ACCOUNT.search(text, start - _LONGEST_ACCOUNT, start):
+            yield start, end, _SIGNS[match.lastgroup]
 
 
 TRANSDUCERS = (decode_escapes, fold_homoglyphs, read_spelled_digits, restore_signs)
@@ -173,7 +183,7 @@ def _origin(alignment: list[tuple[int, int, int, int]], place: int) -> tuple[int
 
 
 def _fold(character: str) -> str:
-    if unicodedata.category(character) == "Cf":
+    if unicodedata.category(character) in ("Cf", "Mn", "Me"):
         return ""
     if character.isdecimal():
         return str(unicodedata.decimal(character))
