@@ -8,6 +8,9 @@ from deedmill.functions.keys import record_key
 from deedmill.functions.sql import exprs, listed, struct
 from deedmill.schema import COLLECTION_ORDER, DEAL, KEY_FIELDS
 
+# Up to this rank, Spark by default applies a limit per group before the shuffle too.
+_LARGEST_EARLY_LIMIT = 1_000
+
 
 def with_key(records: DataFrame) -> DataFrame:
     """Add each record's ``key_hash``."""
@@ -17,11 +20,18 @@ def with_key(records: DataFrame) -> DataFrame:
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
     """The first ``n`` rows of each key in ``order``, numbered from 1 in ``rank``.
 
-    For ``n`` up to 1,000 Spark applies the limit before the shuffle too, so a key with any number
-    of rows sends at most ``n`` per input partition.
+    A key with any number of rows sends at most ``n`` per input partition to the task that ranks it.
+    Spark sees to that for a small ``n``; a larger one takes a step of its own.
     """
-    rank = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {listed(order)})"
-    return rows.selectExpr("*", f"{rank} AS rank").where(f"rank <= {n}")
+
+    def ranked(candidates: DataFrame, *groups: str) -> DataFrame:
+        rank = f"row_number() OVER (PARTITION BY {listed(groups)} ORDER BY {listed(order)})"
+        return candidates.selectExpr("*", f"{rank} AS rank").where(f"rank <= {n}")
+
+    if n > _LARGEST_EARLY_LIMIT:
+        by_origin = rows.selectExpr("*", "spark_partition_id() AS origin")
+        rows = ranked(by_origin, *keys, "origin").drop("origin", "rank")
+    return ranked(rows, *keys)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from deedmill.functions.batches import whole_groups
 from deedmill.joins import lookup, split_hot_keys
 from deedmill.operators.comparables import value_by_comparables
 from deedmill.operators.components import connected_components
+from deedmill.operators.dedup import top_per_key
 from deedmill.operators.medians import group_with_medians
 from deedmill.plans import duplicates
 from deedmill.plans.deals import read_typed_deals
@@ -59,6 +60,13 @@ def test_a_missing_key_can_be_hot(spark):
     assert Counter(row.salt for row in dealt.collect()) == dict.fromkeys(range(6), 100)
 
 
+def test_a_long_top_list_is_cut_per_partition_first(spark):
+    rows = spark.range(9_000, numPartitions=3).selectExpr("id % 2 AS key", "id")
+    top = top_per_key(rows, ["key"], ["id DESC"], 1_001)
+    assert sorted(row.id for row in top.collect()) == list(range(9_000 - 2_002, 9_000))
+    assert final_plan(top).count("Window [") == 2
+
+
 def test_medians_of_large_groups_are_exact(spark):
     draw = random.Random(1)
     groups = {
