@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Pages and checkpoints compress about twentyfold, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
+    # A store's partitions are listed faster than a job to list them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # One collection job generates more classes than the default cache of a hundred holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a small job.
