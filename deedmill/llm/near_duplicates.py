@@ -78,7 +78,9 @@ def drop_near_duplicates(
     """
     _, firsts = _classes(docs, shingle_words, max_distance)
     kept = firsts.selectExpr("first AS document").distinct()
-    unique = packed(docs, document=F.expr(DOCUMENT_KEY)).dropDuplicates(["document"])
+    # With exactly the other side's type, the join shares the shuffle that merges repeated rows.
+    key = F.expr(DOCUMENT_KEY).cast(kept.schema["document"].dataType)
+    unique = packed(docs, document=key).dropDuplicates(["document"])
     return unique.join(kept, "document", "left_semi").select("row.*")
 
 

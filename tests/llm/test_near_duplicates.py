@@ -15,7 +15,7 @@ from deedmill.llm.near_duplicates import (
 from deedmill.llm.queries import simhash_classes
 from deedmill.llm.vantage_tree import VantageTree
 from tests.llm.corpus import documents, prose, read_rows, words_of
-from tests.support.compare import values_of
+from tests.support.compare import final_plan, values_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -111,5 +111,11 @@ def test_odd_rows_are_classed_and_one_of_each_class_stays(spark, as_if_large):
     assert values_of(kept, "doc_id", "text") == sorted(staying, key=repr)
 
 
+def test_the_texts_are_shuffled_once(spark, sample_dir, as_if_large):
+    kept = drop_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    down_to_the_texts = final_plan(kept).split("FileScan")[0]
+    assert "text" in down_to_the_texts and down_to_the_texts.count("Exchange") == 1
+
+
 def test_no_documents_give_no_classes(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
