@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.sql import exprs
 from deedmill.joins import lookup
-from deedmill.llm.rows import numbered, packed, uniform
-from deedmill.workspace import stage
+from deedmill.llm.rows import in_chunks, numbered, packed, row_digest, uniform
+from deedmill.workspace import stage, task_count
 
-_ALLOTMENT = ("size", "source_size", "target", "copies")
+# A row that the mix holds more often than this is copied by several tasks.
+COPIES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -36,13 +37,21 @@ class Recipe:
 
 
 def mix_sources(docs: DataFrame, size: Column, recipe: Recipe) -> DataFrame:
-    """The mix itself: each row, with all its columns, as often as ``allot_copies`` says."""
-    allotted = _allot(docs, size, recipe).where("copies > 0")
-    return allotted.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
+    """The mix itself: each row, with all its columns, as often as ``allot_copies`` says.
+
+    Only sizes are sorted. The rows are shuffled once, by a digest, with equal ones merged before.
+    """
+    allotted = _allot(docs, size, recipe, row_digest()).where("copies > 0")
+    counts = stage(allotted.groupBy("key").agg(F.sum("copies").alias("n_rows")))
+    taken = packed(docs, key=row_digest()).dropDuplicates(["key"]).join(counts, "key")
+    if not counts.where(F.col("n_rows") > COPIES_PER_TASK).isEmpty():
+        tasks = task_count(docs.sparkSession)
+        taken = in_chunks(taken, COPIES_PER_TASK).repartition(tasks, "key", "chunk")
+    return taken.selectExpr("row", "explode(sequence(1, n_rows))").select("row.*")
 
 
 def allot_copies(docs: DataFrame, size: Column, recipe: Recipe) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``copies`` to rows with a doc_id and a source.
+    """Per row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
 
     A document is expected ``target / source_size`` times. These expectations are summed along its
     source, one random offset per source is added, and the document gets a copy for every integer
@@ -51,12 +60,11 @@ def allot_copies(docs: DataFrame, size: Column, recipe: Recipe) -> DataFrame:
     source of any size, and the result does not depend on how the input is partitioned.
 
     Null is a source of its own, a null or negative size is 0, and a source of size 0 gives nothing.
-    A row without an id and each of several repeated rows is a document. Columns with the names of
-    the added ones are replaced.
+    A row without an id and each of several repeated rows is a document. Other columns are ignored.
     """
-    allotted = _allot(docs, size, recipe)
-    kept = docs.drop(*_ALLOTMENT).columns
-    return allotted.select(*(F.col("row")[name].alias(name) for name in kept), *_ALLOTMENT)
+    return _allot(docs, size, recipe, F.col("doc_id")).selectExpr(
+        "key AS doc_id", "run.source", "size", "source_size", "target", "copies"
+    )
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -92,21 +100,23 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     return F.lit([float(weight) for weight in weights])[place % len(weights)]
 
 
-def _allot(docs: DataFrame, size: Column, recipe: Recipe) -> DataFrame:
-    # The last two keys settle equal ids, and spread wholly equal rows over several tasks.
-    order = {
-        "source": F.col("source"),
-        "size": F.greatest(size.cast("long"), F.lit(0)),
-        "draw": F.xxhash64(F.lit(recipe.seed), "doc_id"),
-        "content": F.xxhash64(F.struct("*").cast("string")),
-        "origin": F.spark_partition_id(),
-    }
+def _allot(docs: DataFrame, size: Column, recipe: Recipe, key: Column) -> DataFrame:
+    """Each row's ``copies``. Of its own columns only ``key`` is kept, which also settles ties."""
+    sized = stage(
+        docs.select(
+            "source",
+            F.greatest(size.cast("long"), F.lit(0)).alias("size"),
+            F.xxhash64(F.lit(recipe.seed), "doc_id").alias("draw"),
+            key.alias("key"),
+        )
+    )
+    # Rows that still tie can change places, so their origin may spread them over several tasks.
     lined_up = numbered(
-        packed(docs, **order)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("row", "source", "size")
-    ).selectExpr("row", "size", "position", "struct(source, partition) AS run")
+        sized.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*sized.columns, "origin")
+        .sortWithinPartitions(*sized.columns)
+        .select("key", "source", "size")
+    ).selectExpr("key", "size", "position", "struct(source, partition) AS run")
 
     # Expectations are equal within a source, so their prefix sum is a product, in which no
     # rounding error builds up.

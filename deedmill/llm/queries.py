@@ -143,8 +143,7 @@ def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, and its source's target."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    sized = stage(docs.select("doc_id", "source", word_count("text").alias("size")))
-    return allot_copies(sized, F.col("size"), RECIPE).selectExpr(
+    return allot_copies(docs, word_count("text"), RECIPE).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
 

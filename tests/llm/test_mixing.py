@@ -69,7 +69,7 @@ def test_excess_is_shared_again_until_no_source_is_over(spark):
     }
 
 
-def test_odd_rows_mix_alike_however_they_are_partitioned(spark, configure):
+def test_odd_rows_mix_alike_however_they_are_partitioned(spark, configure, monkeypatch):
     rows = [(n, "w " * (n % 17), ["é", "Z", "a", None, ""][n % 5]) for n in range(200)]
     rows += [(7, "same row", "a")] * 150 + [(None, None, "a"), (None, "w", "a"), (1, "", "empty")]
     rows += [(900, "long " * 50_000, "Z"), (901, "one two", "é"), (901, "three four", "é")]
@@ -78,11 +78,14 @@ def test_odd_rows_mix_alike_however_they_are_partitioned(spark, configure):
     assert_follows_the_recipe(allotted)
 
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr("deedmill.llm.mixing.COPIES_PER_TASK", 7)
     docs = documents(spark, rows[::-1], 7)
     mixed = mix_sources(docs, word_count("text"), RECIPE)
     assert mixed.columns == docs.columns
-    assert Counter(values_of(mixed, "doc_id", "text")) == Counter(
-        (row["doc_id"], row["text"]) for row in allotted for _ in range(row["copies"])
+    taken = values_of(mixed, "doc_id", "text", "source")
+    assert set(taken) <= set(rows)
+    assert Counter((doc_id, len(words_of(text))) for doc_id, text, _ in taken) == Counter(
+        (row["doc_id"], row["size"]) for row in allotted for _ in range(row["copies"])
     )
 
 
