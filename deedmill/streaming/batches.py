@@ -46,7 +46,7 @@ class Batch:
         last = table.last_commit
         if last and not last.tag.startswith(self.stream_id):
             raise ValueError("the table was written with other progress, and would get repeats")
-        if last and last.tag == self.tag:
+        if last and int(last.tag.rpartition("-")[2]) >= self.number:
             # The stream's state still needs the batch to be computed.
             rows.write.format("noop").mode("append").save()
         else:
