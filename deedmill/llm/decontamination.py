@@ -58,7 +58,7 @@ def find_contamination(
 
     A null or wordless text matches nothing, on either side, and an item shorter than a shingle
     matches only verbatim. Repeated rows give one result, null ids are reported as null, and other
-    columns are ignored.
+    columns are ignored. Texts of any length are searched whole, and an empty side gives no rows.
     """
     if not 0 <= radius < 16:
         raise ValueError("the radius must be from 0 to 15 bits")

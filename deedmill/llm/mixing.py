@@ -40,6 +40,7 @@ def mix_sources(docs: DataFrame, size: Column, recipe: Recipe) -> DataFrame:
     """The mix itself: each row, with all its columns, as often as ``allot_copies`` says.
 
     Only sizes are sorted. The rows are shuffled once, by a digest, with equal ones merged before.
+    ``docs`` is read twice, and must be the same each time.
     """
     allotted = _allot(docs, size, recipe, row_digest()).where("copies > 0")
     counts = stage(allotted.groupBy("key").agg(F.sum("copies").alias("n_rows")))
@@ -60,7 +61,8 @@ def allot_copies(docs: DataFrame, size: Column, recipe: Recipe) -> DataFrame:
     source of any size, and the result does not depend on how the input is partitioned.
 
     Null is a source of its own, a null or negative size is 0, and a source of size 0 gives nothing.
-    A row without an id and each of several repeated rows is a document. Other columns are ignored.
+    A row without an id and each of several repeated rows is a document. Equal sizes are ordered by
+    a hash of the id. Other columns are ignored, and no rows give no rows.
     """
     return _allot(docs, size, recipe, F.col("doc_id")).selectExpr(
         "key AS doc_id", "run.source", "size", "source_size", "target", "copies"
@@ -104,7 +106,7 @@ def _allot(docs: DataFrame, size: Column, recipe: Recipe, key: Column) -> DataFr
     """Each row's ``copies``. Of its own columns only ``key`` is kept, which also settles ties."""
     sized = stage(
         docs.select(
-            "source",
+            F.col("source").cast("string"),
             F.greatest(size.cast("long"), F.lit(0)).alias("size"),
             F.xxhash64(F.lit(recipe.seed), "doc_id").alias("draw"),
             key.alias("key"),

@@ -60,7 +60,8 @@ def near_duplicate_classes(
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the
     smallest doc_id that links reach. Null and wordless texts have the fingerprint 0, which links
     like any other. Repeated rows each get a result. A row without an id links others too, and has a
-    null ``component_id`` only if no id is in reach. Other columns are ignored.
+    null ``component_id`` only if no id is in reach. Other columns are ignored. Texts of any length
+    count whole, and no rows give no rows.
     """
     members, firsts = _classes(docs, shingle_words, max_distance)
     return lookup(members, firsts, ["fingerprint"]).selectExpr(

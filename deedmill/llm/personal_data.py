@@ -55,7 +55,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id`` and ``spans``, the structs that ``find_spans`` gives for the whole text.
 
     A null or empty text has no spans. Each row stands alone, so repeated rows and null ids are
-    searched like any other. Other columns are ignored.
+    searched like any other. Other columns are ignored. Time is linear in a text's length, and no
+    rows give no rows.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))

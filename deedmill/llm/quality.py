@@ -75,7 +75,11 @@ def train_quality_model(
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, with all their columns, whose text scores at least ``min_score``."""
+    """The rows, with all their columns, whose text scores at least ``min_score``.
+
+    Only the text decides, all of it however long. So null and blank texts go, repeated rows stay or
+    go together, nulls elsewhere do not matter, and no rows give no rows.
+    """
     return docs.where(model.assess("text")["score"] >= min_score)
 
 

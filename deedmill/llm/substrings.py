@@ -49,7 +49,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, group_size: int | None = N
 
     A null text has no words and stays null. Rows with the same id, like repeats within a document,
     take nothing from each other. Rows without an id come after all others. Other columns are
-    ignored. ``group_size`` bounds the leaves of a subtree and does not change the result.
+    ignored. Texts of any length are searched whole, and no rows give no rows. ``group_size`` bounds
+    the leaves of a subtree and does not change the result.
     """
     if length < 1:
         raise ValueError("a repeat must have at least one word")

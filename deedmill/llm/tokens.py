@@ -93,7 +93,8 @@ def count_section_tokens(
 
     A null text is empty, and null sections are none. A section is clipped to the text and to what
     earlier ones leave, and is empty if a bound is null. Each row stands alone, so repeated rows and
-    null ids are counted like any other. Other columns are ignored.
+    null ids are counted like any other. Other columns are ignored. A text of any length is encoded
+    in one piece, and no rows give no rows.
     """
     attribution = _attribution(decodable("text"), sections, vocabulary, rule)
     return docs.select("doc_id", attribution.alias("found")).select("doc_id", "found.*")

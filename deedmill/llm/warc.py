@@ -61,7 +61,8 @@ def write_warc(
     ``min_revisit_bytes``, the smallest page_id gets a response record and the others a revisit that
     refers to it. Rows that tie for the smallest all get a response, and a null id comes last. The
     id is in the header ``Page-ID``. A missing url is ``about:blank``, and what cannot stand in a
-    header is percent-encoded. Other columns are ignored.
+    header is percent-encoded. Other columns are ignored. A payload of any size is one record, and
+    no pages give no files.
 
     Each task writes one file, which appears whole or not at all; a task that runs again replaces
     its own file.

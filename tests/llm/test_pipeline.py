@@ -44,6 +44,24 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert_exact_shards(values_of(docs, "shard", "slot"), 40)
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality", [3, 3, 4]),
+        ("near_duplicates", [1, 3, 4]),
+        ("decontamination", [1, 2, 3, 3, 4, None]),
+        ("mixing", [3, 3, 3, 3]),
+        ("sharding", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_a_stage_takes_odd_rows_by_itself(spark, tmp_path, name, expected):
+    rows = [(None, None, None), (1, None, None), (2, "", None), *[(3, paragraphs(1), "a")] * 2]
+    docs = documents(spark, [*rows, (4, paragraphs("long", 4_000), "b")])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_folder(tmp_path, TRAINING))
+    kept = [doc_id for (doc_id,) in values_of(result, "doc_id")]
+    assert kept in ([[*expected, 4], [*expected, 4, 4]] if name == "mixing" else [expected])
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(tmp_path, []))
     assert result.columns == ["doc_id", "text", "source", "shard", "slot"]
