@@ -1,7 +1,8 @@
 """From raw documents to shuffled training shards.
 
 Each stage takes a session, the documents that the one before it kept, and the data folder with the
-labels and the benchmark. All but the last return the columns that they were given.
+labels and the benchmark. All but the last return the columns that they were given, whatever their
+names. Every stage reads texts whole, however long, and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
