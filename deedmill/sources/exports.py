@@ -28,6 +28,7 @@ from deedmill.sources.file_sink import Layout, Written, write_files
 from deedmill.sources.file_source import Splitting, list_files, read_files
 from deedmill.sources.inputs import has_table, read_table
 from deedmill.sources.storage import open_folder
+from deedmill.workspace import stage
 
 logger = logging.getLogger(__name__)
 
@@ -184,18 +185,18 @@ def read_back(
     """Written files as (path, record_num, the columns), with only empty values as null.
 
     Records are numbered from the record counts of the blocks before theirs, so a large file is not
-    brought together to be numbered.
+    brought together to be numbered. Its blocks are parsed once, and kept for the counting.
     """
-    files = files.select("path", "size")
-    blocks = parse(read_files(files, location, splitting))
-    large = files.where(f"size > {splitting.block_bytes}")
-    earlier = "PARTITION BY path ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    offsets = (
-        read_files(large, location, splitting)
-        .selectExpr("path", "block", f"size({csv_text.split_records('content')}) - 1 AS n")
-        .selectExpr("path", "block", f"sum(n) OVER ({earlier}) AS offset")
-    )
-    numbered = lookup(blocks, offsets, ["path", "block"], "left")
+    files, is_large = files.select("path", "size"), f"size > {splitting.block_bytes}"
+    small, large = files.where(f"NOT {is_large}"), files.where(is_large)
+    numbered = parse(read_files(small, location, splitting)).selectExpr("*", "0L AS offset")
+    if not large.isEmpty():
+        parsed = parse(read_files(large, location, splitting))
+        blocks = stage(parsed.selectExpr("*", "size(records) AS n"))
+        offsets = blocks.selectExpr(
+            "path", "block", "sum(n) OVER (PARTITION BY path ORDER BY block) - n AS offset"
+        )
+        numbered = numbered.unionByName(lookup(blocks.drop("n"), offsets, ["path", "block"]))
     return deals_of(numbered, "path", "offset", fields=columns, clean=empty_as_null).selectExpr(
-        "path", "coalesce(offset, 0) + record_num AS record_num", *columns
+        "path", "offset + record_num AS record_num", *columns
     )
