@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmill.joins import lookup
-from deedmill.llm.batches import list_array, positions_in_runs
+from deedmill.llm.batches import list_array
 from deedmill.llm.dimension_scan import (
     BLOCK_DIMENSIONS,
     BestHits,
@@ -72,12 +72,14 @@ def _search(
         raise ValueError("k must be at least 1")
     layout = index.layout
 
-    @F.arrow_udf("cutoff double, shards array<int>")
+    @F.arrow_udf("cutoff double, lists array<int>")
     def route(embeddings: pa.Array) -> pa.Array:
         return _route(layout, probes, k + 1, embeddings)
 
+    first, last = layout.shard_at("0"), layout.shard_at("-1")
+    shards = f"array_distinct(flatten(transform(route.lists, list -> sequence({first}, {last}))))"
     routed = stage(usable_vectors(queries).withColumn("route", route("embedding"))).selectExpr(
-        "vec_id", "embedding", "route.cutoff", "explode(route.shards) AS shard"
+        "vec_id", "embedding", "route.cutoff", f"explode({shards}) AS shard"
     )
     loads = stage(
         routed.groupBy("shard").agg(F.expr(f"ceil(count(*) / {QUERIES_PER_BLOCK}) AS n_blocks"))
@@ -103,20 +105,17 @@ def _search(
 
 
 def _route(layout: Layout, probes: int, least: int, embeddings: pa.Array) -> pa.Array:
-    """Per query, how close a centroid must be to be probed, and the shards of those lists."""
-    first_shards = layout.list_starts // layout.shard_size
-    last_shards = (layout.list_starts + layout.list_sizes - 1) // layout.shard_size
+    """Per query, how close a centroid must be to be probed, and those lists that are not empty."""
     cutoffs, routes = [], []
     for direction in split_norms(as_matrix(embeddings, layout.dimensions))[0]:
         closeness = layout.centroids @ direction
-        order = np.argsort(-closeness)
+        order = np.argsort(-closeness).astype(np.int32)
         enough = np.searchsorted(np.cumsum(layout.list_sizes[order]), least) + 1
         probed = order[: max(probes, enough)]
-        spans = last_shards[probed] - first_shards[probed] + 1
-        routes.append(np.unique(np.repeat(first_shards[probed], spans) + positions_in_runs(spans)))
+        routes.append(probed[layout.list_sizes[probed] > 0])
         cutoffs.append(closeness[probed[-1]] - 1e-9)
-    shards = list_array(map(len, routes), np.concatenate(routes).astype(np.int32))
-    return pa.StructArray.from_arrays([pa.array(cutoffs), shards], ["cutoff", "shards"])
+    lists = list_array(map(len, routes), np.concatenate(routes))
+    return pa.StructArray.from_arrays([pa.array(cutoffs), lists], ["cutoff", "lists"])
 
 
 def _scan_shard(

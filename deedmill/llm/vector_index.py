@@ -40,10 +40,13 @@ class Layout:
         """The length to which vectors are padded."""
         return len(self.rotation)
 
-    @property
-    def list_starts(self) -> np.ndarray:
-        """How many vectors lie before each list."""
-        return np.cumsum(self.list_sizes) - self.list_sizes
+    def shard_at(self, place: str) -> str:
+        """SQL for the shard at a ``place`` in the list ``list``, taken modulo its size."""
+        start, size = (
+            f"array({', '.join(f'{value}L' for value in values)})[list]"
+            for values in (np.cumsum(self.list_sizes) - self.list_sizes, self.list_sizes)
+        )
+        return f"int(({start} + pmod({place}, {size})) DIV {self.shard_size})"
 
 
 @dataclass(frozen=True)
@@ -114,15 +117,11 @@ def build_index(
     rotation = np.linalg.qr(random.standard_normal((dimensions, dimensions))).Q
     layout = Layout(rotation, centroids, sizes, -(-total // shards) if total else 1)
 
-    def of_list(values: np.ndarray) -> str:
-        return f"array({', '.join(f'{value}L' for value in values)})[list]"
-
     def paginate(members: pa.Table) -> pa.Table:
         return _paginate(layout, members)
 
-    place = f"{of_list(layout.list_starts)} + pmod(xxhash64(vec_id), {of_list(sizes)})"
     pages = (
-        listed.selectExpr("*", f"int(({place}) DIV {layout.shard_size}) AS shard")
+        listed.selectExpr("*", f"{layout.shard_at('xxhash64(vec_id)')} AS shard")
         .groupBy("shard", "list")
         .applyInArrow(paginate, _PAGE)
     )
