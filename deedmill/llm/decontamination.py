@@ -69,8 +69,7 @@ def find_contamination(
         .agg(F.expr("collect_set(struct(item_id)) AS ids"))
         .selectExpr("xxhash64(words) AS item", "ids", "words", "size(words) AS length")
     )
-    keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text")
-    passages = _passages(keyed, _candidates(keyed, items, radius, max_index_rows))
+    passages = _candidates(docs, items, radius, max_index_rows)
     return (
         _similarities(passages, items, shingle_words)
         .where(F.col("similarity") >= min_similarity)
@@ -90,18 +89,21 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
 
 
 def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_index_rows: int) -> DataFrame:
-    """Each place ``start`` at which an item would begin, going by a window within the radius."""
+    """Each ``passage`` that lines up with an item, going by a window within the radius.
+
+    It is cut out of the document where the window is found, so the corpus is read once per pass
+    and never shuffled.
+    """
     index = stage(_index(_item_windows(items), radius))
-    hashed = docs.selectExpr("document", f"{_WORDS} AS words").selectExpr("document", _HASHES)
-    blocks = f"explode(sequence(0, {_BLOCKS - 1})) AS block"
+    worded = docs.selectExpr(f"{DOCUMENT_KEY} AS document", f"{_WORDS} AS words")
     strides = index.groupBy("stride").agg(F.collect_set("size"), F.count("*")).collect()
 
     passes = []
     for stride, sizes, index_rows in strides or [(STRIDE, [1], 1)]:
         probes = (
-            window_fingerprints(hashed, sizes, stride)
-            .selectExpr("*", blocks)
-            .selectExpr("document", "start", "fingerprint", f"{_block_key('fingerprint')} AS key")
+            window_fingerprints(worded.selectExpr("*", _HASHES), sizes, stride)
+            .selectExpr("*", f"explode(sequence(0, {_BLOCKS - 1})) AS block")
+            .selectExpr("* EXCEPT (size, block)", f"{_block_key('fingerprint')} AS key")
         )
         parts = -(-index_rows // max_index_rows)
         for part in range(parts):
@@ -110,16 +112,24 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, max_index_rows:
                 probes.join(F.broadcast(held), "key")
                 .selectExpr("*", "bit_count(fingerprint ^ wanted) AS distance")
                 .where(f"distance <= {radius}")
-                .withColumn("start", F.expr("start - offset"))
             )
             # Finished before the next pass starts, so that executors hold one part at a time.
-            passes.append(stage(_nearest_per_place(hits)))
-    return _nearest_per_place(reduce(DataFrame.union, passes)) if passes[1:] else passes[0]
+            passes.append(stage(_passages(hits)))
+    return reduce(DataFrame.union, passes)
 
 
-def _nearest_per_place(hits: DataFrame) -> DataFrame:
-    places = hits.groupBy("document", "item", "length", "start")
-    return places.agg(F.min("distance").alias("distance"))
+def _passages(hits: DataFrame) -> DataFrame:
+    """The words that stand where the whole item would, as far as the document has any."""
+    passage = "concat_ws(' ', slice(words, start_word + 1, end_word - start_word)) AS passage"
+    return (
+        hits.selectExpr(
+            "*",
+            "greatest(start - offset, 0) AS start_word",
+            "least(start - offset + length, size(words)) AS end_word",
+        )
+        .groupBy("document", "item", "start_word", "end_word", F.expr(passage))
+        .agg(F.min("distance").alias("distance"))
+    )
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
@@ -163,24 +173,6 @@ def _block_key(fingerprint: str) -> str:
     return f"(shiftleft(size * {_BLOCKS} + block, {_BLOCK_BITS}) | ({bits}))"
 
 
-def _passages(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``words`` that line up with the item at each candidate place, as far as there are any."""
-    places = candidates.groupBy("document").agg(
-        F.expr("collect_list(struct(item, length, start, distance)) AS places")
-    )
-    return (
-        docs.join(stage(places), "document")
-        .selectExpr("document", "places", evaluated_once(words=_WORDS))
-        .selectExpr("document", "words", "inline(places)")
-        .selectExpr(
-            "*",
-            "greatest(start, 0) AS start_word",
-            "least(start + length, size(words)) AS end_word",
-        )
-        .withColumn("words", F.expr("slice(words, start_word + 1, end_word - start_word)"))
-    )
-
-
 def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
     """Add each passage's ``similarity`` to its item, and the item's ``ids``.
 
@@ -214,6 +206,7 @@ def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) ->
     either = f"{weight_of('tier.shingles')} + {surplus}"
     return (
         lookup(passages, weighed, ["item"])
+        .selectExpr("*", "split(passage, ' ') AS words")
         .selectExpr("*", evaluated_once(own=shingles))
         .selectExpr("*", evaluated_once(shared=shared, either=either))
         .selectExpr("*", "shared / either AS similarity")
