@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from deedmill.joins import lookup
 from deedmill.llm.batches import list_array
@@ -19,8 +20,11 @@ from deedmill.llm.dimension_scan import (
 from deedmill.llm.vector_index import Layout, VectorIndex, as_matrix, split_norms, usable_vectors
 from deedmill.workspace import stage, task_count
 
-# One task searches a shard for about this many queries at a time.
-QUERIES_PER_BLOCK = 1_024
+# A shard is sent once for each block of about this many queries that probe it.
+QUERIES_PER_BLOCK = 16_384
+
+_QUERIES_AT_ONCE = 2_048
+_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def search(
@@ -97,8 +101,7 @@ def _search(
     )
     shares = critical_shares(layout.dimensions, significance)
     hits = asking.cogroup(pages).applyInArrow(
-        partial(_scan_shard, layout, k, shares, skip_own_id),
-        "query_id long, vec_id long, score double",
+        partial(_scan_shard, layout, k, shares, skip_own_id), from_arrow_schema(_HITS)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -126,18 +129,33 @@ def _scan_shard(
     queries: pa.Table,
     pages: pa.Table,
 ) -> pa.Table:
-    """The best ``k`` of one shard for a block of queries."""
+    """The best ``k`` of one shard for each of a block of queries."""
+    ordered = sorted(pages.to_struct_array(), key=lambda page: page["ids"][0].as_py())
+    parts = queries.combine_chunks().to_batches(_QUERIES_AT_ONCE)
+    hits = [_scan_pages(layout, k, shares, skip_own_id, part, ordered) for part in parts]
+    return pa.Table.from_batches(hits, _HITS)
+
+
+def _scan_pages(
+    layout: Layout,
+    k: int,
+    shares: np.ndarray,
+    skip_own_id: bool,
+    queries: pa.RecordBatch,
+    pages: list[pa.StructScalar],
+) -> pa.RecordBatch:
     query_ids, cutoffs = queries["vec_id"].to_numpy(), queries["cutoff"].to_numpy()
     originals = as_matrix(queries["embedding"], layout.dimensions)
     directions, norms = split_norms(originals)
-    rotated = column_blocks(directions @ layout.rotation)
+    rotated, columns = column_blocks(directions @ layout.rotation), originals.T.copy()
     best = BestHits(len(query_ids), k)
 
-    for page in sorted(pages.to_pylist(), key=lambda page: page["ids"][0]):
-        asking = np.flatnonzero(directions @ layout.centroids[page["list"]] >= cutoffs)
-        ids = np.array(page["ids"])
-        vectors = np.frombuffer(page["vectors"]).reshape(len(ids), -1)
-        blocks = np.frombuffer(page["blocks"], np.float32).reshape(-1, BLOCK_DIMENSIONS, len(ids))
+    for page in pages:
+        asking = np.flatnonzero(directions @ layout.centroids[page["list"].as_py()] >= cutoffs)
+        ids = page["ids"].values.to_numpy()
+        vectors = as_matrix(page["embeddings"].values, layout.dimensions)
+        blocks = np.frombuffer(page["blocks"].as_py(), np.float32)
+        blocks = blocks.reshape(-1, BLOCK_DIMENSIONS, len(ids))
 
         # An inner product is |q| |x| (1 - d / 2), with d the squared distance of the directions.
         with np.errstate(over="ignore"):
@@ -150,11 +168,11 @@ def _scan_shard(
             query, member = query[others], member[others]
 
         # Summed in the order of the dimensions, so that equal vectors tie to the last bit.
-        scores = sum(left[query] * right[member] for left, right in zip(originals.T, vectors.T))
+        scores = sum(left[query] * right[member] for left, right in zip(columns, vectors.T))
         best.offer(query, ids[member], scores)
 
     filled = best.scores > -np.inf
-    return pa.table(
+    return pa.record_batch(
         {
             "query_id": query_ids[np.nonzero(filled)[0]],
             "vec_id": best.ids[filled],

@@ -14,7 +14,7 @@ from deedmill.llm.dimension_scan import BLOCK_DIMENSIONS, column_blocks
 from deedmill.llm.rows import bounded_sample
 from deedmill.workspace import stage
 
-_PAGE = "shard int, list int, ids array<long>, blocks binary, vectors binary"
+_PAGE = "shard int, list int, ids array<long>, blocks binary, embeddings array<{}>"
 _PAGE_VECTORS = 256
 _SAMPLE_PER_LIST = 16
 _CLUSTERING_PASSES = 10
@@ -123,7 +123,7 @@ def build_index(
     pages = (
         listed.selectExpr("*", f"{layout.shard_at('xxhash64(vec_id)')} AS shard")
         .groupBy("shard", "list")
-        .applyInArrow(paginate, _PAGE)
+        .applyInArrow(paginate, _PAGE.format(dict(vectors.dtypes)["embedding"]))
     )
     return VectorIndex(layout, stage(pages), sample)
 
@@ -172,6 +172,6 @@ def _paginate(layout: Layout, members: pa.Table) -> pa.Table:
             "list": members["list"][: len(pages)],
             "ids": list_array(map(len, pages), members["vec_id"].to_numpy()),
             "blocks": [block.tobytes() for block in blocks],
-            "vectors": [page.tobytes() for page in pages],
+            "embeddings": list_array(map(len, pages), members["embedding"].combine_chunks()),
         }
     )
