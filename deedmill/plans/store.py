@@ -18,25 +18,37 @@ from deedmill.sources.table import Table
 from deedmill.workspace import materialize, run_together, scratch_path
 
 
+def _first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a store starts from: ``stored_deals``, which is never changed itself."""
+    stored = with_key(read_table(spark, data_dir, "stored_deals"))
+    return stored.select("neighborhood", "key_hash", *FIELDS)
+
+
 def _open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> DealStore:
-    """The store, set up from ``stored_deals`` the first time. That input is never changed."""
+    """The store, either new or with all its first rows, even if its first run was stopped."""
     store = DealStore(spark, store_dir or scratch_path(spark, "store"))
-    if not store.rows.is_set_up:
-        stored = with_key(read_table(spark, data_dir, "stored_deals"))
-        store.rows.set_up(stored.select("neighborhood", "key_hash", *FIELDS))
+    if not (store.rows.is_new or store.rows.is_set_up):
+        store.rows.set_up(_first_rows(spark, data_dir))
     return store
 
 
 def merge_new_deals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the collected deals that the store lacks, and never touch a stored row.
 
-    Only the new rows are written. Returns what the store then holds, each row with the ``action``
-    of this run: ``kept`` or ``inserted``.
+    A new store is written once, together with ``stored_deals``; after that only new rows are.
+    Returns what the store then holds, each row with the ``action`` of this run: ``kept`` or
+    ``inserted``.
     """
     store = _open_store(spark, data_dir, store_dir)
-    records, kept = read_table(spark, data_dir, "deal_records"), store.read()
-    inserted = materialize(deals_to_insert(store.rows.read(buckets_of(records)), records))
-    store.rows.append(inserted)
+    records = read_table(spark, data_dir, "deal_records")
+    if store.rows.is_new:
+        kept = _first_rows(spark, data_dir)
+        inserted = materialize(deals_to_insert(kept, records))
+        store.rows.append(kept.union(inserted))
+    else:
+        kept = store.read()
+        inserted = materialize(deals_to_insert(store.rows.read(buckets_of(records)), records))
+        store.rows.append(inserted)
     return kept.selectExpr("*", "'kept' AS action").union(inserted.selectExpr("*", "'inserted'"))
 
 
@@ -50,7 +62,13 @@ def upsert_corrected_deals(
     ``action`` of this run: ``unchanged``, ``updated`` or ``inserted``.
     """
     store = _open_store(spark, data_dir, store_dir)
-    sources = materialize(newest_values(read_table(spark, data_dir, "deal_records")))
+
+    def set_up_if_new() -> None:
+        if store.rows.is_new:
+            store.rows.set_up(_first_rows(spark, data_dir))
+
+    newest = newest_values(read_table(spark, data_dir, "deal_records"))
+    sources, _ = run_together(spark, lambda: materialize(newest), set_up_if_new)
     buckets = buckets_of(sources)
     merged = materialize(upsert(store.read(buckets), sources))
     updated = merged.where("action = 'updated'").select(*DEAL).distinct()

@@ -36,9 +36,14 @@ class PartitionedTable:
         """Whether a first write has finished."""
         return self._folder.holds("_SUCCESS")
 
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing was written yet, not even by an attempt that was stopped."""
+        return not (self.is_set_up or self._paths(BUCKETS))
+
     def set_up(self, rows: DataFrame) -> None:
         """Write the first rows, or the rest of them if an earlier attempt was stopped."""
-        self.append(rows.exceptAll(self.read()) if self._paths(BUCKETS) else rows)
+        self.append(rows if self.is_new else rows.exceptAll(self.read()))
 
     def read(self, buckets: Iterable[int] = BUCKETS) -> DataFrame:
         """What those partitions hold now. No other is even listed."""

@@ -84,6 +84,16 @@ def test_a_set_up_that_was_stopped_is_completed(spark, tmp_path):
     assert_same_rows(table.read(), rows)
 
 
+def test_a_first_merge_that_was_stopped_is_completed(spark, odd_dir, tmp_path):
+    whole = rows_of(store.merge_new_deals(spark, odd_dir, str(tmp_path)).drop("action"))
+    files = sorted(tmp_path.rglob("*.parquet"))
+    assert len(files) == len({file.parent for file in files}) > 1
+    for unwritten in [tmp_path / "rows" / "_SUCCESS", *files[::2]]:
+        unwritten.unlink()
+    store.merge_new_deals(spark, odd_dir, str(tmp_path))
+    assert_same_rows(DealStore(spark, str(tmp_path)).read(), whole)
+
+
 def test_upsert_is_the_same_with_hot_deals_split(spark, odd_dir, as_if_large):
     stored = with_key(read_table(spark, odd_dir, "stored_deals")).repartition(5)
     sources = newest_values(read_table(spark, odd_dir, "deal_records"))
