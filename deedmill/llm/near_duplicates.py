@@ -35,6 +35,7 @@ _LEAF_SIZE = 48
 _QUERIES_AT_ONCE = 32_768
 _LINKS_AT_ONCE = 250_000
 _SHINGLES_AT_ONCE = 65_535
+_ROUTED = "shard int, visiting boolean, points array<long>, bounds array<byte>"
 
 
 def simhash(text: Column | str, shingle_words: int = 4) -> Column:
@@ -100,16 +101,15 @@ def link_fingerprints(
     points = points.select("fingerprint")
     wanted = per_shard * total // shard_size
     sample = bounded_sample(points, "fingerprint", wanted, total, HASH_SEED).toArrow()
-    top = VantageTree(_unsigned(sample["fingerprint"]), per_shard)
+    levels_in_shard = (shard_size // _LEAF_SIZE).bit_length()
+    top = VantageTree(_unsigned(sample["fingerprint"]), per_shard, levels_below=levels_in_shard)
     # Tasks need only the boundaries, not the sample that they came from.
     top.leaves.clear()
     return (
-        points.mapInArrow(
-            partial(_route, top, max_distance), "shard int, visiting boolean, points array<long>"
-        )
+        points.mapInArrow(partial(_route, top, max_distance), _ROUTED)
         .repartition(task_count(spark), "shard")
         .sortWithinPartitions("shard", "visiting")
-        .mapInArrow(partial(_search, max_distance, spanning), "a long, b long")
+        .mapInArrow(partial(_search, top, max_distance, spanning), "a long, b long")
     )
 
 
@@ -152,44 +152,55 @@ def _unsigned(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _route(
     top: VantageTree, max_distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send fingerprints, packed in lists, to their own shard and to those they have to visit."""
+    """Send fingerprints, packed in lists, to their own shard and to those they have to visit.
+
+    A visitor brings along its bound, so the shard searches only with what is left of its radius.
+    """
     for batch in batches:
         points = _unsigned(batch["fingerprint"])
         homes = np.empty(len(points), np.int64)
-        for shard, residents in top.reach(points, 0):
+        for shard, residents, _ in top.reach(points, 0):
             homes[residents] = shard
-        for shard, near in top.reach(points, max_distance):
+        for shard, near, bounds in top.reach(points, max_distance):
             home = homes[near]
             # Of any two shards only one visits the other; the parity evens out the hosts' work.
             visits = (home != shard) & ((home < shard) == ((home + shard) % 2 == 0))
-            lists = [points[near[home == shard]], points[near[visits]]]
+            lists = np.flatnonzero(home == shard), np.flatnonzero(visits)
+            sent = np.concatenate(lists)
             yield pa.record_batch(
                 {
                     "shard": pa.array([shard, shard], pa.int32()),
                     "visiting": [False, True],
-                    "points": list_array(map(len, lists), np.concatenate(lists).view(np.int64)),
+                    "points": list_array(map(len, lists), points[near[sent]].view(np.int64)),
+                    "bounds": list_array(map(len, lists), bounds[sent]),
                 }
             )
 
 
 def _search(
-    max_distance: int, spanning: bool, batches: Iterator[pa.RecordBatch]
+    top: VantageTree, max_distance: int, spanning: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for links in _gathered(_close_pairs(max_distance, batches), _LINKS_AT_ONCE):
+    for links in _gathered(_close_pairs(top, max_distance, batches), _LINKS_AT_ONCE):
         a, b = (_stars(links) if spanning else links).view(np.int64)
         yield pa.record_batch({"a": a, "b": b})
 
 
-def _close_pairs(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _close_pairs(
+    top: VantageTree, max_distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[np.ndarray]:
     """Build each shard's tree from its residents, which come first, and stream its visitors by."""
     rows = (row for batch in batches for row in zip(*batch.columns))
-    for (_, visiting), lists in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
-        parts = (_unsigned(points.values) for _, _, points in lists)
+    for (shard, visiting), lists in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
+        parts = (
+            np.stack([_unsigned(points.values), bounds.values.to_numpy().astype(np.uint64)])
+            for _, _, points, bounds in lists
+        )
         if not visiting:
-            tree = VantageTree(np.concatenate(list(parts)), _LEAF_SIZE)
-            parts = tree.leaves
-        for queries in _gathered(parts, _QUERIES_AT_ONCE):
-            for pairs in tree.matches(queries, max_distance):
+            residents = np.concatenate([points for points, _ in parts])
+            tree = VantageTree(residents, _LEAF_SIZE, top.used_bits[shard])
+            parts = (np.stack([leaf, np.zeros_like(leaf)]) for leaf in tree.leaves)
+        for queries, bounds in _gathered(parts, _QUERIES_AT_ONCE):
+            for pairs in tree.matches(queries, max_distance, bounds):
                 yield pairs if visiting else pairs[:, pairs[0] < pairs[1]]
 
 

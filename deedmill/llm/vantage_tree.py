@@ -1,67 +1,107 @@
-"""A vantage-point tree (Yianilos, 1993) over distinct 64-bit fingerprints, by Hamming distance."""
+"""A vantage-point tree (Yianilos, 1993) over distinct 64-bit fingerprints, by Hamming distance.
+
+Distances over all 64 bits crowd around 32, so one triangle bound alone seldom prunes. But Hamming
+distance is a sum over bits. A split therefore measures it on bits that no split above has used, and
+the triangle bounds along a path add up. A search within r bits then crosses at most r boundaries on
+its way to a leaf, and its cost grows with the r-th power of the depth, not with the tree's size.
+"""
 
 from collections.abc import Iterator
+from math import ceil, log2
 from typing import NamedTuple
 
 import numpy as np
 
+_BITS = 64
+_ALL_BITS = np.uint64(2**_BITS - 1)
+
+# Near copies agree on most bits. Where a split would cut off less than this share, it measures on
+# all bits instead, and its bound stands alone.
+_LEAST_SHARE = 1 / 8
+
 
 class _Split(NamedTuple):
-    """The points within ``radius`` of ``vantage`` lie below ``inner``, the rest below the next."""
+    """The points within ``radius`` of ``vantage``, on the ``bits``, are inside and the rest not."""
 
     vantage: np.uint64
-    radius: int
-    inner: int
+    bits: np.uint64
+    radius: int = 0
+
+    def excess(self, points: np.ndarray) -> np.ndarray:
+        """By how much each point's distance is above the radius; 0 or less for those inside."""
+        return np.bitwise_count((points ^ self.vantage) & self.bits).view(np.int8) - self.radius
+
+    def halving(self, points: np.ndarray) -> "_Split":
+        """This split with the radius that divides the points most evenly."""
+        within = np.cumsum(np.bincount(self.excess(points) + self.radius))
+        return self._replace(radius=int(np.abs(2 * within - len(points)).argmin()))
 
 
 class VantageTree:
     """Halves the points by their distance to one of them until ``leaf_size`` are left.
 
-    Queries go down in arrays. A node is a ``_Split`` or the number of one of the ``leaves``.
+    A tree can go on from a leaf of another, with that leaf's ``used_bits``. The upper one is told
+    the ``levels_below`` it, to leave bits for them.
     """
 
-    def __init__(self, points: np.ndarray, leaf_size: int) -> None:
+    def __init__(
+        self, points: np.ndarray, leaf_size: int, used_bits: int = 0, levels_below: int = 0
+    ) -> None:
         self.leaves: list[np.ndarray] = []
-        self._nodes: dict[int, _Split | int] = {}
+        self.used_bits: list[int] = []
+        # A split with the first of its two children, the inner one; or None with a leaf's number.
+        self._nodes: dict[int, tuple[_Split | None, int]] = {}
         random = np.random.default_rng(0)
-        pending, next_node = [(0, np.sort(points))], 1
+        pending, next_node = [(0, np.sort(points), used_bits)], 1
         while pending:
-            node, members = pending.pop()
+            node, members, used = pending.pop()
             if len(members) <= leaf_size:
-                self._nodes[node] = len(self.leaves)
+                self._nodes[node] = None, len(self.leaves)
                 self.leaves.append(members)
+                self.used_bits.append(used)
                 continue
+            levels = ceil(log2(len(members) / leaf_size)) + levels_below
+            # Only on an odd number of bits does a radius halve scattered points.
+            width = min((_BITS - used) // levels | 1, _BITS - used)
             vantage = members[random.integers(len(members))]
-            distances = np.bitwise_count(members ^ vantage)
-            within = np.cumsum(np.bincount(distances))[:-1]
-            radius = int(np.abs(2 * within - len(members)).argmin())
-            self._nodes[node] = _Split(vantage, radius, next_node)
-            pending.append((next_node, members[distances <= radius]))
-            pending.append((next_node + 1, members[distances > radius]))
+            split = _Split(vantage, np.uint64((2**width - 1) << used)).halving(members)
+            if not _LEAST_SHARE <= np.mean(split.excess(members) <= 0) <= 1 - _LEAST_SHARE:
+                split = _Split(vantage, _ALL_BITS).halving(members)
+            inside = split.excess(members) <= 0
+            self._nodes[node] = split, next_node
+            pending.append((next_node, members[inside], used + width))
+            pending.append((next_node + 1, members[~inside], used + width))
             next_node += 2
 
-    def reach(self, queries: np.ndarray, max_distance: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the indexes of the queries that may be within ``max_distance`` of it.
+    def reach(
+        self, queries: np.ndarray, max_distance: int, bounds: np.ndarray | int = 0
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each leaf, the indexes of the queries that may have a match in it, and their bounds.
 
-        By the triangle inequality, a match is at most that much nearer to or farther from a
-        vantage point than the query is. With a distance of 0, each query reaches one leaf.
+        By the triangle inequality, a query is at least as far from the points beyond a boundary as
+        from the boundary. Its bound is the sum of these gaps over the bits used so far, starting at
+        the ``bounds`` from the tree above. With a distance of 0, each query reaches one leaf.
         """
-        pending = [(0, np.arange(len(queries)))]
+        pending = [(0, np.arange(len(queries)), np.full(len(queries), bounds, np.int8))]
         while pending:
-            number, asking = pending.pop()
+            node, asking, known = pending.pop()
             if not len(asking):
                 continue
-            node = self._nodes[number]
-            if isinstance(node, int):
-                yield node, asking
+            split, below = self._nodes[node]
+            if split is None:
+                yield below, asking, known
                 continue
-            distances = np.bitwise_count(queries[asking] ^ node.vantage).view(np.int8)
-            pending.append((node.inner, asking[distances - max_distance <= node.radius]))
-            pending.append((node.inner + 1, asking[distances > node.radius - max_distance]))
+            excess, adds_up = split.excess(queries[asking]), split.bits != _ALL_BITS
+            for child, gaps in enumerate((excess, 1 - excess), below):
+                summed = known + np.maximum(gaps, 0) if adds_up else known
+                kept = np.flatnonzero((summed if adds_up else gaps) <= max_distance)
+                pending.append((child, asking[kept], summed[kept]))
 
-    def matches(self, queries: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    def matches(
+        self, queries: np.ndarray, max_distance: int, bounds: np.ndarray | int = 0
+    ) -> Iterator[np.ndarray]:
         """All pairs within ``max_distance``, by leaf, as a row of queries over one of points."""
-        for leaf, asking in self.reach(queries, max_distance):
+        for leaf, asking, _ in self.reach(queries, max_distance, bounds):
             points, near = self.leaves[leaf], queries[asking]
             found = np.flatnonzero(np.bitwise_count(points[:, None] ^ near) <= max_distance)
             if len(found):

@@ -85,10 +85,29 @@ def test_the_trees_find_each_close_pair_once(spark, points, distance, shard_size
 def test_triangle_bounds_prune_most_leaves():
     scattered = np.random.default_rng(1).integers(2**64, size=50_000, dtype=np.uint64)
     tree = VantageTree(scattered, 48)
-    visits = sum(len(asking) for _, asking in tree.reach(scattered[:500], 4))
+    visits = sum(len(asking) for _, asking, _ in tree.reach(scattered[:500], 4))
     assert visits < 0.25 * 500 * len(tree.leaves)
 
 
+def test_a_search_grows_far_slower_than_the_tree():
+    scattered = np.random.default_rng(1).integers(2**64, size=640_000, dtype=np.uint64)
+    small, large = (
+        sum(len(asking) for _, asking, _ in VantageTree(part, 48).reach(scattered[:100], 4))
+        for part in (scattered[:40_000], scattered)
+    )
+    assert large < 6.5 * small
+
+
+@pytest.mark.parametrize("distance", [0, 4, 9])
+@pytest.mark.parametrize("used_bits", [0, 59, 64])
+@pytest.mark.parametrize("varying", [2**64 - 1, 0x3FF << 40])
+def test_a_tree_is_exact_when_bits_run_out_or_never_vary(points, distance, used_bits, varying):
+    members = np.unique(np.array(list(points), np.uint64) & np.uint64(varying))
+    tree = VantageTree(members, 4, used_bits)
+    a, b = np.concatenate(list(tree.matches(members, distance)), axis=1)
+    assert sorted(zip(a[a < b].tolist(), b[a < b].tolist())) == close_pairs(members, distance)
+
+
 def test_the_sample_classes_equal_brute_force(spark, sample_dir):
     expected = expected_classes(read_rows(sample_dir, "documents", "doc_id", "text"))
     assert sorted(map(tuple, simhash_classes(spark, sample_dir).collect())) == [
