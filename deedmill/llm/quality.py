@@ -5,11 +5,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmill.llm.batches import list_array, text_slices
 from deedmill.llm.crf import ChainModel, fit_chain, fit_logistic, sigmoid
+from deedmill.llm.fitted import read_arrays, write_arrays
 from deedmill.llm.line_features import FEATURE_COUNT, Lines, describe_lines
 from deedmill.llm.rows import bounded_sample, decodable
 from deedmill.workspace import stage
@@ -27,6 +28,16 @@ class QualityModel:
     chain: ChainModel
     calibration: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later crawls are judged by the same one."""
+        write_arrays(spark, path, calibration=self.calibration, **vars(self.chain))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that ``save`` wrote."""
+        fitted = read_arrays(spark, path)
+        return cls(ChainModel(fitted["weights"], fitted["transitions"]), fitted["calibration"])
+
     def assess(self, text: Column | str) -> Column:
         """A struct of ``score``, ``good_share`` and ``line_scores``, from the whole text alone.
 

@@ -6,11 +6,12 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmill.llm.batches import list_array
 from deedmill.llm.dimension_scan import BLOCK_DIMENSIONS, column_blocks
+from deedmill.llm.fitted import read_arrays, write_arrays
 from deedmill.llm.rows import bounded_sample
 from deedmill.workspace import stage
 
@@ -57,6 +58,20 @@ class VectorIndex:
     pages: DataFrame
     sample: np.ndarray
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, so that later sessions need not build it again."""
+        self.pages.write.parquet(f"{path}/pages")
+        fitted = vars(self.layout) | {"sample": self.sample}
+        write_arrays(self.pages.sparkSession, f"{path}/fitted", **fitted)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        """The index that ``save`` wrote. Its pages stay in storage."""
+        fitted = read_arrays(spark, f"{path}/fitted")
+        sample, shard_size = fitted.pop("sample"), int(fitted.pop("shard_size"))
+        layout = Layout(**fitted, shard_size=shard_size)
+        return cls(layout, spark.read.parquet(f"{path}/pages"), sample)
+
     def probes_for(self, k: int, recall: float) -> int:
         """How many lists a query must probe to reach that share of its ``k`` nearest neighbors.
 

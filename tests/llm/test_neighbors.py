@@ -7,7 +7,7 @@ import pytest
 from deedmill.llm.dimension_scan import column_blocks, critical_shares, surviving_pairs
 from deedmill.llm.neighbors import measure_recall, search, search_exactly
 from deedmill.llm.queries import nearest_neighbors
-from deedmill.llm.vector_index import build_index, split_norms
+from deedmill.llm.vector_index import VectorIndex, build_index, split_norms
 from tests.llm.corpus import read_rows, with_clashes
 
 EMBEDDING = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
@@ -61,6 +61,14 @@ def test_clusters_of_uneven_lengths_with_a_crowd_of_copies(spark, as_if_large, m
     assert measure_recall(found, exact) >= 0.95
 
 
+def test_a_saved_index_finds_the_same_neighbors(spark, tmp_path):
+    frame = embeddings(spark, enumerate(np.random.default_rng(0).normal(size=(300, 20)).tolist()))
+    index, queries = build_index(frame, shard_size=100), frame.where("vec_id < 20")
+    index.save(str(tmp_path))
+    found = sorted(search(VectorIndex.load(spark, str(tmp_path)), queries, 5).collect())
+    assert len(found) == 100 and found == sorted(search(index, queries, 5).collect())
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1, 0]), (1, [2, 5]), (2, [2, -5]), (2, [2, -5]), (3, [-1, 0]), (4, [3])]
     rows += [(5, None), (6, []), (7, [0, 0]), (8, [1, None]), (9, [1, np.nan]), (10, [np.inf, 1])]

@@ -10,7 +10,7 @@ import pytest
 
 from deedmill.llm import quality
 from deedmill.llm.crf import fit_chain, forward_backward
-from deedmill.llm.quality import drop_low_quality, train_quality_model
+from deedmill.llm.quality import QualityModel, drop_low_quality, train_quality_model
 from deedmill.llm.queries import quality_scores
 from tests.llm.corpus import document_table, documents, paragraphs, prose, read_rows
 from tests.support.compare import values_of
@@ -80,6 +80,12 @@ def test_lines_are_labelled_one_by_one_and_weighted_by_length(spark, model):
     assert found.good_share == pytest.approx(np.average(found.line_scores, weights=lengths))
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    texts, path = [junk("new"), paragraphs("new"), None], str(tmp_path / "model")
+    model.save(spark, path)
+    assert assess(spark, QualityModel.load(spark, path), texts) == assess(spark, model, texts)
+
+
 def test_odd_rows_are_judged_by_their_whole_text(spark, model):
     clean = paragraphs("clean")
     good = [(None, clean), (1, clean), (1, clean), (2, paragraphs("long", 5_000))]
