@@ -12,12 +12,12 @@ from deedmill.functions.sql import listed, literal
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 LINE_END = "\r\n"
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-FIELD_PATTERN = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+FIELD_PATTERN = rf'(?:"{INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
 RECORD_PATTERN = rf"(?=[^\r\n]){FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
 
-_QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"?+(.*)'
-_UNCLOSED_RECORD = rf'^(?:{FIELD_PATTERN},)*+"{_INSIDE_QUOTES}\z'
+_QUOTED_FIELD = rf'(?s)^"({INSIDE_QUOTES})"?+(.*)'
+_UNCLOSED_RECORD = rf'^(?:{FIELD_PATTERN},)*+"{INSIDE_QUOTES}\z'
 _NEED_QUOTES = ',"\r\n'
 
 

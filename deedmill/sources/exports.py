@@ -7,7 +7,6 @@ one row per file. A flat folder, such as a collection writes, is one city that i
 import csv
 import io
 import logging
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +23,9 @@ from deedmill.functions.sql import each, evaluated_once, literal
 from deedmill.functions.text import empty_as_null, missing_as_null
 from deedmill.joins import lookup
 from deedmill.schema import FIELD_HEADERS, FIELDS, NEIGHBORHOOD_HEADER
+from deedmill.sources.csv_blocks import read_csv_files
 from deedmill.sources.file_sink import Layout, Written, write_files
-from deedmill.sources.file_source import Splitting, list_files, read_files
+from deedmill.sources.file_source import BLOCK_BYTES, list_files, read_files
 from deedmill.sources.inputs import has_table, read_table
 from deedmill.sources.storage import open_folder
 from deedmill.workspace import stage
@@ -40,22 +40,6 @@ MERGED_SUFFIX = "_merged.csv"
 
 _HEADERS = FIELD_HEADERS | {"neighborhood": NEIGHBORHOOD_HEADER}
 
-# An odd number of quotes after ordinary text either closes a quoted field or is text itself. So
-# whatever came before, what follows is outside quotes and can be read on to the record's end.
-_RECORD_END = rf'[^,\r\n"](?:"")*+"[^,\r\n]*+(?:,{csv_text.FIELD_PATTERN})*+[\r\n]'
-_HEADER = rf"(?:{csv_text.BYTE_ORDER_MARK})?+[\r\n]*+{csv_text.RECORD_PATTERN}[\r\n]"
-
-
-def _complete_block(header: bytes, block: bytes, is_first: bool, _is_last: bool) -> bytes:
-    return block if is_first else header + block
-
-
-SPLITTING = Splitting(
-    opening=re.compile(_HEADER.encode()),
-    boundary=re.compile(_RECORD_END.encode()),
-    complete=_complete_block,
-)
-
 
 def archived_exports(files: DataFrame) -> DataFrame:
     """The exports among rows of ``csv_files``, with city, neighborhood and ``block`` 0."""
@@ -74,12 +58,12 @@ def list_exports(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def read_listed_exports(
-    listing: DataFrame, export_dir: str, splitting: Splitting = SPLITTING
+    listing: DataFrame, export_dir: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Listed exports in the form of ``archived_exports``; a large one as several blocks."""
     own_city = open_folder(listing.sparkSession, export_dir).path.rpartition("/")[2] or "unknown"
     in_city = f"if({is_loose_export('path')}, concat({literal(own_city)}, '/', path), path)"
-    return read_files(listing, export_dir, splitting).selectExpr(
+    return read_csv_files(listing, export_dir, block_bytes).selectExpr(
         "path AS file_path",
         *(
             f"{unescape_slashes(export_path_part(in_city, part))} AS {part}"
@@ -179,7 +163,7 @@ def write_deal_files(
 def read_back(
     files: DataFrame,
     location: str,
-    splitting: Splitting = SPLITTING,
+    block_bytes: int = BLOCK_BYTES,
     columns: Sequence[str] = FIELDS,
 ) -> DataFrame:
     """Written files as (path, record_num, the columns), with only empty values as null.
@@ -187,11 +171,11 @@ def read_back(
     Records are numbered from the record counts of the blocks before theirs, so a large file is not
     brought together to be numbered. Its blocks are parsed once, and kept for the counting.
     """
-    files, is_large = files.select("path", "size"), f"size > {splitting.block_bytes}"
+    files, is_large = files.select("path", "size"), f"size > {block_bytes}"
     small, large = files.where(f"NOT {is_large}"), files.where(is_large)
-    numbered = parse(read_files(small, location, splitting)).selectExpr("*", "0L AS offset")
+    numbered = parse(read_files(small, location)).selectExpr("*", "0L AS offset")
     if not large.isEmpty():
-        parsed = parse(read_files(large, location, splitting))
+        parsed = parse(read_csv_files(large, location, block_bytes))
         blocks = stage(parsed.selectExpr("*", "size(records) AS n"))
         offsets = blocks.selectExpr(
             "path", "block", "sum(n) OVER (PARTITION BY path ORDER BY block) - n AS offset"

@@ -18,6 +18,8 @@ from deedmill.sources.storage import Folder, open_folder
 from deedmill.sources.table import empty
 from deedmill.workspace import materialize, task_count
 
+BLOCK_BYTES = 4 * 1024 * 1024
+
 _LISTING = "path string, size bigint, modified_at timestamp_ntz"
 _SEARCH_BYTES = 1024 * 1024
 
@@ -34,7 +36,7 @@ class Splitting:
     opening: re.Pattern[bytes]
     boundary: re.Pattern[bytes]
     complete: Callable[[bytes, bytes, bool, bool], bytes]
-    block_bytes: int = 4 * 1024 * 1024
+    block_bytes: int = BLOCK_BYTES
 
 
 def list_files(spark: SparkSession, location: str, recursive: bool = False) -> DataFrame:
@@ -74,26 +76,41 @@ def _listing(folder: Folder, files: Sequence[FileInfo]) -> pa.Table:
 
 
 def read_files(files: DataFrame, location: str, splitting: Splitting | None = None) -> DataFrame:
-    """Add ``block`` and ``content`` to files with a path and size; without ``splitting``, whole.
+    """Add ``block`` and ``content`` to files with a path and size; without ``splitting``, whole."""
+    blocks = in_blocks(files, splitting and splitting.block_bytes)
+    return with_content(blocks, location, partial(read_block, splitting=splitting))
+
+
+def in_blocks(files: DataFrame, block_bytes: int | None) -> DataFrame:
+    """A row for each ``block`` of each file, from 0; without ``block_bytes``, a single one."""
+    last = f"int(greatest(size - 1, 0) DIV {block_bytes})" if block_bytes else "0"
+    return files.selectExpr("*", f"explode(sequence(0, {last})) AS block")
+
+
+def with_content(
+    blocks: DataFrame, location: str, read: Callable[..., bytes | None], *columns: str
+) -> DataFrame:
+    """Add the ``content`` that ``read`` gives for the open file, the block and its ``columns``.
 
-    Block numbers start at 0 and rise through the file. Bytes that are not UTF-8 become U+FFFD.
+    Blocks for which it gives ``None`` go. Bytes that are not UTF-8 become U+FFFD.
     """
-    spark = files.sparkSession
-    last = f"int(greatest(size - 1, 0) DIV {splitting.block_bytes})" if splitting else "0"
-    blocks = files.selectExpr("*", f"explode(sequence(0, {last})) AS block")
+    spark = blocks.sparkSession
     return blocks.repartition(task_count(spark), "path", "block").mapInArrow(
-        partial(_read_blocks, open_folder(spark, location), splitting),
+        partial(_read_blocks, open_folder(spark, location), read, columns),
         StructType([*blocks.schema, StructField("content", StringType())]),
     )
 
 
 def _read_blocks(
-    folder: Folder, splitting: Splitting | None, batches: Iterator[pa.RecordBatch]
+    folder: Folder,
+    read: Callable[..., bytes | None],
+    columns: Sequence[str],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for place, wanted in enumerate(batch.select(["path", "block"]).to_pylist()):
-            with folder.system.open_input_file(f"{folder.path}/{wanted['path']}") as file:
-                content = read_block(file, wanted["block"], splitting)
+        for place, wanted in enumerate(batch.select(["path", "block", *columns]).to_pylist()):
+            with folder.system.open_input_file(f"{folder.path}/{wanted.pop('path')}") as file:
+                content = read(file, **wanted)
             if content is not None:
                 text = pa.array([content.decode(errors="replace")])
                 yield batch.slice(place, 1).append_column("content", text)

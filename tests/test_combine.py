@@ -1,7 +1,6 @@
 """Combining neighborhood files into city datasets."""
 
 from collections import defaultdict
-from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from itertools import count
@@ -83,9 +82,8 @@ def test_a_folder_read_in_blocks_equals_its_table(spark, odd_dir, tmp_path, monk
     for file in run_sql(odd_dir, "FROM csv_files WHERE file_path NOT LIKE '/%'"):
         (tmp_path / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / file["file_path"]).write_bytes((file["content"] or "").encode())
-    small_blocks = replace(exports.SPLITTING, block_bytes=400)
     monkeypatch.setattr(
-        exports, "read_listed_exports", partial(exports.read_listed_exports, splitting=small_blocks)
+        exports, "read_listed_exports", partial(exports.read_listed_exports, block_bytes=400)
     )
     assert_same_rows(getattr(combine, job)(spark, str(tmp_path)), run_sql(odd_dir, statement(job)))
 

@@ -5,6 +5,7 @@ import io
 import json
 import random
 from dataclasses import replace
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -17,8 +18,14 @@ from pyspark import TaskContext
 from deedmill.plans.export import export_checkpoints, export_neighborhood_csvs
 from deedmill.schema import COLLECTION_ORDER, FIELD_HEADERS, FIELDS
 from deedmill.sources import checkpoints, exports, file_sink
+from deedmill.sources.csv_blocks import (
+    is_quoted_after,
+    read_csv_block,
+    read_csv_files,
+    survey_block,
+)
 from deedmill.sources.file_sink import FileWriter, Layout, write_files
-from deedmill.sources.file_source import read_block
+from deedmill.sources.file_source import list_files
 from deedmill.sources.storage import Folder
 from deedmill.statements import statement
 from tests.support.builders import MARK, checkpoint_json, deal, key_of, records, write_tables
@@ -74,13 +81,33 @@ def test_csv_parsing_agrees_with_the_standard_library(spark):
 def test_csv_blocks_hold_the_records_of_the_whole_file(signs, block_bytes):
     text = f'{MARK}x,"y\n"\r\n' + "".join(signs)
     file = pa.BufferReader(text.encode())
-    splitting = replace(exports.SPLITTING, block_bytes=block_bytes)
-    blocks = [read_block(file, n, splitting) for n in range(-(-file.size() // block_bytes))]
+    effects = (survey_block(block_bytes, file, n) for n in range(1, -(-file.size() // block_bytes)))
+    states = accumulate(effects, is_quoted_after, initial=False)
+    blocks = [read_csv_block(block_bytes, file, *block) for block in enumerate(states)]
     parsed = [parsed_by_python(block.decode()) for block in blocks if block is not None]
     assert {tuple(lines[0]) for lines in parsed} == {("x", "y\n")}
     assert [line for lines in parsed for line in lines[1:]] == parsed_by_python(text)[1:]
 
 
+def test_csv_files_are_cut_into_small_blocks_with_or_without_quotes(spark, tmp_path):
+    texts = {
+        "plain": "x,y\r\n" + "".join(f"{n},b\r\n" for n in range(2_000)),
+        "only_line_breaks": "x,y\n" + '"\n\n\n",",\n"\n' * 1_000,
+        "mixed": "x,y\n" + "".join(random.Random(2).choices(CSV_SIGNS, k=10_000)),
+        "small": "x,y\n1,2",
+        "empty": "",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    read = read_csv_files(list_files(spark, str(tmp_path)), str(tmp_path), block_bytes=301)
+    blocks = sorted(read.collect(), key=lambda row: row.block)
+    assert max(len(row.content) for row in blocks) < 600
+    assert {row.path for row in blocks} == texts.keys()
+    for name, text in texts.items():
+        parsed = [parsed_by_python(row.content)[1:] for row in blocks if row.path == name]
+        assert sum(parsed, []) == parsed_by_python(text)[1:]
+
+
 def test_a_csv_file_from_many_tasks_has_the_bytes_that_pandas_writes(spark, tmp_path, as_if_large):
     deals = [fields | {"path": "A.csv", "place": n} for n, fields in enumerate(AWKWARD_DEALS, 1)]
     files = exports.write_deal_files(frame(spark, deals[::-1]), str(tmp_path), ["place"]).files
@@ -89,7 +116,7 @@ def test_a_csv_file_from_many_tasks_has_the_bytes_that_pandas_writes(spark, tmp_
     expected = table.to_csv(index=False, lineterminator="\r\n").encode("utf-8-sig")
     assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"A.csv": expected}
 
-    in_blocks = exports.read_back(files, str(tmp_path), replace(exports.SPLITTING, block_bytes=700))
+    in_blocks = exports.read_back(files, str(tmp_path), block_bytes=700)
     assert sorted(values_of(in_blocks, "record_num", *FIELDS)) == [
         (fields["place"], *(fields[name] or None for name in FIELDS)) for fields in deals
     ]
