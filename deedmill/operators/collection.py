@@ -12,11 +12,17 @@ from deedmill.functions.sql import each, exprs, listed
 from deedmill.joins import lookup
 from deedmill.operators.dedup import unique_by_fields, unseen_deals
 from deedmill.operators.pages import explode_rows, walk_visits, with_rows
-from deedmill.operators.rows import HistoryEnd, unnest_deals, with_outcome
+from deedmill.operators.rows import (
+    IS_SKIPPED,
+    HistoryEnd,
+    history_length,
+    unnest_deals,
+    with_outcome,
+)
 from deedmill.schema import COLLECTION_ORDER, DEAL, FIELDS, PAGE
 from deedmill.sources.checkpoints import seen_keys, stored_records, write_checkpoints
 from deedmill.sources.file_sink import Written
-from deedmill.workspace import materialize, stage
+from deedmill.workspace import materialize, run_together, stage
 
 
 @dataclass(frozen=True)
@@ -51,15 +57,15 @@ BY_SEARCH = Route(
 class Collection:
     """The stages of one session, from which all its outputs are drawn.
 
-    The ``rows`` of the ``pages`` give the records that were ``met``. Those that the ``checkpoints``
-    have not seen are ``added``, and ``records`` is what the neighborhoods' files are to hold.
+    Each neighborhood that was ``reached`` has the number of records ``met`` on its pages, and the
+    rows that gave none by a fault are ``skipped``. The records that the ``checkpoints`` have not
+    seen are ``added``, and ``records`` is what the neighborhoods' files are to hold.
     """
 
     neighborhoods: DataFrame
     checkpoints: DataFrame
-    pages: DataFrame
-    rows: DataFrame
-    met: DataFrame
+    reached: DataFrame
+    skipped: DataFrame
     added: DataFrame
     records: DataFrame
 
@@ -89,14 +95,33 @@ def collect(
     """
     requests = neighborhoods.selectExpr("neighborhood", f"{route.typed} AS typed")
     pages = lookup(pages, requests, ["neighborhood", "typed"], "left_semi")
-    rows = with_outcome(explode_rows(pages), max_pages)
-    met = unnest_deals(rows, route.history_end)
-    added = materialize(unseen_deals(met, seen_keys(checkpoints)))
-    reached = pages.select("neighborhood").distinct()
+    met = unnest_deals(with_outcome(explode_rows(pages), max_pages), route.history_end)
+    added, tally = run_together(
+        pages.sparkSession,
+        lambda: materialize(unseen_deals(met, seen_keys(checkpoints))),
+        lambda: stage(_tally(pages, route.history_end, max_pages)),
+    )
+    reached = tally.where("skipped IS NULL").select("neighborhood", "met")
+    skipped = tally.where("skipped IS NOT NULL").select("skipped.*")
     restored = lookup(checkpoints, reached, ["neighborhood"], "left_semi", rows_per_salt=1)
     held = _held_records(restored, added).drop("key_hash")
     records = materialize(unique_by_fields(held, ["place"]))
-    return Collection(neighborhoods, checkpoints, pages, rows, met, added, records)
+    return Collection(neighborhoods, checkpoints, reached, skipped, added, records)
+
+
+def _tally(pages: DataFrame, history_end: HistoryEnd, max_pages: int) -> DataFrame:
+    """All that the reports need of the pages, so that none of them reads the pages again.
+
+    That is a line with each neighborhood's records ``met``, and one for each ``skipped`` row.
+    """
+    # An empty table gets a blank header, so that its neighborhood counts as reached.
+    headed = pages.selectExpr(*PAGE, "if(size(rows) > 0, rows, array(NULL)) AS rows")
+    return (
+        with_outcome(explode_rows(headed), max_pages)
+        .selectExpr("*", f"CASE WHEN {IS_SKIPPED} THEN struct(*) END AS skipped")
+        .groupBy("neighborhood", "skipped")
+        .agg(*exprs(f"sum(if(is_usable, 1 + {history_length(history_end)}, 0)) AS met"))
+    )
 
 
 def _held_records(checkpoints: DataFrame, added: DataFrame) -> DataFrame:
@@ -151,16 +176,16 @@ def summarize(collection: Collection, unwritten: DataFrame | None = None) -> Dat
     counts = _count_by_neighborhood(
         {
             "listed": collection.neighborhoods,
-            "pages": collection.pages,
+            "reached": collection.reached,
             "existing": stored_records(collection.checkpoints),
-            "met": collection.met,
+            "met": collection.reached,
             "added": collection.added,
             "kept": collection.records,
             "unwritten": collection.records.limit(0) if unwritten is None else unwritten,
         }
     )
     status = """CASE
-        WHEN pages = 0 THEN 'failed'
+        WHEN reached = 0 THEN 'failed'
         WHEN kept = 0 THEN 'empty'
         WHEN unwritten > 0 THEN 'unwritable'
         ELSE 'written'
@@ -169,8 +194,8 @@ def summarize(collection: Collection, unwritten: DataFrame | None = None) -> Dat
         "existing": "existing",
         "added": "added",
         "duplicates": "met - added",
-        "removed": "if(pages = 0, 0, existing + added - kept)",
-        "records": "if(pages = 0, existing, kept)",
+        "removed": "if(reached = 0, 0, existing + added - kept)",
+        "records": "if(reached = 0, existing, kept)",
     }
     lines = counts.where("listed > 0").selectExpr(
         f"stack(2, neighborhood, {status}, NULL, 'total') AS (neighborhood, status)",
@@ -185,9 +210,15 @@ def summarize(collection: Collection, unwritten: DataFrame | None = None) -> Dat
 
 
 def _count_by_neighborhood(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Each neighborhood's number of rows in every source, as a column named after the source."""
+    """Each neighborhood's number of rows in every source, as a column named after the source.
+
+    A source that has such a column is counted already.
+    """
     tagged = (
-        rows.selectExpr("neighborhood", f"'{name}' AS source") for name, rows in sources.items()
+        rows.selectExpr(
+            "neighborhood", f"'{name}' AS source", f"{name if name in rows.columns else '1L'} AS n"
+        )
+        for name, rows in sources.items()
     )
-    counts = exprs(*(f"count_if(source = '{name}') AS {name}" for name in sources))
+    counts = exprs(*(f"sum(if(source = '{name}', n, 0)) AS {name}" for name in sources))
     return reduce(DataFrame.union, tagged).groupBy("neighborhood").agg(*counts)

@@ -138,7 +138,7 @@ def save_collection(
     deals = lookup(collection.records, paths, ["neighborhood"])
     summary = Table(spark, f"{output_dir}/_reports/summary")
     report = Table(spark, f"{output_dir}/_reports/quarantine")
-    set_aside = quarantine.skipped_rows(collection.rows).union(
+    set_aside = quarantine.skipped_rows(collection.skipped).union(
         quarantine.unreadable_checkpoints(collection.checkpoints)
     )
 
