@@ -70,6 +70,18 @@ def test_collection_equals_a_sequential_session(spark, data_dir, tmp_path, route
         assert read_csv(tmp_path / f"{name}.csv") == files[name]
 
 
+def test_a_page_without_deals_still_reaches_its_neighborhood(spark, tmp_path):
+    pages = [
+        capture(html='<table class="mainTable"></table>'),
+        capture(html=page_html([listing_row(deal(), has_arrow=False)]), neighborhood="B"),
+    ]
+    data_dir = write_tables(
+        tmp_path, neighborhoods=map(neighborhood, "ABC"), page_captures=pages, checkpoint_files=[]
+    )
+    statuses = values_of(collect.collection_summary(spark, data_dir), "neighborhood", "status")
+    assert dict(statuses) == {"A": "empty", "B": "empty", "C": "failed", None: "total"}
+
+
 @pytest.mark.parametrize("route", ROUTES)
 def test_summary_equals_a_sequential_session(spark, odd_dir, route):
     _, report = brute_force.collect(odd_dir, by_search=route == "search")
