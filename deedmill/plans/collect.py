@@ -19,6 +19,7 @@ from deedmill.operators.collection import (
 from deedmill.operators.dedup import unseen_deals
 from deedmill.operators.rows import HistoryEnd, unnest_deals, with_outcome
 from deedmill.schema import FIELDS, MAX_PAGES, POSITION
+from deedmill.session import SMALL_BATCHES, session_defaults
 from deedmill.sources.checkpoints import restore, seen_keys
 from deedmill.sources.exports import NEIGHBORHOOD_FILE, write_deal_files
 from deedmill.sources.file_sink import Written
@@ -117,11 +118,12 @@ def read_collection(
     """Work out a session's result. Pages and checkpoints are each parsed once."""
     neighborhoods = read_table(spark, data_dir, "neighborhoods").where(route.covers)
     captures = read_table(spark, data_dir, "page_captures")
-    checkpoints, pages = run_together(
-        spark,
-        lambda: restore(spark, data_dir, checkpoint_dir),
-        lambda: materialize(pages_to_read(captures, route, max_pages)),
-    )
+    with session_defaults(spark, SMALL_BATCHES):
+        checkpoints, pages = run_together(
+            spark,
+            lambda: restore(spark, data_dir, checkpoint_dir),
+            lambda: materialize(pages_to_read(captures, route, max_pages)),
+        )
     return collect(neighborhoods, checkpoints, pages, route, max_pages)
 
 

@@ -1,9 +1,15 @@
 """A Spark session with settings that suit these jobs. No job depends on them for its result."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A Python worker needs several times the size of its Arrow batch, which by default reaches 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +25,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING_DEFAULTS = threading.Lock()
+_OPEN_BLOCKS: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,3 +35,27 @@ def build_session(
     """Start or join a session. Leave ``master`` out when spark-submit provides it."""
     builder = SparkSession.builder.appName("deedmill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those ``settings`` for which the session has no value of its own.
+
+    Blocks may overlap, also in different threads. A setting goes when the last one with it ends.
+    """
+    with _CHANGING_DEFAULTS:
+        applied = [
+            key for key in settings if _OPEN_BLOCKS[spark, key] or spark.conf.get(key, None) is None
+        ]
+        for key in applied:
+            spark.conf.set(key, settings[key])
+            _OPEN_BLOCKS[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _CHANGING_DEFAULTS:
+            for key in applied:
+                _OPEN_BLOCKS[spark, key] -= 1
+                if not _OPEN_BLOCKS[spark, key]:
+                    del _OPEN_BLOCKS[spark, key]
+                    spark.conf.unset(key)

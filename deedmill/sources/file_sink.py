@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from deedmill.functions.sql import exprs
+from deedmill.session import SMALL_BATCHES, session_defaults
 from deedmill.sources.storage import Folder, open_folder
 from deedmill.workspace import materialize, task_count
 
@@ -108,7 +109,8 @@ def write_files(
     logger.info("writing files to %s", location)
     staging.system.create_dir(staging.path)
     try:
-        return Written(materialize(results), outcome.get.get("failed", 0))
+        with session_defaults(spark, SMALL_BATCHES):
+            return Written(materialize(results), outcome.get.get("failed", 0))
     finally:
         staging.system.delete_dir(staging.path)
 
