@@ -1,12 +1,12 @@
 """Running a stream batch by batch, so that each batch reaches its tables exactly once."""
 
-import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from deedmill.functions.sql import exprs
+from deedmill.session import session_defaults
 from deedmill.sources.table import Table
 
 # Seen keys are kept for ever, so they belong on the executors' disks and not in their heaps.
@@ -21,7 +21,6 @@ _STATE_DEFAULTS = {
 MAX_APPENDS = 32
 
 _POLL_SECONDS = 0.1
-_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -69,11 +68,12 @@ def run_batches(
     progress_dir: str,
     handle: Callable[[Batch], None],
     one_batch: bool = False,
+    defaults: Mapping[str, str] | None = None,
 ) -> None:
     """Pass every batch that is waiting to ``handle``, and return when there are no more.
 
     With ``one_batch``, the stream is stopped after exactly one, while it waits for a second trigger
-    that is years away.
+    that is years away. ``defaults`` are settings for this stream, where the session has none.
     """
     spark = stream.sparkSession
 
@@ -84,15 +84,8 @@ def run_batches(
     trigger = {"processingTime": "36500 days"} if one_batch else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_dir)
     # A stream copies the session's settings when it starts, so the caller's can be put back.
-    with _STARTING:
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, _STATE_DEFAULTS[key])
-            query = writer.trigger(**trigger).foreachBatch(on_batch).start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    with session_defaults(spark, {**_STATE_DEFAULTS, **(defaults or {})}):
+        query = writer.trigger(**trigger).foreachBatch(on_batch).start()
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             if one_batch and query.lastProgress and not query.status["isTriggerActive"]:

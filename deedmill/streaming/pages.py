@@ -14,6 +14,7 @@ from deedmill.operators.dedup import first_per_key, with_key
 from deedmill.operators.pages import explode_rows
 from deedmill.operators.rows import HistoryEnd, unnest_deals, with_outcome
 from deedmill.schema import COLLECTION_ORDER, DEAL, MAX_PAGES, PAGE, PAGE_TYPES, RECORD_TYPES, VISIT
+from deedmill.session import SMALL_BATCHES
 from deedmill.sources.inputs import read_table
 from deedmill.sources.partitioned import PartitionedTable, buckets_of
 from deedmill.sources.table import Table
@@ -21,6 +22,10 @@ from deedmill.streaming.batches import Batch, keys_of_batch, run_batches, with_r
 from deedmill.streaming.landing import locations, open_stream
 from deedmill.workspace import materialize
 
+# What a stateful function returns is batched by rows alone, and here each row is a whole page.
+_PAGE_BATCHES = SMALL_BATCHES | {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}
+_REMEMBERED_PAGES = 10_000
+
 _HEALTH_COUNTS = {
     "pages": "true",
     "visits_started": "page_num = 1",
@@ -55,11 +60,17 @@ def follow_pages(
             "update",
             GroupStateTimeout.NoTimeout,
         )
+        .where("rows IS NOT NULL")
         .selectExpr(*PAGE, f"from_json(rows, '{ROWS_TYPE}') AS rows")
     )
     rows = with_outcome(explode_rows(accepted), max_pages)
     records = with_key(unnest_deals(rows, HistoryEnd.EMPTY_DATE))
-    run_batches(records, progress_dir, lambda batch: _store_earlier_records(store, batch.rows))
+    run_batches(
+        records,
+        progress_dir,
+        lambda batch: _store_earlier_records(store, batch.rows),
+        defaults=_PAGE_BATCHES,
+    )
     return read_collected(captures.sparkSession, store_dir)
 
 
@@ -84,34 +95,43 @@ def _store_earlier_records(store: PartitionedTable, records: DataFrame) -> None:
 
 
 def _read_distinct_pages(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace markup by its rows as JSON, and drop a chunk's copies before they are shuffled."""
+    """Replace markup by its rows as JSON, and drop copies of recent pages before the shuffle."""
+    recent = set()
     for chunk in chunks:
-        pages = chunk.drop_duplicates(list(PAGE))
-        rows = [json.dumps(table, ensure_ascii=False) for table in read_pages(pages["html"])]
-        yield pages.drop(columns="html").assign(rows=rows)
+        if len(recent) > _REMEMBERED_PAGES:
+            recent.clear()
+        keys = list(zip(*(chunk[name] for name in PAGE)))
+        pages = chunk.loc[[key not in recent for key in keys]].drop_duplicates(list(PAGE))
+        recent.update(keys)
+        if rows := [json.dumps(table, ensure_ascii=False) for table in read_pages(pages["html"])]:
+            yield pages.drop(columns="html").assign(rows=rows)
 
 
 def _release_pages(
     visit: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Emit the pages that the visit can now accept. An ended visit expects and keeps none."""
+    """Emit the visit's pages, with ``rows`` for those that it can now accept and null otherwise.
+
+    A worker holds all updated states until it has a full batch of output, so a page that waits
+    must count towards that batch too. An ended visit expects and keeps no pages.
+    """
     expected, saved = state.get if state.exists else (1, "[]")
     waiting = {page_num: page for page_num, page in json.loads(saved)}
     for chunk in chunks:
         waiting.update(zip(chunk["page_num"], zip(chunk["has_next"], chunk["rows"])))
 
-    released = []
+    released = {}
     while expected in waiting:
         has_next, rows = waiting[expected]
         has_table = rows != "null"
         if has_table:
-            released.append((*visit, expected, rows))
+            released[expected] = rows
         expected = expected + 1 if has_table and has_next else None
 
     ahead = [item for item in waiting.items() if expected and item[0] > expected]
     state.update((expected, json.dumps(ahead, ensure_ascii=False)))
-    if released:
-        yield pd.DataFrame(released, columns=[*PAGE, "rows"])
+    pages = [(*visit, page_num, released.get(page_num)) for page_num in waiting]
+    yield pd.DataFrame(pages, columns=[*PAGE, "rows"])
 
 
 def stream_collect_pages(

@@ -1,5 +1,8 @@
 """What a Python worker holds at once does not grow with its task. All pages are made up."""
 
+import tracemalloc
+
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +11,8 @@ from deedmill.functions.markup import page_rows
 from deedmill.plans.combine import combine_collected_folder
 from deedmill.session import SMALL_BATCHES, session_defaults
 from deedmill.sources import file_sink
-from tests.support.builders import capture, deal, neighborhood, write_tables
+from deedmill.streaming import pages as page_streams
+from tests.support.builders import capture, deal, neighborhood, write_rows, write_tables
 from tests.support.compare import values_of
 
 MB = 1024 * 1024
@@ -66,3 +70,46 @@ def test_a_sessions_own_batch_size_is_kept(spark, configure):
     with session_defaults(spark, SMALL_BATCHES):
         assert spark.conf.get(key) == "1000"
     assert spark.conf.get(key) == "1000"
+
+
+@pytest.mark.parametrize("step", ["_read_distinct_pages", "_release_pages"])
+def test_streamed_pages_do_not_pile_up_in_a_worker(spark, tmp_path, configure, monkeypatch, step):
+    read, release = page_streams._read_distinct_pages, page_streams._release_pages
+    visits = range(1, 61)
+
+    def checked(chunk):
+        if chunk["html"].str.len().sum() > 5 * MB:
+            raise MemoryError(f"a chunk of {len(chunk)} pages")
+        return chunk
+
+    def checked_read(chunks):
+        return read(map(checked, chunks))
+
+    def checked_release(visit, chunks, state):
+        if visit[0] == visits[0]:
+            tracemalloc.start()
+        yield from release(visit, chunks, state)
+        if visit[0] == visits[-1]:
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            if not 0 < peak < 12 * MB:
+                raise MemoryError(f"{peak} bytes held")
+
+    def collected(page_numbers):
+        pages = [page | {"run_id": run, "page_num": n} for run in visits for n in page_numbers]
+        write_rows(tmp_path / "landing" / f"{page_numbers[0]}.parquet", "page_captures", pages)
+        deals = page_streams.stream_collect_pages(spark, f"{tmp_path}/landing", f"{tmp_path}/store")
+        return values_of(deals, "parcel", "run_id", "page_num")
+
+    checked_steps = {"_read_distinct_pages": checked_read, "_release_pages": checked_release}
+    monkeypatch.setattr(page_streams, step, checked_steps[step])
+    configure("spark.sql.shuffle.partitions", "1")
+    page = capture([deal(2, property_type="x" * 4000)])
+    assert collected(range(2, 101)) == []
+    page = capture([deal(1)])
+    assert collected([1]) == [("7-1-1", 1, 1), ("7-2-1", 1, 2)]
+
+
+def test_a_page_that_is_in_every_chunk_is_shuffled_once():
+    chunks = (pd.DataFrame([capture(), capture(page_num=n)]) for n in (1, 2, 2, 3))
+    assert list(pd.concat(page_streams._read_distinct_pages(chunks))["page_num"]) == [1, 2, 3]
