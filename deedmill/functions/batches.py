@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -20,3 +21,15 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         held.append(batch[last_group:])
     if held:
         yield pa.Table.from_batches(held)
+
+
+def small_slices(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
+    """Recut arrays of texts into slices of at most ``max_bytes``. A longer text is alone in one."""
+    for texts in batches:
+        start = filled = 0
+        for place, size in enumerate(pc.binary_length(texts).to_pylist()):
+            filled += size or 0
+            if filled > max_bytes and place > start:
+                yield texts[start:place]
+                start, filled = place, size or 0
+        yield texts[start:]

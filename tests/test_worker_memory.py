@@ -7,8 +7,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from deedmill.functions.markup import page_rows
+from deedmill.functions.batches import small_slices
+from deedmill.functions.markup import page_rows, read_pages
 from deedmill.plans.combine import combine_collected_folder
+from deedmill.plans.pages import extract_page_rows
 from deedmill.session import SMALL_BATCHES, session_defaults
 from deedmill.sources import file_sink
 from deedmill.streaming import pages as page_streams
@@ -113,3 +115,24 @@ def test_streamed_pages_do_not_pile_up_in_a_worker(spark, tmp_path, configure, m
 def test_a_page_that_is_in_every_chunk_is_shuffled_once():
     chunks = (pd.DataFrame([capture(), capture(page_num=n)]) for n in (1, 2, 2, 3))
     assert list(pd.concat(page_streams._read_distinct_pages(chunks))["page_num"]) == [1, 2, 3]
+
+
+def test_a_large_batch_of_pages_is_parsed_a_little_at_a_time(spark, tmp_path, monkeypatch):
+    def checked_read(pages):
+        pages = list(pages)
+        if sum(map(len, pages)) > MB:
+            raise MemoryError(f"{len(pages)} pages at once")
+        return read_pages(pages)
+
+    monkeypatch.setattr("deedmill.functions.markup.read_pages", checked_read)
+    pages = [capture([deal(n, property_type="x" * (MB // 8))], page_num=n) for n in range(30)]
+    captures = [*pages, capture(page_num=30, html=None), *pages]
+    rows = extract_page_rows(spark, write_tables(tmp_path, page_captures=captures))
+    parcels = rows.where("row_idx = 1").selectExpr("page_num", "cells[5] AS parcel")
+    assert sorted(values_of(parcels, "page_num", "parcel")) == [(n, f"7-{n}-1") for n in range(30)]
+
+
+def test_slices_are_measured_in_bytes_and_lose_no_text():
+    batches = [pa.array(["longer", "אב", None, "a", "", "bcd", "e"]), pa.array([None], pa.string())]
+    slices = [texts.to_pylist() for texts in small_slices(batches, 4)]
+    assert slices == [["longer"], ["אב", None], ["a", "", "bcd"], ["e"], [None]]
